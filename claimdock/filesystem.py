@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -16,10 +20,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder; none if the folder is missing."""
     system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
@@ -32,3 +33,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder under a name that is new, and remove what is left of it after the block.
+
+    This is the only place where the library deletes anything.
+    """
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)

@@ -1,5 +1,5 @@
-"""Column expressions, all built from Spark's own functions.
+"""Expressions built from Spark's own functions.
 
-`text` and `numbers` take and return SQL snippets, not `Column` objects: a detail has hundreds of
-fields, and parsing one snippet per field is far quicker than assembling it call by call.
+They take and return SQL snippets, not `Column` objects: a detail has hundreds of fields, and
+parsing one snippet is far quicker than assembling an expression call by call.
 """

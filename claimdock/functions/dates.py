@@ -1,25 +1,29 @@
-"""Days and months. None of these depends on the session's time zone."""
+"""Instants, days and months. None of these depends on the session's time zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import UTC, datetime
 
 _SECONDS_PER_DAY = 86_400
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+def instant(moment: datetime) -> str:
+    """A moment as a timestamp literal."""
+    return f"timestamp_ltz'{moment.astimezone(UTC).isoformat()}'"
 
 
-def month_of(day: Column | str) -> Column:
+def utc_day(timestamp: str) -> str:
+    days = f"floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})"
+    return f"date_from_unix_date(cast({days} as int))"
+
+
+def month_of(day: str) -> str:
     """The first day of the month."""
-    return F.trunc(day, "month")
+    return f"trunc({day}, 'month')"
 
 
-def valid_date(text: Column | str) -> Column:
+def valid_date(text: str) -> str:
     """The day of the years 1900 to 2099 that exactly eight digits name as yyyyMMdd, else null."""
-    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
-    plausible = F.rlike(text, F.lit(r"\A(19|20)[0-9]{2}[01][0-9][0-3][0-9]\z"))
-    return F.when(plausible, F.concat_ws("-", *parts).try_cast("date"))
+    plausible = rf"{text} rlike r'\A(19|20)[0-9]{{2}}[01][0-9][0-3][0-9]\z'"
+    spelled = f"concat_ws('-', left({text}, 4), substring({text}, 5, 2), substring({text}, 7, 2))"
+    return f"if({plausible}, try_cast({spelled} as date), null)"

@@ -5,44 +5,35 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from claimdock.layout import KINDS, PROCESSOR_NUMBER_WIDTH, UNKNOWN, Kind
 
-from claimdock.layout import KINDS, UNKNOWN, Kind
+# A ledger row waits if it has no status yet. Case and padding of a status do not matter.
+IS_PENDING = "(coalesce(lower(rtrim(is_processed)), 'no') = 'no')"
+IS_DONE = "(lower(rtrim(is_processed)) <=> 'yes')"
 
-DONE = "yes"
-FAILED = "failed"
-PENDING = "no"
 
-
-def record_kind(record: str) -> Column:
+def record_kind(record: str) -> str:
     """'header', 'detail', 'trailer' or 'unknown', by the first character of a record."""
     cases = " ".join(f"when '{kind.code}' then '{kind.name}'" for kind in KINDS)
-    return F.expr(f"case left({record}, 1) {cases} else '{UNKNOWN}' end")
-
+    return f"case left({record}, 1) {cases} else '{UNKNOWN}' end"
 
-def by_kind(snippet_for: Callable[[Kind], str]) -> Column:
-    """One SQL snippet for each value of the column `kind`; null for an unknown kind."""
-    cases = " ".join(f"when '{kind.name}' then {snippet_for(kind)}" for kind in KINDS)
-    return F.expr(f"case kind {cases} end")
 
+def processor_number(record: str) -> str:
+    """The processor number that a header or trailer carries, untrimmed."""
+    return f"substring({record}, 2, {PROCESSOR_NUMBER_WIDTH})"
 
-def part_file(kind: Column | str, file_name: Column | str, run_time: datetime) -> Column:
-    """The label of one kind of one file in one run, such as 'Detail_a2024_07_01_0230.txt'."""
-    stamp = run_time.astimezone(UTC).strftime("%Y_%m_%d_%H%M")
-    stamped = F.replace(file_name, F.lit(".txt"), F.lit(stamp))
-    return F.concat(F.initcap(kind), F.lit("_"), stamped, F.lit(".txt"))
 
+def is_kind(kind: Kind) -> str:
+    return f"kind = '{kind.name}'"
 
-def _ledger_state() -> Column:
-    return F.coalesce(F.lower(F.rtrim("is_processed")), F.lit(PENDING))
 
-
-def is_pending() -> Column:
-    """Whether a ledger row waits: no status yet, or 'no' in any case and with any padding."""
-    return _ledger_state() == PENDING
+def by_kind(snippet_for: Callable[[Kind], str]) -> str:
+    """One snippet for each value of the column `kind`; null for an unknown kind."""
+    cases = " ".join(f"when '{kind.name}' then {snippet_for(kind)}" for kind in KINDS)
+    return f"case kind {cases} end"
 
 
-def is_done() -> Column:
-    """Whether a ledger row says 'yes', in any case and with any padding."""
-    return _ledger_state() == DONE
+def part_file(kind: Kind, file_name: str, run_time: datetime) -> str:
+    """The label of one kind of one file in one run, such as 'Detail_a2024_07_01_0230.txt'."""
+    stamp = run_time.astimezone(UTC).strftime("%Y_%m_%d_%H%M")
+    return f"concat('{kind.name.title()}_', replace({file_name}, '.txt', '{stamp}'), '.txt')"

@@ -15,6 +15,10 @@ _POSITIVE_PUNCHES = "{ABCDEFGHI"
 _NEGATIVE_PUNCHES = "}JKLMNOPQR"
 _DIGITS = "0123456789"
 
+# Any number of this many digits fits 64 bits.
+SAFE_DIGITS = 18
+
+_BLANK_OR_DIGITS = rf"r'\A[0-9]{{0,{SAFE_DIGITS}}}\z'"
 _INTEGER = r"r'\A[+-]?[0-9]+\z'"
 _DECIMAL = r"r'\A[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z'"
 _ZONED = rf"r'\A([+-]?[0-9]+|[0-9]*[{_POSITIVE_PUNCHES}{_NEGATIVE_PUNCHES}])\z'"
@@ -55,7 +59,8 @@ def plain_reading(text: str, whole: str, fraction: str) -> str:
 
 def is_readable(text: str, whole: str, fraction: str) -> str:
     """Whether the text of a number field is blank or has a plain reading."""
-    return f"({text} = '' or {plain_reading(text, whole, fraction)} is not null)"
+    reading = plain_reading(text, whole, fraction)
+    return f"({text} rlike {_BLANK_OR_DIGITS} or {reading} is not null)"
 
 
 def signed_reading(text: str, fraction: int | str) -> str:
@@ -72,25 +77,36 @@ def signed_reading(text: str, fraction: int | str) -> str:
 
 
 def canonical(number: str) -> str:
-    """Spell a number without exponent so that equal numbers are equal texts; zero is ''."""
-    parts = r"r'\A(?:\+|(-))?0*([0-9]*)\.?([0-9]*?)0*\z'"
-    return rf"regexp_replace(regexp_replace({number}, {parts}, '$1$2.$3'), r'\A-?\.\z', '')"
+    """Spell a number without needless signs and zeros, so that equal numbers are equal texts."""
+    rewrites = (
+        (r"\A(?:\+|(-))?0*([0-9]*)\.?([0-9]*?)0*\z", "$1$2.$3"),
+        (r"\A(-?)\.", r"$1\0."),
+        (r"\A-(?=0\.\z)|\.\z", ""),
+    )
+    for pattern, replacement in rewrites:
+        number = f"regexp_replace({number}, r'{pattern}', r'{replacement}')"
+    return number
+
+
+def is_finite(value: str) -> str:
+    """False for the infinities and for NaN, which Spark orders above every number."""
+    return f"(abs({value}) < double('infinity'))"
 
 
-def scaled_to_integer(value: str, fraction: int) -> str:
+def scaled_to_integer(value: str, fraction: int | str) -> str:
     """A float times 10^fraction, rounded half away from zero; null if that is no bigint.
 
     The product of a 32-bit float and a power of ten up to 10^12 is exact in a double.
     """
-    scaled = f"cast({value} as double) * 1e{fraction}d"
+    scaled = f"cast({value} as double) * pow(10, {fraction})"
     return f"try_cast({scaled} + signum({value}) * 0.5d as bigint)"
 
 
-def zero_padded(integer: str, width: int) -> str:
+def zero_padded(integer: str, width: int | str) -> str:
     """An integer padded with zeros to `width`, a minus sign first; null if it is too long."""
     text = f"cast({integer} as string)"
     return (
         f"case when length({text}) > {width} then null "
-        f"when {integer} < 0 then concat('-', lpad(substring({text}, 2), {width - 1}, '0')) "
+        f"when {integer} < 0 then concat('-', lpad(substring({text}, 2), {width} - 1, '0')) "
         f"else lpad({text}, {width}, '0') end"
     )

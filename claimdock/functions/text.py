@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # ASCII white space: codes 9 to 13 and 28 to 32.
 _ASCII_SPACE = "'\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f '"
 
@@ -14,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def array_of(names: Iterable[str]) -> str:
+    """Columns of one type as an array, for expressions that loop over them."""
+    return f"array({', '.join(map(quoted, names))})"
+
+
 def literal(text: str) -> str:
     """A Python string as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -40,22 +47,33 @@ def is_ascii(text: str) -> str:
 def line_ending(line: str) -> str:
     """'crlf', 'lf' or 'cr' by the last characters of a line; null if it has no ending."""
     return (
-        f"case when endswith({line}, '\r\n') then 'crlf' when endswith({line}, '\n') then 'lf' "
-        f"when endswith({line}, '\r') then 'cr' end"
+        rf"case when endswith({line}, '\r\n') then 'crlf' when endswith({line}, '\n') then 'lf' "
+        rf"when endswith({line}, '\r') then 'cr' end"
     )
 
 
 def without_ending(line_bytes: str) -> str:
-    """A binary line as a string, less its line ending."""
-    ending = line_ending(f"cast({line_bytes} as string)")
-    size = f"case {ending} when 'crlf' then 2 when 'lf' then 1 when 'cr' then 1 else 0 end"
+    """A binary line as a string, less its line ending; only its last bytes are looked at."""
+    line = f"cast({line_bytes} as string)"
+    size = (
+        rf"case when endswith({line}, '\r\n') then 2 "
+        rf"when endswith({line}, '\n') or endswith({line}, '\r') then 1 else 0 end"
+    )
     return f"cast(substring({line_bytes}, 1, length({line_bytes}) - {size}) as string)"
 
 
+def has_breaks(text: str) -> str:
+    return rf"(contains({text}, '\n') or contains({text}, '\r'))"
+
+
 def without_breaks(text: str) -> str:
     """Delete every CR and LF; a text that has none is not copied."""
-    has_break = f"contains({text}, '\n') or contains({text}, '\r')"
-    return f"if({has_break}, replace(replace({text}, '\n'), '\r'), {text})"
+    return rf"if({has_breaks(text)}, replace(replace({text}, '\n'), '\r'), {text})"
+
+
+def non_ascii(text: str) -> str:
+    """The array of the characters above code point 127."""
+    return rf"regexp_extract_all({text}, r'[^\x00-\x7f]', 0)"
 
 
 def chunks(text: str, size: int | str) -> str:

@@ -40,10 +40,11 @@ TRAILER = Kind("trailer", "8", "Trailer")
 KINDS = (HEADER, DETAIL, TRAILER)
 SHEETS = tuple(kind.sheet for kind in KINDS)
 UNKNOWN = "unknown"
+FIELD_TYPES = ("string", "bigint", "float")
 
 # Columns of a claim table that the loader adds, as opposed to those that the layout names.
 LOADER_COLUMNS = frozenset(
-    {"record_id", "file_id", "rec_no"}.union(*(kind.audit_columns for kind in KINDS))
+    {"record_id", "file_id", "rec_no", "commit_no"}.union(*(kind.audit_columns for kind in KINDS))
 )
 
 

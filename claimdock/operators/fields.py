@@ -6,15 +6,14 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.functions import numbers, text
-from claimdock.functions.labels import by_kind, part_file
-from claimdock.layout import DETAIL, Field, Kind, Layout
-from claimdock.operators.records import is_kind
+from claimdock.functions.dates import instant
+from claimdock.functions.labels import by_kind, is_kind, part_file
+from claimdock.layout import DETAIL, FIELD_TYPES, Field, Kind, Layout
 
-_FIELD_TYPE = (
+_FIELD_STRUCT = (
     "struct<sheet: string, ord: int, name: string, start_pos: int, width: int, "
     "target_type: string, whole_digits: int, fraction_digits: int>"
 )
@@ -32,26 +31,56 @@ def record_bytes(kind: Kind) -> str:
 
 def field_array(fields: Sequence[Field]) -> str:
     """Fields as one constant array of structs, for expressions that loop over them."""
-    encoded = json.dumps([field._asdict() for field in fields])
-    return f"from_json({text.literal(encoded)}, 'array<{_FIELD_TYPE}>')"
+    encoded = json.dumps([field._asdict() for field in fields], separators=(",", ":"))
+    return f"from_json({text.literal(encoded)}, 'array<{_FIELD_STRUCT}>')"
 
 
-def plain_value(field: Field, record: str) -> str:
-    """The value that the loader stores for a field of a record without bad numbers."""
-    field_text = text.field_text(record, field.start_pos, field.width)
-    if field.target_type == "bigint":
+def field_table(spark: SparkSession, fields: Sequence[Field]) -> DataFrame:
+    """Fields as rows, so that a report can list those without any value too."""
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline({field_array(fields)})")
+
+
+def field_texts(record: str, fields: str) -> str:
+    """The array of the texts that an array of fields has in a record."""
+    field_text = text.field_text("source", "f.start_pos", "f.width")
+    # The outer transform binds the record, so that it is computed once and not for each field.
+    return f"transform(array({record}), source -> transform({fields}, f -> {field_text}))[0]"
+
+
+def plain_value(target_type: str, field_text: str, whole: int | str, fraction: int | str) -> str:
+    """The value that the loader stores for a field text that is blank or readable."""
+    if target_type == "bigint":
         return numbers.plain_integer(field_text)
-    if field.target_type == "float":
-        return numbers.plain_float(field_text, field.whole_digits, field.fraction_digits)
+    if target_type == "float":
+        return numbers.plain_float(field_text, whole, fraction)
     return field_text
 
 
-def value_columns(layout: Layout, kind: Kind, *names: str) -> list[str]:
-    """Named SQL expressions for the values of some fields of sound records."""
-    record = record_bytes(kind)
-    return [
-        f"{plain_value(layout.field(kind, name), record)} as {text.quoted(name)}" for name in names
-    ]
+def field_value(layout: Layout, kind: Kind, name: str) -> str:
+    """The value of one field of a sound record."""
+    field = layout.field(kind, name)
+    field_text = text.field_text(record_bytes(kind), field.start_pos, field.width)
+    return plain_value(field.target_type, field_text, field.whole_digits, field.fraction_digits)
+
+
+def by_type(fields: Sequence[Field]) -> dict[str, list[Field]]:
+    """The fields of each type that occurs, in layout order."""
+    groups = {name: [f for f in fields if f.target_type == name] for name in FIELD_TYPES}
+    return {name: group for name, group in groups.items() if group}
+
+
+def value_array(record: str, fields: Sequence[Field]) -> str:
+    """The values of fields of one type, as an array.
+
+    A loop over the fields keeps the plan small. One expression per field gives code that takes
+    longer to compile than to run, and that the JVM then runs several times slower.
+    """
+    target_type, array = fields[0].target_type, field_array(fields)
+    texts = field_texts(record, array)
+    if target_type == "string":
+        return texts
+    value = plain_value(target_type, "t", "f.whole_digits", "f.fraction_digits")
+    return f"zip_with({texts}, {array}, (t, f) -> {value})"
 
 
 def target_rows(
@@ -60,7 +89,6 @@ def target_rows(
     kind: Kind,
     run_time: datetime,
     keep: Sequence[str] = ("record_id", "file_id", "rec_no"),
-    value: Callable[[Field, str], str] = plain_value,
     ascii_only: bool = True,
 ) -> DataFrame:
     """The records of one kind as table rows: `keep`, then all fields, then the audit columns.
@@ -68,31 +96,30 @@ def target_rows(
     `records` need `file_name`. Without `ascii_only` they are sliced by characters, which is slower.
     """
     record = record_bytes(kind) if ascii_only else full_record(kind)
-    audit = (F.col("file_name"), part_file(F.lit(kind.name), "file_name", run_time), F.lit(run_time))
-    return (
-        records.where(is_kind(kind))
-        .withColumns(dict(zip(kind.audit_columns, audit, strict=True)))
-        .selectExpr(
-            *keep,
-            *(f"{value(f, record)} as {text.quoted(f.name)}" for f in layout.fields_of(kind)),
-            *kind.audit_columns,
-        )
+    groups = by_type(layout.fields_of(kind))
+    element = {f: f"{name}s[{i}]" for name, group in groups.items() for i, f in enumerate(group)}
+    load_date = instant(run_time.replace(second=0, microsecond=0))
+    audit = ("file_name", part_file(kind, "file_name", run_time), load_date)
+    arrays = (f"{value_array(record, group)} as {name}s" for name, group in groups.items())
+    packed = records.where(is_kind(kind)).selectExpr(*keep, "file_name", *arrays)
+    return packed.selectExpr(
+        *keep,
+        *(f"{element[field]} as {text.quoted(field.name)}" for field in layout.fields_of(kind)),
+        *(f"{value} as {name}" for value, name in zip(audit, kind.audit_columns, strict=True)),
     )
 
 
 def explode_fields(
-    records: DataFrame, fields_of: Callable[[Kind], Sequence[Field]], *keep: str
+    records: DataFrame, fields_of: Callable[[Kind], Sequence[Field]] | None, *keep: str
 ) -> DataFrame:
-    """One row per field of each ASCII record: `keep`, the field's attributes and `field_text`."""
-    fields = by_kind(lambda kind: field_array(fields_of(kind)))
+    """One row per field of each ASCII record: `keep`, the field's attributes and `field_text`.
+
+    Without `fields_of`, each record brings its own fields in the column `fields`.
+    """
+    fields = by_kind(lambda kind: field_array(fields_of(kind))) if fields_of else "fields"
+    field_text = text.field_text("bytes", "start_pos", "width")
     return (
-        records.withColumn("bytes", by_kind(record_bytes))
-        .select(*keep, "bytes", F.inline(fields))
-        .withColumn("field_text", F.expr(text.field_text("bytes", "start_pos", "width")))
-        .drop("bytes")
+        records.selectExpr("*", f"{by_kind(record_bytes)} as bytes")
+        .selectExpr(*keep, "bytes", f"inline({fields})")
+        .selectExpr("* except (bytes)", f"{field_text} as field_text")
     )
-
-
-def field_table(like: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Fields as rows, in the session of `like`."""
-    return like.sparkSession.range(0, 1, 1, 1).selectExpr(f"inline({field_array(fields)})")

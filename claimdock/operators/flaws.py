@@ -4,44 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from claimdock.functions import numbers, text
-from claimdock.functions.labels import by_kind
+from claimdock.functions.labels import by_kind, is_kind
 from claimdock.layout import DETAIL, KINDS, UNKNOWN, Field, Kind, Layout
-from claimdock.operators.fields import field_array, full_record, record_bytes
-from claimdock.operators.records import FileText, cut_records, is_kind, link_headers
+from claimdock.operators.fields import field_array, field_texts, full_record, record_bytes
+from claimdock.operators.grouping import aggregate
 
 FLAWS = ("unknown_kind", "bad_length", "bad_number")
 
-# Any number of this many digits fits 64 bits.
-_SAFE_DIGITS = 18
+_FAILURE = (
+    "case when undecodable then 'undecodable' when first_orphan is not null then 'orphan' end"
+)
 
 
-def first_bad_field(record: str, fields: str) -> str:
-    """SQL for `(name, field_text)` of the first number field in `fields` that gives no value."""
-    field_text = text.field_text("source", "f.start_pos", "f.width")
-    texts = f"transform({fields}, f -> struct(f as field, {field_text} as field_text))"
-    readable = numbers.is_readable(
-        "t.field_text", "t.field.whole_digits", "t.field.fraction_digits"
+def first_bad_field(record: str, number_fields: str) -> str:
+    """SQL for `(name, field_text)` of the first of an array of fields that gives no value."""
+    readable = numbers.is_readable("t", "f.whole_digits", "f.fraction_digits")
+    findings = (
+        f"zip_with({field_texts(record, number_fields)}, {number_fields}, "
+        f"(t, f) -> if({readable}, null, struct(f.name as name, t as field_text)))"
     )
-    bad = f"filter({texts}, t -> t.field.target_type != 'string' and not {readable})"
-    named = f"transform({bad}, t -> struct(t.field.name as name, t.field_text as field_text))"
-    # The outer transform binds the record, so that it is computed once and not for each field.
-    return f"transform(array({record}), source -> get({named}, 0))[0]"
+    return f"get(filter({findings}, finding -> finding is not null), 0)"
+
+
+def _usual_forms(field: Field) -> list[str]:
+    """Patterns for the common contents of a number field that are sure to be readable."""
+    width = field.width
+    forms = [f" {{{width}}}"]
+    if width <= numbers.SAFE_DIGITS:
+        forms.append(rf"\d{{{width}}}")
+        sign_stays_in_front = field.target_type == "bigint" or (
+            field.whole_digits > 1 and 0 < field.fraction_digits < width
+        )
+        if width > 2 and sign_stays_in_front:
+            forms.append(rf"[-\d]\d{{{width - 2}}}[\d{{}}]")
+    return forms
 
 
 def _usual_numbers(fields: Sequence[Field]) -> str:
-    """A pattern for records whose number fields are all in a form that is sure to be readable."""
     pattern, covered = r"(?s)\A", 0
     for field in fields:
-        forms = [f" {{{field.width}}}"]
-        if field.width <= _SAFE_DIGITS:
-            forms.append(rf"\d{{{field.width}}}")
-            if field.width > 2 and (field.whole_digits is None or field.whole_digits > 1):
-                forms.append(rf"[-\d]\d{{{field.width - 2}}}[\d{{}}]")
-        pattern += f".{{{field.start_pos - 1 - covered}}}(?>{'|'.join(forms)})"
+        pattern += f".{{{field.start_pos - 1 - covered}}}(?>{'|'.join(_usual_forms(field))})"
         covered = field.start_pos - 1 + field.width
     return pattern
 
@@ -53,40 +58,57 @@ def _bad_field(layout: Layout, kind: Kind) -> str:
     return f"if({usual}, null, {first_bad_field(record_bytes(kind), field_array(fields))})"
 
 
-def with_flaws(linked: DataFrame, record_length: Column | int, bad_field: Column) -> DataFrame:
-    """Add `flaw`, null for a sound record, and `bad_field` where the flaw is 'bad_number'."""
-    whole = (
-        (F.octet_length("record") == record_length)
-        & F.expr(text.is_ascii("record"))
-        & (~is_kind(DETAIL) | F.expr(text.is_ascii("header_number")))
+def _has_full_length(record_length: int | str) -> str:
+    """Widths count bytes, so a record must be complete and, with what is appended, ASCII."""
+    return (
+        f"(octet_length(record) = {record_length} and {text.is_ascii('record')} "
+        f"and (not {is_kind(DETAIL)} or {text.is_ascii('header_number')}))"
     )
-    flaw = (
-        F.when(F.col("kind") == UNKNOWN, "unknown_kind")
-        .when(~whole, "bad_length")
-        .when(F.col("bad_field").isNotNull(), "bad_number")
+
+
+def with_flaws(linked: DataFrame, record_length: int | str, bad_field: str) -> DataFrame:
+    """Add `flaw`, null for a sound record, and `bad_field` where the flaw is 'bad_number'."""
+    return (
+        linked.selectExpr("*", f"{_has_full_length(record_length)} as full_length")
+        .selectExpr("*", f"if(full_length, {bad_field}, null) as bad_field")
+        .selectExpr(
+            "* except (full_length)",
+            f"""case when kind = '{UNKNOWN}' then 'unknown_kind'
+                     when not full_length then 'bad_length'
+                     when bad_field is not null then 'bad_number' end as flaw""",
+        )
     )
-    return linked.withColumn("bad_field", F.when(whole, bad_field)).withColumn("flaw", flaw)
 
 
-def judge_records(file_text: FileText, layout: Layout, files: DataFrame | None = None) -> DataFrame:
-    """Cut, link and judge the records of decodable files; files with an orphan are still there."""
-    linked = link_headers(cut_records(file_text.spans, layout.record_length), files)
+def check_records(linked: DataFrame, layout: Layout) -> DataFrame:
+    """`with_flaws` for records that all have one layout."""
     return with_flaws(linked, layout.record_length, by_kind(lambda kind: _bad_field(layout, kind)))
 
 
-def sound(judged: DataFrame) -> DataFrame:
-    """The records that a load stores."""
-    return judged.where("first_orphan is null and flaw is null")
+def loadable(linked: DataFrame) -> DataFrame:
+    """A detail before any header fails its whole file; these are the records of the others."""
+    return linked.where("first_orphan is null")
 
 
-def sliceable(judged: DataFrame) -> DataFrame:
+def routed(linked: DataFrame) -> DataFrame:
+    """The headers, details and trailers of the files that load."""
+    return loadable(linked).where(f"kind != '{UNKNOWN}'")
+
+
+def sliceable(linked: DataFrame, record_length: int | str) -> DataFrame:
     """The records whose fields lie where the layout says, whether or not their numbers convert."""
-    return judged.where("first_orphan is null and coalesce(flaw, 'bad_number') = 'bad_number'")
+    return routed(linked).where(_has_full_length(record_length))
+
+
+def sound(checked: DataFrame) -> DataFrame:
+    """The records that a load stores."""
+    return loadable(checked).where("flaw is null")
 
 
-def quarantined(judged: DataFrame, *keep: str) -> DataFrame:
+def quarantined(checked: DataFrame, *keep: str) -> DataFrame:
     """The records that a load rejects, with all that it takes to explain or replay them."""
-    return judged.where("first_orphan is null and flaw is not null").selectExpr(
+    rejected = loadable(checked).where("flaw is not null")
+    return rejected.selectExpr(
         *keep,
         "rec_no",
         "kind",
@@ -98,27 +120,30 @@ def quarantined(judged: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def file_findings(files: DataFrame, judged: DataFrame, undecodable: DataFrame) -> DataFrame:
-    """Add to each file whether it `failed`, where, and its number of records by kind and flaw.
+def with_failures(files: DataFrame, linked: DataFrame, *aggregates: str) -> DataFrame:
+    """Add to scanned files their `failure` and `aggregates` of their records.
+
+    The failure is 'undecodable', 'orphan', or null for a file that loads.
+    """
+    per_file = aggregate(linked, ["file_id"], "min(first_orphan) as first_orphan", *aggregates)
+    return files.join(per_file, "file_id", "left").selectExpr("*", f"{_FAILURE} as failure")
+
+
+def file_findings(files: DataFrame, checked: DataFrame) -> DataFrame:
+    """Add to scanned files their `failure`, first flawed record, and counts by kind and flaw.
 
     The kinds count sound records only. All counts are 0 for a failed file.
     """
-    counted = {f"n_{kind.name}": is_kind(kind) & F.col("flaw").isNull() for kind in KINDS}
-    counted |= {f"n_{flaw}": F.col("flaw") == flaw for flaw in FLAWS}
-    loadable = F.col("first_orphan").isNull()
-    per_file = judged.groupBy("file_id").agg(
-        F.min("first_orphan").alias("first_orphan"),
-        F.min(F.when(F.col("flaw").isNotNull(), F.col("rec_no"))).alias("first_flawed"),
-        *(F.count_if(loadable & condition).alias(name) for name, condition in counted.items()),
+    counted = {f"n_{kind.name}": f"{is_kind(kind)} and flaw is null" for kind in KINDS}
+    counted |= {f"n_{flaw}": f"flaw = '{flaw}'" for flaw in FLAWS}
+    findings = with_failures(
+        files,
+        checked,
+        "min(if(flaw is null, null, rec_no)) as first_flawed",
+        *(f"count_if(first_orphan is null and {test}) as {name}" for name, test in counted.items()),
     )
-    return (
-        files.join(per_file, "file_id", "left")
-        .join(undecodable, "file_id", "left")
-        .fillna(0, list(counted))
-        .selectExpr(
-            "*",
-            "first_bad_line is not null or first_orphan is not null as failed",
-            " + ".join(f"n_{kind.name}" for kind in KINDS) + " as n_sound",
-            " + ".join(f"n_{flaw}" for flaw in FLAWS) + " as n_rejected",
-        )
+    return findings.fillna(0, list(counted)).selectExpr(
+        "*",
+        " + ".join(f"n_{kind.name}" for kind in KINDS) + " as n_sound",
+        " + ".join(f"n_{flaw}" for flaw in FLAWS) + " as n_rejected",
     )

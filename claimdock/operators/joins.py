@@ -1,29 +1,34 @@
-"""Joins and unions for tables in which one key may hold a large share of the rows."""
+"""A join for tables in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 10_000
-PROBE_FRACTION = 0.01
-MAX_HOT_KEYS = 1_000
-MIN_SLICES = 64
+from claimdock.operators.grouping import aggregate
+from claimdock.settings import HOT_KEY_ROWS
 
+_SAMPLED_PER_HOT_KEY = 20
+_MAX_HOT_KEYS = 1_000
+_MIN_SALTS = 64
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table is under Spark's own broadcast limit, so that no shuffle is needed."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the most frequent keys. They only steer rows to tasks, so an estimate will do."""
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    )
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    sample = rows.selectExpr(f"{key_hash} as key_hash").sample(fraction, seed=0)
+    hot = aggregate(sample, ["key_hash"], "count(*) as n").where(f"n >= {hot_rows * fraction}")
+    return [row.key_hash for row in hot.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)]
 
 
 def salted_join(
@@ -33,24 +38,15 @@ def salted_join(
 
     The result is that of a plain inner, left, semi or anti join. Only the lookup rows of hot keys
     are replicated. `spread_by` names columns that tell the rows of one key apart; a salt derived
-    from them is the same when a task runs again.
+    from them is the same when a task runs again. The keys of `rows` are read twice, so pass a
+    table rather than a long computation.
     """
-    hot = _hot_hashes(rows, keys)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = [] if _will_be_broadcast(lookup) else _hot_hashes(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    n_salts = F.when(F.xxhash64(*keys).isin(hot), slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    spread = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_salts = f"if({key_hash} in ({', '.join(f'{h}L' for h in hot)}), {spread}, 1)"
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {n_salts}) as _salt")
+    replicated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) as _salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows.
-
-    Stacking and then grouping stands in for a chain of outer joins: it takes one shuffle, of
-    partial aggregates only.
-    """
-    return functools.reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), frames
-    )

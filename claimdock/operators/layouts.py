@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimdock.functions import text
 from claimdock.layout import (
@@ -18,7 +15,8 @@ from claimdock.layout import (
     Layout,
     LayoutError,
 )
-from claimdock.operators.joins import salted_join, union_all
+from claimdock.operators.grouping import aggregate, union_all
+from claimdock.operators.joins import salted_join
 from claimdock.operators.ordering import fold_in_order, highest, in_blocks
 
 COMPILED_COLUMNS = (
@@ -36,12 +34,15 @@ COMPILED_COLUMNS = (
 # The most fields that one load turns into columns.
 MAX_FIELDS = 20_000
 
+_ON_RECORD_SHEET = f"sheet in {SHEETS}"
+_SHEET = "partition by layout_id, sheet"
 _WIDTH = r"r'\A *([0-9]{1,6})s *\z'"
 _SIZE = r"r'\A *([0-9]{1,6}) *, *([0-9]{1,6}) *\z'"
 
-_TARGET_TYPE = """
-    case when lower(conversion) in ('numeric', 'number') and n_commas = 0 then 'bigint'
-         when lower(conversion) in ('numeric', 'decimal') and n_commas = 1 then 'float'
+_N_COMMAS = "coalesce(regexp_count(size, ','), 0)"
+_TARGET_TYPE = f"""
+    case when lower(conversion) in ('numeric', 'number') and {_N_COMMAS} = 0 then 'bigint'
+         when lower(conversion) in ('numeric', 'decimal') and {_N_COMMAS} = 1 then 'float'
          else 'string' end"""
 
 _FIELD_PROBLEMS = {
@@ -49,14 +50,7 @@ _FIELD_PROBLEMS = {
     "bad_width": "width is null",
     "no_conversion": "conversion is null",
     "bad_size": "target_type = 'float' and whole_digits is null",
-    "name_clash": "column_name is not null and n_namesakes > 1",
-}
-_SHEET_PROBLEMS = {
-    "missing_sheet": "n_fields is null",
-    "length_mismatch": f"""n_widths = n_fields and (
-        record_length is null or record_length < {LEAD_WIDTH}
-        or record_length != total_width - if(sheet = '{DETAIL.sheet}', {PROCESSOR_NUMBER_WIDTH}, 0)
-    )""",
+    "name_clash": "n_namesakes > 1",
 }
 
 
@@ -64,26 +58,20 @@ def _number_in(column: str, pattern: str, group: int) -> str:
     return f"cast(nullif(regexp_extract({column}, {pattern}, {group}), '') as int)"
 
 
-def _problems_found(checks: Mapping[str, str]) -> str:
-    found = ", ".join(f"if({check}, '{problem}', null)" for problem, check in checks.items())
-    return f"explode(array_compact(array({found}))) as problem"
-
-
 def compile_fields(fields: DataFrame) -> DataFrame:
     """Add the `COMPILED_COLUMNS` to workbook rows: name, position and type of each field.
 
     The windows span one worksheet, which holds the fields of a single record.
     """
-    namesakes = "partition by layout_id, sheet, clean_name"
-    earlier = (
-        "partition by layout_id, sheet order by ord rows between unbounded preceding and 1 preceding"
-    )
+    earlier = f"{_SHEET} order by ord rows between unbounded preceding and 1 preceding"
+    namesakes = f"{_SHEET}, clean_name order by ord"
+    everywhere = "rows between unbounded preceding and unbounded following"
     parsed = fields.selectExpr(
         "*",
         f"{text.clean_name('field_name')} as clean_name",
         f"{_number_in('field_length', _WIDTH, 1)} as width",
-        "coalesce(regexp_count(size, ','), 0) as n_commas",
-    ).selectExpr("* except (n_commas)", f"{_TARGET_TYPE} as target_type")
+        f"{_TARGET_TYPE} as target_type",
+    )
     placed = parsed.selectExpr(
         "*",
         f"""if(bool_or(width is null) over ({earlier}), null,
@@ -93,136 +81,152 @@ def compile_fields(fields: DataFrame) -> DataFrame:
     )
     return placed.selectExpr(
         "*",
-        f"""if(count(*) over ({namesakes}) = 1, clean_name,
-               concat(clean_name, '_', row_number() over ({namesakes} order by ord)))
-            as column_name""",
+        f"""if(count(*) over ({namesakes} {everywhere}) = 1, clean_name,
+               concat(clean_name, '_', row_number() over ({namesakes}))) as column_name""",
     )
 
 
 def repeated_names(fields: DataFrame) -> DataFrame:
     """The clean names that several fields of one sheet share, and that therefore get numbered."""
-    return (
-        fields.withColumn("clean_name", F.expr(text.clean_name("field_name")))
-        .where("clean_name is not null")
-        .groupBy("layout_id", "sheet", "clean_name")
-        .agg(
-            F.count("*").alias("n_fields"),
-            F.count_distinct("field_name").alias("n_spellings"),
-            F.min("ord").alias("first_ord"),
-            F.max("ord").alias("last_ord"),
-        )
-        .where("n_fields > 1")
+    names = aggregate(
+        fields,
+        ["layout_id", "sheet", f"{text.clean_name('field_name')} as clean_name"],
+        "count(*) as n_fields",
+        "count(distinct field_name) as n_spellings",
+        "min(ord) as first_ord",
+        "max(ord) as last_ord",
     )
+    return names.where("n_fields > 1 and clean_name is not null")
 
 
-def find_problems(configs: DataFrame, compiled: DataFrame) -> DataFrame:
-    """The columns of `configs` with `(sheet, ord, problem)`; `ord` is null for a whole sheet."""
-    fields = compiled.where(F.col("sheet").isin(*SHEETS))
-    of_fields = (
-        fields.selectExpr(
-            "*", "count(*) over (partition by layout_id, sheet, lower(column_name)) as n_namesakes"
-        )
-        .selectExpr("layout_id", "sheet", "ord", _problems_found(_FIELD_PROBLEMS))
-        .join(configs, "layout_id")
+def _checked(fields: DataFrame) -> DataFrame:
+    """Compile fields that have a `record_length`, adding their `problems` and `length_mismatch`."""
+    found = ", ".join(f"if({test}, '{name}', null)" for name, test in _FIELD_PROBLEMS.items())
+    appended = f"if(sheet = '{DETAIL.sheet}', {PROCESSOR_NUMBER_WIDTH}, 0)"
+    measured = compile_fields(fields).selectExpr(
+        "*",
+        f"count(column_name) over ({_SHEET}, lower(column_name)) as n_namesakes",
+        f"bool_and(width is not null) over ({_SHEET}) as has_all_widths",
+        f"sum(width) over ({_SHEET}) - {appended} as sheet_length",
     )
-    totals = fields.groupBy("layout_id", "sheet").agg(
-        F.count("*").alias("n_fields"),
-        F.count("width").alias("n_widths"),
-        F.sum("width").alias("total_width"),
+    return measured.selectExpr(
+        "* except (n_namesakes, has_all_widths, sheet_length)",
+        f"array_compact(array({found})) as problems",
+        f"""has_all_widths and not (record_length <=> sheet_length and sheet_length >= {LEAD_WIDTH})
+            as length_mismatch""",
     )
-    of_sheets = (
-        configs.withColumn("sheet", F.explode(F.lit(list(SHEETS))))
-        .join(totals, ["layout_id", "sheet"], "left")
-        .selectExpr(*configs.columns, "sheet", _problems_found(_SHEET_PROBLEMS))
+
+
+def _checked_catalogue(configs: DataFrame, fields: DataFrame) -> DataFrame:
+    """One shuffle by layout serves the join and every window."""
+    of_records = fields.where(_ON_RECORD_SHEET).repartition("layout_id")
+    return _checked(of_records.join(configs.hint("shuffle_hash"), "layout_id"))
+
+
+def find_problems(configs: DataFrame, fields: DataFrame) -> DataFrame:
+    """`(layout_id, feed_name, sheet, ord, problem)`; `ord` is null for a whole sheet's problem."""
+    sheet = ("layout_id", "feed_name", "sheet")
+    found = (
+        _checked_catalogue(configs, fields)
+        .selectExpr("*", f"length_mismatch and ord = min(ord) over ({_SHEET}) as reports_length")
+        .selectExpr(
+            *sheet,
+            """inline(concat(
+                transform(problems, problem -> struct(ord, problem as problem)),
+                array_repeat(struct(int(null) as ord, 'length_mismatch' as problem),
+                             int(reports_length))))""",
+        )
+    )
+    missing = (
+        configs.selectExpr("*", f"explode(array{SHEETS}) as sheet")
+        .join(fields.select("layout_id", "sheet").distinct(), ["layout_id", "sheet"], "anti")
+        .selectExpr(*sheet, "'missing_sheet' as problem")
     )
-    return union_all([of_fields, of_sheets])
+    return union_all([found, missing])
 
 
 def valid_fields(configs: DataFrame, fields: DataFrame) -> DataFrame:
     """The compiled fields of the three record sheets of valid layouts, with their configuration."""
-    compiled = compile_fields(fields.where(F.col("sheet").isin(*SHEETS)))
-    invalid = find_problems(configs, compiled).select("layout_id").distinct()
-    return compiled.join(configs.join(invalid, "layout_id", "anti"), "layout_id")
+    layout = "over (partition by layout_id)"
+    valid = f"""bool_and(size(problems) = 0 and not length_mismatch) {layout}
+                and size(collect_set(sheet) {layout}) = {len(SHEETS)} as valid"""
+    return (
+        _checked_catalogue(configs, fields)
+        .selectExpr("*", valid)
+        .where("valid")
+        .select(*COMPILED_COLUMNS, "feed_name", "version_no", "record_length")
+    )
 
 
 def build_layout(fields: DataFrame, record_length: int) -> Layout:
     """Compile the workbook rows of one layout for a load, or raise `LayoutError`."""
-    configs = fields.sparkSession.range(0, 1, 1, 1).select(
-        F.col("id").alias("layout_id"), F.lit(record_length).cast("int").alias("record_length")
-    )
-    compiled = compile_fields(fields.withColumn("layout_id", F.lit(0).cast("bigint")).coalesce(1))
-    problems = find_problems(configs, compiled).select("sheet", "ord", "problem").take(MAX_FIELDS)
-    if problems:
-        raise LayoutError(f"invalid layout (sheet, field, problem): {[tuple(p) for p in problems]}")
+    one_layout = fields.where(_ON_RECORD_SHEET).coalesce(1)
     rows = (
-        compiled.where(F.col("sheet").isin(*SHEETS))
-        .withColumn("name", F.lower("column_name"))
-        .select(*Field._fields)
+        _checked(one_layout.selectExpr("*", "0 as layout_id", f"{record_length} as record_length"))
+        .selectExpr("*", "lower(column_name) as name")
         .take(MAX_FIELDS + 1)
     )
     if len(rows) > MAX_FIELDS:
         raise LayoutError(f"a layout may have at most {MAX_FIELDS} fields")
-    if taken := LOADER_COLUMNS.intersection(row.name for row in rows):
-        raise LayoutError(f"field names that the loader needs for itself: {sorted(taken)}")
-    return Layout(record_length, tuple(sorted(Field(*row) for row in rows)))
+    problems = {f"{row.sheet} field {row.ord}: {name}" for row in rows for name in row.problems}
+    problems |= {f"{row.sheet}: length_mismatch" for row in rows if row.length_mismatch}
+    problems |= {f"{sheet}: missing_sheet" for sheet in set(SHEETS) - {row.sheet for row in rows}}
+    problems |= {f"{row.name} is a loader's column" for row in rows if row.name in LOADER_COLUMNS}
+    if problems:
+        raise LayoutError(f"invalid layout: {'; '.join(sorted(problems))}")
+    compiled = (Field(*(row[name] for name in Field._fields)) for row in rows)
+    return Layout(record_length, tuple(sorted(compiled, key=lambda f: (f.sheet, f.ord))))
 
 
 def version_changes(valid: DataFrame) -> DataFrame:
     """One row per field that differs between a layout and the version of its feed before it."""
     versions = valid.select("feed_name", "version_no", "layout_id").distinct()
+    previous = {"previous": highest("struct(version_no, layout_id)")}
     successions = (
-        fold_in_order(
-            in_blocks(versions, "version_no"),
-            ["feed_name"],
-            ["version_no"],
-            before={"previous": highest(F.struct("version_no", "layout_id"))},
-        )
+        fold_in_order(in_blocks(versions, "version_no"), ["feed_name"], ["version_no"], previous)
         .selectExpr("layout_id", "previous.layout_id as old_layout_id")
         .where("old_layout_id is not null")
     )
-    described = valid.select(
-        "layout_id",
+    both_sides = successions.selectExpr("*", "explode(array(layout_id, old_layout_id)) as side")
+    described = valid.selectExpr(
+        "layout_id as side",
         "sheet",
         "column_name",
-        F.struct(
-            "start_pos",
-            "width",
-            "target_type",
-            F.struct("target_type", "whole_digits", "fraction_digits").alias("exact_type"),
-        ).alias("new"),
+        "struct(start_pos, width, struct(target_type, whole_digits, fraction_digits) as type) as f",
     )
-    as_older = described.withColumnsRenamed({"layout_id": "old_layout_id", "new": "old"})
     keys = ["layout_id", "old_layout_id", "sheet", "column_name"]
-    pairs = described.join(successions, "layout_id").join(
-        as_older.join(successions, "old_layout_id"), keys, "full"
+    pairs = aggregate(
+        described.join(both_sides, "side"),
+        keys,
+        "max(if(side = old_layout_id, f, null)) as old",
+        "max(if(side = layout_id, f, null)) as new",
     )
     return pairs.selectExpr(
         *keys,
         """case when old is null then 'added'
                 when new is null then 'dropped'
-                when old.exact_type != new.exact_type then 'retyped'
+                when old.type != new.type then 'retyped'
                 when old.width != new.width then 'resized'
                 when old.start_pos != new.start_pos then 'moved' end as change""",
         "old.start_pos as old_start",
         "new.start_pos as new_start",
         "old.width as old_width",
         "new.width as new_width",
-        "old.target_type as old_type",
-        "new.target_type as new_type",
+        "old.type.target_type as old_type",
+        "new.type.target_type as new_type",
     ).where("change is not null")
 
 
 def merged_columns(valid: DataFrame) -> DataFrame:
     """The columns that take every version of a feed; types that disagree fall back to string."""
-    agreed = F.min("target_type") == F.max("target_type")
-    columns = valid.groupBy("feed_name", "sheet", "column_name").agg(
-        F.when(agreed, F.min("target_type")).otherwise("string").alias("target_type"),
-        F.max("width").alias("max_width"),
-        F.min("version_no").alias("first_version"),
-        F.max("version_no").alias("last_version"),
-        F.count("*").alias("n_versions"),
-    )
-    latest = valid.groupBy("feed_name").agg(F.max("version_no").alias("latest"))
-    return salted_join(columns, latest, ["feed_name"], "inner", ["column_name"]).selectExpr(
-        "* except (latest)", "last_version = latest as in_latest"
+    latest = aggregate(valid, ["feed_name"], "max(version_no) as latest")
+    return aggregate(
+        salted_join(valid, latest, ["feed_name"], "inner", ["layout_id", "ord"]),
+        ["feed_name", "sheet", "column_name"],
+        "if(min(target_type) = max(target_type), min(target_type), 'string') as target_type",
+        "max(width) as max_width",
+        "min(version_no) as first_version",
+        "max(version_no) as last_version",
+        "count(*) as n_versions",
+        "bool_or(version_no = latest) as in_latest",
     )

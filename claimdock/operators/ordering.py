@@ -7,48 +7,83 @@ alone, and what came before a block is joined back to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from claimdock.scratch import stage
+from claimdock.operators.grouping import aggregate
+from claimdock.scratch import stage, stage_counting
+from claimdock.settings import BLOCK_ROWS
 
-BLOCK_ROWS = 2048
+_EARLIER = "rows between unbounded preceding and 1 preceding"
+_ALL = "rows between unbounded preceding and unbounded following"
 
 
 class Fold(NamedTuple):
-    """An associative aggregate of `value`; `combine` joins two partial results, null if empty."""
+    """An associative aggregate of `value`; `merge` joins two partial results that may be null."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    function: str
+    value: str
+    merge: str
 
 
-def total(value: Column) -> Fold:
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+def total(value: str) -> Fold:
+    return Fold("sum", value, "coalesce({}, 0) + coalesce({}, 0)")
 
 
-def highest(value: Column) -> Fold:
-    return Fold(value, F.max, F.greatest)
+def highest(value: str) -> Fold:
+    return Fold("max", value, "greatest({}, {})")
 
 
-def lowest(value: Column) -> Fold:
-    return Fold(value, F.min, F.least)
+def lowest(value: str) -> Fold:
+    return Fold("min", value, "least({}, {})")
+
+
+def _window(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
+    partition = f"partition by {', '.join(keys)}" if keys else ""
+    return f"over ({partition} order by {', '.join(order)} {frame})"
 
 
 def in_blocks(rows: DataFrame, position: str) -> DataFrame:
-    """Add `block`, which at most `BLOCK_ROWS` consecutive values of `position` share."""
-    return rows.withColumn("block", F.expr(f"{position} div {BLOCK_ROWS}"))
+    """Add `block`, which a bounded run of consecutive values of `position` shares."""
+    return rows.selectExpr("*", f"{position} div {BLOCK_ROWS.of(rows.sparkSession)} as block")
 
 
-def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Add `block` as evenly filled ranges of `order`, for keys that may be sparse or composite.
+def carry_over_blocks(
+    rows: DataFrame, keys: Sequence[str], before: Mapping[str, Fold], overall: Mapping[str, Fold]
+) -> DataFrame:
+    """One row per block, with each fold over the earlier blocks of its group or over all."""
+    folds = {**before, **overall}
+    summaries = aggregate(
+        rows, [*keys, "block"], *(f"{f.function}({f.value}) as _{n}" for n, f in folds.items())
+    )
+    frames = dict.fromkeys(before, _EARLIER) | dict.fromkeys(overall, _ALL)
+    carried = (
+        f"{fold.function}(_{name}) {_window(keys, ['block'], frames[name])} as {name}"
+        for name, fold in folds.items()
+    )
+    return summaries.selectExpr(*keys, "block", *carried)
 
-    The ranges come from a sample, so the rows are staged to keep them the same for all readers.
-    """
-    return stage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+def fold_within_blocks(
+    rows: DataFrame,
+    carried: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    before: Mapping[str, Fold],
+) -> DataFrame:
+    """Continue the folds of `carry_over_blocks` row by row; blocks that it lacks are dropped."""
+    window = _window([*keys, "block"], order, _EARLIER)
+    local = rows.selectExpr(
+        "*", *(f"{f.function}({f.value}) {window} as _{name}" for name, f in before.items())
+    )
+    replaced = ", ".join(f"{name}, _{name}" for name in before)
+    # The window leaves the rows partitioned and sorted as a merge join needs them.
+    return local.join(carried.hint("merge"), [*keys, "block"]).selectExpr(
+        f"* except ({replaced})",
+        *(f"{fold.merge.format(name, f'_{name}')} as {name}" for name, fold in before.items()),
+    )
 
 
 def fold_in_order(
@@ -57,56 +92,27 @@ def fold_in_order(
     order: Sequence[str],
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
-    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add running and whole-group aggregates to rows that have a `block` column.
 
     Each fold of `before` covers the earlier rows of the group, the row itself excluded, and each
-    fold of `overall` the whole group. If `groups` is given, with one row per key, only its groups
-    are kept and its columns are added; that join touches the summaries, not the rows.
+    fold of `overall` the whole group. Keys must not be null.
     """
-    overall = overall or {}
-    earlier = (Window.unboundedPreceding, -1)
-    group = Window.partitionBy(*keys).orderBy("block")
-    earlier_blocks = group.rowsBetween(*earlier)
-    all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_in_block = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*earlier)
-
-    summaries = rows.groupBy(*keys, "block").agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items())
-    )
-    carried = summaries.withColumns(
-        {name: fold.aggregate(name).over(earlier_blocks) for name, fold in before.items()}
-        | {name: fold.aggregate(name).over(all_blocks) for name, fold in overall.items()}
-    )
-    if groups is not None:
-        carried = carried.join(groups, list(keys))
-
-    local = rows.withColumns(
-        {
-            f"_local_{name}": fold.aggregate(fold.value).over(earlier_in_block)
-            for name, fold in before.items()
-        }
-    )
-    return (
-        local.join(carried.hint("shuffle_hash"), [*keys, "block"])
-        .withColumns(
-            {
-                name: fold.combine(F.col(name), F.col(f"_local_{name}"))
-                for name, fold in before.items()
-            }
-        )
-        .drop(*(f"_local_{name}" for name in before))
-    )
+    carried = carry_over_blocks(rows, keys, before, overall or {})
+    return fold_within_blocks(rows, carried, keys, order, before)
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
+def total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "1"
 ) -> DataFrame:
-    """The first `n` rows of each key, numbered in `place`.
+    """Add `total_before`: the sum of `value` over the earlier rows, by default their number.
 
-    Spark applies the limit in every map task before the shuffle, so a hot key sends at most `n`
-    rows from each.
+    `order` may be sparse or composite, since the blocks are sampled ranges of it. They are staged
+    so that both halves of the fold see the same ranges.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+    staged, n_rows = stage_counting(rows)
+    if n_rows <= BLOCK_ROWS.of(rows.sparkSession):
+        running = f"coalesce(sum({value}) {_window(keys, order, _EARLIER)}, 0) as total_before"
+        return staged.coalesce(1).selectExpr("*", running)
+    ranges = staged.repartitionByRange(*order).selectExpr("*", "spark_partition_id() as block")
+    return fold_in_order(stage(ranges), keys, order, {"total_before": total(value)}).drop("block")

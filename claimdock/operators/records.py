@@ -1,166 +1,167 @@
-"""From the lines of files to numbered records, each tied to its header.
+"""Cut text into numbered records and tie each record to its header.
 
 Line breaks mean nothing in these files: a record may span lines and a line may hold many records.
-So text is first placed, as *spans* `(file_id, start, text, n_chars)` where `start` counts the
-characters before the span, and then cut at multiples of the record length.
+A text that fits one row is cut where it is, by `split_texts`. The lines of a larger file are first
+placed as *spans* `(file_id, line_no, start, text, n_chars)`, where `start` counts the characters
+before the span, and then regrouped by record.
+
+Either way the result is *linked records*: `rec_no`, `record`, `kind`, the place `header_rec_no`
+and processor number `header_number` of the nearest header at or before the record, however flawed
+that is, and `first_orphan`, the place of the file's first detail if no header precedes it.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from claimdock.functions import text
-from claimdock.functions.labels import record_kind
-from claimdock.layout import DETAIL, HEADER, LEAD_WIDTH, PROCESSOR_NUMBER_WIDTH, Kind
-from claimdock.operators.ordering import fold_in_order, highest, in_blocks, lowest, total
+from claimdock.functions.labels import is_kind, processor_number, record_kind
+from claimdock.layout import DETAIL, HEADER, LEAD_WIDTH
+from claimdock.operators.grouping import aggregate
+from claimdock.operators.ordering import (
+    carry_over_blocks,
+    fold_within_blocks,
+    highest,
+    in_blocks,
+    lowest,
+    total,
+)
 
+_OWN_HEADER = f"if({is_kind(HEADER)}, struct(rec_no, {processor_number('record')} as number), null)"
+_LAST_HEADER = {"header": highest(_OWN_HEADER)}
 
-class FileText(NamedTuple):
-    """The spans of the files that are valid UTF-8, and `(file_id, first_bad_line)` of the rest."""
 
-    spans: DataFrame
-    undecodable: DataFrame
+def _with_kind(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", f"{record_kind('record')} as kind")
 
 
-def is_kind(kind: Kind) -> Column:
-    return F.col("kind") == kind.name
+def split_texts(texts: DataFrame, record_length: int | str) -> DataFrame:
+    """Turn the column `text`, free of line breaks, into linked records without a shuffle.
 
-
-def own_number() -> Column:
-    """The processor number that a header or trailer carries, untrimmed."""
-    return F.substring("record", 2, PROCESSOR_NUMBER_WIDTH)
+    The other columns are kept. `record_length` is a number or the name of a column.
+    """
+    kept = [text.quoted(name) for name in texts.columns if name != "text"]
+    cut = texts.selectExpr(*kept, f"{text.chunks('text', record_length)} as records")
+    coded = cut.selectExpr("*", "transform(records, record -> left(record, 1)) as codes")
+    # Records before the first header form a batch of their own.
+    marked = coded.selectExpr(
+        "*",
+        f"""filter(transform(codes, (code, i) -> if(i = 0 or code = '{HEADER.code}', i + 1, 0)),
+                   place -> place > 0) as starts""",
+        f"nullif(array_position(codes, '{HEADER.code}'), 0) as first_header",
+        f"nullif(array_position(codes, '{DETAIL.code}'), 0) as first_detail",
+    )
+    batches = marked.selectExpr(
+        *kept,
+        """inline(transform(starts, (place, i) -> struct(
+            cast(place as bigint) as batch_start,
+            slice(records, place, coalesce(get(starts, i + 1), size(records) + 1) - place) as batch,
+            if(first_header < first_detail, null, first_detail) as first_orphan)))""",
+    )
+    has_header = f"startswith(batch[0], '{HEADER.code}')"
+    headed = batches.selectExpr(
+        "*",
+        f"if({has_header}, batch_start, null) as header_rec_no",
+        f"if({has_header}, {processor_number('batch[0]')}, null) as header_number",
+    )
+    records = headed.selectExpr("* except (batch)", "posexplode(batch) as (in_batch, record)")
+    return _with_kind(
+        records.selectExpr("* except (batch_start, in_batch)", "batch_start + in_batch as rec_no")
+    )
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """The text of each line without CR and LF; `bad_line` is its number if it is not UTF-8."""
     bodies = lines.selectExpr(
-        "file_id",
-        "line_no",
+        "*",
         f"{text.without_ending('line_bytes')} as body",
         "if(is_valid_utf8(cast(line_bytes as string)), null, line_no) as bad_line",
     )
-    decoded = bodies.selectExpr(
-        "file_id", "line_no", "bad_line", f"{text.without_breaks('body')} as text"
-    )
-    return in_blocks(decoded.withColumn("n_chars", F.length("text")), "line_no")
+    decoded = bodies.selectExpr("* except (body)", f"{text.without_breaks('body')} as text")
+    return decoded.selectExpr("*", "length(text) as n_chars")
 
 
-def place_lines(lines: DataFrame, files: DataFrame | None = None) -> FileText:
-    """Turn `(file_id, line_no, line_bytes)` into spans, for all files or just those in `files`."""
-    decoded = decode_lines(lines)
-    placed = fold_in_order(
-        decoded,
+def join_lines(lines: DataFrame) -> DataFrame:
+    """`(file_id, text)` of decodable files that the caller has found small enough for one row."""
+    return aggregate(
+        decode_lines(lines.repartition("file_id")),
         ["file_id"],
-        ["line_no"],
-        before={"start": total(F.col("n_chars"))},
-        overall={"first_bad_line": lowest(F.col("bad_line"))},
-        groups=None if files is None else files.select("file_id"),
+        "concat_ws('', sort_array(collect_list(struct(line_no, text))).text) as text",
     )
-    spans = placed.where("first_bad_line is null and n_chars > 0")
-    undecodable = (
-        decoded.where("bad_line is not null")
-        .groupBy("file_id")
-        .agg(F.min("bad_line").alias("first_bad_line"))
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """The spans of the decodable files."""
+    decoded = in_blocks(decode_lines(lines), "line_no")
+    start = {"start": total("n_chars")}
+    carried = carry_over_blocks(decoded, ["file_id"], start, {"first_bad": lowest("bad_line")})
+    placed = fold_within_blocks(
+        decoded, carried.where("first_bad is null"), ["file_id"], ["line_no"], start
     )
-    return FileText(spans.select("file_id", "line_no", "start", "text", "n_chars"), undecodable)
+    return placed.where("n_chars > 0").select("file_id", "line_no", "start", "text", "n_chars")
 
 
 def _pieces(spans: DataFrame, record_length: int) -> DataFrame:
     """One row for each part of a span that lies in one record."""
-    if record_length < 1:
-        raise ValueError(f"record length must be positive, not {record_length}")
     room = f"cast({record_length} - start % {record_length} as int)"
     rest = text.chunks(f"substring(text, {room} + 1)", record_length)
     pieces = f"if(n_chars <= {room}, array(text), concat(array(left(text, {room})), {rest}))"
-    return (
-        spans.selectExpr("*", f"posexplode({pieces}) as (piece_no, piece)")
-        .withColumn("rec_no", F.expr(f"start div {record_length} + piece_no + 1"))
-        .drop("text")
-    )
-
-
-def _assemble(pieces: DataFrame, *extras: Column) -> DataFrame:
-    """Join the pieces of each record. The shuffle is by block, so `link_headers` needs none."""
-    in_order = F.sort_array(F.collect_list(F.struct("start", "piece")))
-    return (
-        in_blocks(pieces, "rec_no")
-        .repartition("file_id", "block")
-        .groupBy("file_id", "block", "rec_no")
-        .agg(F.concat_ws("", in_order["piece"]).alias("record"), *extras)
+    return spans.selectExpr(
+        "file_id", "line_no", "start", f"posexplode({pieces}) as (piece_no, piece)"
+    ).selectExpr("*", f"start div {record_length} + piece_no + 1 as rec_no")
+
+
+def _assemble(pieces: DataFrame, *extras: str) -> DataFrame:
+    """Join the pieces of each record. The shuffle is by block, so a fold after it needs none."""
+    return aggregate(
+        in_blocks(pieces, "rec_no").repartition("file_id", "block"),
+        ["file_id", "block", "rec_no"],
+        "concat_ws('', sort_array(collect_list(struct(start, piece))).piece) as record",
+        *extras,
     )
 
 
-def cut_records(spans: DataFrame, record_length: int) -> DataFrame:
-    """Cut each file every `record_length` characters: `(file_id, block, rec_no, record)`."""
-    return _assemble(_pieces(spans, record_length))
+def locate_records(spans: DataFrame, record_length: int) -> DataFrame:
+    """Numbered records, with the lines and the column at which each stands."""
+    return _assemble(
+        _pieces(spans, record_length),
+        "min(line_no) as first_line",
+        "max(line_no) as last_line",
+        f"(rec_no - 1) * {record_length} - min(start) + 1 as first_column",
+    ).drop("block")
 
 
-def cut_records_with_lines(spans: DataFrame, record_length: int) -> DataFrame:
-    """Like `cut_records`, with the lines and the column at which each record stands."""
-    first_column = (F.col("rec_no") - 1) * record_length - F.min("start") + 1
+def _leads(pieces: DataFrame, record_length: int) -> DataFrame:
+    """The record code and processor number of each record, which is all that linking looks at."""
+    offset = f"if(piece_no = 0, cast(start % {record_length} as int), 0)"
     return _assemble(
-        _pieces(spans, record_length),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        first_column.alias("first_column"),
+        pieces.where(f"{offset} < {LEAD_WIDTH}").selectExpr(
+            "file_id", "rec_no", "start", f"left(piece, {LEAD_WIDTH} - {offset}) as piece"
+        )
     )
 
 
-def cut_leads(spans: DataFrame, record_length: int) -> DataFrame:
-    """Like `cut_records`, but carrying only the record code and processor number of each record.
-
-    Those two fields alone decide the structure of a file, so jobs about structure need not
-    shuffle the others.
-    """
-    offset = f"if(piece_no = 0, cast(start % {record_length} as int), 0)"
-    leading = _pieces(spans, record_length).where(f"{offset} < {LEAD_WIDTH}")
-    return _assemble(leading.withColumn("piece", F.expr(f"left(piece, {LEAD_WIDTH} - {offset})")))
+def carry_headers(records: DataFrame) -> DataFrame:
+    """For each block of records: the last `header` before it, and its file's `first_orphan`."""
+    opening = lowest(f"if({is_kind(HEADER)} or {is_kind(DETAIL)}, struct(rec_no, kind), null)")
+    return carry_over_blocks(records, ["file_id"], _LAST_HEADER, {"opening": opening}).selectExpr(
+        "* except (opening)",
+        f"if(opening.kind = '{DETAIL.name}', opening.rec_no, null) as first_orphan",
+    )
 
 
-def link_headers(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Give each record its `kind` and the nearest header before it, however flawed that is.
+def split_spans(spans: DataFrame, files: DataFrame, record_length: int) -> DataFrame:
+    """Turn spans into linked records, keeping those of `files` and adding the columns of `files`.
 
-    Adds `header_rec_no`, `header_number` (that header's processor number) and `first_orphan`, the
-    place of the file's first detail if no header precedes it. With `files`, only their records
-    are kept, and they get the columns of their file.
+    That join touches one row per block, so a huge file does not skew it.
     """
-    header = F.struct("rec_no", own_number().alias("number"))
-    linked = fold_in_order(
-        records.withColumn("kind", record_kind("record")),
-        ["file_id"],
-        ["rec_no"],
-        before={"header": highest(F.when(is_kind(HEADER), header))},
-        overall={
-            "first_header": lowest(F.when(is_kind(HEADER), F.col("rec_no"))),
-            "first_detail": lowest(F.when(is_kind(DETAIL), F.col("rec_no"))),
-        },
-        groups=files,
+    pieces = _pieces(spans, record_length)
+    carried = carry_headers(_with_kind(_leads(pieces, record_length))).join(files, "file_id")
+    linked = fold_within_blocks(
+        _with_kind(_assemble(pieces)), carried, ["file_id"], ["rec_no"], _LAST_HEADER
     )
     return linked.selectExpr(
-        "* except (header, first_header, first_detail)",
-        "header.rec_no as header_rec_no",
-        "header.number as header_number",
-        "if(first_header < first_detail, null, first_detail) as first_orphan",
-    )
-
-
-def without_orphan_files(linked: DataFrame) -> DataFrame:
-    """A detail before any header fails its whole file."""
-    return linked.where("first_orphan is null")
-
-
-def failed_files(file_text: FileText, record_length: int) -> DataFrame:
-    """`(file_id, reason)` of the files that cannot be loaded: 'undecodable' or 'orphan'."""
-    openings = (
-        _pieces(file_text.spans, record_length)
-        .where(f"piece_no > 0 or start % {record_length} = 0")
-        .withColumn("kind", record_kind("piece"))
-        .where(is_kind(HEADER) | is_kind(DETAIL))
-        .groupBy("file_id")
-        .agg(F.min_by(is_kind(DETAIL), "rec_no").alias("opens_with_detail"))
+        "* except (block, header)",
+        f"coalesce({_OWN_HEADER}, header).rec_no as header_rec_no",
+        f"coalesce({_OWN_HEADER}, header).number as header_number",
     )
-    orphaned = openings.where("opens_with_detail").selectExpr("file_id", "'orphan' as reason")
-    return orphaned.union(file_text.undecodable.selectExpr("file_id", "'undecodable' as reason"))

@@ -6,7 +6,6 @@ size, so that it broadcasts the table only while it is small.
 
 from __future__ import annotations
 
-import atexit
 import functools
 import tempfile
 import uuid
@@ -14,16 +13,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from claimdock.filesystem import temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
-def _local_folder() -> str:
-    folder = tempfile.TemporaryDirectory(prefix="claimdock-", ignore_cleanup_errors=True)
-    atexit.register(folder.cleanup)
-    return folder.name
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="claimdock-", ignore_cleanup_errors=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -44,14 +44,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep everything that the block stages in one new folder, and remove that folder after it."""
-    folder = scratch_path(spark, "scope")
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    with temporary_folder(spark, f"{_shared_folder(spark)}/scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -62,8 +60,10 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Stage `rows`, and compute one aggregate over them in the same pass."""
+def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Stage `rows`, and count in the same pass those that meet each condition, or else all."""
     observation = Observation()
-    staged = stage(rows.observe(observation, measure.alias("measure")))
-    return staged, observation.get["measure"]
+    counts = [F.expr(f"count_if({c}) as n_{i}") for i, c in enumerate(conditions or ["true"])]
+    staged = stage(rows.observe(observation, *counts))
+    found = observation.get
+    return staged, *(found[f"n_{i}"] for i in range(len(counts)))

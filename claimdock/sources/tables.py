@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimdock.layout import KINDS, Kind
+from claimdock.operators.grouping import first_per_key
+
 LAYOUT_SCHEMA = (
     "sheet string, ord int, field_name string, field_length string, conversion string, size string"
 )
@@ -30,30 +33,52 @@ SCHEMAS = {
     "archived_files": "file_name string, archived_at timestamp",
 }
 
-MAX_BYTES_PER_BATCH = 64 * 1024**3
+# The partition column of tables that a warehouse has written.
+COMMIT_NO = "commit_no"
+
+_MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The present state of a table whose changed rows are appended commit by commit."""
+    if COMMIT_NO not in rows.columns:
+        return rows
+    return first_per_key(rows, keys, f"{COMMIT_NO} desc").drop("place", COMMIT_NO)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a plain folder or of the loader's warehouse."""
+    rows = _read(spark, data_dir, name)
+    return latest_versions(rows, ["ledger_id"]) if name == "file_ledger" else rows.drop(COMMIT_NO)
+
+
+def read_claim_tables(spark: SparkSession, data_dir: str) -> dict[Kind, DataFrame]:
+    return {kind: read_table(spark, data_dir, kind.table) for kind in KINDS}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream that takes up each of its files once."""
+    """A table as a stream that takes up each of its files once, however old."""
     # The file source accepts a single file only if it is named by a pattern.
     escaped = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
     return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        spark.readStream.schema(_read(spark, data_dir, name).schema)
+        .option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
         .option("maxFileAge", "36500d")
         .parquet(table_path(escaped, f"{{{name}}}"))
+        .drop(COMMIT_NO)
     )
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    fields = StructType.fromDDL(SCHEMAS[name])
+    nulls = (f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in fields)
+    return spark.sql(f"select {', '.join(nulls)} where false")
