@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdock.config import ConfigError, read_config
+from claimdock.config import ConfigError, LoaderConfig, read_config
 from claimdock.layout import LayoutError
 from claimdock.loader import Loader
 from claimdock.plans import all_jobs
@@ -29,10 +28,13 @@ _SESSION_DEFAULTS = {
 }
 
 
-def _session(settings: Mapping[str, str]) -> SparkSession:
-    """The running session as it is, or else a new one with these settings."""
-    active = SparkSession.getActiveSession()
-    return active or SparkSession.builder.config(map=_SESSION_DEFAULTS | settings).getOrCreate()
+def _session(arguments: argparse.Namespace, settings: Mapping[str, str]) -> SparkSession:
+    builder = SparkSession.builder.config(map=_SESSION_DEFAULTS | settings)
+    return arguments.spark or builder.getOrCreate()
+
+
+def _loader(arguments: argparse.Namespace, config: LoaderConfig) -> Loader:
+    return Loader.from_config(_session(arguments, config.spark), config)
 
 
 def _moment(text: str) -> datetime:
@@ -47,13 +49,12 @@ def _hand_over(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.show:
         rows.show(arguments.show, truncate=60)
     if not arguments.result and not arguments.show:
-        print(json.dumps({"rows": rows.count()}))
+        print(f"{rows.count()} rows")
 
 
 def _load(arguments: argparse.Namespace) -> None:
     config = read_config(arguments.config)
-    summary = Loader.from_config(_session(config.spark), config).run(arguments.run_time or now())
-    print(json.dumps(summary._asdict()))
+    _loader(arguments, config).run(arguments.run_time or now())
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -61,7 +62,7 @@ def _watch(arguments: argparse.Namespace) -> None:
     checkpoint = arguments.checkpoint or config.warehouse
     if not checkpoint:
         raise ConfigError("a loader that writes to a database needs --checkpoint")
-    loader = Loader.from_config(_session(config.spark), config)
+    loader = _loader(arguments, config)
     ingest(loader, checkpoint, lambda: arguments.run_time or now(), arguments.every)
 
 
@@ -69,7 +70,7 @@ def _status(arguments: argparse.Namespace) -> None:
     config = read_config(arguments.config)
     if not config.landing_folder:
         raise ConfigError("status needs a loader with a landing_folder")
-    _hand_over(folder_status(Loader.from_config(_session(config.spark), config)), arguments)
+    _hand_over(folder_status(_loader(arguments, config)), arguments)
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -82,7 +83,7 @@ def _job(arguments: argparse.Namespace) -> None:
             raise ConfigError(f"{arguments.name} has no option {name}")
         parse = {int: int, float: float, datetime: _moment}.get(type(parameters[name].default), str)
         options[name] = parse(text)
-    _hand_over(job(_session({}), arguments.data_dir, **options), arguments)
+    _hand_over(job(_session(arguments, {}), arguments.data_dir, **options), arguments)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -121,8 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command, in a session of its own unless `spark` is given, and return its exit code."""
+    arguments = _parser().parse_args(argv, argparse.Namespace(spark=spark))
     try:
         arguments.action(arguments)
     except (ConfigError, LayoutError, FileExistsError) as error:

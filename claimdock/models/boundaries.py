@@ -26,22 +26,25 @@ _CLASSES = {
     "fall": "previous != ' ' and this = ' '",
 }
 
+
+def _share(position: str, *classes: str) -> str:
+    """The share of some classes among a position's characters, nearer a half if it has few."""
+    count = " + ".join(f"{position}.{name}" for name in classes)
+    return f"(({count} + 0.25d) / ({position}.filled + 0.5d))"
+
+
 # Signs that a field starts at a position, each from 0 to 1. `here` and `before` hold the counts of
 # the position and of the one before it.
 _EVIDENCE = {
     "format": f"int(position <= 2 or (sheet != '{DETAIL.sheet}' and position = {LEAD_WIDTH + 1}))",
-    "after_padding": "try_divide(2 * here.rise, least(before.blank, here.filled) + 0.02 * n)",
+    "after_padding": "1.3d * here.rise / (least(before.blank, here.filled) + 0.02d * n)",
     "after_sign": "try_divide(50 * before.punch, before.filled) * int(before.punch > here.punch)",
-    "date": "greatest(try_divide(here.date_start, here.filled), "
-    "try_divide(before.date_end, before.filled))",
-    "class_change": "abs(try_divide(here.letter, here.filled) "
-    "- try_divide(before.letter, before.filled))",
-    "leading_zeros": "1.5 * (try_divide(here.zero, here.filled + 1) "
-    "- try_divide(before.zero + 0.5, before.filled + 1)) * int(here.zero >= 0.7 * here.filled)",
-    "common_prefix": "try_divide(here.one, here.filled + 1) "
-    "- try_divide(before.one + before.zero + 0.5, before.filled + 1)",
+    "date": "try_divide(greatest(here.date_start, before.date_end), 0.8d * n)",
+    "class_change": f"abs({_share('here', 'letter')} - {_share('before', 'letter')}) - 0.2d",
+    "leading_zeros": f"1.2d * ({_share('here', 'zero')} - {_share('before', 'zero', 'one')})",
+    "common_prefix": f"{_share('here', 'one')} - {_share('before', 'zero', 'one')}",
     "left_blank": "try_divide(here.fall, here.blank) "
-    "* int(here.digit > 0.6 * n and before.letter = 0 and here.letter = 0)",
+    "* int(here.digit > 0.6d * n and before.letter = 0 and here.letter = 0)",
 }
 
 

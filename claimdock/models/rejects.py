@@ -6,9 +6,8 @@ null and unseen values as they come. Scoring therefore needs no join.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,27 +32,32 @@ _PRIOR_PRECISION = 10.0
 _SCORE_DIGITS = 6
 
 
-def train(claims: DataFrame, n_claims: int) -> PipelineModel:
-    """Learn from claims with `rejected`. One blank claim of each outcome serves as the prior."""
-    prior = claims.sparkSession.sql("select explode(array(false, true)) as rejected")
-    examples = union_all([claims.select(*PREDICTORS, "rejected"), prior])
+def _with_features(claims: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(
+        inputCols=[*PREDICTORS, "coverage"], outputCol="features", numFeatures=_N_FEATURES
+    )
     coverage = f"to_json(array({', '.join(COVERAGE_FLAGS)})) as coverage"
-    features = [
-        SQLTransformer(statement=f"select *, {coverage} from __THIS__"),
-        FeatureHasher(
-            inputCols=[*PREDICTORS, "coverage"], outputCol="features", numFeatures=_N_FEATURES
-        ),
-    ]
+    return hasher.transform(claims.selectExpr("*", coverage))
+
+
+def train(claims: DataFrame, n_claims: int) -> LogisticRegressionModel:
+    """Learn from claims with `rejected`. One blank claim of each outcome serves as the prior."""
+    prior = claims.sparkSession.sql("select explode(array(0d, 1d)) as label")
+    examples = union_all([claims.selectExpr(*PREDICTORS, "double(rejected) as label"), prior])
     regression = LogisticRegression(
         regParam=_PRIOR_PRECISION / (n_claims + 2), standardization=False, maxIter=50, tol=1e-5
     )
-    labelled = PipelineModel(features).transform(examples).selectExpr("*", "double(rejected) as label")
-    return PipelineModel([*features, regression.fit(labelled)])
+    return regression.fit(_with_features(examples))
+
+
+def load(path: str) -> LogisticRegressionModel:
+    """A saved model. Unlike one fresh from training, it has no training data attached to it."""
+    return LogisticRegressionModel.load(path)
 
 
-def score(model: PipelineModel, claims: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, claims: DataFrame) -> DataFrame:
     """Add `score`, the probability of rejection."""
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(claims).select(
+    return model.transform(_with_features(claims)).select(
         *claims.columns, F.round(probability, _SCORE_DIGITS).alias("score")
     )

@@ -74,23 +74,30 @@ def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> Dat
             (old, new) -> if(old <=> new, null, struct(old as old, new as new)))"""
         named = f"zip_with({differing}, {field_array(fields)}, (p, f) -> if(p is null, null, {change}))"
         changes.append(f"filter({named}, change -> change is not null)")
-    return pairs.selectExpr(
-        "file_id", "rec_no", "transaction_id", "record_id", f"inline(concat({', '.join(changes)}))"
+    return pairs.selectExpr("*", f"inline(concat({', '.join(changes)}))").select(
+        "file_id",
+        "rec_no",
+        "field",
+        "transaction_id",
+        "record_id",
+        "old_text",
+        "new_text",
+        "old_number",
+        "new_number",
     )
 
 
 def _content_digest(rows: DataFrame, *ignored: str) -> str:
-    """SHA-256 of a row's values, in which null differs from '' and minus zero equals zero."""
+    """A 128-bit hash of a row's values. Spark's hash skips nulls, so their places go in as well."""
     columns: dict[str, list[str]] = {}
     for name, data_type in rows.drop(*ignored).dtypes:
         columns.setdefault(data_type, []).append(name)
-    arrays = (
-        f"transform({text.array_of(names)}, x -> if(x = 0, float(0), x))"
-        if data_type == "float"
-        else text.array_of(names)
-        for data_type, names in columns.items()
+    marked = (
+        f"transform({text.array_of(names)}, value -> struct(value is null, value))"
+        for names in columns.values()
     )
-    return f"unhex(sha2(to_json(struct({', '.join(arrays)})), 256))"
+    values = f"array(struct({', '.join(marked)}))"
+    return f"transform({values}, row -> array(xxhash64(1, row), xxhash64(2, row)))[0]"
 
 
 def doubled_rows(details: DataFrame) -> DataFrame:

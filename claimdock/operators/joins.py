@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.operators.grouping import aggregate
+from claimdock.operators.sizing import will_be_broadcast
 from claimdock.settings import HOT_KEY_ROWS
 
 _SAMPLED_PER_HOT_KEY = 20
@@ -15,13 +16,6 @@ _MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the table is under Spark's own broadcast limit, so that no shuffle is needed."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the most frequent keys. They only steer rows to tasks, so an estimate will do."""
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
@@ -41,8 +35,12 @@ def salted_join(
     from them is the same when a task runs again. The keys of `rows` are read twice, so pass a
     table rather than a long computation.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = [] if _will_be_broadcast(lookup) else _hot_hashes(rows, key_hash)
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    # A hash depends on the type, and the two sides may have different ones.
+    types = dict(rows.select(*keys).dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} as {types[key]})' for key in keys)})"
+    hot = _hot_hashes(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
     spread = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -82,11 +82,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """`(file_id, text)` of decodable files that the caller has found small enough for one row."""
-    return aggregate(
-        decode_lines(lines.repartition("file_id")),
+    """`(file_id, text)` of the decodable files, which the caller has found to fit one row each."""
+    bodies = lines.selectExpr("file_id", "line_no", f"{text.without_ending('line_bytes')} as body")
+    joined = aggregate(
+        bodies.repartition("file_id"),
         ["file_id"],
-        "concat_ws('', sort_array(collect_list(struct(line_no, text))).text) as text",
+        "concat_ws('', sort_array(collect_list(struct(line_no, body))).body) as joined",
+        "bool_and(is_valid_utf8(body)) as decodable",
+    )
+    return joined.where("decodable").selectExpr(
+        "file_id", f"{text.without_breaks('joined')} as text"
     )
 
 
@@ -150,13 +155,15 @@ def carry_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def split_spans(spans: DataFrame, files: DataFrame, record_length: int) -> DataFrame:
-    """Turn spans into linked records, keeping those of `files` and adding the columns of `files`.
+def split_spans(spans: DataFrame, files: DataFrame | None, record_length: int) -> DataFrame:
+    """Turn spans into linked records; with `files`, only theirs, and with their columns added.
 
     That join touches one row per block, so a huge file does not skew it.
     """
     pieces = _pieces(spans, record_length)
-    carried = carry_headers(_with_kind(_leads(pieces, record_length))).join(files, "file_id")
+    carried = carry_headers(_with_kind(_leads(pieces, record_length)))
+    if files is not None:
+        carried = carried.join(files, "file_id")
     linked = fold_within_blocks(
         _with_kind(_assemble(pieces)), carried, ["file_id"], ["rec_no"], _LAST_HEADER
     )

@@ -8,6 +8,8 @@ neighbours, so no task needs the whole file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from claimdock.functions.labels import processor_number, record_kind
@@ -28,7 +30,18 @@ def _field_shape(field: Field) -> str:
 
 def _record_shape(layout: Layout, kind: Kind) -> str:
     fields = [f for f in layout.fields_of(kind) if f.width and f.start_pos <= layout.record_length]
-    return f"(?={kind.code}[^ ])" + "".join(map(_field_shape, fields))
+    return f"(?={kind.code})" + "".join(map(_field_shape, fields))
+
+
+def _anchor_shape(layout: Layout, kind: Kind) -> str:
+    """Blanks fit any field, so an anchor must also have its first field and number filled."""
+    numbers = [field for field in layout.numbers_of(kind) if field.start_pos > 1]
+    filled = (f"(?!.{{{field.start_pos - 1}}} {{{field.width}}})" for field in numbers[:1])
+    return f"(?={kind.code}[^ ]){''.join(filled)}{_record_shape(layout, kind)}"
+
+
+def _any_kind(shape_of: Callable[[Layout, Kind], str], layout: Layout) -> str:
+    return f"(?:{'|'.join(shape_of(layout, kind) for kind in KINDS)})"
 
 
 def suspect_files(linked: DataFrame, layout: Layout) -> DataFrame:
@@ -89,9 +102,9 @@ def recut(cells: DataFrame, layout: Layout) -> DataFrame:
     another shape, and 'remnant' for characters that belong to no record and get no `rec_no`.
     """
     length = layout.record_length
-    shape = f"(?:{'|'.join(_record_shape(layout, kind) for kind in KINDS)})"
-    well_shaped = rf"rpad(stretch, {length}) rlike r'(?s)\A{shape}'"
-    judged = _stretches(stage(_anchored_cells(cells, shape, length)), length).selectExpr(
+    anchored = stage(_anchored_cells(cells, _any_kind(_anchor_shape, layout), length))
+    well_shaped = rf"rpad(stretch, {length}) rlike r'(?s)\A{_any_kind(_record_shape, layout)}'"
+    judged = _stretches(anchored, length).selectExpr(
         "*",
         f"{record_kind('stretch')} as kind",
         "length(stretch) as n_chars",

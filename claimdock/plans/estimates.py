@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.functions import text
@@ -20,27 +23,44 @@ _QUANTILE_ACCURACY = 2000
 
 _KEY_FIELDS = ("processor_number", "product_service_id", "service_provider_id", "prescriber_id")
 
-# Each type of column as something that a sketch takes, null if blank; minus zero equals zero.
-_SKETCHED = {
-    "string": "nullif({0}, '')",
-    "bigint": "{0}",
-    "float": "if({0} is null, null, xxhash64({0}))",
-}
+# Up to this many columns, Spark reads in batches and keeps all their sketches in a hash table.
+_COLUMNS_PER_SCAN = 100
+
+
+def _places(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A row for each field, so that one without any value is reported too."""
+    return spark.range(0, len(names), 1, 1).selectExpr("int(id) as place")
+
+
+def _name_at_place(names: Sequence[str]) -> str:
+    return f"array({', '.join(map(text.literal, names))})[place] as field"
+
+
+def _cardinalities(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Hashes give all types one shape, and make minus zero equal to zero."""
+    hashes = (
+        f"if({column} {"!= ''" if type_ == 'string' else 'is not null'}, xxhash64({column}), null)"
+        for column, type_ in zip(map(text.quoted, types), types.values(), strict=True)
+    )
+    summaries = aggregate(
+        table.selectExpr(f"posexplode(array({', '.join(hashes)})) as (place, hash)"),
+        ["place"],
+        "count(hash) as n_filled",
+        f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) as n_distinct",
+    )
+    return summaries.selectExpr(_name_at_place(list(types)), "n_filled", "n_distinct")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every field of the detail table."""
     details = read_table(spark, data_dir, "claim_details").drop(*LOADER_COLUMNS)
-    values = {name: _SKETCHED[type_].format(text.quoted(name)) for name, type_ in details.dtypes}
-    summaries = (
-        f"""struct({text.literal(name)} as field, count({value}) as n_filled,
-                   hll_sketch_agg({value}, {_SKETCH_BITS}) as sketch)"""
-        for name, value in values.items()
-    )
-    return (
-        details.selectExpr(f"array({', '.join(summaries)}) as summaries")
-        .selectExpr("inline(summaries)")
-        .selectExpr("field", "n_filled", "least(hll_sketch_estimate(sketch), n_filled) as n_distinct")
+    groups = itertools.batched(details.dtypes, _COLUMNS_PER_SCAN)
+    every_field = _places(spark, details.columns).selectExpr(_name_at_place(details.columns))
+    return aggregate(
+        union_all([every_field, *(_cardinalities(details, dict(group)) for group in groups)]),
+        ["field"],
+        "coalesce(max(n_filled), 0) as n_filled",
+        "coalesce(max(least(n_distinct, n_filled)), 0) as n_distinct",
     )
 
 
@@ -78,7 +98,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     details = read_table(spark, data_dir, "claim_details")
     names = [name for name, data_type in details.dtypes if data_type == "float"]
     amounts = details.selectExpr(f"posexplode({text.array_of(names)}) as (place, amount)")
-    every_field = spark.range(0, len(names), 1, 1).selectExpr("int(id) as place")
+    every_field = _places(spark, names)
     summaries = aggregate(
         union_all([amounts.where(f"amount != 0 and {is_finite('amount')}"), every_field]),
         ["place"],
@@ -88,7 +108,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         f"percentile_approx(amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) as quantiles",
     )
     return summaries.selectExpr(
-        f"array({', '.join(map(text.literal, names))})[place] as field",
+        _name_at_place(names),
         "* except (place, quantiles)",
         *(f"quantiles[{i}] as {name}" for i, name in enumerate(("p50", "p90", "p99"))),
     )

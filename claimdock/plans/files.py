@@ -125,7 +125,7 @@ def record_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = claim_layout(spark, data_dir)
     scan = scan_all(spark, data_dir)
     suspects = stage(resync.suspect_files(scan.records(layout.record_length), layout))
-    cells = scan.records(layout.record_length, scan.files.join(suspects, "file_id", "semi"))
+    cells = scan.records(layout.record_length, suspects)
     return resync.recut(cells, layout)
 
 

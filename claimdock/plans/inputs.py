@@ -10,6 +10,7 @@ from claimdock.config import LoaderConfig
 from claimdock.layout import CLAIM_RECORD_LENGTH, Layout
 from claimdock.operators.flaws import check_records
 from claimdock.operators.layouts import valid_fields
+from claimdock.operators.sizing import fill_cores
 from claimdock.sources.landing import LandingTables
 from claimdock.sources.layout_files import read_layout
 from claimdock.sources.lines import LineScan
@@ -49,6 +50,10 @@ def checked_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layo
     return check_records(all_records(spark, data_dir), layout), layout
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_cores(read_table(spark, data_dir, "feed_files"), "feed_file_id")
+
+
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compiled fields of the valid layouts of the other feeds."""
     configs = read_table(spark, data_dir, "layout_configs")

@@ -13,7 +13,7 @@ from claimdock.operators.feeds import pack_layouts
 from claimdock.operators.flaws import sliceable
 from claimdock.operators.joins import salted_join
 from claimdock.operators.records import split_texts
-from claimdock.plans.inputs import catalogue
+from claimdock.plans.inputs import catalogue, feed_files
 from claimdock.scratch import stage
 from claimdock.sinks.folders import publish
 from claimdock.sources.tables import read_table
@@ -57,7 +57,7 @@ def layout_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_boundary_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose each layout's fields from its records alone, for when the workbook is lost."""
-    files = read_table(spark, data_dir, "feed_files")
+    files = feed_files(spark, data_dir)
     configs = read_table(spark, data_dir, "layout_configs").where(f"record_length >= {LEAD_WIDTH}")
     texts = salted_join(files, configs, ["layout_id"], "inner", ["feed_file_id"]).selectExpr(
         "layout_id", "record_length", f"{text.without_breaks('file_text')} as text"

@@ -21,6 +21,7 @@ from claimdock.operators.flaws import file_findings, sound
 from claimdock.operators.grouping import aggregate, highest_id, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.operators.ledger import LEDGER_COLUMNS
+from claimdock.operators.sizing import fill_cores
 from claimdock.plans.inputs import DEFAULT_RUN_TIME, checked_records, claim_layout, scan_landing
 from claimdock.scratch import stage
 from claimdock.sinks.folders import publish
@@ -123,7 +124,7 @@ def double_load_cleanup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Remove the details that repeated loads or writes stored twice, and list what was removed."""
-    details = read_table(spark, data_dir, DETAIL.table)
+    details = fill_cores(read_table(spark, data_dir, DETAIL.table), "record_id")
     removed = stage(doubled_rows(details))
     publish(spark, out_dir, claim_details=details.join(removed, "record_id", "anti"))
     return removed

@@ -15,7 +15,7 @@ from claimdock.operators.feeds import feed_records, pack_layouts
 from claimdock.operators.fields import explode_fields
 from claimdock.operators.flaws import sliceable
 from claimdock.operators.grouping import aggregate
-from claimdock.plans.inputs import catalogue
+from claimdock.plans.inputs import catalogue, feed_files
 from claimdock.scratch import stage, stage_counting
 from claimdock.sinks.folders import output_folder, publish
 from claimdock.sources.tables import read_table
@@ -25,7 +25,7 @@ _HOLD_OUT_EVERY = 5
 
 def field_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from existing layouts to tell the type of a detail field from its width and contents."""
-    files = read_table(spark, data_dir, "feed_files")
+    files = feed_files(spark, data_dir)
     records = feed_records(files, pack_layouts(catalogue(spark, data_dir))).where(is_kind(DETAIL))
     texts = explode_fields(sliceable(records, "record_length"), None, "layout_id").selectExpr(
         "*", f"layout_id % {_HOLD_OUT_EVERY} = 0 as held_out", "target_type as true_type"
@@ -46,9 +46,9 @@ def claim_reject_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         *rejects.PREDICTORS,
     )
     claims, n_training = stage_counting(decided, "not held_out")
-    model = rejects.train(claims.where("not held_out"), n_training)
-    model.save(f"{output_folder(spark, out_dir)}/claim_reject_model")
-    return rejects.score(model, claims).drop(*rejects.PREDICTORS)
+    path = f"{output_folder(spark, out_dir)}/claim_reject_model"
+    rejects.train(claims.where("not held_out"), n_training).save(path)
+    return rejects.score(rejects.load(path), claims).drop(*rejects.PREDICTORS)
 
 
 def file_volume_model(

@@ -9,6 +9,7 @@ from claimdock.functions.dates import valid_date
 from claimdock.layout import DETAIL
 from claimdock.operators.export import render_records
 from claimdock.operators.grouping import aggregate
+from claimdock.operators.sizing import fill_cores
 from claimdock.plans.inputs import claim_layout
 from claimdock.scratch import stage
 from claimdock.sinks.folders import (
@@ -117,7 +118,7 @@ def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     layout = claim_layout(spark, data_dir)
     details = read_table(spark, data_dir, DETAIL.table)
     layout.check_fits(DETAIL, details.dtypes)
-    rendered = stage(render_records(details, layout, DETAIL, "record_id"))
+    rendered = stage(render_records(fill_cores(details, "record_id"), layout, DETAIL, "record_id"))
     with new_folder(spark, output_folder(spark, out_dir)) as draft:
         rendered.where("bad_field is null").select("record").write.text(f"{draft}/detail_records")
         write_tables(draft, {"unfit_details": rendered.where("bad_field is not null").drop("record")})

@@ -23,12 +23,13 @@ def _terms_used(statement: str, terms: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(ordered))
 
 
+def with_terms(statement: str) -> str:
+    """A statement together with the definitions of the terms that it uses."""
+    terms = _texts(_FOLDER / "terms")
+    views = [f"{term} AS (\n{terms[term]})" for term in _terms_used(statement, terms)]
+    return "WITH " + ",\n".join([*views, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"
+
+
 def statements() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    terms = _texts(_FOLDER / "terms")
-    complete = {}
-    for name, statement in _texts(_FOLDER).items():
-        views = [f"{term} AS (\n{terms[term]})" for term in _terms_used(statement, terms)]
-        views.append(f"result AS (\n{statement})")
-        complete[name] = "WITH " + ",\n".join(views) + "\nSELECT * FROM result"
-    return complete
+    return {name: with_terms(statement) for name, statement in _texts(_FOLDER).items()}

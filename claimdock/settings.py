@@ -31,5 +31,5 @@ BLOCK_ROWS = Setting("blockRows", 4096)
 # A join key with more rows than this is spread over many tasks.
 HOT_KEY_ROWS = Setting("hotKeyRows", 2000)
 
-# The most file ids that are sent to every executor.
-BROADCAST_IDS = Setting("broadcastIds", 1_000_000)
+# The most large files that a plan singles out by id; with more, all files are treated as large.
+NAMED_FILES = Setting("namedFiles", 10_000)

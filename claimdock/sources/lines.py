@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.records import (
@@ -13,56 +14,62 @@ from claimdock.operators.records import (
     split_spans,
     split_texts,
 )
-from claimdock.scratch import stage_counting
-from claimdock.settings import BROADCAST_IDS, PART_BYTES
+from claimdock.settings import NAMED_FILES, PART_BYTES
 
+_SIZE = "sum(length(line_bytes)) as size_bytes"
 
-class LineScan:
-    """The files of a line table, or just those in `listing`, measured and ready to be cut.
 
-    `files` has one row for each, with `size_bytes`, `undecodable` and `first_bad_line`.
-    """
+class LineScan:
+    """The files of a line table, or just those in `listing`."""
 
     def __init__(self, lines: DataFrame, listing: DataFrame | None = None):
         self._lines = lines
-        self._is_large = f"size_bytes > {PART_BYTES.of(lines.sparkSession)}"
-        sizes = aggregate(
-            decode_lines(lines),
-            ["file_id"],
-            "sum(length(line_bytes)) as size_bytes",
-            "min(bad_line) as first_bad_line",
-        )
-        self._sizes, self._n_large = stage_counting(sizes, self._is_large)
-        files = self._sizes if listing is None else listing.join(self._sizes, "file_id", "left")
-        self.files = files.selectExpr(
+        self._listing = listing
+
+    @functools.cached_property
+    def files(self) -> DataFrame:
+        """One row per file, with `size_bytes`, `undecodable` and `first_bad_line`."""
+        bad_line = "min(bad_line) as first_bad_line"
+        files = aggregate(decode_lines(self._lines), ["file_id"], _SIZE, bad_line)
+        if self._listing is not None:
+            files = self._listing.join(files, "file_id", "left")
+        return files.selectExpr(
             "* except (size_bytes)",
             "coalesce(size_bytes, 0) as size_bytes",
             "first_bad_line is not null as undecodable",
         )
 
     def records(self, record_length: int, files: DataFrame | None = None) -> DataFrame:
-        """The linked records of the decodable files, each with the columns of its file.
+        """The linked records of the decodable files, each with the listed columns of its file.
 
-        `files` stands in for `self.files` if the caller has added columns to them. A small file
-        takes one shuffle and is cut as a whole; a large one takes two and is spread over tasks.
+        `files` stands in for the listing, to narrow it or add columns. A small file takes one
+        shuffle and is cut as a whole; a large one takes two and is spread over many tasks.
         """
-        files = (self.files if files is None else files).where("not undecodable")
-        if self._n_large == 0:
+        files = self._listing if files is None else files
+        large = self._large_ids
+        if not large:
             return _split_whole(self._lines, files, record_length)
-        if self._n_large > BROADCAST_IDS.of(files.sparkSession):
+        if len(large) > NAMED_FILES.of(self._lines.sparkSession):
             return split_spans(place_lines(self._lines), files, record_length)
-        all_large, wanted_large = (
-            F.broadcast(table.where(self._is_large).select("file_id"))
-            for table in (self._sizes, files)
-        )
-        of_small = self._lines.join(all_large, "file_id", "anti")
-        of_large = self._lines.join(wanted_large, "file_id", "semi")
-        return _split_whole(of_small, files, record_length).unionByName(
-            split_spans(place_lines(of_large), files.where(self._is_large), record_length)
-        )
+        is_large = f"file_id in ({', '.join(f'{file_id}L' for file_id in large)})"
+        whole = _split_whole(self._lines.where(f"not {is_large}"), files, record_length)
+        if files is not None and files.where(is_large).isEmpty():
+            return whole
+        spans = place_lines(self._lines.where(is_large))
+        return whole.unionByName(split_spans(spans, files, record_length))
+
+    @functools.cached_property
+    def _large_ids(self) -> list[int]:
+        """The files that are too large for one row; one more than can be named means 'many'."""
+        spark = self._lines.sparkSession
+        sizes = aggregate(self._lines, ["file_id"], _SIZE)
+        large = sizes.where(f"size_bytes > {PART_BYTES.of(spark)}")
+        return [row.file_id for row in large.take(NAMED_FILES.of(spark) + 1)]
 
 
-def _split_whole(lines: DataFrame, files: DataFrame, record_length: int) -> DataFrame:
+def _split_whole(lines: DataFrame, files: DataFrame | None, record_length: int) -> DataFrame:
+    if files is None:
+        return split_texts(join_lines(lines), record_length)
     texts = join_lines(lines.join(files, "file_id", "semi"))
     # Texts compress so well that the planner might take them for the smaller side.
     return split_texts(texts.join(files.hint("shuffle_hash"), "file_id"), record_length)

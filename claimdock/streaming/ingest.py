@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame
 from claimdock.loader import Loader
 from claimdock.streaming.running import run_stream
 
-_log = logging.getLogger(__name__)
-
 
 def now() -> datetime:
     return datetime.now(UTC)
@@ -31,6 +28,6 @@ def ingest(
     """
 
     def load(arrivals: DataFrame, batch_no: int) -> None:
-        _log.info("batch %d: %s", batch_no, loader.run(clock(), arrivals))
+        loader.run(clock(), arrivals)
 
     run_stream(loader.landing.arrivals(), load, checkpoint_folder, interval)
