@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     configured = argparse.ArgumentParser(add_help=False)
     configured.add_argument("config", help="the loader's TOML file")
     timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--run-time", type=_moment, help="ISO time to stamp rows with (default: now)")
+    timed.add_argument("--run-time", type=_moment, help="ISO time of the run (default: now)")
     reporting = argparse.ArgumentParser(add_help=False)
     reporting.add_argument("--result", help="write the result to this new Parquet folder")
     reporting.add_argument("--show", type=int, metavar="N", help="print N rows of the result")

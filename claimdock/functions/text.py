@@ -44,6 +44,13 @@ def is_ascii(text: str) -> str:
     return f"(octet_length({text}) = length({text}))"
 
 
+def is_utf8(data: str) -> str:
+    """Whether bytes are valid UTF-8. Only those that fail a quick test for ASCII are parsed."""
+    as_latin = f"decode(cast({data} as binary), 'ISO-8859-1')"
+    parsed = f"is_valid_utf8(cast({data} as string))"
+    return f"(octet_length({as_latin}) = octet_length({data}) or {parsed})"
+
+
 def line_ending(line: str) -> str:
     """'crlf', 'lf' or 'cr' by the last characters of a line; null if it has no ending."""
     return (

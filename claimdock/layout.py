@@ -42,10 +42,14 @@ SHEETS = tuple(kind.sheet for kind in KINDS)
 UNKNOWN = "unknown"
 FIELD_TYPES = ("string", "bigint", "float")
 
+# A stored row's identity, and the place in its file that it came from.
+LINEAGE = ("record_id", "file_id", "rec_no")
+
+# The partition column of the tables in a warehouse.
+COMMIT_NO = "commit_no"
+
 # Columns of a claim table that the loader adds, as opposed to those that the layout names.
-LOADER_COLUMNS = frozenset(
-    {"record_id", "file_id", "rec_no", "commit_no"}.union(*(kind.audit_columns for kind in KINDS))
-)
+LOADER_COLUMNS = frozenset({*LINEAGE, COMMIT_NO}.union(*(kind.audit_columns for kind in KINDS)))
 
 
 class Field(NamedTuple):

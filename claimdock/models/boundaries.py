@@ -54,9 +54,8 @@ def _position_counts(records: DataFrame) -> DataFrame:
     pairs = records.selectExpr(
         "layout_id", f"{by_kind(lambda kind: repr(kind.sheet))} as sheet", classes
     ).selectExpr("*", "posexplode(classes) as (i, this)")
-    seen = aggregate(
-        pairs, ["layout_id", "sheet", "i", "this", "get(classes, i - 1) as previous"], "count(*) as k"
-    )
+    previous = "get(classes, i - 1) as previous"
+    seen = aggregate(pairs, ["layout_id", "sheet", "i", "this", previous], "count(*) as k")
     counts = ", ".join(f"sum(if({test}, k, 0)) as {name}" for name, test in _CLASSES.items())
     return aggregate(
         seen.repartition("layout_id", "sheet"),

@@ -54,7 +54,8 @@ def describe_fields(texts: DataFrame, *keys: str) -> DataFrame:
 def _with_features(fields: DataFrame) -> DataFrame:
     binary = [{"idx": i, "name": question} for i, question in enumerate(_QUESTIONS)]
     metadata = {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": len(binary)}}
-    return fields.select("*", array_to_vector(F.col("answers")).alias("features", metadata=metadata))
+    features = array_to_vector(F.col("answers")).alias("features", metadata=metadata)
+    return fields.select("*", features)
 
 
 def train(fields: DataFrame) -> DecisionTreeClassificationModel:

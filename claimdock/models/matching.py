@@ -2,8 +2,7 @@
 
 Where a blank is followed by a character, a field starts. A run of such starts is a *landmark*,
 which is looked up in an index of the catalogue. The true layout has all of a file's landmarks, so
-the rarest suffice to find it. Only those candidates, and the layouts of a feed that the file is
-named after, are then tried on the whole file.
+the rarest suffice to find it. Only those candidates are then tried on the whole file.
 """
 
 from __future__ import annotations
@@ -14,11 +13,15 @@ from claimdock.functions import numbers, text
 from claimdock.layout import KINDS, LEAD_WIDTH
 from claimdock.operators.feeds import feed_records
 from claimdock.operators.fields import explode_fields
-from claimdock.operators.grouping import aggregate, first_per_key, union_all
+from claimdock.operators.grouping import aggregate, first_per_key
 from claimdock.operators.joins import salted_join
 from claimdock.operators.records import split_texts
 from claimdock.scratch import stage
 
+# A record length is tried if its share of known record codes comes this close to the best one's.
+_NEARLY_BEST = 0.8
+
+# The most starts in one landmark.
 _MAX_STARTS = 3
 
 # A start shows only if the field before it ends blank, so a landmark may pass over some fields.
@@ -28,11 +31,14 @@ _MAX_STEP = 4
 _N_RAREST = 3
 _RARE = 8
 
+# A layout is tried if it has this share of as many followed landmarks as the leading one.
+_VOTE_SHARE = 0.4
+
 # The least share of filled fields that must be well-formed for a layout to be proposed.
 MIN_FIT = 0.8
 
 _CODES = tuple(kind.code for kind in KINDS)
-_LANDMARK = ["record_length", "kind", "starts"]
+_LANDMARK = "xxhash64(record_length, kind, starts) as landmark"
 
 
 def _layout_landmarks(layouts: DataFrame) -> DataFrame:
@@ -53,50 +59,63 @@ def _layout_landmarks(layouts: DataFrame) -> DataFrame:
                 "last + step as last",
             )
         )
-    return runs.selectExpr("layout_id", f"xxhash64({', '.join(_LANDMARK)}) as landmark")
+    return runs.selectExpr("layout_id", _LANDMARK)
+
+
+def _likely_lengths(texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The known record lengths at which most of a file's records would start with a record code."""
+    places = f"posexplode(split(concat(text, '{_CODES[0]}'), '')) as (record_length, code)"
+    second_records = (
+        texts.selectExpr("feed_file_id", places)
+        .where(f"code in {_CODES} and record_length >= {LEAD_WIDTH}")
+        .drop("code")
+    )
+    known = layouts.select("record_length").distinct()
+    possible = salted_join(second_records, known, ["record_length"], "semi", ["feed_file_id"])
+    coded = f"size(filter(records, record -> left(record, 1) in {_CODES})) / (size(records) + 1)"
+    return (
+        texts.join(possible, "feed_file_id")
+        .selectExpr("*", f"{text.chunks('text', 'record_length')} as records")
+        .selectExpr("* except (records)", f"{coded} as coded")
+        .selectExpr("*", "max(coded) over (partition by feed_file_id) as best")
+        .where(f"coded >= {_NEARLY_BEST} * best")
+        .drop("coded", "best")
+    )
 
 
 def _file_landmarks(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The landmarks of each file under every known record length that it could have."""
     texts = files.selectExpr("feed_file_id", f"{text.without_breaks('file_text')} as text")
-    places = texts.selectExpr(
-        "feed_file_id", f"posexplode(split(concat(text, '{_CODES[0]}'), '')) as (record_length, code)"
-    ).where(f"code in {_CODES} and record_length >= {LEAD_WIDTH}")
-    known = layouts.select("record_length").distinct()
-    lengths = salted_join(places.drop("code"), known, ["record_length"], "semi", ["feed_file_id"])
-    rises = """filter(transform(letters, (c, i) -> if(c != ' ' and get(letters, i - 1) = ' ', i + 1, 0)),
-                      place -> place > 0)"""
+    marks = "transform(letters, (c, i) -> if(c != ' ' and get(letters, i - 1) = ' ', i + 1, 0))"
     runs = f"""flatten(transform(rises, (place, i) ->
                    transform(sequence(1, {_MAX_STARTS}), n -> slice(rises, i + 1, n))))"""
     return (
-        split_texts(texts.join(lengths, "feed_file_id"), "record_length")
+        split_texts(_likely_lengths(texts, layouts), "record_length")
         .selectExpr("*", "split(record, '') as letters")
-        .selectExpr("*", f"{rises} as rises")
+        .selectExpr("*", f"array_remove({marks}, 0) as rises")
         .selectExpr("feed_file_id", "record_length", "kind", f"explode({runs}) as starts")
-        .selectExpr("feed_file_id", f"xxhash64({', '.join(_LANDMARK)}) as landmark")
+        .selectExpr("feed_file_id", _LANDMARK)
         .distinct()
     )
 
 
-def _by_landmarks(files: DataFrame, layouts: DataFrame) -> DataFrame:
+def _candidates(files: DataFrame, layouts: DataFrame) -> DataFrame:
     index = stage(_layout_landmarks(layouts))
     frequencies = aggregate(index, ["landmark"], "count(*) as n_layouts")
     seen = stage(_file_landmarks(files, layouts))
-    found = salted_join(seen, frequencies, ["landmark"], "inner", ["feed_file_id"])
-    rarest = first_per_key(found, ["feed_file_id"], "n_layouts, landmark", _N_RAREST)
-    followed = union_all([found.where(f"n_layouts <= {_RARE}"), rarest.where(f"n_layouts > {_RARE}")])
-    return salted_join(stage(followed), index, ["landmark"], "inner", ["feed_file_id"])
-
-
-def _by_name(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    stems = "transform(split(file_name, '_'), (word, i) -> substring_index(file_name, '_', i + 1))"
-    named = files.selectExpr("feed_file_id", f"explode({stems}) as feed_name")
-    versions = layouts.select("feed_name", "layout_id")
-    return salted_join(named, versions, ["feed_name"], "inner", ["feed_file_id"])
+    place = "row_number() over (partition by feed_file_id order by n_layouts, landmark) as place"
+    followed = (
+        salted_join(seen, frequencies, ["landmark"], "inner", ["feed_file_id"])
+        .selectExpr("*", place)
+        .where(f"n_layouts <= {_RARE} or place <= {_N_RAREST}")
+    )
+    pairs = salted_join(followed, index, ["landmark"], "inner", ["feed_file_id"])
+    votes = aggregate(pairs, ["feed_file_id", "layout_id"], "count(*) as votes")
+    leading = votes.selectExpr("*", "max(votes) over (partition by feed_file_id) as most")
+    return stage(leading.where(f"votes >= {_VOTE_SHARE} * most").drop("votes", "most"))
 
 
 def _trials(files: DataFrame, candidates: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Slice each file by each of its candidates, and judge every filled field.
+    """Slice each file by each of its candidates, and check every filled field.
 
     `fit` is the share that is well-formed. `typical` only breaks ties between versions of a feed:
     it is lower where a text field holds what looks like a zero-padded or signed number.
@@ -121,9 +140,11 @@ def _trials(files: DataFrame, candidates: DataFrame, layouts: DataFrame) -> Data
 
 
 def match_layouts(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The best of the packed `layouts` for each file, if one fits, and how well the next best does."""
-    found = union_all([_by_landmarks(files, layouts), _by_name(files, layouts)])
-    trials = _trials(files, stage(found.select("feed_file_id", "layout_id").distinct()), layouts)
+    """The best of the packed `layouts` for each file, if one fits, and the fit of the next best.
+
+    Of layouts that fit alike, that of the feed in the file's name wins, and then the newest.
+    """
+    trials = _trials(files, _candidates(files, layouts), layouts)
     preference = """fit desc, typical desc, startswith(file_name, concat(feed_name, '_')) desc,
                     version_no desc, layout_id"""
     best = aggregate(

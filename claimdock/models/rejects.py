@@ -1,63 +1,85 @@
-"""The probability that a claim is rejected: a logistic regression on hashed categories.
+"""The probability that a claim is rejected: an additive model on the log-odds scale.
 
-Hashing gives the model a fixed size however many drugs and pharmacies there are, and it takes
-null and unseen values as they come. Scoring therefore needs no join.
+The model is a table of `(term, value, weight)` that an analyst can read. A claim's log-odds are the
+sum of the weights of its values; a value never seen in training weighs nothing. All sums are of
+integers or decimals, so the same claims give the same scores however they are partitioned, which
+an iterative solver's floating-point sums cannot promise.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimdock.operators.grouping import union_all
+from claimdock.functions.text import array_of
+from claimdock.operators.grouping import aggregate
+from claimdock.operators.joins import salted_join
+from claimdock.scratch import stage
 
-# These interact: a prior authorization matters mostly for a specialty drug.
+# These form one term, since they interact: an authorization matters mostly for a specialty drug.
 COVERAGE_FLAGS = (
     "specialty_claim_indicator",
     "formulary_flag",
     "in_network_indicator",
     "prior_authorization_indicator",
 )
-PREDICTORS = (*COVERAGE_FLAGS, "days_supply", "product_service_id", "service_provider_id")
+_MINOR_FIELDS = ("days_supply", "product_service_id", "service_provider_id")
+PREDICTORS = (*COVERAGE_FLAGS, *_MINOR_FIELDS)
 
-_N_FEATURES = 2**16
+# Values are spelled as JSON, which keeps null apart from blank and lets it join.
+_TERMS = {
+    "overall": "''",
+    "coverage": f"to_json({array_of(COVERAGE_FLAGS)})",
+    **{field: f"to_json({array_of([field])})" for field in _MINOR_FIELDS},
+}
 
-# Precision of the normal prior on each weight; it keeps a rare drug or pharmacy near no effect.
-_PRIOR_PRECISION = 10.0
+# The overall rate counts as this many claims of each combination of coverage flags.
+_PRIOR_CLAIMS = 3
 
-# Partial sums arrive in any order, so digits beyond these may differ from run to run.
-_SCORE_DIGITS = 6
+# Precision of the normal prior on a minor weight; it keeps a rare drug or pharmacy near no effect.
+_PRIOR_PRECISION = 20
 
 
-def _with_features(claims: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=[*PREDICTORS, "coverage"], outputCol="features", numFeatures=_N_FEATURES
-    )
-    coverage = f"to_json(array({', '.join(COVERAGE_FLAGS)})) as coverage"
-    return hasher.transform(claims.selectExpr("*", coverage))
+def _exact(number: str) -> str:
+    return f"cast({number} as decimal(12, 9))"
 
 
-def train(claims: DataFrame, n_claims: int) -> LogisticRegressionModel:
-    """Learn from claims with `rejected`. One blank claim of each outcome serves as the prior."""
-    prior = claims.sparkSession.sql("select explode(array(0d, 1d)) as label")
-    examples = union_all([claims.selectExpr(*PREDICTORS, "double(rejected) as label"), prior])
-    regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / (n_claims + 2), standardization=False, maxIter=50, tol=1e-5
-    )
-    return regression.fit(_with_features(examples))
+def _log_odds(probability: str) -> str:
+    return f"ln(({probability}) / (1 - ({probability})))"
 
 
-def load(path: str) -> LogisticRegressionModel:
-    """A saved model. Unlike one fresh from training, it has no training data attached to it."""
-    return LogisticRegressionModel.load(path)
+def _by_term(claims: DataFrame, *terms: str) -> DataFrame:
+    pairs = ", ".join(f"'{term}', {_TERMS[term]}" for term in terms)
+    return claims.selectExpr("*", f"stack({len(terms)}, {pairs}) as (term, value)")
 
 
-def score(model: LogisticRegressionModel, claims: DataFrame) -> DataFrame:
-    """Add `score`, the probability of rejection."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(claims)).select(
-        *claims.columns, F.round(probability, _SCORE_DIGITS).alias("score")
+def train(claims: DataFrame) -> DataFrame:
+    """Learn from claims with `transaction_id`, `rejected` and the `PREDICTORS`.
+
+    The coverage term is a smoothed rejection rate. Each minor field then gets one Newton step of a
+    ridge regression on what that rate leaves unexplained.
+    """
+    n_claims, n_rejected = claims.selectExpr("count(*)", "count_if(rejected)").first()
+    overall = f"{(n_rejected + 1) / (n_claims + 2)}d"
+    smoothed = f"(count_if(rejected) + {_PRIOR_CLAIMS} * {overall}) / (count(*) + {_PRIOR_CLAIMS})"
+    covered = claims.selectExpr("*", f"{_TERMS['coverage']} as coverage")
+    rates = stage(aggregate(covered, ["coverage"], f"{smoothed} as rate"))
+    rated = salted_join(covered, rates, ["coverage"], "inner", ["transaction_id"])
+    gradient = f"double(sum({_exact('int(rejected) - rate')}))"
+    curvature = f"double(sum({_exact('rate * (1 - rate)')})) + {_PRIOR_PRECISION}"
+    minor = aggregate(
+        _by_term(rated, *_MINOR_FIELDS), ["term", "value"], f"{gradient} / ({curvature}) as weight"
+    )
+    intercept = _log_odds(overall)
+    coverage = rates.selectExpr("'coverage'", "coverage", f"{_log_odds('rate')} - {intercept}")
+    baseline = claims.sparkSession.sql(f"select 'overall', '', {intercept}")
+    return minor.union(coverage).union(baseline)
+
+
+def score(model: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claims with their `score`, the probability of rejection, in place of the predictors."""
+    terms = _by_term(claims, *_TERMS).drop(*PREDICTORS)
+    return aggregate(
+        salted_join(terms, model, ["term", "value"], "inner", ["transaction_id"]),
+        claims.drop(*PREDICTORS).columns,
+        f"1 / (1 + exp(-sum({_exact('weight')}))) as score",
     )

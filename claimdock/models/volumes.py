@@ -36,8 +36,9 @@ def train(loads: DataFrame) -> DataFrame:
 def predict(model: DataFrame, loads: DataFrame) -> DataFrame:
     """Add the `expected` size to loads, and whether theirs is `unusual`."""
     overall = model.where("is_overall").first().expected
-    known = model.where("not is_overall").selectExpr("struct(processor_number) as sender", "expected")
-    keyed = loads.selectExpr("*", "struct(processor_number) as sender")
+    sender = "struct(processor_number) as sender"
+    known = model.where("not is_overall").selectExpr(sender, "expected")
+    keyed = loads.selectExpr("*", sender)
     return (
         salted_join(keyed, known, ["sender"], "left", ["source_file_name", "load_date"])
         .fillna({"expected": overall})

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimdock.functions import text
-from claimdock.layout import DETAIL, Layout
+from claimdock.layout import DETAIL, Field, Layout
 from claimdock.operators.fields import by_type, field_array, field_value, record_bytes, value_array
 from claimdock.operators.grouping import aggregate, first_per_key, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.scratch import stage
 
-NEWEST_FIRST = "load_date desc nulls last, record_id desc"
+_NEWEST_FIRST = "load_date desc nulls last, record_id desc"
+_CHANGE_TYPE = (
+    "struct<field: string, old_text: string, new_text: string, "
+    "old_number: double, new_number: double>"
+)
 
 
 def current_claims(details: DataFrame) -> DataFrame:
     """Each transaction's row of the latest load; a null load date is the oldest."""
     identified = details.where("transaction_id is not null")
-    return first_per_key(identified, ["transaction_id"], NEWEST_FIRST).drop("place")
+    return first_per_key(identified, ["transaction_id"], _NEWEST_FIRST).drop("place")
 
 
 def upsert_decisions(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -44,6 +50,19 @@ def upsert_decisions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def _changes(old_values: str, record: str, fields: Sequence[Field]) -> str:
+    """The array of changes to fields of one type, between stored values and a record."""
+    if fields[0].is_number:
+        values = "string(null), string(null), double(pair.old), double(pair.new)"
+    else:
+        values = "pair.old, pair.new, double(null), double(null)"
+    pairs = f"""zip_with({old_values}, {value_array(record, fields)},
+        (old, new) -> if(old <=> new, null, struct(old as old, new as new)))"""
+    named = f"""zip_with({pairs}, {field_array(fields)},
+        (pair, f) -> if(pair is null, null, cast(struct(f.name, {values}) as {_CHANGE_TYPE})))"""
+    return f"filter({named}, change -> change is not null)"
+
+
 def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> DataFrame:
     """One row per field in which a sound detail differs from the current claim of its transaction.
 
@@ -62,19 +81,8 @@ def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> Dat
         f"{record_bytes(DETAIL)} as bytes",
     )
     pairs = salted_join(stage(keyed), stored, ["transaction_id"], "inner", ["file_id", "rec_no"])
-    changes = []
-    for name, fields in groups.items():
-        texts, numbers = ["p.old", "p.new"], ["null", "null"]
-        if name != "string":
-            texts, numbers = numbers, texts
-        change = f"""struct(f.name as field,
-            string({texts[0]}) as old_text, string({texts[1]}) as new_text,
-            double({numbers[0]}) as old_number, double({numbers[1]}) as new_number)"""
-        differing = f"""zip_with({name}s, {value_array("bytes", fields)},
-            (old, new) -> if(old <=> new, null, struct(old as old, new as new)))"""
-        named = f"zip_with({differing}, {field_array(fields)}, (p, f) -> if(p is null, null, {change}))"
-        changes.append(f"filter({named}, change -> change is not null)")
-    return pairs.selectExpr("*", f"inline(concat({', '.join(changes)}))").select(
+    changes = ", ".join(_changes(f"{name}s", "bytes", fields) for name, fields in groups.items())
+    return pairs.selectExpr("*", f"inline(concat({changes}))").select(
         "file_id",
         "rec_no",
         "field",
@@ -114,8 +122,8 @@ def doubled_rows(details: DataFrame) -> DataFrame:
         "digest", "record_id as first_id"
     )
     with_first = stage(salted_join(marked, firsts, ["digest"], "inner", ["record_id"]))
-    judged = salted_join(with_first, latest, ["source_file_name"], "inner", ["record_id"])
-    return judged.where("load_date is distinct from latest or record_id != first_id").selectExpr(
+    dated = salted_join(with_first, latest, ["source_file_name"], "inner", ["record_id"])
+    return dated.where("load_date is distinct from latest or record_id != first_id").selectExpr(
         "record_id",
         "source_file_name",
         "load_date",

@@ -30,7 +30,7 @@ def pack_layouts(valid: DataFrame) -> DataFrame:
 
 
 def feed_records(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The linked records of files that have one of `layouts`, each with the `fields` of its kind."""
+    """The linked records of the files with one of `layouts`, each with its kind's `fields`."""
     texts = salted_join(files, layouts, ["layout_id"], "inner", ["feed_file_id"]).selectExpr(
         "* except (file_text)", f"{text.without_breaks('file_text')} as text"
     )
@@ -66,9 +66,9 @@ def refused_files(
     catalogue = configs.select("layout_id").join(layouts, "layout_id", "left")
     validity = catalogue.selectExpr("layout_id", "record_length is not null as valid")
     orphaned = aggregate(records, ["feed_file_id"], "min(first_orphan) as first_orphan")
-    judged = salted_join(files, validity, ["layout_id"], "left", ["feed_file_id"])
+    matched = salted_join(files, validity, ["layout_id"], "left", ["feed_file_id"])
     return (
-        judged.join(orphaned, "feed_file_id", "left")
+        matched.join(orphaned, "feed_file_id", "left")
         .selectExpr(
             "feed_file_id",
             "file_name",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimdock.functions import numbers, text
 from claimdock.functions.dates import instant
 from claimdock.functions.labels import by_kind, is_kind, part_file
-from claimdock.layout import DETAIL, FIELD_TYPES, Field, Kind, Layout
+from claimdock.layout import DETAIL, FIELD_TYPES, LINEAGE, Field, Kind, Layout
 
 _FIELD_STRUCT = (
     "struct<sheet: string, ord: int, name: string, start_pos: int, width: int, "
@@ -88,7 +88,7 @@ def target_rows(
     layout: Layout,
     kind: Kind,
     run_time: datetime,
-    keep: Sequence[str] = ("record_id", "file_id", "rec_no"),
+    keep: Sequence[str] = LINEAGE,
     ascii_only: bool = True,
 ) -> DataFrame:
     """The records of one kind as table rows: `keep`, then all fields, then the audit columns.

@@ -14,10 +14,6 @@ from claimdock.operators.grouping import aggregate
 
 FLAWS = ("unknown_kind", "bad_length", "bad_number")
 
-_FAILURE = (
-    "case when undecodable then 'undecodable' when first_orphan is not null then 'orphan' end"
-)
-
 
 def first_bad_field(record: str, number_fields: str) -> str:
     """SQL for `(name, field_text)` of the first of an array of fields that gives no value."""
@@ -120,13 +116,23 @@ def quarantined(checked: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def with_recoverable(quarantine: DataFrame, layout: Layout) -> DataFrame:
+    """Mark the quarantined details that are sound if widths count characters instead of bytes."""
+    bad_field = first_bad_field(full_record(DETAIL), field_array(layout.numbers_of(DETAIL)))
+    complete = f"{is_kind(DETAIL)} and length(record) = {layout.record_length}"
+    return quarantine.selectExpr(
+        "*", f"reason = 'bad_length' and {complete} and {bad_field} is null as recoverable"
+    )
+
+
 def with_failures(files: DataFrame, linked: DataFrame, *aggregates: str) -> DataFrame:
     """Add to scanned files their `failure` and `aggregates` of their records.
 
-    The failure is 'undecodable', 'orphan', or null for a file that loads.
+    The failure is the scan's `read_failure`, else 'orphan', or null for a file that loads.
     """
     per_file = aggregate(linked, ["file_id"], "min(first_orphan) as first_orphan", *aggregates)
-    return files.join(per_file, "file_id", "left").selectExpr("*", f"{_FAILURE} as failure")
+    failure = "coalesce(read_failure, if(first_orphan is null, null, 'orphan')) as failure"
+    return files.join(per_file, "file_id", "left").selectExpr("*", failure)
 
 
 def file_findings(files: DataFrame, checked: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     bodies = lines.selectExpr(
         "*",
         f"{text.without_ending('line_bytes')} as body",
-        "if(is_valid_utf8(cast(line_bytes as string)), null, line_no) as bad_line",
+        f"if({text.is_utf8('line_bytes')}, null, line_no) as bad_line",
     )
     decoded = bodies.selectExpr("* except (body)", f"{text.without_breaks('body')} as text")
     return decoded.selectExpr("*", "length(text) as n_chars")
@@ -88,7 +88,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
         bodies.repartition("file_id"),
         ["file_id"],
         "concat_ws('', sort_array(collect_list(struct(line_no, body))).body) as joined",
-        "bool_and(is_valid_utf8(body)) as decodable",
+        f"bool_and({text.is_utf8('body')}) as decodable",
     )
     return joined.where("decodable").selectExpr(
         "file_id", f"{text.without_breaks('joined')} as text"

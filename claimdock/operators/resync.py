@@ -80,7 +80,8 @@ def _stretches(anchored: DataFrame, length: int) -> DataFrame:
         "*",
         f"int(coalesce(last_anchor, 0) % {length}) as expected",
         f"""concat(array(expected - {length}),
-                   if(expected >= array_min(anchors), array(), array(expected)), anchors) as cuts""",
+                   if(expected >= array_min(anchors), array(), array(expected)),
+                   anchors) as cuts""",
     )
     return (
         cut.selectExpr("*", "posexplode(slice(cuts, 2, size(cuts))) as (i, next_cut)")
@@ -104,7 +105,7 @@ def recut(cells: DataFrame, layout: Layout) -> DataFrame:
     length = layout.record_length
     anchored = stage(_anchored_cells(cells, _any_kind(_anchor_shape, layout), length))
     well_shaped = rf"rpad(stretch, {length}) rlike r'(?s)\A{_any_kind(_record_shape, layout)}'"
-    judged = _stretches(anchored, length).selectExpr(
+    described = _stretches(anchored, length).selectExpr(
         "*",
         f"{record_kind('stretch')} as kind",
         "length(stretch) as n_chars",
@@ -115,7 +116,7 @@ def recut(cells: DataFrame, layout: Layout) -> DataFrame:
     header = f"struct(start, {processor_number('stretch')} as number)"
     own_header = f"if(kind = 'header' and {is_record}, {header}, null)"
     linked = fold_in_order(
-        stage(judged),
+        stage(described),
         ["file_id"],
         ["start"],
         before={"n_before": total(f"int({is_record})"), "header": highest(own_header)},

@@ -1,7 +1,7 @@
 """An exact join of sets by Jaccard similarity that never compares all pairs.
 
-It rests on prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-Cleaning", 2006): with items ordered rarest first, two sets of similarity `t` share an item within
+It rests on prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008): with items ordered rarest first, two sets of similarity `t` share an item within
 the first `1 - t` of each. Common items come last, so they bring no sets together.
 """
 
@@ -39,18 +39,24 @@ def _shared_items(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of models whose prefixes meet and whose sizes allow the threshold."""
-    from_here_on = "sum(n) over (partition by name order by rank desc)"
+    """Pairs of a smaller model `a` and a larger `b` whose prefixes meet and whose sizes are close.
+
+    `n_left` counts a set's items from a rank on, and so bounds an overlap that starts there. The
+    smaller set must give the greater share of its items, which makes its prefix shorter still.
+    """
+    n_left = "sum(n) over (partition by name order by rank desc) as n_left"
     prefix_ranks = (
         aggregate(shared, ["name", "size", "rank"], "count(*) as n")
-        .selectExpr("name", "rank", f"{from_here_on} >= {threshold} * size as in_prefix")
-        .where("in_prefix")
+        .selectExpr("* except (n)", n_left)
+        .where(f"n_left >= {threshold} * size")
     )
-    prefixes = stage(shared.join(prefix_ranks, ["name", "rank"], "semi"))
-    left, right = (prefixes.selectExpr("item", f"name as {s}", f"size as n_{s}") for s in "ab")
+    prefixes = stage(shared.join(prefix_ranks, ["name", "size", "rank"]))
+    short_prefixes = prefixes.where(f"n_left * (1 + {threshold}) >= 2 * {threshold} * size")
+    smaller = short_prefixes.selectExpr("item", "name as a", "size as n_a")
+    larger = prefixes.selectExpr("item", "name as b", "size as n_b")
     return stage(
-        salted_join(left, right, ["item"], "inner", ["a"])
-        .where(f"a < b and least(n_a, n_b) >= {threshold} * greatest(n_a, n_b)")
+        salted_join(larger, smaller, ["item"], "inner", ["b"])
+        .where(f"(n_a, a) < (n_b, b) and n_a >= {threshold} * n_b")
         .drop("item")
         .distinct()
     )

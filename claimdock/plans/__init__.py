@@ -13,13 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_HELPER_MODULES = ("inputs", "sql")
+_HELPER_MODULES = {"inputs", "sql"}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of this package that starts from a session, by name."""
-    names = (found.name for found in pkgutil.iter_modules(__path__))
-    modules = (importlib.import_module(f"{__name__}.{n}") for n in names if n not in _HELPER_MODULES)
+    names = {found.name for found in pkgutil.iter_modules(__path__)} - _HELPER_MODULES
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in sorted(names))
     return {
         name: function
         for module in modules

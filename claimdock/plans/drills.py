@@ -14,11 +14,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.layout import DETAIL, HEADER
-from claimdock.loader import Loader
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.ledger import STATE_COLUMNS, with_state
-from claimdock.plans.inputs import DEFAULT_RUN_TIME, loader_config
-from claimdock.sinks.folders import output_folder
+from claimdock.plans.inputs import DEFAULT_RUN_TIME, warehouse_loader
 from claimdock.sinks.warehouse import Warehouse
 from claimdock.streaming.ingest import ingest
 from claimdock.streaming.running import run_stream
@@ -43,14 +41,13 @@ def landing_run_restart(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Stop a run once it has written headers and details, then let a new loader finish the work."""
-    warehouse = output_folder(spark, out_dir)
-    config = loader_config(data_dir, warehouse=warehouse, initial_ledger=data_dir)
-    first = Loader.from_config(spark, config)
+    first = warehouse_loader(spark, data_dir, out_dir, initial_ledger=data_dir)
+    warehouse = first.store.root
     due = with_state(first.landing.listing(), first.ledger()).where("due").drop(*STATE_COLUMNS)
     with suppress(DrillStop):
         dataclasses.replace(first, store=_StopsBeforeTrailers(spark, warehouse)).run(run_time)
 
-    second = Loader.from_config(spark, config)
+    second = warehouse_loader(spark, data_dir, warehouse)
     second.run(run_time)
     statuses = with_state(due, second.ledger()).selectExpr(
         "file_id", "case when done then 'yes' when due then 'no' else 'failed' end as status"
@@ -65,21 +62,21 @@ def stream_ingest_replay(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Crash the streaming load between storing a batch and recording that, then restart it."""
-    config = loader_config(data_dir, warehouse=output_folder(spark, out_dir))
-    first = Loader.from_config(spark, config)
+    first = warehouse_loader(spark, data_dir, out_dir)
+    warehouse = first.store.root
 
     def store_and_stop(arrivals: DataFrame, batch_no: int) -> None:
         first.run(run_time, arrivals)
         raise DrillStop(f"after storing batch {batch_no}")
 
     try:
-        run_stream(first.landing.arrivals(), store_and_stop, config.warehouse)
+        run_stream(first.landing.arrivals(), store_and_stop, warehouse)
     except StreamingQueryException as error:
         if DrillStop.__name__ not in str(error):
             raise
 
-    second = Loader.from_config(spark, config)
-    ingest(second, config.warehouse, lambda: run_time)
+    second = warehouse_loader(spark, data_dir, warehouse)
+    ingest(second, warehouse, lambda: run_time)
     return aggregate(
         second.stored_records(),
         ["target", "file_id"],

@@ -42,8 +42,9 @@ def _cardinalities(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
         f"if({column} {"!= ''" if type_ == 'string' else 'is not null'}, xxhash64({column}), null)"
         for column, type_ in zip(map(text.quoted, types), types.values(), strict=True)
     )
+    values = table.selectExpr(f"posexplode(array({', '.join(hashes)})) as (place, hash)")
     summaries = aggregate(
-        table.selectExpr(f"posexplode(array({', '.join(hashes)})) as (place, hash)"),
+        values.where("hash is not null"),
         ["place"],
         "count(hash) as n_filled",
         f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) as n_distinct",

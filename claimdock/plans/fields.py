@@ -56,10 +56,11 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         records.selectExpr("file_id", "record", f"inline({fields})")
         .selectExpr("*", f"{text.non_ascii('substring(record, start_pos, width)')} as found")
         .selectExpr("*", "explode(array_distinct(found)) as letter")
+        .selectExpr("*", "ascii(letter) as code_point", "octet_length(letter) as n_bytes")
     )
     return aggregate(
         characters,
-        ["sheet", "name as field", "ascii(letter) as code_point", "octet_length(letter) as n_bytes"],
+        ["sheet", "name as field", "code_point", "n_bytes"],
         "sum(size(found) - size(array_remove(found, letter))) as n_found",
         "count(*) as n_records",
         "count(distinct file_id) as n_files",
@@ -95,11 +96,8 @@ def conversion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per field how often the loader's plain reading differs from the signed reading."""
     layout = claim_layout(spark, data_dir)
     filled = _filled_detail_numbers(all_records(spark, data_dir), layout)
-    texts = aggregate(
-        filled.selectExpr("* except (field_text)", f"if({_ORDINARY}, '0', field_text) as field_text"),
-        ["name", "whole_digits", "fraction_digits", "field_text"],
-        "count(*) as n",
-    )
+    alike = f"if({_ORDINARY}, '0', field_text) as field_text"
+    texts = aggregate(filled, ["name", "whole_digits", "fraction_digits", alike], "count(*) as n")
     readings = texts.selectExpr("name", "n", f"{_PLAIN} as plain", f"{_SIGNED} as signed")
     cases = {
         "n_same": "plain = signed",

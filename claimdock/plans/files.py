@@ -73,7 +73,7 @@ def trailer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each landing file, without loading it, whether it would fail and what it would lose."""
+    """Say of each landing file, without loading it, if it would fail and what it would lose."""
     layout = claim_layout(spark, data_dir)
     scan = scan_landing(spark, data_dir)
     findings = file_findings(scan.files, check_records(scan.records(layout.record_length), layout))
@@ -137,7 +137,8 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = scan_landing(spark, data_dir).records(CLAIM_RECORD_LENGTH)
     digests = records.selectExpr("*", "sha2(concat(rec_no, ':', record), 256) as digest")
-    words = (f"bit_xor(bigint(conv(substring(digest, {at}, 15), 16, 10)))" for at in (1, 16, 31, 46))
+    # Fifteen hexadecimal digits fit a bigint.
+    words = (f"bit_xor(bigint(conv(substr(digest, {at}, 15), 16, 10)))" for at in range(1, 61, 15))
     texts = stage(
         aggregate(
             digests,

@@ -20,10 +20,10 @@ def folder_records(
 ) -> DataFrame:
     """List the records of the files in a folder by size and digest, without their contents.
 
-    Files that are not UTF-8 have no records, and are listed in `undecodable_files`.
+    Files that are undecodable or unreadable have no records, and are listed in `failed_files`.
     """
     scan = FolderScan(list_folder(spark, folder))
-    publish(spark, out_dir, undecodable_files=scan.files.where("undecodable").drop("undecodable"))
+    publish(spark, out_dir, failed_files=scan.files.where("read_failure is not null"))
     return scan.records(record_length).selectExpr(
         "file_name",
         "rec_no",

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.config import LoaderConfig
 from claimdock.layout import CLAIM_RECORD_LENGTH, Layout
+from claimdock.loader import Loader
 from claimdock.operators.flaws import check_records
 from claimdock.operators.layouts import valid_fields
 from claimdock.operators.sizing import fill_cores
-from claimdock.sources.landing import LandingTables
+from claimdock.sinks.folders import output_folder
 from claimdock.sources.layout_files import read_layout
 from claimdock.sources.lines import LineScan
 from claimdock.sources.tables import read_table, table_path
@@ -30,10 +31,16 @@ def loader_config(data_dir: str, **settings) -> LoaderConfig:
     return LoaderConfig(layout_file, landing_tables=str(data_dir), **settings)
 
 
+def warehouse_loader(spark: SparkSession, data_dir: str, out_dir: str | None, **settings) -> Loader:
+    """A loader from the landing tables of a data folder into the warehouse `out_dir`."""
+    warehouse = output_folder(spark, out_dir)
+    return Loader.from_config(spark, loader_config(data_dir, warehouse=warehouse, **settings))
+
+
 def scan_landing(spark: SparkSession, data_dir: str) -> LineScan:
     """The files of the landing listing."""
-    landing = LandingTables(spark, data_dir)
-    return landing.scan(landing.listing())
+    listing = read_table(spark, data_dir, "landing_files")
+    return LineScan(read_table(spark, data_dir, "file_lines"), listing)
 
 
 def scan_all(spark: SparkSession, data_dir: str) -> LineScan:

@@ -97,10 +97,10 @@ def file_archive(
     """
     scan = scan_landing(spark, data_dir)
     archive = read_table(spark, data_dir, "archived_files")
-    judged = with_failures(scan.files, scan.records(CLAIM_RECORD_LENGTH))
+    checked = with_failures(scan.files, scan.records(CLAIM_RECORD_LENGTH))
     folder = literal(archive_folder.rstrip("/") + "/")
     files = stage(
-        judged.join(archive, "file_name", "left").selectExpr(
+        checked.join(archive, "file_name", "left").selectExpr(
             "* except (archived_at)",
             """case when failure is not null then 'failed'
                     when archived_at is not null then 'name_taken'
@@ -121,7 +121,7 @@ def file_archive(
 
 
 def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ledger's rows by day and status, with the backlog of waiting files up to each day."""
+    """Count the ledger's rows by day and status, with the backlog of waiting files so far."""
     days = aggregate(
         read_table(spark, data_dir, "file_ledger"),
         [f"{utc_day('file_date')} as day"],
@@ -156,7 +156,11 @@ def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(first_failure < finish) as n_retried",
     )
     ranked = fold_in_order(
-        in_blocks(histogram, "wait"), ["day"], ["wait"], {"n_less": total("n")}, {"n_day": total("n")}
+        in_blocks(histogram, "wait"),
+        ["day"],
+        ["wait"],
+        before={"n_less": total("n")},
+        overall={"n_day": total("n")},
     )
     return aggregate(
         ranked,

@@ -60,15 +60,10 @@ def resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = owners.where("low != last_file").drop("last_file")
     links = salted_join(identified, shared, ["transaction_id"], "inner", ["record_id"])
     leaders = connected_groups(links.where("node != low").selectExpr("node as high", "low"))
-    files = stage(
-        aggregate(
-            union_all([details.select("node"), owners.selectExpr("low as node", "1 as owned"), leaders]),
-            ["node"],
-            "coalesce(min(leader), node) as group_name",
-            "count(owned) as n_owned",
-        )
-    )
-    groups = aggregate(files, ["group_name"], "count(*) as n_files", "sum(n_owned) as n_transactions")
+    facts = [details.select("node"), owners.selectExpr("low as node", "1 as owned"), leaders]
+    group_name = "coalesce(min(leader), node) as group_name"
+    files = stage(aggregate(union_all(facts), ["node"], group_name, "count(owned) as n"))
+    groups = aggregate(files, ["group_name"], "count(*) as n_files", "sum(n) as n_transactions")
     return salted_join(files, groups, ["group_name"], "inner", ["node"]).selectExpr(
         "node as source_file_name", "group_name", "n_files", "n_transactions"
     )

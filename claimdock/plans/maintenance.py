@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.functions.dates import instant
 from claimdock.functions.labels import IS_DONE, is_kind
+from claimdock.intake import Intake
 from claimdock.layout import DETAIL, KINDS
-from claimdock.loader import quarantine_rows, take_in
 from claimdock.operators.claims import (
     changed_fields,
     current_claims,
     doubled_rows,
     upsert_decisions,
 )
-from claimdock.operators.fields import field_value, target_rows
-from claimdock.operators.flaws import file_findings, sound
+from claimdock.operators.fields import field_value
+from claimdock.operators.flaws import sound
 from claimdock.operators.grouping import aggregate, highest_id, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.operators.ledger import LEDGER_COLUMNS
@@ -28,11 +28,6 @@ from claimdock.sinks.folders import publish
 from claimdock.sources.tables import read_claim_tables, read_table
 
 
-def _lineage_of(table: DataFrame) -> list[str]:
-    """The id, and the place in the file too if the table keeps that."""
-    return [name for name in ("record_id", "file_id", "rec_no") if name in table.columns]
-
-
 def claim_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -48,11 +43,10 @@ def claim_upsert(
     stored = read_table(spark, data_dir, DETAIL.table)
     layout.check_fits(DETAIL, stored.dtypes)
     last_id = highest_id(stored, "record_id")
-    records = take_in(scan_landing(spark, data_dir), layout, last_id, "modified_at").records
+    intake = Intake.of(scan_landing(spark, data_dir), layout, last_id, run_time).staged(DETAIL)
     transaction = f"{field_value(layout, DETAIL, 'transaction_id')} as transaction_id"
-    landed = stage(sound(records).where(is_kind(DETAIL)).selectExpr("*", transaction))
-    decisions = stage(upsert_decisions(stored, landed))
-    both = stored.unionByName(target_rows(landed, layout, DETAIL, run_time, _lineage_of(stored)))
+    decisions = stage(upsert_decisions(stored, sound(intake.records).selectExpr("*", transaction)))
+    both = stored.unionByName(intake.typed(DETAIL, like=stored))
     winners = decisions.selectExpr("winner as record_id", "record_id as final_id")
     merged = both.join(winners, "record_id").selectExpr(
         "final_id as record_id", "* except (record_id, final_id)"
@@ -86,21 +80,19 @@ def redelivery_replace(
         table.selectExpr("source_file_name", "record_id", f"1 as old_{kind.name}")
         for kind, table in stored.items()
     )
-    intake = take_in(scan_landing(spark, data_dir), layout, highest_id(old_rows, "record_id"))
-    records = stage(intake.records, partition_by="kind")
-    delivered = stage(
-        file_findings(intake.files, records)
-        .where("failure is null")
-        .selectExpr("file_name as source_file_name", *(f"n_{k.name} as new_{k.name}" for k in KINDS))
-    )
+    last_id = highest_id(old_rows, "record_id")
+    intake = Intake.of(scan_landing(spark, data_dir), layout, last_id, run_time).staged()
+    new_counts = (f"n_{kind.name} as new_{kind.name}" for kind in KINDS)
+    loadable = intake.findings().where("failure is null")
+    delivered = stage(loadable.selectExpr("file_name as source_file_name", *new_counts))
     names = delivered.select("source_file_name")
     tables = {
         kind.table: salted_join(table, names, ["source_file_name"], "anti", ["record_id"])
-        .unionByName(target_rows(sound(records), layout, kind, run_time, _lineage_of(table)))
         .to(table.schema)
+        .unionByName(intake.typed(kind, like=table))
         for kind, table in stored.items()
     }
-    publish(spark, out_dir, **tables, quarantine=quarantine_rows(records, run_time))
+    publish(spark, out_dir, **tables, quarantine=intake.quarantine())
 
     is_delivered = "count(new_header) > 0"
     return aggregate(

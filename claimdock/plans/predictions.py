@@ -16,7 +16,7 @@ from claimdock.operators.fields import explode_fields
 from claimdock.operators.flaws import sliceable
 from claimdock.operators.grouping import aggregate
 from claimdock.plans.inputs import catalogue, feed_files
-from claimdock.scratch import stage, stage_counting
+from claimdock.scratch import stage
 from claimdock.sinks.folders import output_folder, publish
 from claimdock.sources.tables import read_table
 
@@ -24,7 +24,7 @@ _HOLD_OUT_EVERY = 5
 
 
 def field_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn from existing layouts to tell the type of a detail field from its width and contents."""
+    """Learn from existing layouts to tell a detail field's type from its width and contents."""
     files = feed_files(spark, data_dir)
     records = feed_records(files, pack_layouts(catalogue(spark, data_dir))).where(is_kind(DETAIL))
     texts = explode_fields(sliceable(records, "record_length"), None, "layout_id").selectExpr(
@@ -37,7 +37,7 @@ def field_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def claim_reject_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn which claims get rejected and score every claim, so that surprises can be looked into."""
+    """Learn which claims get rejected and score every claim, so that surprises stand out."""
     current = current_claims(read_table(spark, data_dir, "claim_details"))
     decided = current.where("transaction_status in ('P', 'R')").selectExpr(
         "transaction_id",
@@ -45,10 +45,9 @@ def claim_reject_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         "transaction_status = 'R' as rejected",
         *rejects.PREDICTORS,
     )
-    claims, n_training = stage_counting(decided, "not held_out")
-    path = f"{output_folder(spark, out_dir)}/claim_reject_model"
-    rejects.train(claims.where("not held_out"), n_training).save(path)
-    return rejects.score(rejects.load(path), claims).drop(*rejects.PREDICTORS)
+    claims = stage(decided)
+    saved = publish(spark, out_dir, claim_reject_model=rejects.train(claims.where("not held_out")))
+    return rejects.score(saved("claim_reject_model"), claims)
 
 
 def file_volume_model(

@@ -80,9 +80,8 @@ def repeating_group_rows(
         for group, n_slots in _REPEATING_GROUPS.items()
         for slot in range(1, n_slots + 1)
     ]
-    codes = read_table(spark, data_dir, DETAIL.table).selectExpr(
-        "record_id", f"stack({len(slots)}, {', '.join(slots)}) as (group_name, slot, code, qualifier)"
-    )
+    stacked = f"stack({len(slots)}, {', '.join(slots)}) as (group_name, slot, code, qualifier)"
+    codes = read_table(spark, data_dir, DETAIL.table).selectExpr("record_id", stacked)
     return publish(spark, out_dir, claim_codes=codes.where("code != ''"))("claim_codes")
 
 
@@ -99,7 +98,9 @@ def processor_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     ).where("day is not null")
     by_day = "over (partition by processor_number order by day)"
     dated = days.selectExpr(
-        "*", f"stated is distinct from lag(stated) {by_day} as changed", f"lead(day) {by_day} as next"
+        "*",
+        f"stated is distinct from lag(stated) {by_day} as changed",
+        f"lead(day) {by_day} as next",
     ).selectExpr("*", f"max(if(changed, day, null)) {by_day} as valid_from")
     versions = aggregate(
         dated,
@@ -121,5 +122,5 @@ def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     rendered = stage(render_records(fill_cores(details, "record_id"), layout, DETAIL, "record_id"))
     with new_folder(spark, output_folder(spark, out_dir)) as draft:
         rendered.where("bad_field is null").select("record").write.text(f"{draft}/detail_records")
-        write_tables(draft, {"unfit_details": rendered.where("bad_field is not null").drop("record")})
+        write_tables(draft, {"unfit_details": rendered.where("record is null").drop("record")})
     return rendered

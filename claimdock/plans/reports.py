@@ -85,7 +85,7 @@ def date_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report stored details by processor and day of loading, with totals per processor and in all."""
+    """Count stored details by processor and day of loading, with subtotals and a grand total."""
     details = read_table(spark, data_dir, "claim_details")
     return subtotals(
         details.selectExpr("*", f"{utc_day('load_date')} as load_day"),
@@ -113,7 +113,8 @@ def delivery_gaps(spark: SparkSession, data_dir: str, max_days: int = 3) -> Data
     return (
         days.selectExpr("*", next_day)
         .withColumn("latest", days.selectExpr("max(last_day)").scalar())
-        .selectExpr("* except (latest)", "datediff(coalesce(next_day, latest), last_day) as gap_days")
+        .selectExpr("*", "datediff(coalesce(next_day, latest), last_day) as gap_days")
+        .drop("latest")
         .where(f"gap_days > {max_days}")
     )
 

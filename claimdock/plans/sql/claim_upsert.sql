@@ -6,7 +6,8 @@ WITH landed AS (
                                ORDER BY modified_at DESC, file_id DESC, rec_no DESC) = 1
 )
 SELECT transaction_id,
-       if(transaction_id IN (SELECT transaction_id FROM current_claims), 'updated', 'inserted') AS action,
+       if(transaction_id IN (SELECT transaction_id FROM current_claims),
+          'updated', 'inserted') AS action,
        transaction_status, processor_number, date_of_service, quantity_dispensed,
        file_name AS source_file_name, TIMESTAMPTZ '2024-07-01 02:30:00+00' AS load_date
 FROM landed

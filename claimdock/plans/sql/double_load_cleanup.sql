@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT record_id, source_file_name, load_date,
-           load_date IS DISTINCT FROM max(load_date) OVER (PARTITION BY source_file_name) AS is_older,
+           load_date IS DISTINCT FROM max(load_date) OVER (PARTITION BY source_file_name)
+               AS is_older,
            min(record_id) OVER (PARTITION BY row(*COLUMNS(* EXCLUDE (record_id)))) AS first_id
     FROM claim_details
 )

@@ -9,7 +9,8 @@ SELECT file_name,
             WHEN in_archive THEN 'archived'
             WHEN n_done > 0 THEN 'done_not_archived'
             ELSE 'waiting' END AS finding
-FROM (SELECT file_name, count(*) AS n, count(*) FILTER (done) AS n_yes FROM ledger_rows GROUP BY ALL)
+FROM (SELECT file_name, count(*) AS n, count(*) FILTER (done) AS n_yes
+      FROM ledger_rows GROUP BY ALL)
 FULL JOIN landing_files USING (file_name)
 FULL JOIN archived_files USING (file_name)
 WHERE file_name IS NOT NULL

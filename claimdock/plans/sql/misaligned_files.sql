@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT file_id, line_no, length(text) AS n_chars,
-           (sum(n_chars) OVER (PARTITION BY file_id ORDER BY line_no) - n_chars) % 2300 AS line_shift
+           (sum(n_chars) OVER (PARTITION BY file_id ORDER BY line_no) - n_chars) % 2300
+               AS line_shift
     FROM decoded_lines
     QUALIFY bool_and(text IS NOT NULL) OVER (PARTITION BY file_id)
 ), files AS (

@@ -7,5 +7,7 @@ WITH lines AS (
 SELECT r.file_id, rec_no, record, head.line_no AS first_line, tail.line_no AS last_line,
        ((rec_no - 1) * 2300 - head.start + 1)::BIGINT AS first_column
 FROM records r
-ASOF JOIN lines head ON head.file_id = r.file_id AND (rec_no - 1) * 2300 >= head.start
-ASOF JOIN lines tail ON tail.file_id = r.file_id AND (rec_no - 1) * 2300 + length(record) > tail.start
+ASOF JOIN lines head
+    ON head.file_id = r.file_id AND (rec_no - 1) * 2300 >= head.start
+ASOF JOIN lines tail
+    ON tail.file_id = r.file_id AND (rec_no - 1) * 2300 + length(record) > tail.start

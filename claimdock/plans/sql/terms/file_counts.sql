@@ -10,6 +10,7 @@ SELECT file_id, file_name, modified_at, f.failed, first_bad_line, first_orphan,
        count(flaw) AS n_rejected,
        count(rec_no) AS n_records,
        min(rec_no) FILTER (flaw IS NOT NULL) AS first_flawed,
-       coalesce(sum(rec_no) FILTER (kind = 'detail' AND flaw IS NULL), 0)::BIGINT AS detail_rec_no_sum
+       coalesce(sum(rec_no) FILTER (kind = 'detail' AND flaw IS NULL), 0)::BIGINT
+           AS detail_rec_no_sum
 FROM file_states f LEFT JOIN checked_records USING (file_id)
 GROUP BY ALL

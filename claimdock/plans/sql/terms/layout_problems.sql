@@ -7,7 +7,8 @@ WITH sheets AS (
                    CASE WHEN width IS NULL THEN 'bad_width' END,
                    CASE WHEN conversion IS NULL THEN 'no_conversion' END,
                    CASE WHEN target_type = 'float' AND digits IS NULL THEN 'bad_size' END,
-                   CASE WHEN count(column_name) OVER (PARTITION BY layout_id, sheet, lower(column_name)) > 1
+                   CASE WHEN count(column_name)
+                             OVER (PARTITION BY layout_id, sheet, lower(column_name)) > 1
                         THEN 'name_clash' END]) AS problem
     FROM sheets JOIN compiled_fields USING (layout_id, sheet)
 ), of_sheets AS (

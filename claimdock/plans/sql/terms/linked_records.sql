@@ -2,10 +2,13 @@
 WITH texts AS (
     SELECT NULL AS layout_id, file_id, file_text, 2300 AS record_length FROM file_texts
     UNION ALL
-    SELECT layout_id, feed_file_id, replace(replace(file_text, chr(13), ''), chr(10), ''), record_length
-    FROM feed_files JOIN (SELECT DISTINCT layout_id, record_length FROM valid_fields) USING (layout_id)
+    SELECT layout_id, feed_file_id,
+           replace(replace(file_text, chr(13), ''), chr(10), ''), record_length
+    FROM feed_files
+    JOIN (SELECT DISTINCT layout_id, record_length FROM valid_fields) USING (layout_id)
 ), numbered AS (
-    SELECT *, unnest(range(1, (length(file_text) + record_length - 1) // record_length + 1)) AS rec_no
+    SELECT *,
+           unnest(range(1, (length(file_text) + record_length - 1) // record_length + 1)) AS rec_no
     FROM texts
 ), cut AS (
     SELECT * EXCLUDE (file_text),
@@ -18,7 +21,8 @@ WITH texts AS (
 ), linked AS (
     SELECT *,
            max(if(kind = 'header', rec_no, NULL)) OVER so_far AS header_rec_no,
-           last_value(if(kind = 'header', record[2:11], NULL) IGNORE NULLS) OVER so_far AS header_number
+           last_value(if(kind = 'header', record[2:11], NULL) IGNORE NULLS) OVER so_far
+               AS header_number
     FROM cut
     WINDOW so_far AS (PARTITION BY layout_id, file_id ORDER BY rec_no)
 )

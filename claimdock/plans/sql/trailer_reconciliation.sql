@@ -1,5 +1,6 @@
 SELECT file_id, header_rec_no,
-       regexp_replace(header_number, '^[\t-\r\x1c- ]+|[\t-\r\x1c- ]+$', '', 'g') AS processor_number,
+       regexp_replace(header_number, '^[\t-\r\x1c- ]+|[\t-\r\x1c- ]+$', '', 'g')
+           AS processor_number,
        count(*) FILTER (kind = 'detail') AS n_details,
        count(*) FILTER (kind = 'detail' AND flaw IS NULL) AS n_sound,
        count(*) FILTER (kind = 'trailer') AS n_trailers,

@@ -10,9 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.layout import DETAIL, KINDS
-from claimdock.loader import Loader
 from claimdock.operators.flaws import check_records, file_findings
-from claimdock.plans.inputs import DEFAULT_RUN_TIME, claim_layout, loader_config
+from claimdock.plans.inputs import DEFAULT_RUN_TIME, claim_layout, warehouse_loader
 from claimdock.scratch import stage
 from claimdock.sinks.folders import output_folder
 from claimdock.sources.landing import LandingTables
@@ -29,9 +28,8 @@ def stream_ingest(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load landing files as they arrive, each exactly once, and show the stored details."""
-    config = loader_config(data_dir, warehouse=output_folder(spark, out_dir))
-    loader = Loader.from_config(spark, config)
-    ingest(loader, config.warehouse, lambda: run_time)
+    loader = warehouse_loader(spark, data_dir, out_dir)
+    ingest(loader, loader.store.root, lambda: run_time)
     return loader.store.read(DETAIL.table).select(
         "file_id",
         "rec_no",
@@ -79,7 +77,7 @@ def stream_failure_windows(
 def stream_current_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of current claims, with all fields, that absorbs double loads and corrections."""
+    """Keep a table of current claims, with all fields, absorbing double loads and corrections."""
     table = LiveTable(spark, output_folder(spark, out_dir), "current_claims", ["transaction_id"])
     return table.follow(stream_table(spark, data_dir, DETAIL.table), states.merge_claims).select(
         "transaction_id",

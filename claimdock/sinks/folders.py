@@ -78,7 +78,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
 def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
     """Write one partition of a table anew from `rows`, leaving the others alone.
 
-    The files that it had are kept in `_superseded`, which readers skip, so the change can be undone.
+    Its old files are kept in `_superseded`, which readers skip, so the change can be undone.
     """
     spark = rows.sparkSession
     name = f"{column}={value}"

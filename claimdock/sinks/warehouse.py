@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock import filesystem
+from claimdock.layout import COMMIT_NO
 from claimdock.sinks.folders import new_folder, write_tables
-from claimdock.sources.tables import COMMIT_NO, latest_versions, table_path
+from claimdock.sources.tables import latest_versions, table_path
 
 
 class Warehouse:

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING_SCHEMA = (
     "file_id bigint, file_name string, file_path string, modified_at timestamp, size_bytes bigint"
 )
+MEASURE_TYPE = "struct<n_chars: bigint, read_failure: string>"
 
 _LINE_BREAKS = b"\r\n"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -34,6 +35,10 @@ _LISTING_BATCH = 10_000
 _OUTPUT_BYTES = 8 * 1024**2
 
 
+class FileChangedError(OSError):
+    """A file is no longer the one that was listed; the next listing takes it as a new delivery."""
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     scheme = urlsplit(location).scheme
     if not scheme:
@@ -70,7 +75,7 @@ def _open(part: dict) -> pa.NativeFile:
     file = system.open_input_file(path)
     if file.size() != part["size_bytes"]:
         file.close()
-        raise OSError(f"{part['file_path']} has changed since it was listed")
+        raise FileChangedError(f"{part['file_path']} has changed since it was listed")
     return file
 
 
@@ -89,14 +94,19 @@ def _own_bytes(file: pa.NativeFile, part: dict) -> bytes:
     return data[start:end]
 
 
-def count_characters(part: dict) -> int | None:
-    """The characters of a part other than CR and LF; None if it is not UTF-8."""
-    with _open(part) as file:
-        data = _own_bytes(file, part)
+def measure(part: dict) -> dict:
+    """The `n_chars` of a part other than CR and LF, or else its `read_failure`.
+
+    Other errors may pass, so they fail the task and not the file.
+    """
     try:
-        return len(data.decode()) - data.count(b"\r") - data.count(b"\n")
+        with _open(part) as file:
+            data = _own_bytes(file, part)
+        return {"n_chars": len(data.decode()) - data.count(b"\r") - data.count(b"\n")}
     except UnicodeDecodeError:
-        return None
+        return {"read_failure": "undecodable"}
+    except (FileNotFoundError, PermissionError, FileChangedError):
+        return {"read_failure": "unreadable"}
 
 
 def whole_records(part: dict, record_length: int) -> str:
@@ -127,9 +137,10 @@ def move_into(file: dict, folder: str) -> bool:
 
 
 def with_result(
-    rows: DataFrame, name: str, data_type: DataType, task: Callable[[dict], Any]
+    rows: DataFrame, name: str, type_name: str, task: Callable[[dict], Any]
 ) -> DataFrame:
     """Add the column `name`, which `task` computes from each row by touching a file."""
+    data_type = DataType.fromDDL(type_name)
     arrow_type = to_arrow_type(data_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

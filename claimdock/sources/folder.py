@@ -10,7 +10,6 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType
 
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.records import carry_headers, split_texts
@@ -32,7 +31,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class FolderScan:
-    """The files of a listing, measured and ready to be cut; `files` has `undecodable` added."""
+    """The files of a listing, measured and ready to be cut; `files` has `read_failure` added."""
 
     def __init__(self, listing: DataFrame):
         spark = listing.sparkSession
@@ -46,13 +45,13 @@ class FolderScan:
             f"{size} as part_bytes",
             f"posexplode(sequence(0, greatest(size_bytes - 1, 0), {size})) as (block, first_byte)",
         )
-        counted = file_tasks.with_result(
-            self._spread(parts), "n_chars", LongType(), file_tasks.count_characters
+        measured = file_tasks.with_result(
+            self._spread(parts), "found", file_tasks.MEASURE_TYPE, file_tasks.measure
         )
         self._parts, self._n_later_parts = stage_counting(
-            counted.drop("file_path", "size_bytes"), "block > 0"
+            measured.select("file_id", "block", "first_byte", "part_bytes", "found.*"), "block > 0"
         )
-        verdicts = aggregate(self._parts, ["file_id"], "bool_or(n_chars is null) as undecodable")
+        verdicts = aggregate(self._parts, ["file_id"], "max(read_failure) as read_failure")
         self.files = listing.join(verdicts, "file_id")
 
     def records(self, record_length: int, files: DataFrame | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ class FolderScan:
 
         `files` stands in for `self.files` if the caller has added columns to them.
         """
-        files = (self.files if files is None else files).where("not undecodable")
+        files = (self.files if files is None else files).where("read_failure is null")
         parts = self._parts.selectExpr(
             "*", "sum(n_chars) over (partition by file_id order by block) - n_chars as chars_before"
         ).join(files, "file_id")
@@ -84,7 +83,7 @@ class FolderScan:
     def _cut(self, parts: DataFrame, record_length: int) -> DataFrame:
         """The records of each part, numbered within their file but linked within the part only."""
         read = functools.partial(file_tasks.whole_records, record_length=record_length)
-        texts = file_tasks.with_result(self._spread(parts), "text", StringType(), read)
+        texts = file_tasks.with_result(self._spread(parts), "text", "string", read)
         n_before = f"(chars_before + {record_length - 1}) div {record_length}"
         return split_texts(texts, record_length).selectExpr(
             "* except (rec_no, header_rec_no)",

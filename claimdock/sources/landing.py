@@ -6,7 +6,6 @@ import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
 
 from claimdock.sources import file_tasks
 from claimdock.sources.folder import FolderScan, list_folder
@@ -36,7 +35,7 @@ class LandingFolder:
         """The files that were moved to the archive; computing this result moves them."""
         move = functools.partial(file_tasks.move_into, folder=self.archive_folder)
         spread = files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        return file_tasks.with_result(spread, "moved", BooleanType(), move).where("moved")
+        return file_tasks.with_result(spread, "moved", "boolean", move).where("moved")
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,10 @@ class LandingTables:
         return stream_table(self.spark, self.data_dir, "landing_files")
 
     def scan(self, files: DataFrame) -> LineScan:
-        return LineScan(read_table(self.spark, self.data_dir, "file_lines"), files)
+        """The range of the ids reaches the scan, so that new files do not cost a read of all."""
+        low, high = files.selectExpr("min(file_id)", "max(file_id)").first()
+        lines = read_table(self.spark, self.data_dir, "file_lines")
+        return LineScan(lines.where(f"file_id between {low or 0} and {high or 0}"), files)
 
     def archive(self, files: DataFrame) -> DataFrame:
         """There is nothing to move, so archiving a file is only a matter of recording it."""

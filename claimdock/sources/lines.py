@@ -28,7 +28,7 @@ class LineScan:
 
     @functools.cached_property
     def files(self) -> DataFrame:
-        """One row per file, with `size_bytes`, `undecodable` and `first_bad_line`."""
+        """One row per file, with `size_bytes`, `read_failure` and `first_bad_line`."""
         bad_line = "min(bad_line) as first_bad_line"
         files = aggregate(decode_lines(self._lines), ["file_id"], _SIZE, bad_line)
         if self._listing is not None:
@@ -36,7 +36,7 @@ class LineScan:
         return files.selectExpr(
             "* except (size_bytes)",
             "coalesce(size_bytes, 0) as size_bytes",
-            "first_bad_line is not null as undecodable",
+            "if(first_bad_line is null, null, 'undecodable') as read_failure",
         )
 
     def records(self, record_length: int, files: DataFrame | None = None) -> DataFrame:

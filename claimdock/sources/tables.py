@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimdock.layout import KINDS, Kind
+from claimdock.layout import COMMIT_NO, KINDS, Kind
 from claimdock.operators.grouping import first_per_key
 
 LAYOUT_SCHEMA = (
@@ -33,11 +33,6 @@ SCHEMAS = {
     "archived_files": "file_name string, archived_at timestamp",
 }
 
-# The partition column of tables that a warehouse has written.
-COMMIT_NO = "commit_no"
-
-_MAX_BYTES_PER_BATCH = 64 * 1024**3
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -71,7 +66,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     escaped = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
     return (
         spark.readStream.schema(_read(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
         .option("maxFileAge", "36500d")
         .parquet(table_path(escaped, f"{{{name}}}"))
         .drop(COMMIT_NO)

@@ -8,8 +8,10 @@ combines a hot key's rows before it shuffles them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from claimdock.functions.dates import utc_day
@@ -21,24 +23,39 @@ from claimdock.operators.grouping import aggregate, union_all
 from claimdock.operators.ledger import LATEST_UPDATE
 
 
+def _distinct_updates(updates: DataFrame) -> DataFrame:
+    """Each update once, however often and however far apart it is delivered.
+
+    Unlike an aggregate, a stream's deduplication has no map side. So each task thins out its own
+    rows first, or a flood of copies would all be sent to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["update_id"]), batch["update_id"]))
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def ledger_statuses(updates: DataFrame) -> DataFrame:
     """The latest status of each ledger row; an update that is delivered twice counts once."""
     statuses = aggregate(
-        updates.dropDuplicates(["update_id"]),
+        _distinct_updates(updates),
         ["ledger_id"],
         f"{LATEST_UPDATE} as latest",
         "count(*) as n_updates",
         "count_if(status = 'failed') as n_failures",
     )
-    return statuses.select(
-        "ledger_id", "latest.status", "latest.event_ts", "latest.update_id", "n_updates", "n_failures"
-    )
+    latest = ("latest.status", "latest.event_ts", "latest.update_id")
+    return statuses.select("ledger_id", *latest, "n_updates", "n_failures")
 
 
-def failure_windows(updates: DataFrame, length: str = "6 hours", slide: str = "1 hour") -> DataFrame:
+def failure_windows(
+    updates: DataFrame, length: str = "6 hours", slide: str = "1 hour"
+) -> DataFrame:
     """Loaded and failed files in sliding windows; updates without a time lie in none."""
     windows = aggregate(
-        updates.where("event_ts is not null").dropDuplicates(["update_id"]),
+        _distinct_updates(updates.where("event_ts is not null")),
         [f"window(event_ts, '{length}', '{slide}')"],
         "count(*) as n_updates",
         "count_if(status = 'yes') as n_loaded",

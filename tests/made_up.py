@@ -13,14 +13,24 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from claimdock.layout import CLAIM_RECORD_LENGTH, DETAIL, HEADER, KINDS, TRAILER, Field, Kind, Layout
+from claimdock.layout import (
+    CLAIM_RECORD_LENGTH,
+    DETAIL,
+    HEADER,
+    KINDS,
+    TRAILER,
+    Field,
+    Kind,
+    Layout,
+)
 from claimdock.sources.tables import SCHEMAS
 
 # Fields as name:width, with :i for an integer or :d,f for a float; a name*n repeats.
 _SHEETS = {
     HEADER: """record_code:1:i processor_number:10 processor_name:20 processor_address:9
         processor_city:9 processor_state:2 processor_zip:5 processor_phone:4 receiver_id:4
-        run_date:8 run_time:6 file_content_type:1 version_number:2 filler:2209 copyright_notice:10""",
+        run_date:8 run_time:6 file_content_type:1 version_number:2
+        filler:2209 copyright_notice:10""",
     DETAIL: """record_code:1:i transaction_id:20:i transaction_id_cross_reference:6:i
         transaction_status:1 quantity_intended_to_be_dispensed:4:4,0 quantity_dispensed:8:6,2
         date_of_service:8 date_prescription_written:8 direct_claim_payment_release_date:8
@@ -110,7 +120,8 @@ def wrapped(width: int, *records: str, ending: str = "\n") -> bytes:
 
 
 _PLAIN = (header(), detail(1), detail(2, "0000123{"), trailer(2, not_available_1="1234"))
-_ODD_NUMBERS = ("", "0000123}", "1234", "-0001250", "{ 30", "\t12\x1f", "00012C", "12 5", "1.5", "{")
+_READABLE = ("", "0000123}", "1234", "-0001250", "{ 30", "\t12\x1f")
+_UNREADABLE = ("00012C", "12 5", "1.5", "{")
 
 ODD_FILES = {
     "plain.txt": lines(*_PLAIN),
@@ -137,7 +148,7 @@ ODD_FILES = {
     ),
     "numbers.txt": lines(
         header(" 7\t"),
-        *(detail(20 + i, text) for i, text in enumerate(_ODD_NUMBERS)),
+        *(detail(20 + i, text) for i, text in enumerate(_READABLE + _UNREADABLE)),
         *(detail(text) for text in ("9223372036854775807", "9223372036854775808", "+5", "", "1e3")),
         *(detail(30, quantity_intended_to_be_dispensed=text) for text in ("0012", "-012", "12")),
         trailer("12X", " 7\t"),
@@ -148,8 +159,9 @@ ODD_FILES = {
         *(header("E"), trailer("", "E"), header("F"), detail(2**53 + 1)),
     ),
     "shifted.txt": lines(header(), detail(50), "", detail(51) + " ", detail(52), trailer(3)),
-    "marked.txt": "﻿".encode() + lines(*_PLAIN),
+    "marked.txt": "\ufeff".encode() + lines(*_PLAIN),
 }
+UNLISTED_FILE = lines(header(), detail(1, pharmacy_name="é"), detail(3))
 
 
 def landing_tables(files: Mapping[str, bytes], first_id: int = 1) -> dict[str, list[dict]]:
@@ -196,7 +208,8 @@ def _ledger_tables(pick: random.Random) -> dict[str, list[dict]]:
         {"file_name": name, "archived_at": day(3, 2)}
         for name in ("plain.txt", "orphan.txt", "a.txt", "stray.txt")
     ]
-    return {"file_ledger": ledger, "status_updates": updates + updates[::4], "archived_files": archive}
+    updates += updates[::4]
+    return {"file_ledger": ledger, "status_updates": updates, "archived_files": archive}
 
 
 def stored_row(kind: Kind, record_id: int, name: str, load_date: datetime | None, **values) -> dict:
@@ -285,7 +298,8 @@ def _feed_tables() -> dict[str, list[dict]]:
         | {"mapper_file": f"{i}.xlsx"}
         for i, (feed, version, length) in enumerate([*versions, ("c", 1, None), ("d", 1, 5)], 1)
     ]
-    records = ["0sender", "4Ann   0012{ab  c", "4Zoë   00100", "401234", "4Bob   12X", "5", "8sender"]
+    claims = ["4Ann   0012{ab  c", "4Zoë   00100", "401234", "4Bob   12X"]
+    records = ["0sender", *claims, "5", "8sender"]
     text = "".join(record.ljust(20) for record in records)
     texts = [text, wrapped(7, text, "4cut", ending="\r\n").decode(), text[20:], "", None]
     pairs = [(1, t) for t in texts] + [(layout_id, text) for layout_id in (2, 3, 4, 9, None)]
@@ -300,8 +314,7 @@ def _feed_tables() -> dict[str, list[dict]]:
 def odd_tables() -> dict[str, list[dict]]:
     pick = random.Random(1)
     tables = landing_tables(ODD_FILES) | _ledger_tables(pick) | _claim_tables(pick) | _feed_tables()
-    unlisted = lines(header(), detail(1, pharmacy_name="é"), detail(3))
-    tables["file_lines"] += landing_tables({"unlisted": unlisted}, first_id=-5)["file_lines"]
+    tables["file_lines"] += landing_tables({"unlisted": UNLISTED_FILE}, first_id=-5)["file_lines"]
     tables["claim_layout"] = list(LAYOUT_ROWS)
     for rows in tables.values():
         pick.shuffle(rows)

@@ -37,7 +37,8 @@ def test_column_cardinalities(runs):
 
 def test_distinct_patients(runs):
     patients = defaultdict(list)
-    for processor, loaded, patient in tuples(details_of(runs, ["processor_number", "load_date", "patient_id"])):
+    details = details_of(runs, ["processor_number", "load_date", "patient_id"])
+    for processor, loaded, patient in tuples(details):
         month = loaded and loaded.date().replace(day=1)
         for key in ("month", processor, month), ("processor", processor, None), ("all", None, None):
             if patient:
@@ -50,8 +51,9 @@ def test_distinct_patients(runs):
 
 def test_a_later_load_extends_the_patient_summaries(spark, on_odd):
     details = read_table(spark, on_odd.data_dir, "claim_details")
-    earlier, later = (patient_summaries(details.where(f"record_id {side} 100")) for side in ("<", ">="))
-    assert_rows(patient_totals(earlier.union(later)), tuples(on_odd.result("approx_distinct_patients")))
+    earlier = patient_summaries(details.where("record_id < 100"))
+    extended = earlier.union(patient_summaries(details.where("record_id >= 100")))
+    assert_rows(patient_totals(extended), tuples(on_odd.result("approx_distinct_patients")))
 
 
 def test_amount_quantiles(runs):
@@ -64,7 +66,8 @@ def test_amount_quantiles(runs):
         if not values:
             assert list(row.values())[1:] == [0, None, None, None, None, None]
             continue
-        assert (row["n_values"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
+        assert row["n_values"] == len(values)
+        assert (row["min_value"], row["max_value"]) == (values[0], values[-1])
         for percent in (50, 90, 99):
             below = bisect.bisect_left(values, row[f"p{percent}"]) / len(values)
             at_or_below = bisect.bisect_right(values, row[f"p{percent}"]) / len(values)

@@ -95,7 +95,8 @@ def test_names_are_cleaned_in_every_script(spark):
 
 
 def test_only_ascii_white_space_is_trimmed(spark):
-    found = evaluate(spark, [" \t\x1c a b\x0b \x1f", "\xa0a\x85", "\x00a\x1a", " \t "], text.trimmed("x"))
+    padded = [" \t\x1c a b\x0b \x1f", "\xa0a\x85", "\x00a\x1a", " \t "]
+    found = evaluate(spark, padded, text.trimmed("x"))
     assert found == [("a b",), ("\xa0a\x85",), ("\x00a\x1a",), ("",)]
 
 
@@ -106,7 +107,7 @@ def test_literals_and_names_survive_any_character(spark):
 
 
 def test_a_valid_date_is_eight_digits_naming_a_real_day(spark):
-    valid = {"19000101": date(1900, 1, 1), "20240229": date(2024, 2, 29), "20991231": date(2099, 12, 31)}
+    valid = {day: date.fromisoformat(day) for day in ("19000101", "20240229", "20991231")}
     invalid = ["19000229", "20241301", "20240100", "21000101", "20240101\n", " 2024011", "", None]
     found = dict(evaluate(spark, [*valid, *invalid], "x", dates.valid_date("x")))
     assert found == valid | dict.fromkeys(invalid)

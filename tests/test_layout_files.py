@@ -43,7 +43,7 @@ def write_xlsx(path, rows):
         for name in names:
             fields = ([row[h.lower()] for h in headings] for row in rows if row["sheet"] == name)
             lines = (
-                "".join(cell(f"{letter}{n}", value) for letter, value in zip("BCDF", line, strict=False))
+                "".join(map(cell, (f"{letter}{n}" for letter in "BCDF"), line))
                 for n, line in enumerate([headings, [], *fields], start=1)
             )
             data = "".join(f"<row>{line}</row>" for line in lines)

@@ -15,7 +15,7 @@ from claimdock.plans.folders import folder_records, folder_status
 from claimdock.plans.ledger import silent_loss_audit
 from claimdock.streaming.ingest import now
 from tests import by_hand
-from tests.compare import assert_rows, dicts
+from tests.compare import assert_rows, dicts, tuples
 from tests.made_up import LAYOUT, LAYOUT_ROWS, ODD_FILES, detail, header, lines, trailer
 
 FAILING = {"undecodable.txt", "tiny undecodable.txt", "orphan.txt", "no header.txt"}
@@ -31,8 +31,8 @@ class Site:
         self.set_layout(LAYOUT_ROWS)
         self.config = str(root / "loader.toml")
         Path(self.config).write_text(
-            f'layout_file = "{root}/layout.json"\nlanding_folder = "{self.landing}"\n'
-            f'archive_folder = "{self.archive}"\nwarehouse = "{root}/warehouse"\n{extra}'
+            f'layout_file = "layout.json"\nlanding_folder = "{self.landing}"\n'
+            f'archive_folder = "archive"\nwarehouse = "file:{root}/warehouse"\n{extra}'
         )
 
     def set_layout(self, rows) -> None:
@@ -64,7 +64,7 @@ def loaded(spark, tmp_path_factory) -> Site:
 def test_every_field_of_every_sound_record_is_stored(loaded, kind):
     stored = loaded.table(kind.table)
     names = [field.name for field in LAYOUT.fields_of(kind)]
-    found = [(row["source_file_name"], row["rec_no"], [row[name] for name in names]) for row in stored]
+    found = [(r["source_file_name"], r["rec_no"], [r[name] for name in names]) for r in stored]
     assert sorted(found) == sorted(
         (name, rec_no, list(values.values()))
         for name, content in ODD_FILES.items()
@@ -81,12 +81,13 @@ def test_loaded_files_are_archived_unchanged_and_failed_ones_stay(loaded):
 
 
 def test_each_record_of_a_loaded_file_is_stored_or_quarantined(spark, loaded):
-    report = {row.pop("file_name"): row for row in dicts(folder_status(loaded.loader(spark)))}
+    report = {row[0]: row[1:] for row in tuples(folder_status(loaded.loader(spark)))}
     assert report.keys() == ODD_FILES.keys()
-    for name, (status, location, n_entries, *counts) in ((n, r.values()) for n, r in report.items()):
+    for name, (status, location, n_entries, *counts) in report.items():
         n_records = len(by_hand.records_of(ODD_FILES[name], LAYOUT.record_length) or [])
-        expected = ("failed", "landing", 1, 0) if name in FAILING else ("yes", "archive", 1, n_records)
-        assert (status, location, n_entries, sum(counts)) == expected
+        expected = ("failed", "landing", 0) if name in FAILING else ("yes", "archive", n_records)
+        assert (status, location, sum(counts)) == expected
+        assert n_entries == 1
 
 
 def test_a_second_run_changes_nothing(spark, loaded):
@@ -113,7 +114,7 @@ def test_a_folder_can_be_listed_by_record(spark, loaded, tmp_path):
             for found in by_hand.records_of(ODD_FILES[name], 9000) or []
         ),
     )
-    undecodable = pq.read_table(tmp_path / "out" / "undecodable_files.parquet")
+    undecodable = pq.read_table(tmp_path / "out" / "failed_files.parquet")
     assert set(undecodable["file_name"].to_pylist()) == {n for n in FAILING if "undecodable" in n}
 
 
@@ -121,8 +122,8 @@ def test_a_watched_folder_takes_later_files_and_redeliveries_once(spark, tmp_pat
     site = Site(tmp_path, '[tables]\ndetail = "details"')
     site.deliver({"a.txt": ONE_CLAIM, "fixed later.txt": lines(detail(2))})
     assert cli.main(["watch", site.config], spark) == 0
-    site.deliver({"a.txt": lines(header(), detail(3)), "fixed later.txt": lines(header(), detail(2))})
-    site.deliver({"empty": b""})
+    site.deliver({"a.txt": lines(header(), detail(3))})
+    site.deliver({"fixed later.txt": lines(header(), detail(2)), "empty": b""})
     assert cli.main(["watch", site.config], spark) == 0
 
     details = sorted(site.table("details"), key=lambda row: row["record_id"])
@@ -177,8 +178,9 @@ def test_the_example_configuration_is_valid():
 
 def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     result = str(tmp_path / "result")
-    assert cli.main(["job", "audit_sample", str(odd_dir), "--set", "n_rows=2", "--result", result], spark) == 0
+    job = ["job", "audit_sample", str(odd_dir)]
+    assert cli.main([*job, "--set", "n_rows=2", "--result", result], spark) == 0
     assert set(pq.read_table(result)["place"].to_pylist()) == {1, 2}
-    assert cli.main(["job", "audit_sample", str(odd_dir), "--set", "size=2"], spark) == 2
+    assert cli.main([*job, "--set", "size=2"], spark) == 2
     assert cli.main(["jobs"], spark) == 0
     assert "Draw a repeatable sample" in capsys.readouterr().out

@@ -13,11 +13,11 @@ from claimdock.layout import DETAIL, FIELD_TYPES, HEADER, TRAILER
 from claimdock.models.matching import match_layouts
 from claimdock.models.rejects import COVERAGE_FLAGS
 from claimdock.operators.feeds import pack_layouts
-from claimdock.plans import layouts, predictions
+from claimdock.plans import layouts, predictions, sql
 from claimdock.plans.inputs import catalogue
 from claimdock.sources.tables import read_table
 from tests import made_up
-from tests.compare import assert_rows, dicts, tuples
+from tests.compare import assert_rows, dicts, run_sql, tuples
 
 MODELS = ("field_type_model", "claim_reject_model", "file_volume_model")
 
@@ -45,7 +45,8 @@ def test_field_types_are_told_far_better_than_by_guessing_the_commonest(learnt):
     commonest = max(Counter(row["true_type"] for row in held_out).values()) / len(held_out)
     assert len(held_out) > 500
     assert accuracy > commonest + 0.25
-    assert DecisionTreeClassificationModel.load(f"{learnt.out_dir('field_type_model')}/field_type_model")
+    saved = learnt.out_dir("field_type_model") / "field_type_model"
+    assert DecisionTreeClassificationModel.load(str(saved)).depth > 1
 
 
 def test_reject_scores_rank_as_well_as_the_rates_of_the_coverage_flags(learnt):
@@ -60,7 +61,7 @@ def test_reject_scores_rank_as_well_as_the_rates_of_the_coverage_flags(learnt):
         outcomes[flags[row["transaction_id"]]].append(row["rejected"])
     rates = {key: statistics.mean(seen) for key, seen in outcomes.items()}
     overall = statistics.mean(row["rejected"] for row in training)
-    by_rates = area_under_curve(held_out, lambda row: rates.get(flags[row["transaction_id"]], overall))
+    by_rates = area_under_curve(held_out, lambda r: rates.get(flags[r["transaction_id"]], overall))
     assert area_under_curve(held_out, lambda row: row["score"]) > by_rates - 0.02
     assert statistics.mean(row["score"] for row in training) == pytest.approx(overall, abs=0.005)
 
@@ -86,9 +87,11 @@ def field_starts(rows):
 
 
 def test_most_proposed_boundaries_are_those_of_the_workbooks(learnt):
-    proposed = [row for row in dicts(learnt.result("layout_boundary_inference")) if row["n_records"] >= 10]
+    proposals = dicts(learnt.result("layout_boundary_inference"))
+    proposed = [row for row in proposals if row["n_records"] >= 10]
     sheets = {(row["layout_id"], row["sheet"]) for row in proposed}
-    true = {start for start in field_starts(dicts(learnt.result("layout_compile"))) if start[:2] in sheets}
+    compiled = field_starts(dicts(learnt.result("layout_compile")))
+    true = {start for start in compiled if start[:2] in sheets}
     found = field_starts(proposed)
     assert len(found & true) / len(found) > 0.9
     assert len(found & true) / len(true) > 0.8
@@ -113,7 +116,11 @@ def test_files_are_matched_to_their_layouts_by_content_alone(spark, samples):
 
 def test_a_small_feed_is_matched_and_its_fields_are_found(spark, tmp_path):
     # Made-up claims of a feed with records of 30 characters.
-    claims = [("ANN", 20240105, "001250"), ("ROBERT", 20240211, "00987{"), ("LI", 20231230, "000043")]
+    claims = [
+        ("ANN", 20240105, "001250"),
+        ("ROBERT", 20240211, "00987{"),
+        ("LI", 20231230, "000043"),
+    ]
     records = ["0SENDER", *(f"4{name:10}{day}{amount}" for name, day, amount in claims * 4)]
     text = "\n".join(record.ljust(30) for record in records)
     frame = dict.fromkeys([HEADER, TRAILER], "code:1:i sender:10 filler:19")
@@ -127,7 +134,8 @@ def test_a_small_feed_is_matched_and_its_fields_are_found(spark, tmp_path):
         tmp_path,
         {
             "layout_configs": [
-                {"layout_id": i, "feed_name": "f", "version_no": i, "record_length": 30} for i in details
+                {"layout_id": i, "feed_name": "f", "version_no": i, "record_length": 30}
+                for i in details
             ],
             "layout_fields": [
                 row | {"layout_id": i}
@@ -135,8 +143,8 @@ def test_a_small_feed_is_matched_and_its_fields_are_found(spark, tmp_path):
                 for row in made_up.parse_layout(frame | {DETAIL: spec}, 30)[1]
             ],
             "feed_files": [
-                {"feed_file_id": i, "layout_id": layout_id, "file_name": "x", "file_text": file_text}
-                for i, (layout_id, file_text) in enumerate(files)
+                {"feed_file_id": i, "layout_id": layout_id, "file_name": "x", "file_text": content}
+                for i, (layout_id, content) in enumerate(files)
             ],
         },
     )
@@ -155,13 +163,11 @@ def test_the_models_take_odd_rows(on_odd):
     assert Counter(row["layout_id"] for row in types) == {1: 6, 2: 7, 4: 5}
     assert {row["n_values"] for row in types if row["layout_id"] == 1} == {6}
     assert {row["predicted_type"] for row in types} <= set(FIELD_TYPES)
+    examples = """SELECT transaction_id, transaction_id % 5 = 0, transaction_status = 'R'
+                  FROM current_claims WHERE transaction_status IN ('P', 'R')"""
     assert_rows(
         on_odd.result("claim_reject_model").drop_columns("score"),
-        (
-            (row["transaction_id"], row["transaction_id"] % 5 == 0, row["transaction_status"] == "R")
-            for row in dicts(on_odd.result("stream_current_claims"))
-            if row["transaction_status"] in ("P", "R")
-        ),
+        tuples(run_sql(sql.with_terms(examples), on_odd.data_dir)),
     )
     assert all(0 < row["score"] < 1 for row in dicts(on_odd.result("claim_reject_model")))
     assert all(0 < row["expected"] < math.inf for row in dicts(on_odd.result("file_volume_model")))
@@ -169,13 +175,14 @@ def test_the_models_take_odd_rows(on_odd):
 
 def test_held_out_labels_and_partitioning_do_not_change_the_reject_scores(spark, on_odd, tmp_path):
     def flipped(row):
-        held_out = (row.get("transaction_id") or 0) % 5 == 0
-        status = row.get("transaction_status")
-        return row | {"transaction_status": {"P": "R", "R": "P"}.get(status) if held_out else status}
+        if (row.get("transaction_id") or 0) % 5:
+            return row
+        return row | {"transaction_status": {"P": "R", "R": "P"}.get(row.get("transaction_status"))}
 
     made_up.write_tables(tmp_path, {DETAIL.table: map(flipped, made_up.odd_tables()[DETAIL.table])})
     scores = predictions.claim_reject_model(spark, str(tmp_path)).select("transaction_id", "score")
-    assert_rows(scores, tuples(on_odd.result("claim_reject_model").select(["transaction_id", "score"])))
+    original = on_odd.result("claim_reject_model").select(["transaction_id", "score"])
+    assert sorted(tuples(scores)) == sorted(tuples(original))
 
 
 def test_the_models_answer_with_nothing_to_learn_from(spark, tmp_path):
@@ -184,8 +191,11 @@ def test_the_models_answer_with_nothing_to_learn_from(spark, tmp_path):
         name: [row | {"layout_id": 5} for row in tables[name] if row["layout_id"] == 1]
         for name in ("layout_configs", "layout_fields", "feed_files")
     }
-    claim = made_up.stored_row(DETAIL, 1, "a", made_up.day(3, 1), transaction_id=5, transaction_status="R")
+    claim = made_up.stored_row(
+        DETAIL, 1, "a", made_up.day(3, 1), transaction_id=5, transaction_status="R"
+    )
     data_dir = str(made_up.write_tables(tmp_path, held_out | {DETAIL.table: [claim]}))
-    assert_rows(predictions.field_type_model(spark, data_dir).select("predicted_type"), [("string",)] * 6)
+    types = predictions.field_type_model(spark, data_dir).select("predicted_type")
+    assert_rows(types, [("string",)] * 6)
     assert_rows(predictions.claim_reject_model(spark, data_dir).select("score"), [(0.5,)])
     assert_rows(predictions.file_volume_model(spark, data_dir).select("expected"), [(1.0,)])

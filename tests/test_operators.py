@@ -21,9 +21,10 @@ def frame(spark, columns, rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(cramped, how):
-    rows = frame(cramped, "key id", zip([1] * 30 + [None] * 9 + [2] * 9 + [3, 4], itertools.count()))
+    rows = frame(cramped, "id key", enumerate([1] * 30 + [None] * 9 + [2] * 9 + [3, 4]))
     lookup = frame(cramped, "key label", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (5, "e")])
-    assert_rows(salted_join(rows, lookup, ["key"], how, ["id"]), tuples(rows.join(lookup, "key", how)))
+    plain = rows.join(lookup, "key", how)
+    assert_rows(salted_join(rows, lookup, ["key"], how, ["id"]), tuples(plain))
 
 
 def test_a_salted_join_spreads_a_hot_key_over_the_tasks(cramped):

@@ -40,6 +40,7 @@ def test_the_text_of_a_folder_is_never_shuffled(cramped, tmp_path, capsys):
 def test_a_report_reads_only_its_columns_and_limits_before_the_shuffle(spark, odd_dir, capsys):
     plan = explained(reports.late_claims(spark, str(odd_dir)), capsys)
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert set(re.findall(r"(\w+):", columns)) == {"record_id", "transaction_id", "date_of_service", "load_date"}
+    needed = {"record_id", "transaction_id", "date_of_service", "load_date"}
+    assert set(re.findall(r"(\w+):", columns)) == needed
     assert "IsNotNull(load_date)" in plan
     assert "row_number(), 1, Partial" in plan

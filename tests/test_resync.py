@@ -26,7 +26,7 @@ def changed(replacements):
 FILES = {
     "gained a blank": made_up.lines(*changed({2: RECORDS[2] + " "})),
     "lost its padding": made_up.wrapped(80, *changed({6: RECORDS[6].rstrip()})),
-    "marked": made_up.lines("﻿", *RECORDS, ending=""),
+    "marked": made_up.lines("\ufeff", *RECORDS, ending=""),
     "shifted and back": made_up.lines(*changed({1: RECORDS[1][:-3], 7: RECORDS[7] + "   "})),
     "intact": made_up.lines(*RECORDS),
     "cut off": made_up.lines(*RECORDS[:3], RECORDS[3][:500]),

@@ -18,7 +18,8 @@ from tests.compare import assert_rows
 
 
 def rows_of(spark, *values):
-    return spark.sql(f"select bigint(id), label from values {', '.join(map(str, values))} t(id, label)")
+    listed = ", ".join(map(str, values))
+    return spark.sql(f"select bigint(id), label from values {listed} t(id, label)")
 
 
 def failing(spark):
@@ -35,7 +36,8 @@ def open_store(request, spark, tmp_path):
 
 def test_a_store_appends_and_upserts(spark, open_store):
     for n in range(3):
-        open_store().commit({"log": rows_of(spark, (1, "x"))}, {"state": rows_of(spark, (n % 2, f"v{n}"))})
+        version = rows_of(spark, (n % 2, f"v{n}"))
+        open_store().commit({"log": rows_of(spark, (1, "x"))}, {"state": version})
     store = open_store()
     assert_rows(store.read("log"), [(1, "x")] * 3)
     assert_rows(store.read_latest("state", ["id"]), [(0, "v2"), (1, "v1")])
@@ -81,25 +83,27 @@ def test_rows_that_a_repeated_task_writes_again_reach_the_database_once(spark):
 
 
 def test_a_failed_database_write_leaves_its_files_pending(spark, tmp_path):
-    too_large_for_a_real = made_up.detail(1, "1234E99")
+    database = trial_database(spark)
     layout = [
         row | {"size": "3,4"} if row["field_name"] == "QUANTITY DISPENSED" else row
         for row in made_up.LAYOUT_ROWS
     ]
-    files = {"a.txt": made_up.lines(made_up.header(), too_large_for_a_real)}
-    made_up.write_tables(tmp_path / "bad", made_up.landing_tables(files) | {"claim_layout": layout})
-    database = trial_database(spark)
-    loader = Loader.from_config(spark, loader_config(tmp_path / "bad", database=database))
+
+    def loader_of(quantity):
+        files = {"a.txt": made_up.lines(made_up.header(), made_up.detail(1, quantity))}
+        tables = made_up.landing_tables(files) | {"claim_layout": layout}
+        data_dir = made_up.write_tables(tmp_path / quantity, tables)
+        return Loader.from_config(spark, loader_config(data_dir, database=database))
+
+    overflowing = loader_of("1234E99")
     with pytest.raises(StoreError):
-        loader.run(made_up.day(7, 1))
-    assert_rows(loader.ledger().select("file_name", "is_processed"), [("a.txt", None)])
-    assert loader.stored_records().count() == 0
-
-    files = {"a.txt": made_up.lines(made_up.header(), made_up.detail(1))}
-    made_up.write_tables(tmp_path / "good", made_up.landing_tables(files) | {"claim_layout": layout})
-    loader = Loader.from_config(spark, loader_config(tmp_path / "good", database=database))
-    assert loader.run(made_up.day(7, 2)) == RunSummary(registered=0, loaded=1, failed=0, archived=1)
-    assert loader.stored_records().count() == 2
+        overflowing.run(made_up.day(7, 1))
+    assert_rows(overflowing.ledger().select("file_name", "is_processed"), [("a.txt", None)])
+    assert overflowing.stored_records().count() == 0
+
+    mended = loader_of("1234")
+    assert mended.run(made_up.day(7, 2)) == RunSummary(registered=0, loaded=1, failed=0, archived=1)
+    assert mended.stored_records().count() == 2
 
 
 def test_the_password_comes_from_the_environment(monkeypatch):

@@ -26,7 +26,8 @@ def run_in_waves(spark, job, folder, n_waves=3, run=lambda start: start()):
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     data_dir = made_up.write_tables(folder / "data", tables)
     for wave in range(n_waves):
-        made_up.write_tables(data_dir, {name: rows[wave::n_waves] for name, rows in streamed.items()})
+        arrived = {name: rows[wave::n_waves] for name, rows in streamed.items()}
+        made_up.write_tables(data_dir, arrived)
         result = run(lambda: getattr(streams, job)(spark, str(data_dir), str(folder / "out")))
     return result
 
@@ -57,9 +58,10 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
             raise RuntimeError("made-up crash")
 
     def crash_then_restart(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Warehouse, "commit", commit_and_crash)
-            start()
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                start()
         return start()
 
     result = run_in_waves(spark, job, tmp_path, 2, crash_then_restart)
