@@ -34,17 +34,19 @@ def _share(position: str, *classes: str) -> str:
 
 
 # Signs that a field starts at a position, each from 0 to 1. `here` and `before` hold the counts of
-# the position and of the one before it.
+# the position and of the one before it, and `n` is the number of records.
 _EVIDENCE = {
     "format": f"int(position <= 2 or (sheet != '{DETAIL.sheet}' and position = {LEAD_WIDTH + 1}))",
     "after_padding": "1.3d * here.rise / (least(before.blank, here.filled) + 0.02d * n)",
-    "after_sign": "try_divide(50 * before.punch, before.filled) * int(before.punch > here.punch)",
-    "date": "try_divide(greatest(here.date_start, before.date_end), 0.8d * n)",
+    "after_sign": "if(before.punch > here.punch, 50 * before.punch / before.filled, 0)",
+    "date": "greatest(here.date_start, before.date_end) / (0.8d * n)",
     "class_change": f"abs({_share('here', 'letter')} - {_share('before', 'letter')}) - 0.2d",
-    "leading_zeros": f"1.2d * ({_share('here', 'zero')} - {_share('before', 'zero', 'one')})",
+    "leading_zeros": f"""if({_share("here", "zero")} < 0.8d, 0,
+        {_share("here", "zero")} - {_share("before", "zero", "one")} + 0.2d)""",
     "common_prefix": f"{_share('here', 'one')} - {_share('before', 'zero', 'one')}",
-    "left_blank": "try_divide(here.fall, here.blank) "
-    "* int(here.digit > 0.6d * n and before.letter = 0 and here.letter = 0)",
+    "left_blank": """if(here.digit > 0.6d * n and before.letter + here.letter = 0,
+        try_divide(here.fall, here.blank), 0)""",
+    "filler": "if(here.filled = 0 and before.letter = 0, before.filled / n, 0)",
 }
 
 

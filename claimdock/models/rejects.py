@@ -32,19 +32,23 @@ _TERMS = {
     **{field: f"to_json({array_of([field])})" for field in _MINOR_FIELDS},
 }
 
-# The overall rate counts as this many claims of each combination of coverage flags.
-_PRIOR_CLAIMS = 3
-
-# Precision of the normal prior on a minor weight; it keeps a rare drug or pharmacy near no effect.
-_PRIOR_PRECISION = 20
+# A value's rejection rate is drawn towards what was expected of it, as if by this many claims. That
+# keeps a rare drug or pharmacy near no effect.
+_COVERAGE_PRIOR = 3
+_MINOR_PRIOR = 200
 
 
 def _exact(number: str) -> str:
-    return f"cast({number} as decimal(12, 9))"
+    return f"cast({number} as decimal(22, 19))"
 
 
 def _log_odds(probability: str) -> str:
-    return f"ln(({probability}) / (1 - ({probability})))"
+    bounded = f"least(greatest({probability}, 1e-12), 1 - 1e-12)"
+    return f"ln({bounded} / (1 - {bounded}))"
+
+
+def _smoothed_rate(expected: str, prior: int) -> str:
+    return f"(count_if(rejected) + {prior} * {expected}) / (count(*) + {prior})"
 
 
 def _by_term(claims: DataFrame, *terms: str) -> DataFrame:
@@ -55,20 +59,18 @@ def _by_term(claims: DataFrame, *terms: str) -> DataFrame:
 def train(claims: DataFrame) -> DataFrame:
     """Learn from claims with `transaction_id`, `rejected` and the `PREDICTORS`.
 
-    The coverage term is a smoothed rejection rate. Each minor field then gets one Newton step of a
-    ridge regression on what that rate leaves unexplained.
+    The coverage term is a smoothed rejection rate. A value of a minor field weighs by how much
+    more often its claims are rejected than their coverage leads one to expect.
     """
     n_claims, n_rejected = claims.selectExpr("count(*)", "count_if(rejected)").first()
     overall = f"{(n_rejected + 1) / (n_claims + 2)}d"
-    smoothed = f"(count_if(rejected) + {_PRIOR_CLAIMS} * {overall}) / (count(*) + {_PRIOR_CLAIMS})"
+    smoothed = _smoothed_rate(overall, _COVERAGE_PRIOR)
     covered = claims.selectExpr("*", f"{_TERMS['coverage']} as coverage")
     rates = stage(aggregate(covered, ["coverage"], f"{smoothed} as rate"))
     rated = salted_join(covered, rates, ["coverage"], "inner", ["transaction_id"])
-    gradient = f"double(sum({_exact('int(rejected) - rate')}))"
-    curvature = f"double(sum({_exact('rate * (1 - rate)')})) + {_PRIOR_PRECISION}"
-    minor = aggregate(
-        _by_term(rated, *_MINOR_FIELDS), ["term", "value"], f"{gradient} / ({curvature}) as weight"
-    )
+    expected = f"double(avg({_exact('rate')}))"
+    effect = f"{_log_odds(_smoothed_rate(expected, _MINOR_PRIOR))} - {_log_odds(expected)}"
+    minor = aggregate(_by_term(rated, *_MINOR_FIELDS), ["term", "value"], f"{effect} as weight")
     intercept = _log_odds(overall)
     coverage = rates.selectExpr("'coverage'", "coverage", f"{_log_odds('rate')} - {intercept}")
     baseline = claims.sparkSession.sql(f"select 'overall', '', {intercept}")

@@ -61,7 +61,8 @@ class FolderScan:
         """
         files = (self.files if files is None else files).where("read_failure is null")
         parts = self._parts.selectExpr(
-            "*", "sum(n_chars) over (partition by file_id order by block) - n_chars as chars_before"
+            "* except (read_failure)",
+            "sum(n_chars) over (partition by file_id order by block) - n_chars as chars_before",
         ).join(files, "file_id")
         if self._n_later_parts == 0:
             links = ["header_rec_no", "header_number", "first_orphan"]
