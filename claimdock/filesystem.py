@@ -20,7 +20,10 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder is missing."""
     system, path = _resolve(spark, folder)
+    if not system.exists(path):
+        return []
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
@@ -33,18 +36,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
+    # If another writer took the name in the meantime, Hadoop has moved the folder into theirs.
+    if exists(spark, f"{target}/{source_path.getName()}"):
+        raise FileExistsError(target)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """Make a folder under a name that is new, and remove what is left of it after the block.
-
-    This is the only place where the library deletes anything.
-    """
+def _make_new_folder(spark: SparkSession, prefix: str):
+    """Only folders made here, under a name that is new, are ever deleted by the library."""
     folder = f"{prefix}-{uuid.uuid4().hex}"
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
+    return folder, system, path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder, and remove what is left of it after the block."""
+    folder, system, path = _make_new_folder(spark, prefix)
     try:
         yield folder
     finally:
         system.delete(path, True)
+
+
+def folder_until_exit(spark: SparkSession, prefix: str) -> str:
+    """Make a new folder that is removed when the application ends."""
+    folder, system, path = _make_new_folder(spark, prefix)
+    system.deleteOnExit(path)
+    return folder

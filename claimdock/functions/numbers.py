@@ -76,6 +76,17 @@ def signed_reading(text: str, fraction: int | str) -> str:
     return f"if({text} rlike {_ZONED}, {number}, null)"
 
 
+def signed_integer(text: str) -> str:
+    """The signed reading as a bigint, or null if there is none that fits."""
+    return f"try_cast(replace({signed_reading(text, 0)}, '.') as bigint)"
+
+
+def is_zoned(text: str, whole: str) -> str:
+    """Whether the text of a number field is blank or has a signed reading that can be stored."""
+    has_value = f"if({whole} is null, {signed_integer(text)} is not null, {text} rlike {_ZONED})"
+    return f"({text} = '' or {has_value})"
+
+
 def canonical(number: str) -> str:
     """Spell a number without needless signs and zeros, so that equal numbers are equal texts."""
     rewrites = (

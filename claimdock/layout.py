@@ -11,6 +11,8 @@ CLAIM_RECORD_LENGTH = 2300
 PROCESSOR_NUMBER_WIDTH = 10
 LEAD_WIDTH = 1 + PROCESSOR_NUMBER_WIDTH
 
+_MAX_DECIMAL_DIGITS = 38
+
 
 class LayoutError(ValueError):
     """A layout is unfit for loading, or does not fit the table that it is meant to fill."""
@@ -71,10 +73,26 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """A validated layout, from which the column expressions of a load are built."""
+    """A validated layout, from which the column expressions of a load are built.
+
+    With `signed_numbers`, numbers are read as zoned decimals and amounts are stored exactly.
+    """
 
     record_length: int
     fields: tuple[Field, ...]
+    signed_numbers: bool = False
+
+    def __post_init__(self) -> None:
+        for field in self.fields:
+            self.column_type(field)
+
+    def column_type(self, field: Field) -> str:
+        if field.target_type != "float" or not self.signed_numbers:
+            return field.target_type
+        precision = max(field.width, field.fraction_digits, 1)
+        if precision > _MAX_DECIMAL_DIGITS:
+            raise LayoutError(f"{field.name} has too many digits to be stored exactly")
+        return f"decimal({precision},{field.fraction_digits})"
 
     def fields_of(self, kind: Kind) -> list[Field]:
         return [field for field in self.fields if field.sheet == kind.sheet]
@@ -90,7 +108,7 @@ class Layout:
 
     def check_fits(self, kind: Kind, table_columns: list[tuple[str, str]]) -> None:
         """Refuse a table whose `(name, type)` columns are not the fields of `kind`."""
-        ours = {(field.name, field.target_type) for field in self.fields_of(kind)}
+        ours = {(field.name, self.column_type(field)) for field in self.fields_of(kind)}
         theirs = {
             (name.lower(), data_type)
             for name, data_type in table_columns

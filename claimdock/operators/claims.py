@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from claimdock.functions import text
 from claimdock.layout import DETAIL, Field, Layout
-from claimdock.operators.fields import by_type, field_array, field_value, record_bytes, value_array
+from claimdock.operators.fields import (
+    by_type,
+    columns_by_type,
+    field_array,
+    field_value,
+    record_bytes,
+    value_array,
+)
 from claimdock.operators.grouping import aggregate, first_per_key, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.scratch import stage
@@ -80,7 +87,14 @@ def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> Dat
         f"{field_value(layout, DETAIL, 'transaction_id')} as transaction_id",
         f"{record_bytes(DETAIL)} as bytes",
     )
-    pairs = salted_join(stage(keyed), stored, ["transaction_id"], "inner", ["file_id", "rec_no"])
+    pairs = salted_join(
+        stage(keyed),
+        stored,
+        ["transaction_id"],
+        "inner",
+        spread_by=["file_id", "rec_no"],
+        may_broadcast=False,
+    )
     changes = ", ".join(_changes(f"{name}s", "bytes", fields) for name, fields in groups.items())
     return pairs.selectExpr("*", f"inline(concat({changes}))").select(
         "file_id",
@@ -97,12 +111,9 @@ def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> Dat
 
 def _content_digest(rows: DataFrame, *ignored: str) -> str:
     """A 128-bit hash of a row's values. Spark's hash skips nulls, so their places go in as well."""
-    columns: dict[str, list[str]] = {}
-    for name, data_type in rows.drop(*ignored).dtypes:
-        columns.setdefault(data_type, []).append(name)
     marked = (
         f"transform({text.array_of(names)}, value -> struct(value is null, value))"
-        for names in columns.values()
+        for names in columns_by_type(rows.drop(*ignored)).values()
     )
     values = f"array(struct({', '.join(marked)}))"
     return f"transform({values}, row -> array(xxhash64(1, row), xxhash64(2, row)))[0]"

@@ -48,7 +48,7 @@ def field_texts(record: str, fields: str) -> str:
 
 
 def plain_value(target_type: str, field_text: str, whole: int | str, fraction: int | str) -> str:
-    """The value that the loader stores for a field text that is blank or readable."""
+    """The plain value of a field text that is blank or readable."""
     if target_type == "bigint":
         return numbers.plain_integer(field_text)
     if target_type == "float":
@@ -57,7 +57,7 @@ def plain_value(target_type: str, field_text: str, whole: int | str, fraction: i
 
 
 def field_value(layout: Layout, kind: Kind, name: str) -> str:
-    """The value of one field of a sound record."""
+    """The plain value of one field of a sound record."""
     field = layout.field(kind, name)
     field_text = text.field_text(record_bytes(kind), field.start_pos, field.width)
     return plain_value(field.target_type, field_text, field.whole_digits, field.fraction_digits)
@@ -69,8 +69,16 @@ def by_type(fields: Sequence[Field]) -> dict[str, list[Field]]:
     return {name: group for name, group in groups.items() if group}
 
 
-def value_array(record: str, fields: Sequence[Field]) -> str:
-    """The values of fields of one type, as an array.
+def columns_by_type(table: DataFrame) -> dict[str, list[str]]:
+    """The names of a table's columns of each type, in table order."""
+    groups: dict[str, list[str]] = {}
+    for name, data_type in table.dtypes:
+        groups.setdefault(data_type, []).append(name)
+    return groups
+
+
+def value_array(record: str, fields: Sequence[Field], signed: bool = False) -> str:
+    """The values of fields of one type, as an array; `signed` amounts are exact text.
 
     A loop over the fields keeps the plan small. One expression per field gives code that takes
     longer to compile than to run, and that the JVM then runs several times slower.
@@ -79,7 +87,12 @@ def value_array(record: str, fields: Sequence[Field]) -> str:
     texts = field_texts(record, array)
     if target_type == "string":
         return texts
-    value = plain_value(target_type, "t", "f.whole_digits", "f.fraction_digits")
+    if not signed:
+        value = plain_value(target_type, "t", "f.whole_digits", "f.fraction_digits")
+    elif target_type == "bigint":
+        value = numbers.signed_integer("t")
+    else:
+        value = numbers.signed_reading("t", "f.fraction_digits")
     return f"zip_with({texts}, {array}, (t, f) -> {value})"
 
 
@@ -100,7 +113,13 @@ def target_rows(
     element = {f: f"{name}s[{i}]" for name, group in groups.items() for i, f in enumerate(group)}
     load_date = instant(run_time.replace(second=0, microsecond=0))
     audit = ("file_name", part_file(kind, "file_name", run_time), load_date)
-    arrays = (f"{value_array(record, group)} as {name}s" for name, group in groups.items())
+    arrays = (
+        f"{value_array(record, group, layout.signed_numbers)} as {name}s"
+        for name, group in groups.items()
+    )
+    if layout.signed_numbers:
+        for field in groups.get("float", []):
+            element[field] = f"cast({element[field]} as {layout.column_type(field)})"
     packed = records.where(is_kind(kind)).selectExpr(*keep, "file_name", *arrays)
     return packed.selectExpr(
         *keep,

@@ -15,9 +15,12 @@ from claimdock.operators.grouping import aggregate
 FLAWS = ("unknown_kind", "bad_length", "bad_number")
 
 
-def first_bad_field(record: str, number_fields: str) -> str:
+def first_bad_field(record: str, number_fields: str, signed: bool = False) -> str:
     """SQL for `(name, field_text)` of the first of an array of fields that gives no value."""
-    readable = numbers.is_readable("t", "f.whole_digits", "f.fraction_digits")
+    if signed:
+        readable = numbers.is_zoned("t", "f.whole_digits")
+    else:
+        readable = numbers.is_readable("t", "f.whole_digits", "f.fraction_digits")
     findings = (
         f"zip_with({field_texts(record, number_fields)}, {number_fields}, "
         f"(t, f) -> if({readable}, null, struct(f.name as name, t as field_text)))"
@@ -25,33 +28,37 @@ def first_bad_field(record: str, number_fields: str) -> str:
     return f"get(filter({findings}, finding -> finding is not null), 0)"
 
 
-def _usual_forms(field: Field) -> list[str]:
+def _usual_forms(field: Field, signed: bool) -> list[str]:
     """Patterns for the common contents of a number field that are sure to be readable."""
     width = field.width
     forms = [f" {{{width}}}"]
-    if width <= numbers.SAFE_DIGITS:
-        forms.append(rf"\d{{{width}}}")
-        sign_stays_in_front = field.target_type == "bigint" or (
-            field.whole_digits > 1 and 0 < field.fraction_digits < width
-        )
-        if width > 2 and sign_stays_in_front:
-            forms.append(rf"[-\d]\d{{{width - 2}}}[\d{{}}]")
+    if not 0 < width <= numbers.SAFE_DIGITS:
+        return forms
+    if signed:
+        return [*forms, rf"\d{{{width - 1}}}[\d{{}}A-R]"]
+    forms.append(rf"\d{{{width}}}")
+    sign_stays_in_front = field.target_type == "bigint" or (
+        field.whole_digits > 1 and 0 < field.fraction_digits < width
+    )
+    if width > 2 and sign_stays_in_front:
+        forms.append(rf"[-\d]\d{{{width - 2}}}[\d{{}}]")
     return forms
 
 
-def _usual_numbers(fields: Sequence[Field]) -> str:
+def _usual_numbers(fields: Sequence[Field], signed: bool) -> str:
     pattern, covered = r"(?s)\A", 0
     for field in fields:
-        pattern += f".{{{field.start_pos - 1 - covered}}}(?>{'|'.join(_usual_forms(field))})"
+        forms = "|".join(_usual_forms(field, signed))
+        pattern += f".{{{field.start_pos - 1 - covered}}}(?>{forms})"
         covered = field.start_pos - 1 + field.width
     return pattern
 
 
 def _bad_field(layout: Layout, kind: Kind) -> str:
     """One pattern match clears most records; only the others are checked field by field."""
-    fields = layout.numbers_of(kind)
-    usual = f"{full_record(kind)} rlike r'{_usual_numbers(fields)}'"
-    return f"if({usual}, null, {first_bad_field(record_bytes(kind), field_array(fields))})"
+    fields, signed = layout.numbers_of(kind), layout.signed_numbers
+    usual = f"{full_record(kind)} rlike r'{_usual_numbers(fields, signed)}'"
+    return f"if({usual}, null, {first_bad_field(record_bytes(kind), field_array(fields), signed)})"
 
 
 def _has_full_length(record_length: int | str) -> str:
@@ -118,7 +125,8 @@ def quarantined(checked: DataFrame, *keep: str) -> DataFrame:
 
 def with_recoverable(quarantine: DataFrame, layout: Layout) -> DataFrame:
     """Mark the quarantined details that are sound if widths count characters instead of bytes."""
-    bad_field = first_bad_field(full_record(DETAIL), field_array(layout.numbers_of(DETAIL)))
+    number_fields = field_array(layout.numbers_of(DETAIL))
+    bad_field = first_bad_field(full_record(DETAIL), number_fields, layout.signed_numbers)
     complete = f"{is_kind(DETAIL)} and length(record) = {layout.record_length}"
     return quarantine.selectExpr(
         "*", f"reason = 'bad_length' and {complete} and {bad_field} is null as recoverable"

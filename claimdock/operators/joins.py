@@ -26,16 +26,24 @@ def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to `lookup`, dealing the rows of each hot key out over many tasks.
 
     The result is that of a plain inner, left, semi or anti join. Only the lookup rows of hot keys
     are replicated. `spread_by` names columns that tell the rows of one key apart; a salt derived
     from them is the same when a task runs again. The keys of `rows` are read twice, so pass a
-    table rather than a long computation.
+    table rather than a long computation. Turn `may_broadcast` off if a side is far larger in
+    memory than the planner thinks, as one with long arrays is.
     """
-    if will_be_broadcast(lookup):
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
+    elif will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     # A hash depends on the type, and the two sides may have different ones.
     types = dict(rows.select(*keys).dtypes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from claimdock.functions.dates import instant
 from claimdock.functions.labels import IS_DONE, IS_PENDING
-from claimdock.operators.grouping import aggregate, highest_id
+from claimdock.operators.grouping import aggregate, first_per_key, highest_id
 from claimdock.operators.joins import salted_join
 from claimdock.operators.ordering import total_before
 
@@ -64,8 +64,12 @@ def new_entries(files: DataFrame, ledger: DataFrame, run_time: datetime) -> Data
 
 
 def pending_entries(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The pending rows, with `file_id` and `done` of the file whose entry each is, if any."""
-    owners = files.select("file_path", "modified_at", "file_id", "done")
+    """The pending rows, with `file_id` and `done` of the file whose entry each is, if any.
+
+    If a batch of arrivals has a path twice, the later delivery has replaced the earlier.
+    """
+    deliveries = files.select("file_path", "modified_at", "file_id", "done")
+    owners = first_per_key(deliveries, ["file_path"], "modified_at desc, file_id desc")
     joined = salted_join(ledger.where(IS_PENDING), owners, ["file_path"], "left", ["ledger_id"])
     return joined.selectExpr(
         *LEDGER_COLUMNS, "if(file_date >= modified_at, file_id, null) as file_id", "done"

@@ -63,12 +63,14 @@ def _anchored_cells(cells: DataFrame, shape: str, length: int) -> DataFrame:
     first = f"nullif(regexp_instr({ahead}, r'(?s){shape}'), 0) - 1"
     last = rf"nullif(length(regexp_extract({ahead}, r'(?s)\A.*(?={shape}).', 0)), 0) - 1"
     file_end = f"nullif(length(own), {length})"
+    searched = f"array_distinct(array_compact(array({first}, {last}, {file_end})))"
+    undisturbed = rf"forall(array(own, later), cell_text -> cell_text rlike r'(?s)\A{shape}')"
     return neighbours.where(f"cell >= 1 and length(earlier) = {length}").selectExpr(
         "file_id",
         "cell",
         f"(cell - 1) * {length} as base",
         "concat(earlier, own) as text",
-        f"array_distinct(array_compact(array({first}, {last}, {file_end}))) as anchors",
+        f"if({undisturbed}, array(0), {searched}) as anchors",
     )
 
 

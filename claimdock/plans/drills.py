@@ -6,6 +6,7 @@ Recovery depends on atomic renames, so run these on the file system that the war
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
@@ -17,6 +18,7 @@ from claimdock.layout import DETAIL, HEADER
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.ledger import STATE_COLUMNS, with_state
 from claimdock.plans.inputs import DEFAULT_RUN_TIME, warehouse_loader
+from claimdock.sinks.folders import write_tables
 from claimdock.sinks.warehouse import Warehouse
 from claimdock.streaming.ingest import ingest
 from claimdock.streaming.running import run_stream
@@ -27,11 +29,18 @@ class DrillStop(RuntimeError):
 
 
 class _StopsBeforeTrailers(Warehouse):
-    def _write(self, draft: str, tables: Mapping[str, DataFrame]) -> None:
-        if DETAIL.table in tables:
-            super()._write(draft, {kind.table: tables[kind.table] for kind in (HEADER, DETAIL)})
+    """Leaves what a killed loader would: a draft with headers and details, and nothing else."""
+
+    def commit(
+        self,
+        appends: Mapping[str, DataFrame] | None = None,
+        upserts: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        if appends and DETAIL.table in appends:
+            written = {kind.table: appends[kind.table] for kind in (HEADER, DETAIL)}
+            write_tables(f"{self.root}/_commits/_draft-{uuid.uuid4().hex}/appends", written)
             raise DrillStop
-        super()._write(draft, tables)
+        super().commit(appends, upserts)
 
 
 def landing_run_restart(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from claimdock.functions import text
 from claimdock.functions.dates import month_of, utc_day
 from claimdock.functions.numbers import is_finite
 from claimdock.layout import LOADER_COLUMNS
+from claimdock.operators.fields import columns_by_type
 from claimdock.operators.grouping import aggregate, subtotals, union_all
 from claimdock.sinks.folders import publish
 from claimdock.sources.tables import read_table
@@ -23,8 +24,9 @@ _QUANTILE_ACCURACY = 2000
 
 _KEY_FIELDS = ("processor_number", "product_service_id", "service_provider_id", "prescriber_id")
 
-# Up to this many columns, Spark reads in batches and keeps all their sketches in a hash table.
-_COLUMNS_PER_SCAN = 100
+# Each scan reads its own few columns. With hundreds at once, Spark would give up on compiled code
+# and sort the values instead of keeping their sketches in a hash table.
+_COLUMNS_PER_SCAN = 45
 
 
 def _places(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -36,29 +38,32 @@ def _name_at_place(names: Sequence[str]) -> str:
     return f"array({', '.join(map(text.literal, names))})[place] as field"
 
 
-def _cardinalities(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Hashes give all types one shape, and make minus zero equal to zero."""
-    hashes = (
-        f"if({column} {"!= ''" if type_ == 'string' else 'is not null'}, xxhash64({column}), null)"
-        for column, type_ in zip(map(text.quoted, types), types.values(), strict=True)
-    )
-    values = table.selectExpr(f"posexplode(array({', '.join(hashes)})) as (place, hash)")
+def _cardinalities(table: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
+    """Sketch columns of one type. The sketch takes no floats, so it is fed hashes."""
+    values = table.selectExpr(f"posexplode({text.array_of(names)}) as (place, value)")
     summaries = aggregate(
-        values.where("hash is not null"),
+        values.where("value != ''" if data_type == "string" else "value is not null"),
         ["place"],
-        "count(hash) as n_filled",
-        f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) as n_distinct",
+        "count(*) as n_filled",
+        f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_SKETCH_BITS})) as n_distinct",
     )
-    return summaries.selectExpr(_name_at_place(list(types)), "n_filled", "n_distinct")
+    return summaries.selectExpr(_name_at_place(names), "n_filled", "n_distinct")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct values in every field of the detail table."""
+    """How filled and how varied each detail field is, to find dead columns and possible keys.
+
+    `n_filled` is exact, and `n_distinct` is a sketch's estimate to about one percent.
+    """
     details = read_table(spark, data_dir, "claim_details").drop(*LOADER_COLUMNS)
-    groups = itertools.batched(details.dtypes, _COLUMNS_PER_SCAN)
+    estimates = (
+        _cardinalities(details, some, data_type)
+        for data_type, names in columns_by_type(details).items()
+        for some in itertools.batched(names, _COLUMNS_PER_SCAN)
+    )
     every_field = _places(spark, details.columns).selectExpr(_name_at_place(details.columns))
     return aggregate(
-        union_all([every_field, *(_cardinalities(details, dict(group)) for group in groups)]),
+        union_all([every_field, *estimates]),
         ["field"],
         "coalesce(max(n_filled), 0) as n_filled",
         "coalesce(max(least(n_distinct, n_filled)), 0) as n_distinct",
@@ -88,14 +93,22 @@ def patient_totals(summaries: DataFrame) -> DataFrame:
 def approx_distinct_patients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct patients per processor and month, and totals, from stored summaries."""
+    """About how many patients each processor serves, by month of loading and in total.
+
+    Distinct counts cannot be added up, so a sketch per month is stored in `patient_summaries` and
+    the totals are merged from those.
+    """
     summaries = patient_summaries(read_table(spark, data_dir, "claim_details"))
     written = publish(spark, out_dir, patient_summaries=summaries)
     return patient_totals(written("patient_summaries"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of every amount and quantity, to spot a misplaced implied point."""
+    """Typical and extreme sizes of each amount; a wrong implied point shows as a power of ten.
+
+    Zeros and values that are not finite are left out. The quantiles are estimates, and the rest is
+    exact.
+    """
     details = read_table(spark, data_dir, "claim_details")
     names = [name for name, data_type in details.dtypes if data_type == "float"]
     amounts = details.selectExpr(f"posexplode({text.array_of(names)}) as (place, amount)")
@@ -116,10 +129,10 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_key_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Find the processors, products, pharmacies and prescribers with a large share of the details.
+    """The keys that hold at least `min_share` of the details each, and so will skew a join on them.
 
-    These keys repeat so much that exact counts, combined before the shuffle, cost no more than a
-    sketch would.
+    Processors, drugs, pharmacies and prescribers repeat so much that exact counts, combined before
+    the shuffle, cost no more than a sketch would.
     """
     details = read_table(spark, data_dir, "claim_details")
     values = details.unpivot([], list(_KEY_FIELDS), "field", "field_value")

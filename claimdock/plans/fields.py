@@ -25,7 +25,10 @@ _SIGNED = numbers.canonical(numbers.signed_reading("field_text", "coalesce(fract
 
 
 def detail_preview(spark: SparkSession, data_dir: str, n_rows: int = 30) -> DataFrame:
-    """Show the two quantities of the first sound details, to check the layout; no patient data."""
+    """A glance at the quantities of the first sound details, free of patient data.
+
+    If a width or an implied point in the layout is wrong, these numbers look absurd at once.
+    """
     checked, layout = checked_records(spark, data_dir)
     values = (f"{field_value(layout, DETAIL, name)} as {name}" for name in _PREVIEWED)
     details = sound(checked).where(is_kind(DETAIL)).selectExpr("file_id", "rec_no", *values)
@@ -34,7 +37,10 @@ def detail_preview(spark: SparkSession, data_dir: str, n_rows: int = 30) -> Data
 
 
 def number_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the numbers that cannot be converted, by field and by the shape of their text."""
+    """Group the unreadable numbers by field and pattern, so that one message covers many of them.
+
+    In `shape` a run of digits is '9' and a letter is 'A'; '9A' thus stands for a punched sign.
+    """
     checked, layout = checked_records(spark, data_dir)
     records = loadable(checked).where("flaw = 'bad_number'")
     readable = numbers.is_readable("field_text", "whole_digits", "fraction_digits")
@@ -48,7 +54,10 @@ def number_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which non-ASCII characters stand in which fields, and so get their records rejected."""
+    """Trace each character beyond ASCII to its field, since one is enough to reject a record.
+
+    There is one row per field and code point, with how often and how widely it occurs.
+    """
     layout = claim_layout(spark, data_dir)
     records = routed(all_records(spark, data_dir)).where(f"not {text.is_ascii('record')}")
     fields = by_kind(lambda kind: field_array(layout.fields_of(kind)))
@@ -68,7 +77,11 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each field: how often it is blank, how varied and how long. No content is shown."""
+    """Describe what senders really put in each field of the layout, without showing any of it.
+
+    Fields are taken as trimmed text, also from records with bad numbers. The distinct counts are
+    exact.
+    """
     layout = claim_layout(spark, data_dir)
     records = sliceable(all_records(spark, data_dir), layout.record_length)
     field = ["sheet", "ord", "name"]
@@ -93,7 +106,12 @@ def _filled_detail_numbers(records: DataFrame, layout: Layout, *keep: str) -> Da
 
 
 def conversion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per field how often the loader's plain reading differs from the signed reading."""
+    """Show for each number field how much the plain reading costs in accuracy.
+
+    Every filled text is read both as the loader reads it and as a signed zoned decimal, and counted
+    by which readings exist and whether they agree. `n_sign_lost` counts negatives stored as
+    positive.
+    """
     layout = claim_layout(spark, data_dir)
     filled = _filled_detail_numbers(all_records(spark, data_dir), layout)
     alike = f"if({_ORDINARY}, '0', field_text) as field_text"

@@ -24,7 +24,11 @@ from claimdock.sources.tables import read_table
 
 
 def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each landing file: its size, its line endings, and whether its records are whole."""
+    """The physical shape of each landing file, as a first look that needs no layout.
+
+    A `tail_chars` other than 0 means that the last record is short. Character counts leave out line
+    breaks, and are null for a file that is not UTF-8.
+    """
     ending = text.line_ending("cast(line_bytes as string)")
     lines = decode_lines(read_table(spark, data_dir, "file_lines"))
     measured = aggregate(
@@ -52,28 +56,46 @@ def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every decodable file into records, and say on which lines each record stands."""
+    """All records of the decodable files, each with the place at which an editor would show it.
+
+    A record may start mid-line and span lines, so its number alone does not help a sender find it.
+    """
     spans = place_lines(read_table(spark, data_dir, "file_lines"))
     return locate_records(spans, CLAIM_RECORD_LENGTH)
 
 
 def detail_header_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each detail to the latest header before it in its file, however far back that lies."""
+    """For each detail, the header that it belongs to and its place within that header's batch.
+
+    Only position ties the two: the nearest header above counts, even a flawed one. A detail with
+    none is in batch 0.
+    """
     return batches.number_details(all_records(spark, data_dir))
 
 
 def batch_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that break the order header, details, trailer."""
+    """Point out where a file's batches are not closed, not opened, or closed by another processor.
+
+    The loader takes such files, unless a detail precedes every header, so this is where the faults
+    show.
+    """
     return batches.sequence_faults(all_records(spark, data_dir))
 
 
 def trailer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each batch's declared count against the details it has and those that would load."""
+    """Hold the count in each batch's first trailer against its details, with a `verdict`.
+
+    'count_differs' points to the sender or the transfer, whereas 'rows_rejected' means that the
+    batch is complete but some of its details would be quarantined.
+    """
     return batches.reconcile_trailers(*checked_records(spark, data_dir))
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each landing file, without loading it, if it would fail and what it would lose."""
+    """A dry run of the loader: the `verdict` on each landing file, and where its trouble starts.
+
+    Files that would load also get their number of sound records and of each flaw.
+    """
     layout = claim_layout(spark, data_dir)
     scan = scan_landing(spark, data_dir)
     findings = file_findings(scan.files, check_records(scan.records(layout.record_length), layout))
@@ -91,7 +113,11 @@ def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misaligned_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files in which lines of exactly one record no longer start at a record boundary."""
+    """Spot files whose lines are whole records that the loader would nevertheless cut in two.
+
+    One line of the wrong length shifts all that follows. `suspect_line` is the last such line
+    before the shift shows, and `record_resync` can recover the records.
+    """
     lengths = decode_lines(read_table(spark, data_dir, "file_lines")).selectExpr(
         "file_id", "line_no", "bad_line", "n_chars", f"n_chars = {CLAIM_RECORD_LENGTH} as is_full"
     )
@@ -121,7 +147,11 @@ def misaligned_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_resync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the records of shifted files by finding where whole records start again."""
+    """Cut shifted files anew where the layout fits, to save the records behind the damage.
+
+    Every character of such a file is in one row. `outcome` tells the records that were 'recovered'
+    or 'padded' from those 'in_place', the 'doubtful' ones and any 'remnant'.
+    """
     layout = claim_layout(spark, data_dir)
     scan = scan_all(spark, data_dir)
     suspects = stage(resync.suspect_files(scan.records(layout.record_length), layout))

@@ -20,35 +20,56 @@ from claimdock.sources.tables import read_table
 
 
 def layout_compile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compile every layout workbook into column names, positions and types."""
+    """Turn the workbook rows of all layouts into what slicing needs: name, start, width and type.
+
+    Faulty layouts are compiled as far as they go, with nulls for what cannot be told.
+    """
     compiled = layouts.compile_fields(read_table(spark, data_dir, "layout_fields"))
     written = publish(spark, out_dir, compiled_layouts=compiled.select(*layouts.COMPILED_COLUMNS))
     return written("compiled_layouts")
 
 
 def repeated_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the field names that occur more than once in a sheet after cleaning."""
+    """The names that several fields of a sheet share once cleaned, and that thus get a number.
+
+    Such numbers follow the order of the fields, so inserting one more renames the columns after it.
+    """
     return layouts.repeated_names(read_table(spark, data_dir, "layout_fields"))
 
 
 def layout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything that makes a layout unfit for loading, before any file is read with it."""
+    """Every problem of every configured layout, so that a workbook can be mended in one go.
+
+    A valid layout has no row. `ord` names the field at fault, and is null if it is the sheet as a
+    whole.
+    """
     configs = read_table(spark, data_dir, "layout_configs")
     return layouts.find_problems(configs, read_table(spark, data_dir, "layout_fields"))
 
 
 def layout_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields each valid version of a feed adds, drops, retypes, resizes or moves."""
+    """A change log for each feed: how every valid layout differs from the valid one before it.
+
+    Fields are paired by column name, and `change` gives the weightiest difference.
+    """
     return layouts.version_changes(stage(catalogue(spark, data_dir)))
 
 
 def feed_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive for each feed the target columns that can take the rows of all its versions."""
+    """The columns that a feed's table needs if files of any of its valid versions may come.
+
+    A column whose type has changed becomes a string. `in_latest` is false for one that was given
+    up.
+    """
     return layouts.merged_columns(stage(catalogue(spark, data_dir)))
 
 
 def layout_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a valid layout for each feed file whose own is missing or unknown."""
+    """Propose a layout for each feed file that names none or an unknown one, from its contents.
+
+    `fit` is the share of filled fields that are well-formed under it; a `next_best_fit` as high
+    means that the choice is in doubt. If no valid layout fits, `layout_id` is null.
+    """
     files = read_table(spark, data_dir, "feed_files")
     known = read_table(spark, data_dir, "layout_configs").select("layout_id")
     strays = stage(salted_join(files, known, ["layout_id"], "anti", ["feed_file_id"]))
@@ -56,7 +77,11 @@ def layout_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_boundary_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose each layout's fields from its records alone, for when the workbook is lost."""
+    """Draft the fields of each layout from its files alone, as a start if the workbook is lost.
+
+    Each proposed field has the `evidence` for its start and a `confidence`. Fields that are always
+    blank, or digits that run into each other without a pattern, come out merged.
+    """
     files = feed_files(spark, data_dir)
     configs = read_table(spark, data_dir, "layout_configs").where(f"record_length >= {LEAD_WIDTH}")
     texts = salted_join(files, configs, ["layout_id"], "inner", ["feed_file_id"]).selectExpr(

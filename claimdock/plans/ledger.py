@@ -41,7 +41,11 @@ def file_register(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Add a ledger row for each landing file that has none, redeliveries included."""
+    """Enter new deliveries in the ledger as pending, and return the rows that were added.
+
+    A path that the ledger knows only from before the file's last change is a new delivery too,
+    marked `seen_before`.
+    """
     ledger, files = _ledger_and_files(spark, data_dir)
     entries = new_entries(files, ledger, run_time)
     publish(spark, out_dir, file_ledger=ledger.unionByName(entries.select(*LEDGER_COLUMNS)))
@@ -49,7 +53,11 @@ def file_register(
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledger rows that still wait, with what the next run should do about each."""
+    """The loader's to-do list: each waiting ledger row with the `action` that it calls for.
+
+    One row per file says 'process'. The others are a 'repeat' of it, 'already_done' by another row,
+    or 'missing' their file.
+    """
     return next_actions(pending_entries(*_ledger_and_files(spark, data_dir)))
 
 
@@ -59,7 +67,11 @@ def ledger_after_run(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Take the ledger through a whole run: register new files, then close every pending row."""
+    """Work out the ledger as a run would leave it, without storing any claims.
+
+    New files are entered, and each waiting row ends as 'yes' or 'failed'; a row whose file is gone
+    fails. `change` says which rows were 'added' or 'closed'.
+    """
     ledger, files = _ledger_and_files(spark, data_dir)
     files = stage(files)
     registered = ledger.unionByName(new_entries(files, ledger, run_time).select(*LEDGER_COLUMNS))
@@ -75,7 +87,11 @@ def ledger_after_run(
 def ledger_status_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge reported status changes into the ledger; those of unknown rows are set aside."""
+    """Bring the ledger up to date with status reports that may come late, twice or out of order.
+
+    For each row the report with the latest event time counts. Reports on rows that the ledger lacks
+    are kept in `unknown_updates`.
+    """
     ledger = read_table(spark, data_dir, "file_ledger")
     updates = read_table(spark, data_dir, "status_updates")
     unknown = salted_join(updates, ledger.select("ledger_id"), ["ledger_id"], "anti", ["update_id"])
@@ -121,7 +137,11 @@ def file_archive(
 
 
 def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ledger's rows by day and status, with the backlog of waiting files so far."""
+    """A daily balance of the ledger, to see whether the loader keeps up with the deliveries.
+
+    Rows count for the UTC day of their registration. `backlog` is the number that still wait from
+    that day and all before it; undated rows come first.
+    """
     days = aggregate(
         read_table(spark, data_dir, "file_ledger"),
         [f"{utc_day('file_date')} as day"],
@@ -136,9 +156,10 @@ def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by day how long files waited to be reported loaded, and how many failed first.
+    """How long files wait between registration and being reported loaded, for each UTC day.
 
-    The percentiles are exact. They are read off a histogram, so no task sorts a whole day.
+    `n_retried` counts those that were reported failed on the way. The percentiles are exact nearest
+    ranks in seconds. They are read off a histogram, so no task sorts a whole day.
     """
     registered = read_table(spark, data_dir, "file_ledger").select("ledger_id", "file_date")
     updates = read_table(spark, data_dir, "status_updates").where("status in ('yes', 'failed')")
@@ -174,7 +195,11 @@ def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that the ledger calls loaded but whose rows are missing, and the reverse."""
+    """Hold the ledger against the claim tables, to catch loads that lost rows yet counted as done.
+
+    There is one row per name on either side. `finding` says which kind of record is absent, or that
+    the rows are 'not_in_ledger'.
+    """
     done = read_table(spark, data_dir, "file_ledger").where(f"{IS_DONE} and file_name is not null")
     stored = (
         table.selectExpr(
@@ -203,7 +228,11 @@ def silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_whereabouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare ledger, landing folder and archive, to find files never archived and files gone."""
+    """Say where each file name is, and whether that agrees with the ledger.
+
+    A file that is 'done_not_archived' or 'in_both' clutters the landing folder, and one that is
+    'gone' could not be loaded again.
+    """
     mentions = union_all(
         read_table(spark, data_dir, table).selectExpr("*", f"'{table}' as source")
         for table in ("file_ledger", "landing_files", "archived_files")

@@ -14,9 +14,10 @@ from claimdock.sources.tables import read_table
 
 
 def adjustment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every reversal and adjustment back to the transaction that began its chain.
+    """Trace each current claim through its cross references to the first claim of its history.
 
     A walk ends at the 'origin', at a claim that names a 'missing' one, or never, in a 'loop'.
+    `depth` is its number of steps, and `chain_size` the number of claims that share its root.
     """
     claims = stage(
         current_claims(read_table(spark, data_dir, "claim_details")).selectExpr(
@@ -45,10 +46,10 @@ def adjustment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the files that share transactions, since they must be reloaded or removed together.
+    """The sets of files that hang together by shared transactions, and so must be corrected as one.
 
-    A transaction links each of its files to the first of them by name, not to one another, and is
-    counted for that file alone.
+    A group goes by its first name. A transaction links each of its files to the first of them, not
+    to one another, and is counted for that file alone.
     """
     details = read_table(spark, data_dir, "claim_details").selectExpr(
         "record_id", "transaction_id", "source_file_name as node"
@@ -70,7 +71,11 @@ def resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Find all pairs of stored files that are mostly the same transactions, by exact similarity."""
+    """Pairs of stored files that look like one delivery sent twice with a few changes.
+
+    `similarity` is the exact share of their transactions that both have, and no pair that reaches
+    `threshold` is missed.
+    """
     details = read_table(spark, data_dir, "claim_details").where("transaction_id is not null")
     members = details.selectExpr("source_file_name as name", "transaction_id as item")
     return similar_sets(members, threshold).withColumnsRenamed({"a": "file_a", "b": "file_b"})

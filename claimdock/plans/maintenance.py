@@ -34,10 +34,10 @@ def claim_upsert(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge the landed details into the current claims, leaving one row per transaction.
+    """Bring the detail table to one row per transaction, landed details replacing stored ones.
 
-    Of several landed rows, the one from the latest file wins. Rows without a transaction id, stored
-    or landed, are set aside in `unidentified_details`.
+    Of several landed rows the one from the latest file wins, and it keeps the stored row's id. Rows
+    without a transaction id, stored or landed, are set aside in `unidentified_details`.
     """
     layout = claim_layout(spark, data_dir)
     stored = read_table(spark, data_dir, DETAIL.table)
@@ -71,7 +71,11 @@ def redelivery_replace(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Add the landing files to the claim tables, each replacing all rows stored under its name."""
+    """Load the landing files so that a corrected file takes the place of its earlier delivery.
+
+    All rows under its name leave the three tables together, unless the new file fails. The result
+    says for each name what happened and how many rows it now has.
+    """
     layout = claim_layout(spark, data_dir)
     stored = read_claim_tables(spark, data_dir)
     for kind, table in stored.items():
@@ -105,7 +109,10 @@ def redelivery_replace(
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show field by field how resent claims differ from the stored ones."""
+    """What an upsert would change: old and new value of each field that differs in a resent claim.
+
+    Every sound landed detail is held against the current claim of its transaction, if there is one.
+    """
     checked, layout = checked_records(spark, data_dir)
     stored = read_table(spark, data_dir, DETAIL.table)
     layout.check_fits(DETAIL, stored.dtypes)
@@ -115,7 +122,11 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_load_cleanup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Remove the details that repeated loads or writes stored twice, and list what was removed."""
+    """Rid the detail table of doubles, and return the rows that went.
+
+    A file keeps only its latest load ('older_load'), and within that only the first of equal rows
+    ('repeat').
+    """
     details = fill_cores(read_table(spark, data_dir, DETAIL.table), "record_id")
     removed = stage(doubled_rows(details))
     publish(spark, out_dir, claim_details=details.join(removed, "record_id", "anti"))
@@ -128,7 +139,11 @@ def run_rollback(
     out_dir: str | None = None,
     since: datetime = datetime(2024, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Undo all runs from `since` on: take out their rows and reopen their files in the ledger."""
+    """Take back everything loaded from `since` on, as after a run with a wrong layout.
+
+    The rows leave the three claim tables, and their files' ledger rows become pending so that they
+    can be loaded again. The result counts both for each file affected.
+    """
     stored = read_claim_tables(spark, data_dir)
     is_undone = f"((load_date >= {instant(since)}) is true)"
     rows = union_all(

@@ -24,7 +24,11 @@ _HOLD_OUT_EVERY = 5
 
 
 def field_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn from existing layouts to tell a detail field's type from its width and contents."""
+    """Train a decision tree that suggests a detail field's type from its width and its contents.
+
+    The fields of every fifth layout are `held_out`, so that `predicted_type` can be held against
+    `true_type` on layouts that the tree has not seen.
+    """
     files = feed_files(spark, data_dir)
     records = feed_records(files, pack_layouts(catalogue(spark, data_dir))).where(is_kind(DETAIL))
     texts = explode_fields(sliceable(records, "record_length"), None, "layout_id").selectExpr(
@@ -37,7 +41,10 @@ def field_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def claim_reject_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn which claims get rejected and score every claim, so that surprises stand out."""
+    """Give each paid or rejected claim its chance of rejection, so that odd outcomes stand out.
+
+    Every fifth transaction is `held_out` of the training, to measure the scores on.
+    """
     current = current_claims(read_table(spark, data_dir, "claim_details"))
     decided = current.where("transaction_status in ('P', 'R')").selectExpr(
         "transaction_id",
@@ -56,7 +63,11 @@ def file_volume_model(
     out_dir: str | None = None,
     learn_before: datetime = datetime(2024, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn how large each processor's loads usually are, and flag those far too small or large."""
+    """Mark loads that are more than four times above or below their processor's usual size.
+
+    Such a load is likely cut off or doubled. The usual size is learnt from the loads before
+    `learn_before`, and the later ones are `held_out`.
+    """
     details = read_table(spark, data_dir, "claim_details").where("load_date is not null")
     loads = stage(
         aggregate(

@@ -46,10 +46,11 @@ _PROCESSOR_FIELDS = (
 def detail_folder_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Publish the details as a folder divided by month of service, and count what it holds.
+    """Write the details partitioned by month of service, the unit of reading and of repair.
 
-    The folder is written whole if it is new. Then `month`, by default the earliest, is written
-    anew without touching the others, which is how a correction is published.
+    The folder is written whole if it is new. Then `month`, by default the earliest, is written anew
+    without touching the others, which is how a correction is published. Rows without a valid date
+    are in 'unknown'. The result counts what the folder then holds.
     """
     service_month = f"coalesce(left(string({valid_date('date_of_service')}), 7), 'unknown')"
     details = read_table(spark, data_dir, DETAIL.table)
@@ -73,7 +74,10 @@ def detail_folder_publish(
 def repeating_group_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the numbered code columns of the details into a child table with one row per code."""
+    """Normalize the numbered code columns into `claim_codes`, so that a code is found in one place.
+
+    Empty slots are left out, and a diagnosis keeps its qualifier.
+    """
     slots = [
         f"'{group}', {slot}, {group}_{slot}, "
         + (f"{group}_qualifier_{slot}" if group == _QUALIFIED_GROUP else "string(null)")
@@ -86,9 +90,10 @@ def repeating_group_rows(
 
 
 def processor_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a dated history of each processor's name and address, from the stored headers.
+    """The names and addresses that each processor has gone by, and from when to when.
 
-    Headers are reduced to one per day first, so the calendar bounds each processor's window.
+    A day's last header speaks for that day, so the calendar bounds each processor's window.
+    `valid_to` is the next version's first day, and null for the present one.
     """
     headers = read_table(spark, data_dir, "claim_headers").where("processor_number != ''")
     days = aggregate(
@@ -112,9 +117,10 @@ def processor_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stored details back out as text files of fixed-width records, one a line.
+    """Render the stored details as fixed-width text again, one record a line, to pass them on.
 
-    Rows with a value that does not fit its field are listed in `unfit_details` instead.
+    No value is cut to fit: a row with one that is too long, not finite or not plain ASCII is listed
+    in `unfit_details` with the first such field.
     """
     layout = claim_layout(spark, data_dir)
     details = read_table(spark, data_dir, DETAIL.table)

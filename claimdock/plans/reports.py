@@ -27,7 +27,11 @@ _BATCH_KEY = ("source_file_name", "load_date", "processor_number")
 
 
 def details_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each stored detail to the first header of its load that has its processor number."""
+    """Give each stored detail the sender's name, receiver and run date from its header.
+
+    The stored tables link them only by load and processor number. If several headers match, the
+    first is taken and `n_headers` says so; a detail without one is kept.
+    """
     # Within a struct null equals null, so rows without a load date still meet.
     batch = f"struct({', '.join(_BATCH_KEY)}) as batch"
     header = "struct(record_id as header_record_id, processor_name, receiver_id, run_date)"
@@ -45,7 +49,10 @@ def details_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored details of each load and processor with what its trailers declare."""
+    """Check that each stored load has as many details per processor as its trailers promise.
+
+    'short' points to rejected or lost rows, and 'surplus' to rows that were written twice.
+    """
     details = read_table(spark, data_dir, "claim_details").select(*_BATCH_KEY)
     trailers = read_table(spark, data_dir, "claim_trailers").selectExpr(
         *_BATCH_KEY, "transaction_count", "true as is_trailer"
@@ -69,7 +76,10 @@ def loaded_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per processor and field how many stored dates are blank, valid or impossible."""
+    """Rate each processor's dates, which are stored as text and so were never checked.
+
+    A valid one is yyyyMMdd of a real day from 1900 to 2099; their range exposes the implausible.
+    """
     details = read_table(spark, data_dir, "claim_details")
     dates = details.unpivot("processor_number", list(_DATE_FIELDS), "field", "text")
     texts = aggregate(dates, ["processor_number", "field", "text"], "count(*) as n")
@@ -85,7 +95,10 @@ def date_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stored details by processor and day of loading, with subtotals and a grand total."""
+    """How much each processor has had loaded on each UTC day, with subtotals and a grand total.
+
+    `level` tells them apart. A file or transaction counts once within each row.
+    """
     details = read_table(spark, data_dir, "claim_details")
     return subtotals(
         details.selectExpr("*", f"{utc_day('load_date')} as load_day"),
@@ -99,9 +112,10 @@ def load_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str, max_days: int = 3) -> DataFrame:
-    """Find stretches of more than `max_days` in which a processor sent no file.
+    """Silences of more than `max_days` between a processor's run dates, which may be lost files.
 
-    A stretch that has not ended is measured up to the latest day on which any processor sent one.
+    One that has not ended has no `next_day`, and is measured up to the latest run date of any
+    processor.
     """
     days = (
         read_table(spark, data_dir, "claim_headers")
@@ -120,7 +134,11 @@ def delivery_gaps(spark: SparkSession, data_dir: str, max_days: int = 3) -> Data
 
 
 def late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which month the claims of each month of service were first stored."""
+    """A development triangle: how the claims of a month of service come in over the later months.
+
+    A transaction counts when it is first stored. `share_so_far` shows after how long a month can be
+    trusted.
+    """
     details = read_table(spark, data_dir, "claim_details")
     dated = details.where("transaction_id is not null and load_date is not null")
     firsts = first_per_key(dated, ["transaction_id"], "load_date, record_id").selectExpr(
@@ -141,7 +159,11 @@ def late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total what was dispensed per product and month, after resends, reversals and adjustments."""
+    """Quantities and patients per drug and month of service, counting only the claims that stand.
+
+    A claim stands if its current row is paid or an adjustment, and no other claim cancels or
+    replaces it.
+    """
     claims = current_claims(read_table(spark, data_dir, "claim_details"))
     superseded = (
         claims.where("transaction_id_cross_reference not in (0, transaction_id)")
@@ -159,7 +181,10 @@ def net_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame:
-    """Draw a repeatable sample of each processor's details, to check against the senders' files."""
+    """Pick `n_rows` details of each processor for a check by hand, the same ones every time.
+
+    Rows are drawn in order of the SHA-256 of their id, so anyone can verify the choice.
+    """
     details = read_table(spark, data_dir, "claim_details").selectExpr(
         "struct(processor_number) as sender",
         "record_id",

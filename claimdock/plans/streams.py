@@ -27,7 +27,11 @@ def stream_ingest(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load landing files as they arrive, each exactly once, and show the stored details."""
+    """The loader as a stream over the landing listing; returns the details' main fields.
+
+    It fills the same warehouse tables as a batch run, and gives the same rows however the arrivals
+    are batched.
+    """
     loader = warehouse_loader(spark, data_dir, out_dir)
     ingest(loader, loader.store.root, lambda: run_time)
     return loader.store.read(DETAIL.table).select(
@@ -45,7 +49,10 @@ def stream_ingest(
 def stream_reject_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily counts of arriving files and rejected records, to notice a broken feed early."""
+    """A live table of failed files and rejected records per day of arrival.
+
+    A jump in `reject_rate` is the first sign that a sender has changed its format.
+    """
     layout = claim_layout(spark, data_dir)
     landing = LandingTables(spark, data_dir)
 
@@ -61,7 +68,10 @@ def stream_reject_rates(
 def stream_ledger_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each ledger row's status from changes that come late, twice and out of order."""
+    """A live table of each ledger row's latest reported status, and how often it has failed.
+
+    Latest means by event time, not by arrival, and a report that comes twice counts once.
+    """
     table = LiveTable(spark, output_folder(spark, out_dir), "ledger_status", ["ledger_id"])
     return table.follow(states.ledger_statuses(stream_table(spark, data_dir, "status_updates")))
 
@@ -69,7 +79,10 @@ def stream_ledger_status(
 def stream_failure_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count loaded and failed files in six-hour windows that start at every full hour."""
+    """A live table of the failure rate over six hours, starting at every full hour, for alerting.
+
+    A late report still corrects the windows that it belongs to.
+    """
     table = LiveTable(spark, output_folder(spark, out_dir), "failure_windows", ["window_start"])
     return table.follow(states.failure_windows(stream_table(spark, data_dir, "status_updates")))
 
@@ -77,7 +90,11 @@ def stream_failure_windows(
 def stream_current_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of current claims, with all fields, absorbing double loads and corrections."""
+    """A live table with the newest stored row of each transaction, and how many rows it has had.
+
+    Readers of it need not care about double loads or corrections. The table has all fields; the
+    main ones are returned.
+    """
     table = LiveTable(spark, output_folder(spark, out_dir), "current_claims", ["transaction_id"])
     return table.follow(stream_table(spark, data_dir, DETAIL.table), states.merge_claims).select(
         "transaction_id",
@@ -93,7 +110,10 @@ def stream_current_claims(
 def stream_load_completion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tell from the three streams of stored rows which loads are complete and fit to be read."""
+    """A live table of which loads are whole in the three claim tables, and so safe to read.
+
+    A load is `complete` once every header has a trailer and the details number what those declare.
+    """
     streams = {kind: stream_table(spark, data_dir, kind.table) for kind in KINDS}
     keys = ["source_file_name", "load_date"]
     table = LiveTable(spark, output_folder(spark, out_dir), "load_completion", keys)

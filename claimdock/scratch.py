@@ -16,9 +16,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimdock.filesystem import temporary_folder
+from claimdock.filesystem import folder_until_exit, temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, str] = {}
 
 
 @functools.cache
@@ -38,7 +39,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _staging_folder(spark: SparkSession) -> str:
+    """Outside a scope a result may read staged tables at any time, so they last until exit."""
+    if scoped := _scope.get():
+        return scoped
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = folder_until_exit(spark, f"{shared}/staged")
+    return _application_folders[shared]
 
 
 @contextmanager
@@ -55,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 

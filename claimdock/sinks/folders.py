@@ -70,9 +70,9 @@ def publish(
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
-    """Write a table divided by `column`; large partitions get many files and small ones few."""
+    """Write a table divided by `column`. Each task divides its own rows, so none is shuffled."""
     with new_folder(rows.sparkSession, path) as draft:
-        rows.hint("rebalance", column).write.parquet(draft, mode="append", partitionBy=column)
+        rows.write.parquet(draft, mode="append", partitionBy=column)
 
 
 def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> None:

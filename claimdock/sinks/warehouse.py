@@ -12,6 +12,9 @@ from claimdock.layout import COMMIT_NO
 from claimdock.sinks.folders import new_folder, write_tables
 from claimdock.sources.tables import latest_versions, table_path
 
+_APPENDS = "appends"
+_UPSERTS = "upserts"
+
 
 class Warehouse:
     """Commit `n` adds the partition `commit_no=n` to each table that it touches.
@@ -48,16 +51,15 @@ class Warehouse:
         upserts: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Add rows to some tables and new versions of rows to others, all or nothing."""
-        tables = {**(appends or {}), **(upserts or {})}
+        appends, upserts = appends or {}, upserts or {}
+        drafted = {f"{_APPENDS}/{name}": rows for name, rows in appends.items()}
+        drafted |= {f"{_UPSERTS}/{name}": rows for name, rows in upserts.items()}
         with new_folder(self.spark, self._commit_folder(self.n_commits)) as draft:
-            self._write(draft, tables)
+            write_tables(draft, drafted)
         self._move_into_place(self.n_commits)
-        self._schemas |= {name: rows.schema for name, rows in tables.items()}
+        self._schemas |= {name: rows.schema for name, rows in {**appends, **upserts}.items()}
         self.n_commits += 1
 
-    def _write(self, draft: str, tables: Mapping[str, DataFrame]) -> None:
-        write_tables(draft, tables)
-
     def _read_commits(self, table: str) -> DataFrame:
         known = self._schemas.get(table)
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -78,7 +80,9 @@ class Warehouse:
         return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_free)
 
     def _move_into_place(self, number: int) -> None:
-        folder = self._commit_folder(number)
-        for name in sorted(filesystem.child_names(self.spark, folder)):
-            partition = f"{self.root}/{name}/{COMMIT_NO}={number}"
-            filesystem.rename(self.spark, f"{folder}/{name}", partition)
+        """Upserts go last, so that no reader sees a status before the rows that it speaks of."""
+        for part in (_APPENDS, _UPSERTS):
+            folder = f"{self._commit_folder(number)}/{part}"
+            for name in filesystem.child_names(self.spark, folder):
+                partition = f"{self.root}/{name}/{COMMIT_NO}={number}"
+                filesystem.rename(self.spark, f"{folder}/{name}", partition)

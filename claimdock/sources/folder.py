@@ -17,7 +17,8 @@ from claimdock.scratch import stage, stage_counting
 from claimdock.settings import PART_BYTES
 from claimdock.sources import file_tasks
 
-_TASK_BYTES = 128 * 1024**2
+_MIN_TASK_BYTES = 1024**2
+_MAX_TASK_BYTES = 128 * 1024**2
 
 # Opening a file is reckoned to cost as much as reading this many bytes.
 _OPEN_COST_BYTES = 64 * 1024
@@ -30,14 +31,19 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return stage(one_task.mapInArrow(lambda _: list_files(folder), file_tasks.LISTING_SCHEMA))
 
 
+def _tasks_for(listing: DataFrame) -> int:
+    """Spark sees only the short rows that name the files, so it cannot size the tasks itself."""
+    work = listing.selectExpr(f"coalesce(sum(size_bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
+    n_cores = listing.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n_cores, work // _MIN_TASK_BYTES), work // _MAX_TASK_BYTES)
+
+
 class FolderScan:
     """The files of a listing, measured and ready to be cut; `files` has `read_failure` added."""
 
     def __init__(self, listing: DataFrame):
-        spark = listing.sparkSession
-        size = PART_BYTES.of(spark)
-        work = listing.selectExpr(f"coalesce(sum(size_bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
-        self._n_tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+        size = PART_BYTES.of(listing.sparkSession)
+        self._n_tasks = _tasks_for(listing)
         parts = listing.selectExpr(
             "file_id",
             "file_path",

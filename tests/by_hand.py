@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
@@ -57,9 +58,22 @@ def number_of(text: str, whole: int | None, fraction: int | None) -> int | float
     return int(spelled)
 
 
-def value_of(field: Field, record: str) -> str | int | float | None:
+def zoned_number_of(text: str, whole: int | None, fraction: int | None) -> int | Decimal | None:
+    """Like `number_of`, for a number whose last character may carry its sign."""
+    if not text:
+        return None
+    for sign, punches in (("+", "{ABCDEFGHI"), ("-", "}JKLMNOPQR")):
+        if text[-1] in punches:
+            text = f"{sign}{text[:-1]}{punches.index(text[-1])}"
+    if not re.fullmatch("[-+]?[0-9]+", text):
+        raise ValueError(text)
+    return number_of(text, None, None) if whole is None else Decimal(f"{text}e-{fraction}")
+
+
+def value_of(field: Field, record: str, signed: bool) -> str | int | float | Decimal | None:
     text = record[field.start_pos - 1 :][: field.width].strip(_SPACE)
-    return number_of(text, field.whole_digits, field.fraction_digits) if field.is_number else text
+    read = zoned_number_of if signed else number_of
+    return read(text, field.whole_digits, field.fraction_digits) if field.is_number else text
 
 
 def sound_rows(content: bytes, layout: Layout, kind: str) -> dict[int, dict]:
@@ -71,7 +85,7 @@ def sound_rows(content: bytes, layout: Layout, kind: str) -> dict[int, dict]:
         full = found.record + (found.header_number if kind == "detail" else "")
         fields = layout.fields_of(_KIND_OF[full[0]])
         try:
-            values = {field.name: value_of(field, full) for field in fields}
+            values = {f.name: value_of(f, full, layout.signed_numbers) for f in fields}
         except ValueError:
             continue
         if full.isascii():

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import unicodedata
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -36,14 +37,19 @@ def number_texts(width: int) -> list[str]:
     return sorted(found | {"-" + "1" * (width - 1), "9" * width, "-" + "0" * (width - 2) + "}"})
 
 
+PLAIN_SPECS = "2:i 8:i 19:i 8:6,2 4:4,0 3:1,2 5:0,5 4:6,2 7:3,4 22:20,2".split()
+SIGNED_SPECS = "2:i 19:i 8:6,2 4:4,0 3:0,5 22:20,2".split()
+
+
 @pytest.mark.parametrize(
-    "spec", ["2:i", "8:i", "19:i", "8:6,2", "4:4,0", "3:1,2", "5:0,5", "4:6,2", "7:3,4", "22:20,2"]
+    ("spec", "signed"),
+    [*((spec, False) for spec in PLAIN_SPECS), *((spec, True) for spec in SIGNED_SPECS)],
 )
-def test_a_number_is_stored_or_rejected_as_by_hand(spark, spec):
+def test_a_number_is_stored_or_rejected_as_by_hand(spark, spec, signed):
     width = int(spec.split(":")[0])
     rest = f"code:1 rest:{10 + width}"
     sheets = {HEADER: f"code:1 sender:10 x:{spec}", DETAIL: f"{rest} sender:10", TRAILER: rest}
-    layout, _ = made_up.parse_layout(sheets, 11 + width)
+    layout = replace(made_up.parse_layout(sheets, 11 + width)[0], signed_numbers=signed)
     content = "".join("0" * 11 + number.ljust(width) for number in number_texts(width))
     file = spark.createDataFrame(pa.table({"file_name": ["f"], "text": [content]}))
     checked = check_records(split_texts(file, layout.record_length), layout)

@@ -183,4 +183,4 @@ def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     assert set(pq.read_table(result)["place"].to_pylist()) == {1, 2}
     assert cli.main([*job, "--set", "size=2"], spark) == 2
     assert cli.main(["jobs"], spark) == 0
-    assert "Draw a repeatable sample" in capsys.readouterr().out
+    assert "for a check by hand" in capsys.readouterr().out

@@ -54,17 +54,18 @@ def test_a_commit_that_fails_stores_nothing(spark, open_store):
 def test_a_crash_while_a_commit_is_moved_into_place_is_made_good(spark, tmp_path, monkeypatch):
     rename = filesystem.rename
 
-    def crash_at_second_table(session, source, target):
-        if "second.parquet" in target:
-            raise KeyboardInterrupt
+    def crash_after_first_table(session, source, target):
         rename(session, source, target)
+        if ".parquet" in target:
+            raise KeyboardInterrupt
 
+    rows = rows_of(spark, (1, "x"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(filesystem, "rename", crash_at_second_table)
-        tables = dict.fromkeys(["first", "second"], rows_of(spark, (1, "x")))
-        Warehouse(spark, str(tmp_path)).commit(tables)
+        patch.setattr(filesystem, "rename", crash_after_first_table)
+        Warehouse(spark, str(tmp_path)).commit({"rows": rows}, {"ledger": rows})
+    assert sorted(os.listdir(tmp_path)) == ["_commits", "rows.parquet"]
     reopened = Warehouse(spark, str(tmp_path))
-    assert_rows(reopened.read("first").union(reopened.read("second")), [(1, "x")] * 2)
+    assert_rows(reopened.read("rows").union(reopened.read("ledger")), [(1, "x")] * 2)
 
 
 def test_of_two_writers_only_one_commits(spark, tmp_path):
