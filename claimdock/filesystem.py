@@ -19,6 +19,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is missing."""
     system, path = _resolve(spark, folder)

@@ -14,23 +14,29 @@ from claimdock.operators.records import (
     split_spans,
     split_texts,
 )
+from claimdock.scratch import stage
 from claimdock.settings import NAMED_FILES, PART_BYTES
 
 _SIZE = "sum(length(line_bytes)) as size_bytes"
 
 
 class LineScan:
-    """The files of a line table, or just those in `listing`."""
+    """The files of a line table, or just those in `listing`.
+
+    The lines are read twice: once to measure the files, and once to cut them.
+    """
 
     def __init__(self, lines: DataFrame, listing: DataFrame | None = None):
         self._lines = lines
         self._listing = listing
+        self._sizes: DataFrame | None = None
 
     @functools.cached_property
     def files(self) -> DataFrame:
         """One row per file, with `size_bytes`, `read_failure` and `first_bad_line`."""
         bad_line = "min(bad_line) as first_bad_line"
-        files = aggregate(decode_lines(self._lines), ["file_id"], _SIZE, bad_line)
+        measured = aggregate(decode_lines(self._lines), ["file_id"], _SIZE, bad_line)
+        files = self._sizes = stage(measured)
         if self._listing is not None:
             files = self._listing.join(files, "file_id", "left")
         return files.selectExpr(
@@ -62,7 +68,7 @@ class LineScan:
     def _large_ids(self) -> list[int]:
         """The files that are too large for one row; one more than can be named means 'many'."""
         spark = self._lines.sparkSession
-        sizes = aggregate(self._lines, ["file_id"], _SIZE)
+        sizes = aggregate(self._lines, ["file_id"], _SIZE) if self._sizes is None else self._sizes
         large = sizes.where(f"size_bytes > {PART_BYTES.of(spark)}")
         return [row.file_id for row in large.take(NAMED_FILES.of(spark) + 1)]
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimdock import filesystem
 from claimdock.layout import COMMIT_NO, KINDS, Kind
 from claimdock.operators.grouping import first_per_key
 
@@ -62,14 +62,12 @@ def read_claim_tables(spark: SparkSession, data_dir: str) -> dict[Kind, DataFram
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that takes up each of its files once, however old."""
-    # The file source accepts a single file only if it is named by a pattern.
-    escaped = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
-    return (
-        spark.readStream.schema(_read(spark, data_dir, name).schema)
-        .option("maxFileAge", "36500d")
-        .parquet(table_path(escaped, f"{{{name}}}"))
-        .drop(COMMIT_NO)
-    )
+    reader = spark.readStream.schema(_read(spark, data_dir, name).schema)
+    path = table_path(data_dir, name)
+    if filesystem.is_file(spark, path):
+        # The file source accepts a single file only if it is named by a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
+    return reader.option("maxFileAge", "36500d").parquet(path).drop(COMMIT_NO)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

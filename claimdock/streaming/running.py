@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimdock.scratch import scratch_scope
 from claimdock.sinks.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Keep the state on disk and not in the heap, unless the session has made its own choice."""
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
+
 
 def run_stream(
     rows: DataFrame,
@@ -19,13 +37,13 @@ def run_stream(
 ) -> None:
     """Take up all that has arrived and stop, or with an `interval` such as '1 minute', go on."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    query = _start(writer, rows.sparkSession)
     try:
         query.awaitTermination()
     finally:

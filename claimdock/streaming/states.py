@@ -1,9 +1,8 @@
 """Running states of the status and claim streams.
 
 No row is ever too late for these, so none has a watermark and their state grows with their keys.
-On a cluster, keep it in RocksDB (`spark.sql.streaming.stateStore.providerClass`), as the command
-line does. All are sums and maxima, so order and batching of the arrivals do not matter, and Spark
-combines a hot key's rows before it shuffles them.
+All are sums and maxima, so order and batching of the arrivals do not matter, and Spark combines a
+hot key's rows before it shuffles them.
 """
 
 from __future__ import annotations

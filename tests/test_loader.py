@@ -13,6 +13,7 @@ from claimdock.layout import KINDS
 from claimdock.loader import Loader, RunSummary
 from claimdock.plans.folders import folder_records, folder_status
 from claimdock.plans.ledger import silent_loss_audit
+from claimdock.plans.streams import stream_load_completion
 from claimdock.streaming.ingest import now
 from tests import by_hand
 from tests.compare import assert_rows, dicts, tuples
@@ -104,6 +105,13 @@ def test_the_reports_run_on_the_warehouse(spark, loaded):
     assert findings["marked.txt"] == (1, "nothing_stored")
 
 
+def test_the_streams_run_on_the_warehouse(spark, loaded):
+    loads = dicts(stream_load_completion(spark, str(loaded.root / "warehouse")))
+    complete = {row["source_file_name"]: row["complete"] for row in loads}
+    assert complete["plain.txt"]
+    assert not complete["short tail.txt"]
+
+
 def test_a_folder_can_be_listed_by_record(spark, loaded, tmp_path):
     records = folder_records(spark, str(loaded.landing), str(tmp_path / "out"), record_length=9000)
     assert_rows(
