@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +16,12 @@ from claimdock.layout import LayoutError
 from claimdock.loader import Loader
 from claimdock.plans import all_jobs
 from claimdock.plans.folders import folder_status
+from claimdock.session import start_session
 from claimdock.streaming.ingest import ingest, now
 
-_SESSION_DEFAULTS = {
-    "spark.app.name": "claimdock",
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def _session(arguments: argparse.Namespace, settings: Mapping[str, str]) -> SparkSession:
-    builder = SparkSession.builder.config(map=_SESSION_DEFAULTS | settings)
-    return arguments.spark or builder.getOrCreate()
-
 
 def _loader(arguments: argparse.Namespace, config: LoaderConfig) -> Loader:
-    return Loader.from_config(_session(arguments, config.spark), config)
+    return Loader.from_config(arguments.spark or start_session(config.spark), config)
 
 
 def _moment(text: str) -> datetime:
@@ -80,7 +70,8 @@ def _job(arguments: argparse.Namespace) -> None:
             raise ConfigError(f"{arguments.name} has no option {name}")
         parse = {int: int, float: float, datetime: _moment}.get(type(parameters[name].default), str)
         options[name] = parse(text)
-    _hand_over(job(_session(arguments, {}), arguments.data_dir, **options), arguments)
+    spark = arguments.spark or start_session({})
+    _hand_over(job(spark, arguments.data_dir, **options), arguments)
 
 
 def _jobs(_: argparse.Namespace) -> None:

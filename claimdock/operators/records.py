@@ -51,11 +51,13 @@ def split_texts(texts: DataFrame, record_length: int | str) -> DataFrame:
         f"nullif(array_position(codes, '{HEADER.code}'), 0) as first_header",
         f"nullif(array_position(codes, '{DETAIL.code}'), 0) as first_detail",
     )
+    # Picking by index takes time in proportion to the batch, whereas `slice` copies every record.
+    indexes = "sequence(place, coalesce(get(starts, i + 1) - 1, size(records)))"
     batches = marked.selectExpr(
         *kept,
-        """inline(transform(starts, (place, i) -> struct(
+        f"""inline(transform(starts, (place, i) -> struct(
             cast(place as bigint) as batch_start,
-            slice(records, place, coalesce(get(starts, i + 1), size(records) + 1) - place) as batch,
+            transform({indexes}, index -> records[index - 1]) as batch,
             if(first_header < first_detail, null, first_detail) as first_orphan)))""",
     )
     has_header = f"startswith(batch[0], '{HEADER.code}')"

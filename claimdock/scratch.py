@@ -13,8 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.filesystem import folder_until_exit, temporary_folder
 
@@ -72,9 +71,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Stage `rows`, and count in the same pass those that meet each condition, or else all."""
-    observation = Observation()
-    counts = [F.expr(f"count_if({c}) as n_{i}") for i, c in enumerate(conditions or ["true"])]
-    staged = stage(rows.observe(observation, *counts))
-    found = observation.get
-    return staged, *(found[f"n_{i}"] for i in range(len(counts)))
+    """Stage `rows`, and count those that meet each condition, or else all."""
+    staged = stage(rows)
+    counts = (f"count_if({condition})" for condition in conditions or ["true"])
+    return staged, *staged.selectExpr(*counts).first()
