@@ -67,7 +67,7 @@ class JobRuns:
 
     def __init__(self, spark: SparkSession, data_dir: Path, out_root: Path):
         self.spark, self.data_dir, self.out_root = spark, data_dir, out_root
-        self.pool = ThreadPoolExecutor(4)
+        self.pool = ThreadPoolExecutor(3)
         self._runs: dict[str, Future] = {}
 
     def start(self, *names: str) -> None:
@@ -112,3 +112,21 @@ def on_sample(spark, samples, tmp_path_factory) -> Iterator[JobRuns]:
 @pytest.fixture(scope="session")
 def on_large_sample(spark, samples, tmp_path_factory) -> Iterator[JobRuns]:
     yield from _runs(spark, samples / "sf0.1", tmp_path_factory)
+
+
+def _awaited_jobs(item: pytest.Item) -> list[tuple[str, str]]:
+    """The `(fixture, job)` of a test that has the parameter `job`."""
+    job = item.callspec.params.get("job") if hasattr(item, "callspec") else None
+    return [(runs, job) for runs in ("on_odd", "on_sample") if job and runs in item.fixturenames]
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of job results go last, so that the jobs run in the background of the other tests."""
+    items.sort(key=lambda item: not {"on_odd", "on_sample"}.isdisjoint(item.fixturenames))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def _start_jobs_early(request) -> None:
+    for item in request.session.items:
+        for runs, job in _awaited_jobs(item):
+            request.getfixturevalue(runs).start(job)

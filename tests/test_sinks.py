@@ -56,7 +56,7 @@ def test_a_crash_while_a_commit_is_moved_into_place_is_made_good(spark, tmp_path
 
     def crash_after_first_table(session, source, target):
         rename(session, source, target)
-        if ".parquet" in target:
+        if target.startswith(str(tmp_path)) and ".parquet" in target:
             raise KeyboardInterrupt
 
     rows = rows_of(spark, (1, "x"))
