@@ -108,11 +108,13 @@ def total_before(
     """Add `total_before`: the sum of `value` over the earlier rows, by default their number.
 
     `order` may be sparse or composite, since the blocks are sampled ranges of it. They are staged
-    so that both halves of the fold see the same ranges.
+    so that both halves of the fold see the same ranges. Rows that fit one block need no summaries.
     """
     staged, n_rows = stage_counting(rows)
+    block = "spark_partition_id() as block"
     if n_rows <= BLOCK_ROWS.of(rows.sparkSession):
-        running = f"coalesce(sum({value}) {_window(keys, order, _EARLIER)}, 0) as total_before"
-        return staged.coalesce(1).selectExpr("*", running)
-    ranges = staged.repartitionByRange(*order).selectExpr("*", "spark_partition_id() as block")
-    return fold_in_order(stage(ranges), keys, order, {"total_before": total(value)}).drop("block")
+        earlier = _window([*keys, "block"], order, _EARLIER)
+        running = f"coalesce(sum({value}) {earlier}, 0) as total_before"
+        return staged.coalesce(1).selectExpr("*", block).selectExpr("* except (block)", running)
+    ranges = stage(staged.repartitionByRange(*order).selectExpr("*", block))
+    return fold_in_order(ranges, keys, order, {"total_before": total(value)}).drop("block")

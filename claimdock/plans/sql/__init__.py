@@ -30,6 +30,10 @@ def with_terms(statement: str) -> str:
     return "WITH " + ",\n".join([*views, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"
 
 
+def statement_of(job: str) -> str:
+    return with_terms((_FOLDER / f"{job}.sql").read_text(encoding="utf-8"))
+
+
 def statements() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    return {name: with_terms(statement) for name, statement in _texts(_FOLDER).items()}
+    return {job: statement_of(job) for job in _texts(_FOLDER)}

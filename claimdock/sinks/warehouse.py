@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimdock import filesystem
 from claimdock.layout import COMMIT_NO
 from claimdock.sinks.folders import new_folder, write_tables
-from claimdock.sources.tables import latest_versions, table_path
+from claimdock.sources.tables import has_table, latest_versions, table_path
 
 _APPENDS = "appends"
 _UPSERTS = "upserts"
@@ -33,7 +33,7 @@ class Warehouse:
             self._move_into_place(self.n_commits - 1)
 
     def has(self, table: str) -> bool:
-        return filesystem.exists(self.spark, table_path(self.root, table))
+        return has_table(self.spark, self.root, table)
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """The rows that were appended to a table, from commit `since` on."""

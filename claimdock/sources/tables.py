@@ -50,6 +50,10 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return filesystem.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a plain folder or of the loader's warehouse."""
     rows = _read(spark, data_dir, name)

@@ -9,15 +9,26 @@ import pytest
 
 from claimdock import cli
 from claimdock.config import ConfigError, read_config
-from claimdock.layout import KINDS
+from claimdock.layout import KINDS, LayoutError
 from claimdock.loader import Loader, RunSummary
 from claimdock.plans.folders import folder_records, folder_status
 from claimdock.plans.ledger import silent_loss_audit
+from claimdock.plans.loading import header_load
 from claimdock.plans.streams import stream_load_completion
 from claimdock.streaming.ingest import now
 from tests import by_hand
 from tests.compare import assert_rows, dicts, tuples
-from tests.made_up import LAYOUT, LAYOUT_ROWS, ODD_FILES, detail, header, lines, trailer
+from tests.made_up import (
+    LAYOUT,
+    LAYOUT_ROWS,
+    ODD_FILES,
+    detail,
+    header,
+    lines,
+    odd_tables,
+    trailer,
+    write_tables,
+)
 
 FAILING = {"undecodable.txt", "tiny undecodable.txt", "orphan.txt", "no header.txt"}
 ONE_CLAIM = lines(header(), detail(1), trailer(1))
@@ -145,6 +156,26 @@ def test_a_watched_folder_takes_later_files_and_redeliveries_once(spark, tmp_pat
     assert (site.archive / "a.txt").read_bytes() == ONE_CLAIM
 
 
+def test_a_new_warehouse_goes_on_from_tables_that_it_takes_over(spark, odd_dir, tmp_path):
+    site = Site(tmp_path, f'initial_claims = "{odd_dir}"\ninitial_ledger = "{odd_dir}"')
+    site.deliver({"new.txt": ONE_CLAIM})
+    site.loader(spark)
+    assert cli.main(["load", site.config], spark) == 0
+    *old, new = sorted(site.table("claim_details"), key=lambda row: row["record_id"])
+    assert [row["record_id"] for row in old] == sorted(
+        row["record_id"] for row in odd_tables()["claim_details"]
+    )
+    assert (new["source_file_name"], new["rec_no"]) == ("new.txt", 2)
+    assert site.loader(spark).ledger().count() == len(odd_tables()["file_ledger"]) + 1
+
+
+def test_one_kind_is_not_loaded_by_a_layout_that_its_table_does_not_fit(spark, tmp_path):
+    retyped = [LAYOUT_ROWS[0] | {"conversion": "text"}, *LAYOUT_ROWS[1:]]
+    data_dir = write_tables(tmp_path, {"claim_layout": retyped, "claim_headers": []})
+    with pytest.raises(LayoutError, match="does not fit the header table"):
+        header_load(spark, str(data_dir))
+
+
 def test_an_invalid_layout_is_refused_before_anything_is_written(spark, tmp_path, capsys):
     site = Site(tmp_path)
     site.deliver({"a.txt": ONE_CLAIM})

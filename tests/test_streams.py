@@ -43,7 +43,7 @@ def after_waves(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_three_starts_give_what_one_batch_would(job, after_waves, odd_dir):
-    assert_same_table(after_waves[job].result(), run_sql(sql.statements()[job], odd_dir))
+    assert_same_table(after_waves[job].result(), run_sql(sql.statement_of(job), odd_dir))
 
 
 @pytest.mark.parametrize("job", ["stream_ledger_status", "stream_current_claims"])
@@ -65,4 +65,4 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
         return start()
 
     result = run_in_waves(spark, job, tmp_path, 2, crash_then_restart)
-    assert_same_table(result, run_sql(sql.statements()[job], odd_dir))
+    assert_same_table(result, run_sql(sql.statement_of(job), odd_dir))
