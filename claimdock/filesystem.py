@@ -36,7 +36,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a name that must still be free."""
     system, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
-    if system.exists(target_path):
+    if exists(spark, target):
         raise FileExistsError(target)
     system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):

@@ -73,19 +73,24 @@ def _similar_models(shared: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _with_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """A pair of models stands for all pairs of their copies, and those are the result itself.
+
+    Few rows may thus become very many, so they are spread over the cores halfway.
+    """
+    of_a, of_b = (sets.selectExpr(f"model as {s}", f"struct(name, size) as set_{s}") for s in "ab")
+    n_cores = sets.sparkSession.sparkContext.defaultParallelism
+    halfway = salted_join(of_a, pairs, ["a"], "inner", ["set_a"]).repartition(n_cores, "set_a")
+    return salted_join(halfway, of_b, ["b"], "inner", ["set_a"]).where("a != b or set_a < set_b")
+
+
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """From `(name, item)` to `(a, b, n_a, n_b, similarity)` for all pairs a < b that reach it."""
     members = stage(members.distinct())
     sets = _with_models(members)
     copied = sets.where("name != model").selectExpr("model as a", "model as b", "1d as similarity")
-    pairs = stage(
-        union_all([_similar_models(_shared_items(members, sets), threshold), copied.distinct()])
-    )
-    # Each pair of models stands for all pairs of their copies, and those are the result itself.
-    for side in "ab":
-        copies = sets.selectExpr(f"model as {side}", f"struct(name, size) as set_{side}")
-        pairs = salted_join(copies, pairs, [side], "inner", [f"set_{side}"])
-    return pairs.where("a != b or set_a < set_b").selectExpr(
+    pairs = union_all([_similar_models(_shared_items(members, sets), threshold), copied.distinct()])
+    return _with_copies(stage(pairs), sets).selectExpr(
         "least(set_a, set_b).name as a",
         "greatest(set_a, set_b).name as b",
         "least(set_a, set_b).size as n_a",

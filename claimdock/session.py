@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.app.name": "claimdock",
     "spark.ui.enabled": "false",
@@ -16,4 +17,9 @@ _DEFAULTS = {
 
 
 def start_session(settings: Mapping[str, str]) -> SparkSession:
-    return SparkSession.builder.config(map={**_DEFAULTS, **settings}).getOrCreate()
+    spark = SparkSession.builder.config(map={**_DEFAULTS, **settings}).getOrCreate()
+    context = spark.sparkContext
+    # A stream keeps a state store per shuffle partition, and 200 are far too many for one machine.
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, str(context.defaultParallelism))
+    return spark

@@ -149,3 +149,19 @@ def test_staging_uses_the_sessions_checkpoint_folder_and_a_scope_cleans_up(spark
         assert len(os.listdir(tmp_path)) == 2
     assert len(os.listdir(tmp_path)) == 1
     assert kept.count() == 3
+
+
+def test_a_writer_that_loses_the_race_for_a_name_is_told(spark, tmp_path, monkeypatch):
+    (tmp_path / "draft").mkdir()
+    target, exists = tmp_path / "target", filesystem.exists
+
+    def taken_right_after_the_check(session, location):
+        found = exists(session, location)
+        if location == str(target):
+            (target / "theirs").mkdir(parents=True)
+        return found
+
+    monkeypatch.setattr(filesystem, "exists", taken_right_after_the_check)
+    with pytest.raises(FileExistsError):
+        filesystem.rename(spark, str(tmp_path / "draft"), str(target))
+    assert (target / "theirs").is_dir()

@@ -66,3 +66,11 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
 
     result = run_in_waves(spark, job, tmp_path, 2, crash_then_restart)
     assert_same_table(result, run_sql(sql.statement_of(job), odd_dir))
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    streams.stream_load_completion(session, str(odd_dir), str(tmp_path))
+    assert list((tmp_path / "_checkpoint" / "state").rglob("*.sst"))
+    assert session.conf.getAll == before
