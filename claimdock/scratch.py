@@ -12,11 +12,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimdock.filesystem import folder_until_exit, temporary_folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -62,16 +66,47 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files behind each write of the block as soon as that write has ended.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs the disk
+    of all its steps together.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def _write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
+    return _write_table(rows, _staging_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage `rows` for one block only, after which the table is removed."""
     spark = rows.sparkSession
-    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_folder(spark, f"{_staging_folder(spark)}/brief") as folder:
+        yield _write_table(rows, folder)
+
+
+def stage_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Stage `rows`, and compute aggregates over all of them while they are written."""
+    measured = Observation()
+    named = (F.expr(aggregate).alias(f"_{n}") for n, aggregate in enumerate(aggregates))
+    return stage(rows.observe(measured, *named)), *measured.get.values()
 
 
 def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
     """Stage `rows`, and count those that meet each condition, or else all."""
-    staged = stage(rows)
-    counts = (f"count_if({condition})" for condition in conditions or ["true"])
-    return staged, *staged.selectExpr(*counts).first()
+    return stage_measuring(rows, *(f"count_if({test})" for test in conditions or ["true"]))
