@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimdock.llm.documents import DOC_KEY, TEXT, ascii_lower, look_up, pack, unpack, words_of
+from claimdock.llm.documents import DOC_KEY, look_up, pack, unpack
 from claimdock.llm.line_sets import SET_DIGEST, line_sets
 from claimdock.llm.set_join import earlier_matches
 from claimdock.operators.grouping import aggregate
@@ -49,31 +52,39 @@ def _repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _words_of_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    places = aggregate(
-        sets.join(wanted, "set_id", "left_semi"),
-        ["doc_key"],
-        "collect_list(struct(set_id, line_no)) as places",
-    )
+def _first_lines(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`set_id` and as `line` the `place` and `bytes` of the first line of each of the sets."""
+    wanted = aggregate(sets, ["doc_key"], "collect_list(struct(set_id, line_no)) as wanted")
+    line = "struct(struct(doc_key, line_no) as place, binary(lines[line_no]) as bytes) as line"
     return (
-        docs.selectExpr(f"{DOC_KEY} as doc_key", f"{TEXT} as text")
-        .join(places, "doc_key")
-        .dropDuplicates(["doc_key"])
-        .selectExpr("places", r"split(text, r'\n') as lines")
-        .selectExpr("lines", "inline(places)")
-        .selectExpr("set_id", "lines[line_no] as line")
-        .selectExpr("set_id", f"array_distinct({words_of(ascii_lower('line'))}) as tokens")
+        docs.selectExpr(f"{DOC_KEY} as doc_key", "text")
+        .join(wanted, "doc_key")
+        .selectExpr("doc_key", "wanted", r"split(text, r'\n') as lines")
+        .selectExpr("doc_key", "lines", "inline(wanted)")
+        .selectExpr("set_id", line)
+        .distinct()
     )
 
 
-def _near_repeats(docs: DataFrame, sets: DataFrame, threshold: Fraction, n_waves: int) -> DataFrame:
-    """The first lines of those sets that are similar to an earlier set."""
-    matches = earlier_matches(
-        sets, lambda wanted: _words_of_sets(docs, sets, wanted), threshold, n_waves
-    )
-    origins = sets.selectExpr("set_id as earlier", "struct(doc_key, line_no) as origin")
-    traced = look_up(matches, origins, "earlier", "set_id")
-    return traced.join(sets, "set_id").select("doc_key", "line_no", "origin")
+def _is_similar(one: str, other: str, threshold: Fraction) -> Column:
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        sets = ((set(line.lower().split()) for line in side.to_pylist()) for side in (ones, others))
+        return pa.array((len(a & b) >= threshold * len(a | b) for a, b in zip(*sets)), pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")(one, other)
+
+
+def _verify(docs: DataFrame, sets: DataFrame, threshold: Fraction, pairs: DataFrame) -> DataFrame:
+    """The first lines of the `later` sets whose words are truly like those of an `earlier` one."""
+    involved = pairs.selectExpr("explode(array(later, earlier)) as set_id").distinct()
+    with staged_briefly(_first_lines(docs, sets.join(involved, "set_id", "left_semi"))) as lines:
+        similar = (
+            look_up(pairs.distinct(), lines.toDF("earlier", "theirs"), "earlier", "later")
+            .join(lines.toDF("later", "own"), "later")
+            .where(_is_similar("own.bytes", "theirs.bytes", threshold))
+        )
+        keys = ["later", "own.place.doc_key as doc_key", "own.place.line_no as line_no"]
+        return stage(aggregate(similar, keys, "min(theirs.place) as origin"))
 
 
 def duplicate_lines(
@@ -91,7 +102,8 @@ def duplicate_lines(
         with staged_briefly(line_sets(docs, exact, n_cells)) as lines:
             sets = tables.enter_context(staged_briefly(_distinct_sets(lines)))
             repeats = stage(_repeats(lines, sets))
-        return repeats.unionByName(stage(_near_repeats(docs, sets, exact, n_waves)))
+        near = earlier_matches(sets, partial(_verify, docs, sets, exact), exact, n_waves)
+    return repeats.unionByName(near.drop("later"))
 
 
 def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8, **options) -> DataFrame:

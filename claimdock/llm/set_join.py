@@ -18,14 +18,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.documents import look_up
 from claimdock.operators.grouping import aggregate, union_all
 from claimdock.operators.joins import salted_join
-from claimdock.scratch import stage, stage_counting, staged_briefly
+from claimdock.scratch import stage, staged_briefly
 
 PARITIES = ("parity_0", "parity_1")
 
-_LEADER_KEYS = 3
+# These steer the search for quick matches in crowds, and do not change what is found in the end.
+_CROWD_KEYS = 3
+_CROWD_SAMPLING = 8
+_CROWD_BLOCK_ROWS = 256
+_NEIGHBOURS = 32
 
 
 def prefix_sizes(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -38,21 +41,42 @@ def _at_least(share: Fraction, of: str) -> str:
     return f"(({of}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
 
 
-def _leader_pairs(sets: DataFrame) -> DataFrame:
-    """Pair each set with the earliest that has two of its last prefix tokens side by side, too.
+def _differences(one: str, other: str) -> str:
+    """SQL for a lower bound on the number of tokens that only one of two sets has."""
+    return f"({' + '.join(f'bit_count({one}.{p} ^ {other}.{p})' for p in PARITIES)})"
 
-    In a group of near copies nearly every member matches such a leader. That takes one comparison
-    each, where the join proper would compare all pairs.
+
+def _crowd_members(sets: DataFrame) -> DataFrame:
+    """The sets that share two neighbouring prefix tokens with many others, in bounded blocks."""
+    places = f"sequence(greatest(size(prefix) - {_CROWD_KEYS}, 1), greatest(size(prefix) - 1, 1))"
+    keyed = sets.selectExpr("*", f"explode({places}) as place").selectExpr(
+        "* except (prefix, place)", "xxhash64(prefix[place - 1], get(prefix, place)) as crowd"
+    )
+    sampled = keyed.where(f"xxhash64(set_id) % {_CROWD_SAMPLING} = 0")
+    crowds = stage(aggregate(sampled, ["crowd"], "count(*) as n").where("n > 2"))
+    n_blocks = f"n * {_CROWD_SAMPLING} div {_CROWD_BLOCK_ROWS} + 1"
+    return salted_join(keyed, crowds, ["crowd"], "inner", ["set_id"]).selectExpr(
+        "*", f"pmod(xxhash64(crowd, set_id), {n_blocks}) as block"
+    )
+
+
+def _likely_pairs(sets: DataFrame) -> DataFrame:
+    """Pair each set in a crowd with the one that looks most like it among a few just before it.
+
+    In a group of near copies that finds a match for nearly every member, at one comparison each,
+    where the join proper would list all pairs.
     """
-    places = f"sequence(greatest(size(prefix) - {_LEADER_KEYS}, 1), greatest(size(prefix) - 1, 1))"
-    keyed = (
-        sets.selectExpr("set_id", "prefix", f"explode({places}) as place")
-        .selectExpr("set_id", "xxhash64(prefix[place - 1], get(prefix, place)) as tokens")
+    before = f"order by set_id rows between {_NEIGHBOURS} preceding and 1 preceding"
+    distance = f"{_differences('own', 'other')} / (own.size + other.size)"
+    scored = f"transform(others, other -> struct({distance} as distance, other.set_id as set_id))"
+    nearest = (
+        _crowd_members(sets)
+        .withColumn("own", F.struct("set_id", "size", *PARITIES))
+        .selectExpr("own", f"collect_list(own) over (partition by crowd, block {before}) as others")
+        .where("size(others) > 0")
+        .selectExpr("own.set_id as later", f"array_min({scored}) as nearest")
     )
-    groups = aggregate(keyed, ["tokens"], "min(set_id) as leader", "count(*) as n")
-    leaders = groups.where("n > 2").select("tokens", "leader")
-    led = salted_join(keyed, leaders, ["tokens"], "inner", ["set_id"]).where("leader < set_id")
-    return aggregate(led, ["set_id as later"], "min(leader) as earlier")
+    return aggregate(nearest, ["later"], "min(nearest).set_id as earlier")
 
 
 def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -65,13 +89,13 @@ def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _filtered_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that pass all filters and whose later set has no match yet."""
-    overlap = _at_least(threshold / (1 + threshold), "a.size + b.size")
-    differences = " + ".join(f"bit_count(a.{parity} ^ b.{parity})" for parity in PARITIES)
+    shared, whole = f"{threshold.numerator}L", f"{threshold.denominator}L"
     filters = (
         "a.token = b.token",
-        f"least(a.size, b.size) >= {_at_least(threshold, 'greatest(a.size, b.size)')}",
-        f"least(a.rest, b.rest) >= {overlap}",
-        f"{differences} <= a.size + b.size - 2 * ({overlap})",
+        f"a.size * {whole} >= b.size * {shared} and b.size * {whole} >= a.size * {shared}",
+        f"least(a.rest, b.rest) * ({whole} + {shared}) >= (a.size + b.size) * {shared}",
+        f"{_differences('a', 'b')} * ({whole} + {shared}) "
+        f"<= (a.size + b.size) * ({whole} - {shared})",
         "if(b.settled, b.set_id < a.set_id, (b.size, b.set_id) < (a.size, a.set_id))",
     )
     # The smaller set of a pair is found by a shorter prefix. Settled sets look nothing up, so they
@@ -85,41 +109,22 @@ def _filtered_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _verified(
-    candidates: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], threshold: Fraction
-) -> DataFrame:
-    """`(set_id, earlier)` for each later set with a candidate that is truly similar."""
-    pairs, n_pairs = stage_counting(candidates)
-    if not n_pairs:
-        return pairs.selectExpr("later as set_id", "earlier")
-    wanted = pairs.selectExpr("explode(array(later, earlier)) as set_id").distinct()
-    with staged_briefly(tokens_of(wanted)) as tokens:
-        theirs = tokens.selectExpr("set_id as earlier", "tokens as theirs")
-        own = tokens.selectExpr("set_id as later", "tokens as own")
-        overlap = _at_least(threshold / (1 + threshold), "size(own) + size(theirs)")
-        similar = (
-            look_up(pairs, theirs, "earlier", "later")
-            .join(own, "later")
-            .where(f"size(array_intersect(own, theirs)) >= {overlap}")
-        )
-        return stage(aggregate(similar, ["later as set_id"], "min(earlier) as earlier"))
-
-
 def earlier_matches(
-    sets: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], threshold: Fraction, n_waves: int
+    sets: DataFrame, verify: Callable[[DataFrame], DataFrame], threshold: Fraction, n_waves: int
 ) -> DataFrame:
-    """`(set_id, earlier)` for every set that is similar to an earlier one, with one such set.
+    """One row for every set that is similar to an earlier one.
 
-    `tokens_of` gives the true `tokens` for a table of `set_id`s; only candidates are asked for. The
-    tokens are joined in `n_waves` parts, one after the other, which divides the disk that it takes.
+    `verify` takes candidate pairs `(later, earlier)`, and returns a staged table with one row, keyed
+    by `later`, for each set that has a true match among them. The tokens are joined in `n_waves`
+    parts, one after the other, which divides the disk that it takes.
     """
     sets = sets.where("size(prefix) > 0").select("set_id", "size", *PARITIES, "prefix")
-    settled = _verified(_leader_pairs(sets), tokens_of, threshold)
-    flagged = sets.join(settled, "set_id", "left").withColumn("settled", F.isnotnull("earlier"))
-    with staged_briefly(flagged.drop("earlier")) as flagged:
-        entries = _entries(flagged, threshold)
+    settled = verify(stage(_likely_pairs(sets)))
+    marks = settled.selectExpr("later as set_id", "true as settled")
+    with staged_briefly(sets.join(marks, "set_id", "left").fillna(False, "settled")) as marked:
+        entries = _entries(marked, threshold)
         waves = [
             stage(_filtered_pairs(entries.where(f"pmod(token, {n_waves}) = {wave}"), threshold))
             for wave in range(n_waves)
         ]
-    return settled.unionByName(_verified(union_all(waves).distinct(), tokens_of, threshold))
+    return settled.unionByName(verify(union_all(waves)))
