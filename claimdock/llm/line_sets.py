@@ -13,11 +13,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from claimdock.llm.batches import Words, distinct_pairs, offsets_of, ranges, run_starts, text_slices
-from claimdock.llm.documents import DOC_KEY, TEXT
+from claimdock.llm.batches import (
+    Words,
+    distinct_pairs,
+    offsets_of,
+    ranges,
+    run_starts,
+    sizes_of,
+    spans,
+    text_slices,
+)
+from claimdock.llm.documents import DOC_KEY
 from claimdock.llm.set_join import PARITIES, prefix_sizes
 
 # Lines with the same words agree in these 192 bits, and no others do.
@@ -28,24 +36,50 @@ _LINE_SCHEMA = (
     + ", ".join(f"{name} bigint" for name in SET_DIGEST)
 )
 _BLOCK_CELLS = 4096
+_HASHED_BYTES = 128 * 1024
 _STEPS_PER_DOUBLING = 5
 
+# Only bytes are looked at here, so a text need not be valid UTF-8.
+_TEXT = "coalesce(text, '') as text"
+
+# The multipliers of the SplitMix64 finaliser.
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        values ^= values >> 31
+        values *= np.uint64(multiplier)
+    return values ^ values >> 31
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.from_texts(pc.ascii_lower(texts))
+def _word_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word of the texts, with A-Z lower-cased, eight bytes to a step."""
+    joined = b" ".join([*texts.cast(pa.large_binary()).to_pylist(), b" " * 8]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    places, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    n_left = (ends - places).view(np.uint64)
+    hashes, unfinished = n_left * np.uint64(_MIXERS[0]), np.arange(len(places))
+    while len(unfinished):
+        own_bytes = eights[places] << 64 - 8 * np.minimum(n_left, 8)
+        hashes[unfinished] = _mixed(hashes[unfinished] ^ own_bytes)
+        longer = np.flatnonzero(n_left > 8)
+        unfinished, places, n_left = unfinished[longer], places[longer] + 8, n_left[longer] - 8
+    return hashes
+
+
+def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
+    return ((hashes & 0xFFFFFFFF) * n_cells >> 32).view(np.int64)
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
     """Count a partition's words, and give the filled cells of each block of the table as a row."""
     counts = np.zeros(n_cells, np.int64)
-    for batch in text_slices(batches):
-        words = _words(batch["text"])
-        np.add.at(counts, _hashes(words.vocabulary) % n_cells, np.bincount(words.ids))
+    for batch in batches:
+        for span in spans(sizes_of(batch["text"]), _HASHED_BYTES):
+            np.add.at(counts, _cells(_word_hashes(batch["text"][span]), n_cells), 1)
     filled = np.flatnonzero(counts)
     blocks, cells = np.divmod(filled, _BLOCK_CELLS)
     starts = run_starts(blocks)
@@ -79,7 +113,7 @@ def _grade_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def frequency_grades(docs: DataFrame, n_cells: int) -> np.ndarray:
     """One byte per cell, which grows with its count and is zero for a count of at most one."""
     blocks = (
-        docs.selectExpr(f"{TEXT} as text")
+        docs.selectExpr(_TEXT)
         .mapInArrow(
             lambda batches: _count_cells(batches, n_cells),
             "block bigint, cells array<smallint>, counts array<bigint>",
@@ -96,10 +130,10 @@ def frequency_grades(docs: DataFrame, n_cells: int) -> np.ndarray:
 def _describe(batch: pa.RecordBatch, grades: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     lines = pc.split_pattern(batch["text"], "\n")
     n_lines = pc.list_value_length(lines).to_numpy()
-    words = _words(lines.flatten())
+    words = Words.from_texts(pc.ascii_lower(lines.flatten()))
 
-    hashes = _hashes(words.vocabulary)
-    grade = grades[hashes % len(grades)]
+    hashes = _word_hashes(words.vocabulary)
+    grade = grades[_cells(hashes, len(grades))]
     by_rarity = np.argsort(grade.astype(np.uint64) << 56 | hashes >> 8)
     rank = np.empty_like(by_rarity)
     rank[by_rarity] = np.arange(len(rank))
@@ -138,5 +172,5 @@ def line_sets(docs: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_describe(batch, grades.value, threshold) for batch in text_slices(batches))
 
-    keyed = docs.selectExpr(f"{DOC_KEY} as doc_key", f"{TEXT} as text")
+    keyed = docs.selectExpr(f"{DOC_KEY} as doc_key", _TEXT)
     return keyed.mapInArrow(describe, _LINE_SCHEMA)
