@@ -1,158 +1,127 @@
-"""Find the layout of a file that came without one, without trying every layout on every file.
+"""Find the layout of a file that came without one.
 
-Where a blank is followed by a character, a field starts. A run of such starts is a *landmark*,
-which is looked up in an index of the catalogue. The true layout has all of a file's landmarks, so
-the rarest suffice to find it. Only those candidates are then tried on the whole file.
+The answer is that of trying every layout on every file, for much less work. Layouts with the same
+fields are tried as one. At each record length, the filled characters of a file's usable records
+bound the evidence that any layout of that length can gather. So the most promising length is tried
+first, and then only those whose bound reaches the evidence found.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimdock.functions import numbers, text
-from claimdock.layout import KINDS, LEAD_WIDTH
-from claimdock.operators.feeds import feed_records
+from claimdock.functions.labels import by_kind, record_kind
+from claimdock.layout import KINDS
 from claimdock.operators.fields import explode_fields
 from claimdock.operators.grouping import aggregate, first_per_key
 from claimdock.operators.joins import salted_join
-from claimdock.operators.records import split_texts
-from claimdock.scratch import stage
+from claimdock.scratch import stage, stage_measuring
 
-# A record length is tried if its share of known record codes comes this close to the best one's.
-_NEARLY_BEST = 0.8
-
-# The most starts in one landmark.
-_MAX_STARTS = 3
+# A layout is proposed only if at least this share of the filled fields is well-formed.
+MIN_FIT = 0.8
 
-# A start shows only if the field before it ends blank, so a landmark may pass over some fields.
-_MAX_STEP = 4
+# A character in an ill-formed field counts this many times as much as one in a well-formed field.
+ILL_FORMED_WEIGHT = 4
 
-# Damage makes false landmarks, so several of the rarest are followed, and all that are rare.
-_N_RAREST = 3
-_RARE = 8
+_CODES = tuple(kind.code for kind in KINDS)
+_SHEETS = tuple(f"{kind.name}s" for kind in KINDS)
+
+_USABLE = f"""filter({text.chunks("text", "record_length")}, record -> left(record, 1) in {_CODES}
+    and length(record) = record_length and {text.is_ascii("record")})"""
+_WELL_FORMED = f"""if(target_type = 'string',
+    substring(record, start_pos, 1) != ' ' and not contains(field_text, '  ')
+        and not field_text rlike '[{{}}].|[0-9]{{2}}[A-Z]{{2}}|[A-Z]{{2}}[0-9]{{2}}',
+    substring(record, start_pos + width - 1, 1) != ' '
+        and {numbers.is_readable("field_text", "whole_digits", "fraction_digits")})"""
+_LIKE_NUMBER = r"field_text rlike r'\A0[0-9]{3,}\z|[{}]\z'"
+
+
+def _with_shape(layouts: DataFrame) -> DataFrame:
+    """Add `shape`, which layouts share if they differ in names only."""
+    fields = ", ".join(
+        f"transform({sheet}, f -> (f.width, f.target_type, f.whole_digits, f.fraction_digits))"
+        for sheet in _SHEETS
+    )
+    return layouts.selectExpr("*", f"sha2(to_json(struct(record_length, {fields})), 256) as shape")
 
-# A layout is tried if it has this share of as many followed landmarks as the leading one.
-_VOTE_SHARE = 0.4
 
-# The least share of filled fields that must be well-formed for a layout to be proposed.
-MIN_FIT = 0.8
+def _bounds(texts: DataFrame, record_lengths: list[int]) -> DataFrame:
+    """The lengths at which a file has a usable record, each with the most evidence it can give."""
+    lengths = F.explode(F.lit(record_lengths).cast("array<int>")).alias("record_length")
+    filled = f"length(replace(array_join({_USABLE}, ''), ' ')) as bound"
+    possible = texts.select("*", lengths).where("record_length <= octet_length(text)")
+    return stage(possible.selectExpr("feed_file_id", "record_length", filled)).where("bound > 0")
 
-_CODES = tuple(kind.code for kind in KINDS)
-_LANDMARK = "xxhash64(record_length, kind, starts) as landmark"
 
+def _trials(texts: DataFrame, lengths: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Try every shape of the given record lengths on each file, and keep those that fit.
 
-def _layout_landmarks(layouts: DataFrame) -> DataFrame:
-    sheets = ", ".join(f"'{kind.name}', {kind.name}s.start_pos" for kind in KINDS)
-    runs = (
-        layouts.selectExpr("layout_id", "record_length", f"explode(map({sheets})) as (kind, every)")
-        .selectExpr("*", "posexplode(every) as (last, first_start)")
-        .selectExpr("* except (first_start)", "array(first_start) as starts")
+    `typical` only breaks ties between versions of a feed: it is lower where a text field holds what
+    looks like a zero-padded or signed number.
+    """
+    cut = texts.join(lengths, "feed_file_id").selectExpr(
+        "feed_file_id", "record_length", f"{_USABLE} as records"
     )
-    for length in range(1, _MAX_STARTS):
-        steps = f"sequence(0, if(size(starts) = {length}, {_MAX_STEP}, 0))"
-        runs = (
-            runs.selectExpr("*", f"explode({steps}) as step")
-            .where("last + step < size(every)")
-            .selectExpr(
-                "* except (last, starts, step)",
-                "if(step = 0, starts, array_append(starts, every[last + step])) as starts",
-                "last + step as last",
-            )
-        )
-    return runs.selectExpr("layout_id", _LANDMARK)
-
-
-def _likely_lengths(texts: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The known record lengths at which most of a file's records would start with a record code."""
-    places = f"posexplode(split(concat(text, '{_CODES[0]}'), '')) as (record_length, code)"
-    second_records = (
-        texts.selectExpr("feed_file_id", places)
-        .where(f"code in {_CODES} and record_length >= {LEAD_WIDTH}")
-        .drop("code")
+    records = (
+        salted_join(cut, shapes, ["record_length"], "inner", ["feed_file_id"])
+        .selectExpr("* except (records)", "explode(records) as record", "'' as header_number")
+        .selectExpr("*", f"{record_kind('record')} as kind")
+        .selectExpr("*", f"{by_kind(lambda kind: f'{kind.name}s')} as fields")
     )
-    known = layouts.select("record_length").distinct()
-    possible = salted_join(second_records, known, ["record_length"], "semi", ["feed_file_id"])
-    coded = f"size(filter(records, record -> left(record, 1) in {_CODES})) / (size(records) + 1)"
-    return (
-        texts.join(possible, "feed_file_id")
-        .selectExpr("*", f"{text.chunks('text', 'record_length')} as records")
-        .selectExpr("* except (records)", f"{coded} as coded")
-        .selectExpr("*", "max(coded) over (partition by feed_file_id) as best")
-        .where(f"coded >= {_NEARLY_BEST} * best")
-        .drop("coded", "best")
+    filled = (
+        explode_fields(records, None, "feed_file_id", "shape", "record_length", "record")
+        .where("field_text != '' and start_pos between 2 and record_length")
+        .selectExpr("*", f"{_WELL_FORMED} as well_formed")
     )
-
-
-def _file_landmarks(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    texts = files.selectExpr("feed_file_id", f"{text.without_breaks('file_text')} as text")
-    marks = "transform(letters, (c, i) -> if(c != ' ' and get(letters, i - 1) = ' ', i + 1, 0))"
-    runs = f"""flatten(transform(rises, (place, i) ->
-                   transform(sequence(1, {_MAX_STARTS}), n -> slice(rises, i + 1, n))))"""
-    return (
-        split_texts(_likely_lengths(texts, layouts), "record_length")
-        .selectExpr("*", "split(record, '') as letters")
-        .selectExpr("*", f"array_remove({marks}, 0) as rises")
-        .selectExpr("feed_file_id", "record_length", "kind", f"explode({runs}) as starts")
-        .selectExpr("feed_file_id", _LANDMARK)
-        .distinct()
+    weight = f"if(well_formed, 1, -{ILL_FORMED_WEIGHT})"
+    scored = aggregate(
+        filled,
+        ["feed_file_id", "shape"],
+        "count_if(well_formed) / count(*) as fit",
+        f"sum({weight} * length(replace(field_text, ' '))) as evidence",
+        f"count_if(well_formed and (target_type != 'string' or not {_LIKE_NUMBER})) as typical",
     )
+    return stage(scored.where(f"fit >= {MIN_FIT}"))
 
 
-def _candidates(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    index = stage(_layout_landmarks(layouts))
-    frequencies = aggregate(index, ["landmark"], "count(*) as n_layouts")
-    seen = stage(_file_landmarks(files, layouts))
-    place = "row_number() over (partition by feed_file_id order by n_layouts, landmark) as place"
-    followed = (
-        salted_join(seen, frequencies, ["landmark"], "inner", ["feed_file_id"])
-        .selectExpr("*", place)
-        .where(f"n_layouts <= {_RARE} or place <= {_N_RAREST}")
-    )
-    pairs = salted_join(followed, index, ["landmark"], "inner", ["feed_file_id"])
-    votes = aggregate(pairs, ["feed_file_id", "layout_id"], "count(*) as votes")
-    leading = votes.selectExpr("*", "max(votes) over (partition by feed_file_id) as most")
-    return stage(leading.where(f"votes >= {_VOTE_SHARE} * most").drop("votes", "most"))
-
-
-def _trials(files: DataFrame, candidates: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Slice each file by each of its candidates, and check every filled field.
-
-    `fit` is the share that is well-formed. `typical` only breaks ties between versions of a feed:
-    it is lower where a text field holds what looks like a zero-padded or signed number.
-    """
-    keys = ["feed_file_id", "layout_id", "feed_name", "version_no", "record_length", "file_name"]
-    records = feed_records(files.drop("layout_id").join(candidates, "feed_file_id"), layouts)
-    usable = records.where(f"length(record) = record_length and {text.is_ascii('record')}")
-    fields = explode_fields(usable.fillna({"header_number": ""}), None, *keys, "record")
-    filled = fields.where("field_text != '' and start_pos between 2 and record_length")
-    readable = numbers.is_readable("field_text", "whole_digits", "fraction_digits")
-    well_formed = f"""if(target_type = 'string',
-        substring(record, start_pos, 1) != ' ' and not contains(field_text, '  ')
-            and not field_text rlike '[{{}}].|[0-9]{{2}}[A-Z]{{2}}|[A-Z]{{2}}[0-9]{{2}}',
-        substring(record, start_pos + width - 1, 1) != ' ' and {readable})"""
-    like_number = r"field_text rlike r'\A0[0-9]{3,}\z|[{}]\z'"
-    return aggregate(
-        filled,
-        keys,
-        f"count_if({well_formed}) / count(*) as fit",
-        f"count_if({well_formed} and (target_type != 'string' or not {like_number})) as typical",
+def _fitting_shapes(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    shapes, record_lengths = stage_measuring(
+        layouts.dropDuplicates(["shape"]).select("shape", "record_length", *_SHEETS),
+        "collect_set(record_length)",
     )
+    texts = files.selectExpr("feed_file_id", f"{text.without_breaks('file_text')} as text")
+    place = "row_number() over (partition by feed_file_id order by bound desc, record_length)"
+    lengths = _bounds(texts, sorted(record_lengths)).selectExpr("*", f"{place} as place")
+    first = _trials(texts, lengths.where("place = 1"), shapes)
+    found = aggregate(first, ["feed_file_id"], "max(evidence) as to_reach")
+    rivals = lengths.where("place > 1").join(found, "feed_file_id", "left")
+    return first.union(_trials(texts, rivals.where("(bound < to_reach) is not true"), shapes))
 
 
 def match_layouts(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The best of the packed `layouts` for each file, if one fits, and the fit of the next best.
+    """For each file, the one of the packed `layouts` that fits with the most evidence, if any fits.
 
-    Of layouts that fit alike, that of the feed in the file's name wins, and then the newest.
+    `next_best_fit` is that of the runner-up with the same record length. Of layouts that do alike,
+    that of the feed in the file's name wins, and then the newest.
     """
-    trials = _trials(files, _candidates(files, layouts), layouts)
-    preference = """fit desc, typical desc, startswith(file_name, concat(feed_name, '_')) desc,
+    layouts = _with_shape(layouts)
+    fitting = _fitting_shapes(files, layouts)
+    trials = salted_join(fitting, layouts.drop(*_SHEETS), ["shape"], "inner", ["feed_file_id"])
+    named = trials.join(files.select("feed_file_id", "file_name"), "feed_file_id")
+    preference = """evidence desc, typical desc, startswith(file_name, concat(feed_name, '_')) desc,
                     version_no desc, layout_id"""
-    best = aggregate(
-        first_per_key(trials, ["feed_file_id"], preference, 2),
-        ["feed_file_id"],
-        "min_by(struct(layout_id, feed_name, version_no, record_length, fit), place) as best",
-        "max(if(place = 2, fit, null)) as next_best_fit",
-    )
-    return files.join(best.where(f"best.fit >= {MIN_FIT}"), "feed_file_id", "left").selectExpr(
-        "feed_file_id", "file_name", "layout_id as given_layout_id", "best.*", "next_best_fit"
+    runner_up = f"lead(fit) over (partition by feed_file_id, record_length order by {preference})"
+    ranked = named.selectExpr("*", f"{runner_up} as next_best_fit")
+    best = first_per_key(ranked, ["feed_file_id"], preference).select(
+        "feed_file_id",
+        "layout_id",
+        "feed_name",
+        "version_no",
+        "record_length",
+        "fit",
+        "next_best_fit",
     )
+    given = files.selectExpr("feed_file_id", "file_name", "layout_id as given_layout_id")
+    return given.join(best, "feed_file_id", "left")

@@ -31,9 +31,6 @@ COMPILED_COLUMNS = (
     "fraction_digits",
 )
 
-# The most fields that one load turns into columns.
-MAX_FIELDS = 20_000
-
 _ON_RECORD_SHEET = f"sheet in {SHEETS}"
 _SHEET = "partition by layout_id, sheet"
 _WIDTH = r"r'\A *([0-9]{1,6})s *\z'"
@@ -159,15 +156,16 @@ def valid_fields(configs: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def build_layout(fields: DataFrame, record_length: int) -> Layout:
-    """Compile the workbook rows of one layout for a load, or raise `LayoutError`."""
+    """Compile the workbook rows of one layout for a load, or raise `LayoutError`.
+
+    The rows are those of one record's fields, and are fetched because each becomes a column.
+    """
     one_layout = fields.where(_ON_RECORD_SHEET).coalesce(1)
     rows = (
         _checked(one_layout.selectExpr("*", "0 as layout_id", f"{record_length} as record_length"))
         .selectExpr("*", "lower(column_name) as name")
-        .take(MAX_FIELDS + 1)
+        .collect()
     )
-    if len(rows) > MAX_FIELDS:
-        raise LayoutError(f"a layout may have at most {MAX_FIELDS} fields")
     problems = {f"{row.sheet} field {row.ord}: {name}" for row in rows for name in row.problems}
     problems |= {f"{row.sheet}: length_mismatch" for row in rows if row.length_mismatch}
     problems |= {f"{sheet}: missing_sheet" for sheet in set(SHEETS) - {row.sheet for row in rows}}

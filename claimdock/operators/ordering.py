@@ -16,6 +16,7 @@ from claimdock.operators.grouping import aggregate
 from claimdock.scratch import stage, stage_counting
 from claimdock.settings import BLOCK_ROWS
 
+_RANGES_PER_TASK = 8
 _EARLIER = "rows between unbounded preceding and 1 preceding"
 _ALL = "rows between unbounded preceding and unbounded following"
 
@@ -50,6 +51,28 @@ def in_blocks(rows: DataFrame, position: str) -> DataFrame:
     return rows.selectExpr("*", f"{position} div {BLOCK_ROWS.of(rows.sparkSession)} as block")
 
 
+def in_ranges(rows: DataFrame, position: str) -> DataFrame:
+    """Like `in_blocks`, for positions that may lie any distance apart.
+
+    Blocks start at quantiles of all positions. So none has more than a small share of the rows, and
+    no group has more blocks than there are quantiles.
+    """
+    spark = rows.sparkSession
+    n_ranges = _RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = f"array({', '.join(f'{n / n_ranges}d' for n in range(n_ranges))})"
+    quantiles = rows.selectExpr(f"percentile_approx({position}, {shares}, {10 * n_ranges})")
+    starts, block_rows = [], BLOCK_ROWS.of(spark)
+    for start in quantiles.first()[0] or []:
+        if not starts or start - starts[-1] >= block_rows:
+            starts.append(start)
+    if len(starts) < 2:
+        return in_blocks(rows, position)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
+    reached = f"get(array({', '.join(f'{start}L' for start in starts)}), low + step) <= {position}"
+    search = f"aggregate(array({steps}), 0, (low, step) -> if({reached}, low + step, low))"
+    return rows.selectExpr("*", f"{search} as block")
+
+
 def carry_over_blocks(
     rows: DataFrame, keys: Sequence[str], before: Mapping[str, Fold], overall: Mapping[str, Fold]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from claimdock.functions.labels import processor_number, record_kind
-from claimdock.layout import KINDS, UNKNOWN, Field, Kind, Layout
+from claimdock.layout import KINDS, Field, Kind, Layout
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.ordering import fold_in_order, highest, in_blocks, total
 from claimdock.scratch import stage
@@ -44,12 +44,6 @@ def _any_kind(shape_of: Callable[[Layout, Kind], str], layout: Layout) -> str:
     return f"(?:{'|'.join(shape_of(layout, kind) for kind in KINDS)})"
 
 
-def suspect_files(linked: DataFrame, layout: Layout) -> DataFrame:
-    """A shift leaves cells of no known kind behind it, or a short one at the end."""
-    odd = linked.where(f"kind = '{UNKNOWN}' or length(record) < {layout.record_length}")
-    return odd.select("file_id").distinct()
-
-
 def _anchored_cells(cells: DataFrame, shape: str, length: int) -> DataFrame:
     """Each cell's offset `base`, its `text` with the cell before, and the `anchors` within it."""
     neighbours = aggregate(

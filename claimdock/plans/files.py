@@ -10,15 +10,9 @@ from claimdock.operators import batches, resync
 from claimdock.operators.flaws import FLAWS, check_records, file_findings
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.joins import salted_join
-from claimdock.operators.ordering import fold_in_order, highest, in_blocks, lowest, total
+from claimdock.operators.ordering import fold_in_order, highest, in_ranges, lowest, total
 from claimdock.operators.records import decode_lines, locate_records, place_lines
-from claimdock.plans.inputs import (
-    all_records,
-    checked_records,
-    claim_layout,
-    scan_all,
-    scan_landing,
-)
+from claimdock.plans.inputs import all_records, checked_records, claim_layout, scan_landing
 from claimdock.scratch import stage
 from claimdock.sources.tables import read_table
 
@@ -123,7 +117,7 @@ def misaligned_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     odd_line = highest("if(is_full or n_chars = 0, null, line_no)")
     placed = fold_in_order(
-        in_blocks(stage(lengths), "line_no"),
+        in_ranges(stage(lengths), "line_no"),
         ["file_id"],
         ["line_no"],
         before={"start": total("n_chars"), "odd_line": odd_line},
@@ -152,11 +146,7 @@ def record_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     Every character of such a file is in one row. `outcome` tells the records that were 'recovered'
     or 'padded' from those 'in_place', the 'doubtful' ones and any 'remnant'.
     """
-    layout = claim_layout(spark, data_dir)
-    scan = scan_all(spark, data_dir)
-    suspects = stage(resync.suspect_files(scan.records(layout.record_length), layout))
-    cells = scan.records(layout.record_length, suspects)
-    return resync.recut(cells, layout)
+    return resync.recut(all_records(spark, data_dir), claim_layout(spark, data_dir))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -9,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
-from claimdock.layout import DETAIL, FIELD_TYPES, HEADER, TRAILER
-from claimdock.models.matching import match_layouts
+from claimdock.layout import DETAIL, FIELD_TYPES, HEADER, KINDS, TRAILER
+from claimdock.models.matching import MIN_FIT, match_layouts
 from claimdock.models.rejects import COVERAGE_FLAGS
 from claimdock.operators.feeds import pack_layouts
 from claimdock.plans import layouts, predictions, sql
 from claimdock.plans.inputs import catalogue
 from claimdock.sources.tables import read_table
-from tests import made_up
+from tests import by_hand, made_up
 from tests.compare import assert_rows, dicts, run_sql, tuples
 
 MODELS = ("field_type_model", "claim_reject_model", "file_volume_model")
@@ -111,7 +112,65 @@ def test_files_are_matched_to_their_layouts_by_content_alone(spark, samples):
     }
     matches = dicts(match_layouts(nameless, packed))
     right = [shapes.get(row["layout_id"]) == shapes[row["given_layout_id"]] for row in matches]
-    assert statistics.mean(right) > 0.85
+    assert statistics.mean(right) > 0.97
+
+
+def catalogue_tables(specs):
+    """The tables of a catalogue, from each layout's record length and detail fields, and the layouts."""
+    tables, compiled = {"layout_configs": [], "layout_fields": []}, {}
+    for i, (length, details) in specs.items():
+        frame = dict.fromkeys([HEADER, TRAILER], f"code:1:i sender:10 filler:{length - 11}")
+        sheets = frame | {DETAIL: f"code:1:i {details} sender:10"}
+        compiled[i], rows = made_up.parse_layout(sheets, length)
+        config = {"layout_id": i, "feed_name": "f", "version_no": i, "record_length": length}
+        tables["layout_configs"].append(config)
+        tables["layout_fields"] += [row | {"layout_id": i} for row in rows]
+    return tables, compiled
+
+
+def trial_by_hand(text, layout):
+    """`(fit, evidence)` for texts whose fields hold only digits, small letters and blanks."""
+    verdicts = []
+    for found in by_hand.records_of(text.encode(), layout.record_length):
+        kind = next((kind for kind in KINDS if kind.name == found.kind), None)
+        if kind is None or len(found.record) < layout.record_length:
+            continue
+        for field in layout.fields_of(kind)[1:]:
+            cell = found.record[field.start_pos - 1 :][: field.width]
+            if cell.strip():
+                as_text = cell[0] != " " and "  " not in cell.strip()
+                well_formed = cell.lstrip().isdigit() if field.is_number else as_text
+                verdicts.append((well_formed, len(cell.replace(" ", ""))))
+    fit = statistics.mean(good for good, _ in verdicts) if verdicts else 0
+    return fit, sum(size if good else -4 * size for good, size in verdicts)
+
+
+def test_matching_finds_what_trying_every_layout_does(spark, tmp_path):
+    pick, specs, texts = random.Random(0), {}, []
+    for i in range(40):
+        fields = [(pick.randint(3, 6), pick.random() < 0.5) for _ in range(5)]
+        spec = " ".join(f"{'abcde'[n]}:{w}{':i' * number}" for n, (w, number) in enumerate(fields))
+        length = 1 + sum(width for width, _ in fields)
+        specs[i] = specs[i + 100] = (length, spec)
+        records = ["0sender".ljust(length)]
+        for _ in range(pick.randint(1, 6)):
+            cells = (
+                f"{pick.randrange(500):0{w}}" if number else ("x" * pick.randint(1, w)).ljust(w)
+                for w, number in fields
+            )
+            records.append("4" + "".join(cells) + " " * (pick.random() < 0.15))
+        texts.append("".join(records))
+    # A file without a single blank.
+    specs[50], texts = (51, "a:25:i b:25:i"), [*texts, ("4" + "0" * 49 + "7") * 3]
+    tables, compiled = catalogue_tables(specs)
+    files = [{"feed_file_id": i, "file_name": "x", "file_text": t} for i, t in enumerate(texts)]
+    made_up.write_tables(tmp_path, tables | {"feed_files": files})
+    matches = dicts(layouts.layout_match(spark, str(tmp_path)))
+    assert len(matches) == len(texts)
+    for row in matches:
+        trials = {i: trial_by_hand(texts[row["feed_file_id"]], one) for i, one in compiled.items()}
+        most = max(evidence for fit, evidence in trials.values() if fit >= MIN_FIT)
+        assert trials[row["layout_id"]] == (pytest.approx(row["fit"]), most)
 
 
 def test_a_small_feed_is_matched_and_its_fields_are_found(spark, tmp_path):
@@ -185,6 +244,35 @@ def test_held_out_labels_and_partitioning_do_not_change_the_reject_scores(spark,
     assert sorted(tuples(scores)) == sorted(tuples(original))
 
 
+def test_held_out_labels_do_not_change_the_predicted_types(spark, tmp_path):
+    tables = made_up.odd_tables()
+
+    def predicted(conversion):
+        copied = {}
+        for name in ("layout_configs", "layout_fields", "feed_files"):
+            held_out = {"layout_id": 10, "feed_name": "z", "conversion": conversion, "size": "4"}
+            firsts = (row for row in tables[name] if row["layout_id"] == 1)
+            copies = [row | held_out | {"feed_file_id": 100 + n} for n, row in enumerate(firsts)]
+            copied[name] = tables[name] + copies
+        data_dir = made_up.write_tables(tmp_path / conversion, copied)
+        rows = dicts(predictions.field_type_model(spark, str(data_dir)))
+        labels = {row["true_type"] for row in rows if row["held_out"]}
+        return labels, {(row["layout_id"], row["ord"]): row["predicted_type"] for row in rows}
+
+    (one_label, one), (other_label, other) = predicted("text"), predicted("numeric")
+    assert (one_label, other_label) == ({"string"}, {"bigint"})
+    assert one == other
+
+
+def test_held_out_counts_do_not_change_the_expected_volumes(spark, on_odd, tmp_path):
+    details = made_up.odd_tables()[DETAIL.table]
+    held_out = [row for row in details if row["load_date"] == made_up.day(3, 1)]
+    made_up.write_tables(tmp_path, {DETAIL.table: details + 9 * held_out})
+    columns = ["source_file_name", "load_date", "expected"]
+    tenfold = predictions.file_volume_model(spark, str(tmp_path)).select(columns)
+    assert_rows(tenfold, tuples(on_odd.result("file_volume_model").select(columns)))
+
+
 def test_the_models_answer_with_nothing_to_learn_from(spark, tmp_path):
     tables = made_up.odd_tables()
     held_out = {

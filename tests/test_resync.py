@@ -28,6 +28,8 @@ FILES = {
     "lost its padding": made_up.wrapped(80, *changed({6: RECORDS[6].rstrip()})),
     "marked": made_up.lines("\ufeff", *RECORDS, ending=""),
     "shifted and back": made_up.lines(*changed({1: RECORDS[1][:-3], 7: RECORDS[7] + "   "})),
+    # Details start with '40', so one place further on they all look like headers.
+    "by one and back": made_up.lines(*changed({1: RECORDS[1][:-1], 4: RECORDS[4] + " "})),
     "intact": made_up.lines(*RECORDS),
     "cut off": made_up.lines(*RECORDS[:3], RECORDS[3][:500]),
     "foreign record": made_up.lines(*changed({3: "X" * 2300})),
@@ -42,7 +44,7 @@ def stretches(cramped, tmp_path_factory):
     return {name: [row for row in rows if row["file_id"] == i] for i, name in enumerate(FILES)}
 
 
-@pytest.mark.parametrize("name", list(FILES)[:4])
+@pytest.mark.parametrize("name", list(FILES)[:5])
 def test_all_records_of_a_shifted_file_come_back(stretches, name):
     records = [row for row in stretches[name] if row["outcome"] != "remnant"]
     assert [row["record"] for row in records] == RECORDS
@@ -53,6 +55,6 @@ def test_all_records_of_a_shifted_file_come_back(stretches, name):
     assert sum(row["n_chars"] for row in stretches[name]) == n_chars
 
 
-@pytest.mark.parametrize("name", list(FILES)[4:])
+@pytest.mark.parametrize("name", list(FILES)[5:])
 def test_a_file_that_is_not_shifted_has_no_rows(stretches, name):
     assert stretches[name] == []
