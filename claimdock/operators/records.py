@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 
 from claimdock.functions import text
 from claimdock.functions.labels import is_kind, processor_number, record_kind
-from claimdock.layout import DETAIL, HEADER, LEAD_WIDTH
+from claimdock.layout import DETAIL, HEADER
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.ordering import (
     carry_over_blocks,
     fold_within_blocks,
     highest,
     in_blocks,
+    in_ranges,
     lowest,
     total,
 )
@@ -83,14 +84,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return decoded.selectExpr("*", "length(text) as n_chars")
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """`(file_id, text)` of the decodable files, which the caller has found to fit one row each."""
+def join_lines(lines: DataFrame, validated: bool = False) -> DataFrame:
+    """`(file_id, text)` of the decodable files, which the caller has found to fit one row each.
+
+    With `validated`, the caller has also found them all to be decodable.
+    """
+    decodable = "true" if validated else text.is_utf8("body")
     bodies = lines.selectExpr("file_id", "line_no", f"{text.without_ending('line_bytes')} as body")
     joined = aggregate(
         bodies.repartition("file_id"),
         ["file_id"],
         "concat_ws('', sort_array(collect_list(struct(line_no, body))).body) as joined",
-        f"bool_and({text.is_utf8('body')}) as decodable",
+        f"bool_and({decodable}) as decodable",
     )
     return joined.where("decodable").selectExpr(
         "file_id", f"{text.without_breaks('joined')} as text"
@@ -99,7 +104,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
 
 def place_lines(lines: DataFrame) -> DataFrame:
     """The spans of the decodable files."""
-    decoded = in_blocks(decode_lines(lines), "line_no")
+    decoded = decode_lines(in_ranges(lines, "line_no"))
     start = {"start": total("n_chars")}
     carried = carry_over_blocks(decoded, ["file_id"], start, {"first_bad": lowest("bad_line")})
     placed = fold_within_blocks(
@@ -138,16 +143,6 @@ def locate_records(spans: DataFrame, record_length: int) -> DataFrame:
     ).drop("block")
 
 
-def _leads(pieces: DataFrame, record_length: int) -> DataFrame:
-    """The record code and processor number of each record, which is all that linking looks at."""
-    offset = f"if(piece_no = 0, cast(start % {record_length} as int), 0)"
-    return _assemble(
-        pieces.where(f"{offset} < {LEAD_WIDTH}").selectExpr(
-            "file_id", "rec_no", "start", f"left(piece, {LEAD_WIDTH} - {offset}) as piece"
-        )
-    )
-
-
 def carry_headers(records: DataFrame) -> DataFrame:
     """For each block of records: the last `header` before it, and its file's `first_orphan`."""
     opening = lowest(f"if({is_kind(HEADER)} or {is_kind(DETAIL)}, struct(rec_no, kind), null)")
@@ -157,18 +152,20 @@ def carry_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def split_spans(spans: DataFrame, files: DataFrame | None, record_length: int) -> DataFrame:
-    """Turn spans into linked records; with `files`, only theirs, and with their columns added.
+def assemble_records(spans: DataFrame, record_length: int) -> DataFrame:
+    """Numbered records with their `kind` and `block`, not yet linked to their headers."""
+    return _with_kind(_assemble(_pieces(spans, record_length)))
+
+
+def link_records(assembled: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Link staged records; with `files`, only theirs, and with their columns added.
 
     That join touches one row per block, so a huge file does not skew it.
     """
-    pieces = _pieces(spans, record_length)
-    carried = carry_headers(_with_kind(_leads(pieces, record_length)))
+    carried = carry_headers(assembled)
     if files is not None:
         carried = carried.join(files, "file_id")
-    linked = fold_within_blocks(
-        _with_kind(_assemble(pieces)), carried, ["file_id"], ["rec_no"], _LAST_HEADER
-    )
+    linked = fold_within_blocks(assembled, carried, ["file_id"], ["rec_no"], _LAST_HEADER)
     return linked.selectExpr(
         "* except (block, header)",
         f"coalesce({_OWN_HEADER}, header).rec_no as header_rec_no",

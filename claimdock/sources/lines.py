@@ -7,14 +7,17 @@ import functools
 from pyspark.sql import DataFrame
 
 from claimdock.operators.grouping import aggregate
+from claimdock.operators.joins import salted_join
 from claimdock.operators.records import (
+    assemble_records,
     decode_lines,
     join_lines,
+    link_records,
     place_lines,
-    split_spans,
     split_texts,
 )
-from claimdock.scratch import stage
+from claimdock.operators.sizing import will_be_broadcast
+from claimdock.scratch import stage, stage_counting
 from claimdock.settings import NAMED_FILES, PART_BYTES
 
 _SIZE = "sum(length(line_bytes)) as size_bytes"
@@ -30,13 +33,18 @@ class LineScan:
         self._lines = lines
         self._listing = listing
         self._sizes: DataFrame | None = None
+        self._may_have_large = True
 
     @functools.cached_property
     def files(self) -> DataFrame:
         """One row per file, with `size_bytes`, `read_failure` and `first_bad_line`."""
         bad_line = "min(bad_line) as first_bad_line"
-        measured = aggregate(decode_lines(self._lines), ["file_id"], _SIZE, bad_line)
-        files = self._sizes = stage(measured)
+        lines = self._lines
+        if self._listing is not None and will_be_broadcast(ids := self._listing.select("file_id")):
+            lines = lines.join(ids, "file_id", "semi")
+        measured = aggregate(decode_lines(lines), ["file_id"], _SIZE, bad_line)
+        files, n_large = stage_counting(measured, self._is_large)
+        self._sizes, self._may_have_large = files, n_large > 0
         if self._listing is not None:
             files = self._listing.join(files, "file_id", "left")
         return files.selectExpr(
@@ -49,33 +57,47 @@ class LineScan:
         """The linked records of the decodable files, each with the listed columns of its file.
 
         `files` stands in for the listing, to narrow it or add columns. A small file takes one
-        shuffle and is cut as a whole; a large one takes two and is spread over many tasks.
+        shuffle and is cut as a whole. A large one is spread over many tasks: its lines are placed,
+        and its records assembled and then linked.
         """
         files = self._listing if files is None else files
-        large = self._large_ids
+        large = self._large_ids(files)
         if not large:
             return _split_whole(self._lines, files, record_length)
         if len(large) > NAMED_FILES.of(self._lines.sparkSession):
-            return split_spans(place_lines(self._lines), files, record_length)
+            lines = self._lines
+            if files is not None:
+                ids = files.select("file_id")
+                lines = salted_join(lines, ids, ["file_id"], "semi", ["line_no"])
+            return _split_spread(lines, files, record_length)
         is_large = f"file_id in ({', '.join(f'{file_id}L' for file_id in large)})"
         whole = _split_whole(self._lines.where(f"not {is_large}"), files, record_length)
-        if files is not None and files.where(is_large).isEmpty():
-            return whole
-        spans = place_lines(self._lines.where(is_large))
-        return whole.unionByName(split_spans(spans, files, record_length))
+        return whole.unionByName(_split_spread(self._lines.where(is_large), files, record_length))
 
-    @functools.cached_property
-    def _large_ids(self) -> list[int]:
-        """The files that are too large for one row; one more than can be named means 'many'."""
-        spark = self._lines.sparkSession
+    @property
+    def _is_large(self) -> str:
+        return f"size_bytes > {PART_BYTES.of(self._lines.sparkSession)}"
+
+    def _large_ids(self, files: DataFrame | None) -> list[int]:
+        """Those of `files` that are too large for one row; one more than can be named is 'many'."""
+        if not self._may_have_large:
+            return []
         sizes = aggregate(self._lines, ["file_id"], _SIZE) if self._sizes is None else self._sizes
-        large = sizes.where(f"size_bytes > {PART_BYTES.of(spark)}")
-        return [row.file_id for row in large.take(NAMED_FILES.of(spark) + 1)]
+        large = sizes.where(self._is_large)
+        if files is not None:
+            large = large.join(files, "file_id", "semi")
+        return [row.file_id for row in large.take(NAMED_FILES.of(large.sparkSession) + 1)]
+
+
+def _split_spread(lines: DataFrame, files: DataFrame | None, record_length: int) -> DataFrame:
+    return link_records(stage(assemble_records(place_lines(lines), record_length)), files)
 
 
 def _split_whole(lines: DataFrame, files: DataFrame | None, record_length: int) -> DataFrame:
     if files is None:
         return split_texts(join_lines(lines), record_length)
-    texts = join_lines(lines.join(files, "file_id", "semi"))
+    if validated := "read_failure" in files.columns:
+        files = files.where("read_failure is null")
+    texts = join_lines(lines.join(files, "file_id", "semi"), validated)
     # Texts compress so well that the planner might take them for the smaller side.
     return split_texts(texts.join(files.hint("shuffle_hash"), "file_id"), record_length)

@@ -1,13 +1,18 @@
 """Properties of the executed plans that matter at scale, and that a result cannot show."""
 
 import re
+import threading
 
 from claimdock.layout import DETAIL
 from claimdock.operators.fields import target_rows
 from claimdock.operators.flaws import sound
+from claimdock.operators.ordering import in_ranges
 from claimdock.plans import reports
 from claimdock.plans.inputs import checked_records
+from claimdock.scratch import stage
+from claimdock.sources import lines
 from claimdock.sources.folder import FolderScan, list_folder
+from claimdock.sources.tables import read_table
 from tests import made_up
 
 
@@ -29,6 +34,32 @@ def test_small_files_are_typed_after_one_shuffle_and_without_python(spark, odd_d
     assert not re.search("Python|Arrow|Window|Join", plan)
 
 
+def test_large_files_are_assembled_once_and_only_if_they_are_due(cramped, odd_dir, capsys, monkeypatch):
+    staged_plans = []
+
+    def stage_explaining(rows):
+        if threading.current_thread() is threading.main_thread():
+            staged_plans.append(explained(rows, capsys))
+        return stage(rows)
+
+    monkeypatch.setattr(lines, "stage", stage_explaining)
+    listing = read_table(cramped, odd_dir, "landing_files").where("file_name = 'structure.txt'")
+    scan = lines.LineScan(read_table(cramped, odd_dir, "file_lines"), listing)
+    rest = explained(scan.records(made_up.LAYOUT.record_length), capsys)
+    (assembly,) = staged_plans
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", assembly)
+    assert pushed and all(f"EqualTo(file_id,{listing.first().file_id})" in one for one in pushed)
+    assert sum("piece" in columns for columns in shuffled_columns(assembly)) == 1
+    assert "piece" not in rest
+
+
+def test_a_file_with_sparse_line_numbers_falls_into_few_even_blocks(spark):
+    numbered = spark.range(100_000).selectExpr("id * id * 10000 as line_no")
+    sizes = [row[1] for row in in_ranges(numbered, "line_no").groupBy("block").count().collect()]
+    assert 8 <= len(sizes) <= 64
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_the_text_of_a_folder_is_never_shuffled(cramped, tmp_path, capsys):
     (tmp_path / "large").write_bytes(made_up.ODD_FILES["structure.txt"])
     records = FolderScan(list_folder(cramped, str(tmp_path))).records(made_up.LAYOUT.record_length)
