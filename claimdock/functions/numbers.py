@@ -121,3 +121,11 @@ def zero_padded(integer: str, width: int | str) -> str:
         f"when {integer} < 0 then concat('-', lpad(substring({text}, 2), {width} - 1, '0')) "
         f"else lpad({text}, {width}, '0') end"
     )
+
+
+def punched(integer: str, width: int | str) -> str:
+    """Like `zero_padded`, but with a minus sign punched into the last digit."""
+    digits = f"replace(cast({integer} as string), '-')"
+    last = f"translate(right({digits}, 1), '{_DIGITS}', '{_NEGATIVE_PUNCHES}')"
+    signed = f"if({integer} < 0, left({digits}, length({digits}) - 1) || {last}, {digits})"
+    return f"if(length({digits}) > {width}, null, lpad({signed}, {width}, '0'))"

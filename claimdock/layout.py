@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 CLAIM_RECORD_LENGTH = 2300
@@ -106,8 +107,18 @@ class Layout:
                 return field
         raise LayoutError(f"sheet {kind.sheet} has no field {name}")
 
+    def as_stored(self, tables: Mapping[Kind, list[tuple[str, str]]]) -> Layout:
+        """This layout with the reading of numbers that filled the tables, which it has to fit."""
+        types = (data_type for columns in tables.values() for _, data_type in columns)
+        layout = replace(self, signed_numbers=any(name.startswith("decimal") for name in types))
+        for kind, columns in tables.items():
+            layout.check_fits(kind, columns)
+        return layout
+
     def check_fits(self, kind: Kind, table_columns: list[tuple[str, str]]) -> None:
-        """Refuse a table whose `(name, type)` columns are not the fields of `kind`."""
+        """Refuse a table whose `(name, type)` columns are not the fields and audit columns."""
+        if missing := set(kind.audit_columns) - {name.lower() for name, _ in table_columns}:
+            raise LayoutError(f"the {kind.name} table lacks the audit columns {sorted(missing)}")
         ours = {(field.name, self.column_type(field)) for field in self.fields_of(kind)}
         theirs = {
             (name.lower(), data_type)

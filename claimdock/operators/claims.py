@@ -57,13 +57,17 @@ def upsert_decisions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def _changes(old_values: str, record: str, fields: Sequence[Field]) -> str:
+def _changes(old_values: str, record: str, fields: Sequence[Field], signed: bool) -> str:
     """The array of changes to fields of one type, between stored values and a record."""
     if fields[0].is_number:
         values = "string(null), string(null), double(pair.old), double(pair.new)"
     else:
         values = "pair.old, pair.new, double(null), double(null)"
-    pairs = f"""zip_with({old_values}, {value_array(record, fields)},
+    new_values = value_array(record, fields, signed)
+    if signed and fields[0].target_type == "float":
+        scale = max(field.fraction_digits for field in fields)
+        new_values = f"cast({new_values} as array<decimal(38, {scale})>)"
+    pairs = f"""zip_with({old_values}, {new_values},
         (old, new) -> if(old <=> new, null, struct(old as old, new as new)))"""
     named = f"""zip_with({pairs}, {field_array(fields)},
         (pair, f) -> if(pair is null, null, cast(struct(f.name, {values}) as {_CHANGE_TYPE})))"""
@@ -95,7 +99,10 @@ def changed_fields(resent: DataFrame, current: DataFrame, layout: Layout) -> Dat
         spread_by=["file_id", "rec_no"],
         may_broadcast=False,
     )
-    changes = ", ".join(_changes(f"{name}s", "bytes", fields) for name, fields in groups.items())
+    changes = ", ".join(
+        _changes(f"{name}s", "bytes", fields, layout.signed_numbers)
+        for name, fields in groups.items()
+    )
     return pairs.selectExpr("*", f"inline(concat({changes}))").select(
         "file_id",
         "rec_no",

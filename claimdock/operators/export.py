@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimdock.functions import numbers, text
-from claimdock.layout import Kind, Layout
+from claimdock.layout import Field, Kind, Layout
 from claimdock.operators.fields import by_type, field_array
 
 # Stands in for a value that does not fit. No record may hold it, so one test finds every misfit.
@@ -18,6 +20,17 @@ _RENDERED = {
 }
 
 
+def _rendered(fields: Sequence[Field], signed: bool) -> str:
+    """The array of the texts of fields of one type."""
+    values, rendered = text.array_of(f.name for f in fields), _RENDERED[fields[0].target_type]
+    if signed and fields[0].is_number:
+        unscaled = (f"{text.quoted(f.name)} * {10 ** (f.fraction_digits or 0)}bd" for f in fields)
+        values = f"cast(array({', '.join(unscaled)}) as array<decimal(38, 0)>)"
+        rendered = numbers.punched("v", "f.width")
+    return f"""zip_with({values}, {field_array(fields)},
+        (v, f) -> if(v is null, space(f.width), coalesce({rendered}, {_MISFIT})))"""
+
+
 def _is_clean(piece: str) -> str:
     return f"({text.is_ascii(piece)} and not {text.has_breaks(piece)})"
 
@@ -29,11 +42,7 @@ def render_records(rows: DataFrame, layout: Layout, kind: Kind, *keep: str) -> D
     """
     fields = [field for field in layout.fields_of(kind) if field.start_pos <= layout.record_length]
     groups = by_type(fields)
-    rendered = (
-        f"""zip_with({text.array_of(f.name for f in group)}, {field_array(group)},
-            (v, f) -> if(v is null, space(f.width), coalesce({_RENDERED[name]}, {_MISFIT})))"""
-        for name, group in groups.items()
-    )
+    rendered = (_rendered(group, layout.signed_numbers) for group in groups.values())
     grouped = [field for group in groups.values() for field in group]
     places = ", ".join(str(grouped.index(field)) for field in fields)
     first_misfit = f"array_position(transform(pieces, piece -> {_is_clean('piece')}), false)"

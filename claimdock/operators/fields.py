@@ -57,9 +57,14 @@ def plain_value(target_type: str, field_text: str, whole: int | str, fraction: i
 
 
 def field_value(layout: Layout, kind: Kind, name: str) -> str:
-    """The plain value of one field of a sound record."""
+    """The value of one field of a sound record."""
     field = layout.field(kind, name)
     field_text = text.field_text(record_bytes(kind), field.start_pos, field.width)
+    if layout.signed_numbers and field.target_type == "bigint":
+        return numbers.signed_integer(field_text)
+    if layout.signed_numbers and field.target_type == "float":
+        exact = numbers.signed_reading(field_text, field.fraction_digits)
+        return f"cast({exact} as {layout.column_type(field)})"
     return plain_value(field.target_type, field_text, field.whole_digits, field.fraction_digits)
 
 

@@ -110,7 +110,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     exact.
     """
     details = read_table(spark, data_dir, "claim_details")
-    names = [name for name, data_type in details.dtypes if data_type == "float"]
+    names = [name for name, kind in details.dtypes if kind.startswith(("float", "decimal"))]
     amounts = details.selectExpr(f"posexplode({text.array_of(names)}) as (place, amount)")
     every_field = _places(spark, names)
     summaries = aggregate(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.config import LoaderConfig
-from claimdock.layout import CLAIM_RECORD_LENGTH, Layout
+from claimdock.layout import CLAIM_RECORD_LENGTH, DETAIL, Layout
 from claimdock.loader import Loader
 from claimdock.operators.flaws import check_records
 from claimdock.operators.layouts import valid_fields
@@ -15,7 +15,7 @@ from claimdock.operators.sizing import fill_cores
 from claimdock.sinks.folders import output_folder
 from claimdock.sources.layout_files import read_layout
 from claimdock.sources.lines import LineScan
-from claimdock.sources.tables import read_table, table_path
+from claimdock.sources.tables import has_table, read_table, table_path
 
 # A fixed default, so that a job repeated on the same tables gives the same rows.
 DEFAULT_RUN_TIME = datetime(2024, 7, 1, 2, 30, tzinfo=UTC)
@@ -32,8 +32,15 @@ def loader_config(data_dir: str, **settings) -> LoaderConfig:
 
 
 def warehouse_loader(spark: SparkSession, data_dir: str, out_dir: str | None, **settings) -> Loader:
-    """A loader from the landing tables of a data folder into the warehouse `out_dir`."""
+    """A loader from the landing tables of a data folder into the warehouse `out_dir`.
+
+    Unless told otherwise, it reads numbers as they were read for the details already there.
+    """
     warehouse = output_folder(spark, out_dir)
+    if has_table(spark, warehouse, DETAIL.table):
+        stored = {DETAIL: read_table(spark, warehouse, DETAIL.table).dtypes}
+        signed = claim_layout(spark, data_dir).as_stored(stored).signed_numbers
+        settings.setdefault("signed_numbers", signed)
     return Loader.from_config(spark, loader_config(data_dir, warehouse=warehouse, **settings))
 
 

@@ -17,12 +17,12 @@ from claimdock.operators.claims import (
     upsert_decisions,
 )
 from claimdock.operators.fields import field_value
-from claimdock.operators.flaws import sound
+from claimdock.operators.flaws import check_records, sound
 from claimdock.operators.grouping import aggregate, highest_id, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.operators.ledger import LEDGER_COLUMNS
 from claimdock.operators.sizing import fill_cores
-from claimdock.plans.inputs import DEFAULT_RUN_TIME, checked_records, claim_layout, scan_landing
+from claimdock.plans.inputs import DEFAULT_RUN_TIME, all_records, claim_layout, scan_landing
 from claimdock.scratch import stage
 from claimdock.sinks.folders import publish
 from claimdock.sources.tables import read_claim_tables, read_table
@@ -39,9 +39,8 @@ def claim_upsert(
     Of several landed rows the one from the latest file wins, and it keeps the stored row's id. Rows
     without a transaction id, stored or landed, are set aside in `unidentified_details`.
     """
-    layout = claim_layout(spark, data_dir)
     stored = read_table(spark, data_dir, DETAIL.table)
-    layout.check_fits(DETAIL, stored.dtypes)
+    layout = claim_layout(spark, data_dir).as_stored({DETAIL: stored.dtypes})
     last_id = highest_id(stored, "record_id")
     intake = Intake.of(scan_landing(spark, data_dir), layout, last_id, run_time).staged(DETAIL)
     transaction = f"{field_value(layout, DETAIL, 'transaction_id')} as transaction_id"
@@ -76,10 +75,8 @@ def redelivery_replace(
     All rows under its name leave the three tables together, unless the new file fails. The result
     says for each name what happened and how many rows it now has.
     """
-    layout = claim_layout(spark, data_dir)
     stored = read_claim_tables(spark, data_dir)
-    for kind, table in stored.items():
-        layout.check_fits(kind, table.dtypes)
+    layout = claim_layout(spark, data_dir).as_stored({k: rows.dtypes for k, rows in stored.items()})
     old_rows = union_all(
         table.selectExpr("source_file_name", "record_id", f"1 as old_{kind.name}")
         for kind, table in stored.items()
@@ -113,9 +110,9 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every sound landed detail is held against the current claim of its transaction, if there is one.
     """
-    checked, layout = checked_records(spark, data_dir)
     stored = read_table(spark, data_dir, DETAIL.table)
-    layout.check_fits(DETAIL, stored.dtypes)
+    layout = claim_layout(spark, data_dir).as_stored({DETAIL: stored.dtypes})
+    checked = check_records(all_records(spark, data_dir), layout)
     return changed_fields(sound(checked).where(is_kind(DETAIL)), current_claims(stored), layout)
 
 

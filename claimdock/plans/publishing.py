@@ -120,11 +120,10 @@ def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Render the stored details as fixed-width text again, one record a line, to pass them on.
 
     No value is cut to fit: a row with one that is too long, not finite or not plain ASCII is listed
-    in `unfit_details` with the first such field.
+    in `unfit_details` with the first such field. A signed table gets its signs punched again.
     """
-    layout = claim_layout(spark, data_dir)
     details = read_table(spark, data_dir, DETAIL.table)
-    layout.check_fits(DETAIL, details.dtypes)
+    layout = claim_layout(spark, data_dir).as_stored({DETAIL: details.dtypes})
     rendered = stage(render_records(fill_cores(details, "record_id"), layout, DETAIL, "record_id"))
     with new_folder(spark, output_folder(spark, out_dir)) as draft:
         rendered.where("bad_field is null").select("record").write.text(f"{draft}/detail_records")
