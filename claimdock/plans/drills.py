@@ -6,20 +6,18 @@ Recovery depends on atomic renames, so run these on the file system that the war
 from __future__ import annotations
 
 import dataclasses
-import uuid
-from collections.abc import Mapping
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdock.layout import DETAIL, HEADER
+from claimdock.layout import TRAILER
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.ledger import STATE_COLUMNS, with_state
 from claimdock.plans.inputs import DEFAULT_RUN_TIME, warehouse_loader
-from claimdock.sinks.folders import write_tables
+from claimdock.scratch import stage
 from claimdock.sinks.warehouse import Warehouse
+from claimdock.sources.tables import table_path
 from claimdock.streaming.ingest import ingest
 from claimdock.streaming.running import run_stream
 
@@ -29,18 +27,12 @@ class DrillStop(RuntimeError):
 
 
 class _StopsBeforeTrailers(Warehouse):
-    """Leaves what a killed loader would: a draft with headers and details, and nothing else."""
-
-    def commit(
-        self,
-        appends: Mapping[str, DataFrame] | None = None,
-        upserts: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        if appends and DETAIL.table in appends:
-            written = {kind.table: appends[kind.table] for kind in (HEADER, DETAIL)}
-            write_tables(f"{self.root}/_commits/_draft-{uuid.uuid4().hex}/appends", written)
+    """Dies within a commit, with headers and details in their tables and nothing else yet."""
+
+    def move(self, source: str, target: str) -> None:
+        if target.startswith(table_path(self.root, TRAILER.table)):
             raise DrillStop
-        super().commit(appends, upserts)
+        super().move(source, target)
 
 
 def landing_run_restart(
@@ -52,9 +44,14 @@ def landing_run_restart(
     """Stop a run once it has written headers and details, then let a new loader finish the work."""
     first = warehouse_loader(spark, data_dir, out_dir, initial_ledger=data_dir)
     warehouse = first.store.root
-    due = with_state(first.landing.listing(), first.ledger()).where("due").drop(*STATE_COLUMNS)
-    with suppress(DrillStop):
+    files = with_state(first.landing.listing(), first.ledger())
+    due = stage(files.where("due").drop(*STATE_COLUMNS))
+    try:
         dataclasses.replace(first, store=_StopsBeforeTrailers(spark, warehouse)).run(run_time)
+    except DrillStop:
+        pass
+    else:
+        raise RuntimeError("the run had nothing to store, so the drill could not stop it")
 
     second = warehouse_loader(spark, data_dir, warehouse)
     second.run(run_time)

@@ -33,3 +33,6 @@ HOT_KEY_ROWS = Setting("hotKeyRows", 2000)
 
 # The most large files that a plan singles out by id; with more, all files are treated as large.
 NAMED_FILES = Setting("namedFiles", 10_000)
+
+# A warehouse table that takes upserts is compacted once it has this many commits.
+MAX_VERSIONS = Setting("maxVersions", 8)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdock import filesystem
 from claimdock.layout import COMMIT_NO
+from claimdock.settings import MAX_VERSIONS
 from claimdock.sinks.folders import new_folder, write_tables
 from claimdock.sources.tables import has_table, latest_versions, table_path
 
 _APPENDS = "appends"
 _UPSERTS = "upserts"
+_REPLACEMENTS = "replacements"
 
 
 class Warehouse:
@@ -22,8 +24,12 @@ class Warehouse:
     All its tables are first written under `_commits/n`, which appears in one rename; from then on
     the commit counts. They are then moved into place, and opening the warehouse finishes those
     moves if a crash came between. Of two writers that opened the same state, only one can commit.
+    What a commit replaces or compacts is not deleted, but kept under `_commits/n/superseded`.
     """
 
+    # Tasks write side by side and a commit only renames, so it may be of any size.
+    commit_rows = None
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -49,15 +55,28 @@ class Warehouse:
         self,
         appends: Mapping[str, DataFrame] | None = None,
         upserts: Mapping[str, DataFrame] | None = None,
+        replacements: Mapping[str, DataFrame] | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
-        """Add rows to some tables and new versions of rows to others, all or nothing."""
-        appends, upserts = appends or {}, upserts or {}
-        drafted = {f"{_APPENDS}/{name}": rows for name, rows in appends.items()}
-        drafted |= {f"{_UPSERTS}/{name}": rows for name, rows in upserts.items()}
+        """Add rows, add new versions of rows, and replace whole tables, all or nothing.
+
+        Versions of a row agree in `keys`, by default the first column. A table with many versions
+        is compacted on the way, so that reading it does not get slower with its history.
+        """
+        parts = {_APPENDS: appends or {}, _UPSERTS: {}, _REPLACEMENTS: dict(replacements or {})}
+        for name, rows in (upserts or {}).items():
+            versions = filesystem.child_names(self.spark, table_path(self.root, name))
+            if len(versions) < MAX_VERSIONS.of(self.spark):
+                parts[_UPSERTS][name] = rows
+            else:
+                newest = rows.selectExpr("*", f"{self.n_commits} as {COMMIT_NO}")
+                history = self._read_commits(name).unionByName(newest)
+                parts[_REPLACEMENTS][name] = latest_versions(history, keys or rows.columns[:1])
+        tables = [(part, *table) for part, named in parts.items() for table in named.items()]
         with new_folder(self.spark, self._commit_folder(self.n_commits)) as draft:
-            write_tables(draft, drafted)
+            write_tables(draft, {f"{part}/{name}": rows for part, name, rows in tables})
         self._move_into_place(self.n_commits)
-        self._schemas |= {name: rows.schema for name, rows in {**appends, **upserts}.items()}
+        self._schemas |= {name: rows.schema for _, name, rows in tables}
         self.n_commits += 1
 
     def _read_commits(self, table: str) -> DataFrame:
@@ -80,9 +99,15 @@ class Warehouse:
         return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_free)
 
     def _move_into_place(self, number: int) -> None:
-        """Upserts go last, so that no reader sees a status before the rows that it speaks of."""
-        for part in (_APPENDS, _UPSERTS):
-            folder = f"{self._commit_folder(number)}/{part}"
-            for name in filesystem.child_names(self.spark, folder):
-                partition = f"{self.root}/{name}/{COMMIT_NO}={number}"
-                filesystem.rename(self.spark, f"{folder}/{name}", partition)
+        """Appends go first, so that no reader sees a status before the rows that it speaks of."""
+        commit = self._commit_folder(number)
+        for part in (_APPENDS, _REPLACEMENTS, _UPSERTS):
+            for name in sorted(filesystem.child_names(self.spark, f"{commit}/{part}")):
+                table = f"{self.root}/{name}"
+                if part == _REPLACEMENTS and filesystem.exists(self.spark, table):
+                    self.move(table, f"{commit}/superseded/{name}")
+                self.move(f"{commit}/{part}/{name}", f"{table}/{COMMIT_NO}={number}")
+
+    def move(self, source: str, target: str) -> None:
+        """One step of putting a commit into place."""
+        filesystem.rename(self.spark, source, target)

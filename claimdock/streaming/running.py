@@ -82,7 +82,7 @@ class LiveTable:
                 return
             with scratch_scope(self.spark):
                 changed = merge(batch, self.read()) if merge else batch
-                warehouse.commit(upserts={self.name: changed})
+                warehouse.commit(upserts={self.name: changed}, keys=self.keys)
 
         run_stream(rows, upsert, self.folder, interval)
         if (table := self.read()) is not None:
