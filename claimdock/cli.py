@@ -1,4 +1,4 @@
-"""The command line: `python -m claimdock load | watch | status | job | jobs`."""
+"""The command line: `python -m claimdock load | retry | replay | watch | status | job | jobs`."""
 
 from __future__ import annotations
 
@@ -17,8 +17,11 @@ from claimdock.loader import Loader
 from claimdock.plans import all_jobs
 from claimdock.plans.folders import folder_status
 from claimdock.session import start_session
+from claimdock.sinks.database import StoreError
 from claimdock.streaming.ingest import ingest, now
 
+_log = logging.getLogger(__name__)
+
 
 def _loader(arguments: argparse.Namespace, config: LoaderConfig) -> Loader:
     return Loader.from_config(arguments.spark or start_session(config.spark), config)
@@ -39,9 +42,26 @@ def _hand_over(rows: DataFrame, arguments: argparse.Namespace) -> None:
         print(f"{rows.count()} rows")
 
 
+def _run(loader: Loader, arguments: argparse.Namespace) -> None:
+    if n_refused := loader.run(arguments.run_time or now()).refused:
+        raise StoreError(f"{n_refused} files were refused and are still pending; see the load log")
+
+
 def _load(arguments: argparse.Namespace) -> None:
-    config = read_config(arguments.config)
-    _loader(arguments, config).run(arguments.run_time or now())
+    _run(_loader(arguments, read_config(arguments.config)), arguments)
+
+
+def _retry(arguments: argparse.Namespace) -> None:
+    loader = _loader(arguments, read_config(arguments.config))
+    print(f"{loader.reopen(arguments.names)} failed files are due again")
+    _run(loader, arguments)
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    loader = _loader(arguments, read_config(arguments.config))
+    if not loader.store.has(loader.tables.quarantine):
+        raise ConfigError("nothing has been loaded yet")
+    print(f"{loader.replay(arguments.run_time or now()).count()} details recovered")
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -70,6 +90,8 @@ def _job(arguments: argparse.Namespace) -> None:
             raise ConfigError(f"{arguments.name} has no option {name}")
         parse = {int: int, float: float, datetime: _moment}.get(type(parameters[name].default), str)
         options[name] = parse(text)
+    if "out_dir" in options and not options["out_dir"]:
+        print(f"claimdock: without --out-dir, {arguments.name} keeps no tables", file=sys.stderr)
     spark = arguments.spark or start_session({})
     _hand_over(job(spark, arguments.data_dir, **options), arguments)
 
@@ -97,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load", _load, "load the files that have landed", configured, timed)
+    retry = command("retry", _retry, "load failed files once more", configured, timed)
+    retry.add_argument("names", nargs="*", help="the names of the files (default: all)")
+    command("replay", _replay, "recover details from the quarantine", configured, timed)
     watch = command("watch", _watch, "load files as they arrive", configured, timed)
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     watch.add_argument("--checkpoint", help="folder for the progress (default: the warehouse)")
@@ -118,6 +143,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (ConfigError, LayoutError, FileExistsError) as error:
         print(f"claimdock: {error}", file=sys.stderr)
         return 2
+    except StoreError as error:
+        _log.error("%s", error, exc_info=error.__cause__)
+        return 1
     return 0
 
 

@@ -13,7 +13,7 @@ from claimdock.layout import LINEAGE, Kind, Layout
 from claimdock.operators.fields import target_rows
 from claimdock.operators.flaws import check_records, file_findings, quarantined, sound
 from claimdock.operators.identity import reserve_ids
-from claimdock.scratch import stage
+from claimdock.sources.folder import IS_LOST, stage_whole_files
 from claimdock.sources.landing import Scan
 
 _RECORD_COLUMNS = (
@@ -48,8 +48,11 @@ class Intake(NamedTuple):
     def staged(self, only: Kind | None = None) -> Intake:
         """Cut and check the files once; each output then reads just its own kind of record."""
         if only:
-            return self._replace(records=stage(self.records.where(is_kind(only))))
-        return self._replace(records=stage(self.records, partition_by="kind"))
+            wanted = self.records.where(f"{is_kind(only)} or {IS_LOST}")
+            files, records = stage_whole_files(self.files, wanted)
+        else:
+            files, records = stage_whole_files(self.files, self.records, partition_by="kind")
+        return self._replace(files=files, records=records)
 
     def typed(self, kind: Kind, like: DataFrame | None = None) -> DataFrame:
         """The sound records of one kind as table rows, with the columns of `like` if given."""

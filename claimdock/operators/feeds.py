@@ -40,6 +40,12 @@ def feed_records(files: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def with_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give staged records their kind's `fields` back."""
+    joined = salted_join(records, layouts, ["layout_id"], "inner", ["feed_file_id", "rec_no"])
+    return joined.selectExpr("*", f"{by_kind(lambda kind: f'{kind.name}s')} as fields")
+
+
 def check_feed_records(records: DataFrame) -> DataFrame:
     numbers = "filter(fields, f -> f.target_type != 'string') as numbers"
     bad_field = first_bad_field(by_kind(record_bytes), "numbers")

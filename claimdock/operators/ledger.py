@@ -2,7 +2,8 @@
 
 A file's *entries* are the rows with its path that were made at or after its last change; older
 rows are about an earlier delivery. A file is *due* if it has no entry, or a pending one and none
-that is done.
+that is done. Where it is on record which delivery a row was made for, by size and time of change,
+the row is an entry of just that delivery; such a ledger has the extra column `entry_date`.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimdock.functions.dates import instant
 from claimdock.functions.labels import IS_DONE, IS_PENDING
@@ -18,24 +20,54 @@ from claimdock.operators.joins import salted_join
 from claimdock.operators.ordering import total_before
 
 LEDGER_COLUMNS = ("ledger_id", "file_name", "file_path", "is_processed", "file_date")
+DELIVERY = ("file_path", "size_bytes", "modified_at")
 STATE_COLUMNS = ("seen_before", "registered", "done", "due")
 
 # Structs compare field by field with null first, so an update without a time is the oldest.
 LATEST_UPDATE = "max(struct(event_ts, update_id, status))"
 
 
+def _entry_date(ledger: DataFrame) -> str:
+    return "entry_date" if "entry_date" in ledger.columns else "file_date"
+
+
+def with_entry_dates(ledger: DataFrame, deliveries: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `entry_date`: the row's date, or null if its delivery is not among `files`."""
+    listed = files.selectExpr(*DELIVERY, "true as listed")
+    located = deliveries.join(listed, list(DELIVERY), "left")
+    gone = located.selectExpr("ledger_id", "listed is null as gone")
+    return ledger.join(gone, "ledger_id", "left").selectExpr(
+        *LEDGER_COLUMNS, "if(gone, null, file_date) as entry_date"
+    )
+
+
+def with_ledger_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give registered files the id of their latest entry as `file_id`, which no other file gets."""
+    latest = f"max(struct({_entry_date(ledger)}, ledger_id)).ledger_id as file_id"
+    return files.drop("file_id").join(aggregate(ledger, ["file_path"], latest), "file_path")
+
+
+def reopened_entries(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """The latest entry, made pending again, of each of `files` that has failed."""
+    failed = with_state(files, ledger).where("not done and not due")
+    latest = with_ledger_ids(failed, ledger).selectExpr("file_id as ledger_id")
+    reopened = ledger.join(latest, "ledger_id", "semi").withColumn("is_processed", F.lit("no"))
+    return reopened.select(*LEDGER_COLUMNS)
+
+
 def with_state(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the `STATE_COLUMNS` to a listing.
 
     A file has an entry of some status exactly if its path's latest row of that status is one, so
     the ledger is reduced to one row per path before the join.
     """
+    dated = _entry_date(ledger)
     history = aggregate(
         ledger,
         ["file_path"],
-        "max(file_date) as last_row",
-        f"max(if({IS_DONE}, file_date, null)) as last_done",
-        f"max(if({IS_PENDING}, file_date, null)) as last_pending",
+        f"max({dated}) as last_row",
+        f"max(if({IS_DONE}, {dated}, null)) as last_done",
+        f"max(if({IS_PENDING}, {dated}, null)) as last_pending",
     )
     return files.join(history, "file_path", "left").selectExpr(
         *files.columns,
@@ -72,7 +104,9 @@ def pending_entries(ledger: DataFrame, files: DataFrame) -> DataFrame:
     owners = first_per_key(deliveries, ["file_path"], "modified_at desc, file_id desc")
     joined = salted_join(ledger.where(IS_PENDING), owners, ["file_path"], "left", ["ledger_id"])
     return joined.selectExpr(
-        *LEDGER_COLUMNS, "if(file_date >= modified_at, file_id, null) as file_id", "done"
+        *LEDGER_COLUMNS,
+        f"if({_entry_date(ledger)} >= modified_at, file_id, null) as file_id",
+        "done",
     )
 
 

@@ -1,7 +1,7 @@
 """The jobs. Each takes `(spark, data_dir)`, a folder of Parquet tables, and returns a DataFrame.
 
-A job never changes `data_dir`. One that writes tables puts them in `out_dir`, by default a new
-folder under `spark.checkpoint.dir`, and returns what it wrote or a report on it.
+A job never changes `data_dir`. One that writes tables puts them in `out_dir`, and returns what it
+wrote or a report on it. Without `out_dir` they last only until the application ends.
 """
 
 from __future__ import annotations

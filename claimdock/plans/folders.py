@@ -9,7 +9,7 @@ from claimdock.layout import CLAIM_RECORD_LENGTH
 from claimdock.loader import Loader
 from claimdock.operators.grouping import aggregate, union_all
 from claimdock.sinks.folders import publish
-from claimdock.sources.folder import FolderScan, list_folder
+from claimdock.sources.folder import FolderScan, list_folder, stage_whole_files
 
 
 def folder_records(
@@ -23,14 +23,19 @@ def folder_records(
     Files that are undecodable or unreadable have no records, and are listed in `failed_files`.
     """
     scan = FolderScan(list_folder(spark, folder))
-    publish(spark, out_dir, failed_files=scan.files.where("read_failure is not null"))
-    return scan.records(record_length).selectExpr(
+    described = scan.records(record_length).selectExpr(
+        "file_id",
         "file_name",
         "rec_no",
-        "left(record, 1) as first_char",
         "length(record) as n_chars",
         "octet_length(record) as n_bytes",
         "sha2(record, 256) as digest",
+        "left(record, 1) as record",
+    )
+    files, records = stage_whole_files(scan.files, described)
+    publish(spark, out_dir, failed_files=files.where("read_failure is not null"))
+    return records.selectExpr(
+        "file_name", "rec_no", "record as first_char", "n_chars", "n_bytes", "digest"
     )
 
 

@@ -40,19 +40,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = folder_until_exit(spark, f"{shared}/staged")
+    return _application_folders[shared]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is put there is removed when the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def _staging_folder(spark: SparkSession) -> str:
     """Outside a scope a result may read staged tables at any time, so they last until exit."""
-    if scoped := _scope.get():
-        return scoped
-    shared = _shared_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = folder_until_exit(spark, f"{shared}/staged")
-    return _application_folders[shared]
+    return _scope.get() or _application_folder(spark)
 
 
 @contextmanager
@@ -100,11 +102,13 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_table(rows, folder)
 
 
-def stage_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+def stage_measuring(
+    rows: DataFrame, *aggregates: str, partition_by: str | None = None
+) -> tuple[DataFrame, *tuple[Any, ...]]:
     """Stage `rows`, and compute aggregates over all of them while they are written."""
     measured = Observation()
     named = (F.expr(aggregate).alias(f"_{n}") for n, aggregate in enumerate(aggregates))
-    return stage(rows.observe(measured, *named)), *measured.get.values()
+    return stage(rows.observe(measured, *named), partition_by), *measured.get.values()
 
 
 def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:

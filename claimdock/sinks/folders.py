@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -22,7 +22,7 @@ from claimdock.sources.tables import table_path
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """`out_dir`, or a new path in the shared scratch folder if the caller names none."""
+    """`out_dir`, or else a scratch path that lasts until the application ends."""
     return str(out_dir).rstrip("/") if out_dir else scratch_path(spark, "output")
 
 
@@ -54,6 +54,18 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     write_together(tables, lambda name, rows: rows.write.parquet(table_path(folder, name)))
 
 
+def write_apart(folder: str, rows: DataFrame, column: str, names: Collection[str]) -> None:
+    """Write each row to the one of the tables `names` that its `column` says, in a single pass."""
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, f"{folder}/_parts") as parts:
+        rows.write.parquet(parts, mode="append", partitionBy=column)
+        for name in names:
+            if filesystem.exists(spark, part := f"{parts}/{column}={name}"):
+                filesystem.rename(spark, part, table_path(folder, name))
+            else:
+                rows.drop(column).limit(0).write.parquet(table_path(folder, name))
+
+
 def read_back(folder: str, name: str, like: DataFrame) -> DataFrame:
     """The table that was written from `like`; knowing its schema saves a job."""
     return like.sparkSession.read.schema(like.schema).parquet(table_path(folder, name))

@@ -11,7 +11,9 @@ import codecs
 import os
 import sys
 from collections.abc import Callable, Iterator
-from typing import Any
+from contextlib import suppress
+from itertools import batched
+from typing import Any, NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -23,11 +25,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING_SCHEMA = (
-    "file_id bigint, file_name string, file_path string, modified_at timestamp, size_bytes bigint"
-)
+LISTING_SCHEMA = "file_name string, file_path string, modified_at timestamp, size_bytes bigint"
 MEASURE_TYPE = "struct<n_chars: bigint, read_failure: string>"
 
+# The text of a part that could be measured but then not read. No true text has a line break.
+LOST_PART = "\n"
+
 _LINE_BREAKS = b"\r\n"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MAX_CONTINUATION = 3
@@ -39,6 +42,9 @@ class FileChangedError(OSError):
     """A file is no longer the one that was listed; the next listing takes it as a new delivery."""
 
 
+_FILE_ERRORS = (FileNotFoundError, PermissionError, FileChangedError)
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     scheme = urlsplit(location).scheme
     if not scheme:
@@ -46,26 +52,54 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location, safe=":/@"))
 
 
-def folder_entries(folder: str) -> list[fs.FileInfo]:
-    """The files directly in a folder, oldest first."""
+class Entry(NamedTuple):
+    name: str
+    modified_us: int
+    size: int
+
+
+def _printable(name: bytes) -> str:
+    """Bytes that are not UTF-8 are spelled out. No file opens by that name, so it fails alone."""
+    return name.decode(errors="backslashreplace")
+
+
+def _local_entries(path: str) -> Iterator[Entry]:
+    with os.scandir(os.fsencode(path)) as found:
+        for entry in found:
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    status = entry.stat()
+                    yield Entry(_printable(entry.name), status.st_mtime_ns // 1000, status.st_size)
+
+
+def _remote_entries(system: fs.FileSystem, path: str) -> Iterator[Entry]:
+    for entry in system.get_file_info(fs.FileSelector(path)):
+        if entry.is_file:
+            try:
+                name = entry.base_name
+            except UnicodeDecodeError as error:
+                name = _printable(error.object)
+            yield Entry(name, entry.mtime_ns // 1000, entry.size)
+
+
+def folder_entries(folder: str) -> Iterator[Entry]:
+    """The files directly in a folder, in whatever order the file system gives them."""
     system, path = _locate(folder)
-    files = (entry for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file)
-    return sorted(files, key=lambda entry: (entry.mtime_ns, entry.base_name))
+    if isinstance(system, fs.LocalFileSystem):
+        return _local_entries(path)
+    return _remote_entries(system, path)
 
 
 def listing_batches(folder: str) -> Iterator[pa.RecordBatch]:
-    """A folder as rows of `LISTING_SCHEMA`; `file_id` numbers the files of this listing."""
-    entries = folder_entries(folder)
-    for first in range(0, len(entries), _LISTING_BATCH):
-        some = entries[first : first + _LISTING_BATCH]
-        modified_at = [entry.mtime_ns // 1000 for entry in some]
+    """A folder as rows of `LISTING_SCHEMA`, a bounded number at a time."""
+    for some in batched(folder_entries(folder), _LISTING_BATCH):
+        names, modified_at, sizes = zip(*some)
         yield pa.RecordBatch.from_pydict(
             {
-                "file_id": pa.array(range(first + 1, first + len(some) + 1), pa.int64()),
-                "file_name": [entry.base_name for entry in some],
-                "file_path": [f"{folder.rstrip('/')}/{entry.base_name}" for entry in some],
+                "file_name": names,
+                "file_path": [f"{folder.rstrip('/')}/{name}" for name in names],
                 "modified_at": pa.array(modified_at, pa.timestamp("us", "UTC")),
-                "size_bytes": [entry.size for entry in some],
+                "size_bytes": sizes,
             }
         )
 
@@ -73,7 +107,8 @@ def listing_batches(folder: str) -> Iterator[pa.RecordBatch]:
 def _open(part: dict) -> pa.NativeFile:
     system, path = _locate(part["file_path"])
     file = system.open_input_file(path)
-    if file.size() != part["size_bytes"]:
+    modified_us = (system.get_file_info(path).mtime_ns or 0) // 1000
+    if (file.size(), modified_us) != (part["size_bytes"], part["modified_us"]):
         file.close()
         raise FileChangedError(f"{part['file_path']} has changed since it was listed")
     return file
@@ -105,19 +140,25 @@ def measure(part: dict) -> dict:
         return {"n_chars": len(data.decode()) - data.count(b"\r") - data.count(b"\n")}
     except UnicodeDecodeError:
         return {"read_failure": "undecodable"}
-    except (FileNotFoundError, PermissionError, FileChangedError):
+    except _FILE_ERRORS:
         return {"read_failure": "unreadable"}
 
 
 def whole_records(part: dict, record_length: int) -> str:
-    """The text of the records that start within a part, read on past its end to finish the last."""
+    """The text of the records that start within a part, read on past its end to finish the last.
+
+    It is `LOST_PART` if the file has changed or gone since it was measured.
+    """
     decoder = codecs.getincrementaldecoder("utf-8")()
-    with _open(part) as file:
-        own = _own_bytes(file, part).translate(None, _LINE_BREAKS).decode()
-        text = own[-part["chars_before"] % record_length :]
-        n_missing, rest = -len(text) % record_length, ""
-        while len(rest) < n_missing and (more := file.read(2 * record_length)):
-            rest += decoder.decode(more.translate(None, _LINE_BREAKS))
+    try:
+        with _open(part) as file:
+            own = _own_bytes(file, part).translate(None, _LINE_BREAKS).decode()
+            text = own[-part["chars_before"] % record_length :]
+            n_missing, rest = -len(text) % record_length, ""
+            while len(rest) < n_missing and (more := file.read(2 * record_length)):
+                rest += decoder.decode(more.translate(None, _LINE_BREAKS))
+    except (*_FILE_ERRORS, UnicodeDecodeError):
+        return LOST_PART
     return text + rest[:n_missing]
 
 

@@ -12,11 +12,15 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.operators.grouping import aggregate
+from claimdock.operators.joins import salted_join
+from claimdock.operators.ordering import total_before
 from claimdock.operators.records import carry_headers, split_texts
-from claimdock.scratch import stage, stage_counting
+from claimdock.scratch import stage, stage_counting, stage_measuring
 from claimdock.settings import PART_BYTES
 from claimdock.sources import file_tasks
 
+IS_LOST = f"record = '{file_tasks.LOST_PART}'"
+
 _MIN_TASK_BYTES = 1024**2
 _MAX_TASK_BYTES = 128 * 1024**2
 
@@ -25,10 +29,29 @@ _OPEN_COST_BYTES = 64 * 1024
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_id, file_name, file_path, modified_at, size_bytes)`, staged so that it holds still."""
+    """`(file_name, file_path, modified_at, size_bytes)`, staged so that it holds still.
+
+    `file_id` numbers the files of this one listing, oldest first.
+    """
     one_task = spark.range(0, 1, 1, 1)
     list_files = file_tasks.listing_batches
-    return stage(one_task.mapInArrow(lambda _: list_files(folder), file_tasks.LISTING_SCHEMA))
+    entries = one_task.mapInArrow(lambda _: list_files(folder), file_tasks.LISTING_SCHEMA)
+    numbered = total_before(entries, [], ["modified_at", "file_name"])
+    return stage(numbered.selectExpr("total_before + 1 as file_id", *entries.columns))
+
+
+def stage_whole_files(
+    files: DataFrame, records: DataFrame, partition_by: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Stage records. A file of which a part was lost on the way fails, and keeps none of them."""
+    staged, n_lost = stage_measuring(records, f"count_if({IS_LOST})", partition_by=partition_by)
+    if not n_lost:
+        return files, staged
+    lost = stage(staged.where(IS_LOST).selectExpr("file_id", "'unreadable' as loss").distinct())
+    failed = files.join(lost, "file_id", "left").selectExpr(
+        "* except (read_failure, loss)", "coalesce(read_failure, loss) as read_failure"
+    )
+    return failed, salted_join(staged, lost, ["file_id"], "anti", ["rec_no"])
 
 
 def _tasks_for(listing: DataFrame) -> int:
@@ -48,22 +71,23 @@ class FolderScan:
             "file_id",
             "file_path",
             "size_bytes",
+            "unix_micros(modified_at) as modified_us",
             f"{size} as part_bytes",
             f"posexplode(sequence(0, greatest(size_bytes - 1, 0), {size})) as (block, first_byte)",
         )
         measured = file_tasks.with_result(
             self._spread(parts), "found", file_tasks.MEASURE_TYPE, file_tasks.measure
         )
-        self._parts, self._n_later_parts = stage_counting(
-            measured.select("file_id", "block", "first_byte", "part_bytes", "found.*"), "block > 0"
-        )
+        kept = ("file_id", "modified_us", "block", "first_byte", "part_bytes", "found.*")
+        self._parts, self._n_later_parts = stage_counting(measured.select(*kept), "block > 0")
         verdicts = aggregate(self._parts, ["file_id"], "max(read_failure) as read_failure")
         self.files = listing.join(verdicts, "file_id")
 
     def records(self, record_length: int, files: DataFrame | None = None) -> DataFrame:
         """The linked records of the decodable files, each with the columns of its file.
 
-        `files` stands in for `self.files` if the caller has added columns to them.
+        `files` stands in for `self.files` if the caller has added columns to them. Pass the result
+        through `stage_whole_files`, since a file may still change while it is read.
         """
         files = (self.files if files is None else files).where("read_failure is null")
         parts = self._parts.selectExpr(

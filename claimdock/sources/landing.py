@@ -28,6 +28,9 @@ class LandingFolder:
     def arrivals(self) -> DataFrame:
         return watch_folder(self.spark, self.folder)
 
+    def files_in(self, batch: DataFrame) -> None:
+        """A batch names no files; it only says that the whole folder is worth another look."""
+
     def scan(self, files: DataFrame) -> FolderScan:
         return FolderScan(files)
 
@@ -51,6 +54,9 @@ class LandingTables:
     def arrivals(self) -> DataFrame:
         return stream_table(self.spark, self.data_dir, "landing_files")
 
+    def files_in(self, batch: DataFrame) -> DataFrame:
+        return batch
+
     def scan(self, files: DataFrame) -> LineScan:
         """The range of the ids reaches the scan, so that new files do not cost a read of all."""
         low, high = files.selectExpr("min(file_id)", "max(file_id)").first()

@@ -28,6 +28,6 @@ def ingest(
     """
 
     def load(arrivals: DataFrame, batch_no: int) -> None:
-        loader.run(clock(), arrivals)
+        loader.run(clock(), loader.landing.files_in(arrivals))
 
     run_stream(loader.landing.arrivals(), load, checkpoint_folder, interval)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from claimdock.layout import KINDS, LayoutError
 from claimdock.loader import Loader, RunSummary
 from claimdock.plans.folders import folder_records, folder_status
 from claimdock.plans.ledger import silent_loss_audit
-from claimdock.plans.loading import header_load
+from claimdock.plans.loading import header_load, quarantine_replay
 from claimdock.plans.streams import stream_load_completion
 from claimdock.streaming.ingest import now
 from tests import by_hand
@@ -156,6 +157,48 @@ def test_a_watched_folder_takes_later_files_and_redeliveries_once(spark, tmp_pat
     assert (site.archive / "a.txt").read_bytes() == ONE_CLAIM
 
 
+def test_deliveries_are_told_apart_and_a_failed_one_can_be_retried(spark, tmp_path):
+    site, orphan = Site(tmp_path), lines(detail(2), header())
+
+    def deliver_with_old_date(name, content):
+        (tmp_path / "draft").write_bytes(content)
+        os.utime(tmp_path / "draft", (10**9, 10**9))
+        (tmp_path / "draft").replace(site.landing / name)
+
+    site.deliver({"good.txt": ONE_CLAIM, "corrected": orphan, os.fsdecode(b"caf\xe9"): ONE_CLAIM})
+    deliver_with_old_date("passing fault", orphan)
+    assert site.loader(spark).run(now()) == RunSummary(4, loaded=1, failed=3, archived=1)
+
+    deliver_with_old_date("corrected", lines(header(), detail(3), trailer(1)))
+    # With its size and time unchanged, this is the same delivery, as after a fault of the disk.
+    deliver_with_old_date("passing fault", lines(header(), detail(4)))
+    assert site.loader(spark).run(now()) == RunSummary(1, loaded=1, failed=0, archived=1)
+    assert cli.main(["retry", site.config, "passing fault"], spark) == 0
+
+    entries = {row["ledger_id"]: row for row in dicts(site.loader(spark).ledger())}
+    assert len(entries) == 5
+    assert [row["is_processed"] for row in entries.values() if "caf" in row["file_name"]] == ["failed"]
+    details = site.table("claim_details")
+    assert sorted(row["transaction_id"] for row in details) == [1, 3, 4]
+    for row in details:
+        entry = entries[row["file_id"]]
+        assert (entry["file_name"], entry["is_processed"]) == (row["source_file_name"], "yes")
+
+
+def test_replaying_twice_leaves_every_record_in_one_table_once(spark, loaded, odd_dir, tmp_path):
+    site = Site(tmp_path)
+    shutil.copytree(loaded.root / "warehouse", tmp_path / "warehouse")
+    before = tuples(site.loader(spark).stored_records())
+    recovered = tuples(quarantine_replay(spark, str(odd_dir), str(tmp_path / "warehouse")))
+    assert cli.main(["replay", site.config], spark) == 0
+    moved = {row[:2] for row in recovered}
+    assert len(moved) == 2
+    assert_rows(
+        site.loader(spark).stored_records(),
+        (("detail", *row[1:]) if (row[1], row[3]) in moved else row for row in before),
+    )
+
+
 def test_a_new_warehouse_goes_on_from_tables_that_it_takes_over(spark, odd_dir, tmp_path):
     site = Site(tmp_path, f'initial_claims = "{odd_dir}"\ninitial_ledger = "{odd_dir}"')
     site.deliver({"new.txt": ONE_CLAIM})

@@ -1,18 +1,23 @@
 """Whatever fails and whenever, a sink holds all of a write or none of it."""
 
 import os
+import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
-from claimdock import filesystem
-from claimdock.config import ConfigError, DatabaseConfig
+from claimdock import filesystem, settings
+from claimdock.config import ConfigError, DatabaseConfig, TableNames
+from claimdock.layout import HEADER, LayoutError
 from claimdock.loader import Loader, RunSummary
 from claimdock.plans.inputs import loader_config
 from claimdock.scratch import scratch_scope, stage
-from claimdock.sinks.database import Database, StoreError, trial_database
+from claimdock.sinks.database import Database, RefusedError, StoreError, trial_database
 from claimdock.sinks.folders import publish, replace_partition, write_partitioned
+from claimdock.sinks.groups import commit_in_groups
 from claimdock.sinks.warehouse import Warehouse
+from claimdock.sources.landing import LandingFolder
 from tests import made_up
 from tests.compare import assert_rows
 
@@ -83,7 +88,39 @@ def test_rows_that_a_repeated_task_writes_again_reach_the_database_once(spark):
     assert_rows(database.read("claims"), [(1, "a"), (2, "b")])
 
 
-def test_a_failed_database_write_leaves_its_files_pending(spark, tmp_path):
+def test_a_table_with_upserts_is_compacted_so_that_reading_it_does_not_grow(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.MAX_VERSIONS.key, "2")
+    warehouse = Warehouse(session, str(tmp_path))
+    for n in range(7):
+        warehouse.commit(upserts={"state": rows_of(session, (0, f"v{n}"), (1 + n % 2, f"v{n}"))})
+        assert pq.read_table(tmp_path / "state.parquet").num_rows <= 3 + 2
+    assert_rows(warehouse.read_latest("state", ["id"]), [(0, "v6"), (1, "v6"), (2, "v5")])
+
+
+def test_a_table_is_replaced_together_with_an_append(spark, open_store):
+    open_store().commit({"from": rows_of(spark, (1, "goes"), (2, "stays"))})
+    remaining = {"from": rows_of(spark, (2, "stays"))}
+    open_store().commit({"to": rows_of(spark, (1, "goes"))}, replacements=remaining)
+    assert_rows(open_store().read("from"), [(2, "stays")])
+    assert_rows(open_store().read("to"), [(1, "goes")])
+
+
+def test_groups_hold_whole_files_and_are_halved_around_refused_ones(spark):
+    files = spark.range(12).selectExpr("id * 10 as file_id", "id * 25 as id_base")
+    stored = []
+
+    def commit(chosen):
+        low, high = map(int, re.findall(r"\d+", chosen))
+        if low <= 50 <= high:
+            raise RefusedError
+        stored.append((low, high))
+
+    assert commit_in_groups(files, commit, 100) == [50]
+    assert stored == [(0, 30), (40, 40), (60, 70), (80, 110)]
+
+
+def test_a_file_that_the_database_refuses_stays_pending_and_the_others_load(spark, tmp_path):
     database = trial_database(spark)
     layout = [
         row | {"size": "3,4"} if row["field_name"] == "QUANTITY DISPENSED" else row
@@ -91,20 +128,63 @@ def test_a_failed_database_write_leaves_its_files_pending(spark, tmp_path):
     ]
 
     def loader_of(quantity):
-        files = {"a.txt": made_up.lines(made_up.header(), made_up.detail(1, quantity))}
+        amounts = {"a.txt": quantity, "good.txt": "1"}
+        files = {k: made_up.lines(made_up.header(), made_up.detail(1, v)) for k, v in amounts.items()}
         tables = made_up.landing_tables(files) | {"claim_layout": layout}
         data_dir = made_up.write_tables(tmp_path / quantity, tables)
         return Loader.from_config(spark, loader_config(data_dir, database=database))
 
     overflowing = loader_of("1234E99")
-    with pytest.raises(StoreError):
-        overflowing.run(made_up.day(7, 1))
-    assert_rows(overflowing.ledger().select("file_name", "is_processed"), [("a.txt", None)])
-    assert overflowing.stored_records().count() == 0
+    assert overflowing.run(made_up.day(7, 1)) == RunSummary(2, 1, 0, archived=1, refused=1)
+    statuses = overflowing.ledger().select("file_name", "is_processed")
+    assert_rows(statuses, [("a.txt", None), ("good.txt", "yes")])
+    log = overflowing.load_log().select("file_name", "status", "failure")
+    assert_rows(log, [("a.txt", "no", "refused"), ("good.txt", "yes", None)])
+    assert_rows(overflowing.stored_records().select("file_name"), [("good.txt",)] * 2)
 
     mended = loader_of("1234")
     assert mended.run(made_up.day(7, 2)) == RunSummary(registered=0, loaded=1, failed=0, archived=1)
-    assert mended.stored_records().count() == 2
+    assert mended.stored_records().count() == 4
+
+
+def test_a_folder_loads_into_existing_tables_with_names_and_schemas_of_their_own(spark, tmp_path):
+    names = {"ledger_id": "entry_no", "is_processed": "state", "record_id": "row_key"}
+    config = replace(
+        trial_database(spark),
+        driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
+        properties={"retrieveMessageText": "true"},
+        columns=names | {"load_date": "loaded_on", "source_file_name": "origin"},
+    )
+    database = Database(spark, config)
+    fields = made_up.LAYOUT.fields_of(HEADER)
+    declared = (f"{f.name} {'BIGINT' if f.is_number else 'VARCHAR(3000)'}" for f in fields)
+    database._execute(
+        "CREATE TABLE CONTROL.FILES (entry_no INT GENERATED ALWAYS AS IDENTITY (START WITH 500), "
+        "file_name VARCHAR(99), file_path VARCHAR(999), state VARCHAR(9), file_date TIMESTAMP)",
+        f"CREATE TABLE HEADS (row_key INT GENERATED ALWAYS AS IDENTITY, {', '.join(declared)}, "
+        "origin VARCHAR(99), header_part_file VARCHAR(99), loaded_on TIMESTAMP)",
+    )
+    (tmp_path / "a.txt").write_bytes(made_up.lines(made_up.header(), made_up.detail(1)))
+    landing = LandingFolder(spark, str(tmp_path), str(tmp_path / "archive"))
+    tables = TableNames(header="HEADS", ledger="CONTROL.FILES")
+    made_up.LAYOUT.check_fits(HEADER, database.read("HEADS").dtypes)
+    loader = Loader(landing, database, made_up.LAYOUT, tables)
+
+    assert loader.run(made_up.day(7, 1)) == RunSummary(1, 1, 0, 1)
+    assert_rows(loader.ledger().select("ledger_id", "is_processed"), [(500, "yes")])
+    heads = database.read("HEADS").select("record_id", "source_file_name", "load_date")
+    assert_rows(heads, [(1, "a.txt", made_up.day(7, 1))])
+    assert_rows(database.read("claim_details").select("file_id"), [(500,)])
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark):
+    database = Database(spark, trial_database(spark))
+    database.commit({"claims": rows_of(spark, (1, "x"))})
+    with pytest.raises(StoreError, match="load_date"):
+        database.commit({"claims": rows_of(spark, (2, "y")).selectExpr("*", "now() as load_date")})
+    fields = [(field.name, field.target_type) for field in made_up.LAYOUT.fields_of(HEADER)]
+    with pytest.raises(LayoutError, match="audit columns"):
+        made_up.LAYOUT.check_fits(HEADER, fields)
 
 
 def test_the_password_comes_from_the_environment(monkeypatch):
