@@ -158,7 +158,7 @@ class Words(NamedTuple):
         return cls.from_lists(pc.ascii_split_whitespace(texts))
 
     def replaced_by(self, parts: pa.Array) -> Words:
-        """Put a list of parts in place of each word; costly splits so run once per distinct word."""
+        """Put a list of parts in place of each word, given one list per distinct word."""
         inner = Words.from_lists(parts)
         n_parts = np.bincount(inner.owners, minlength=len(parts))
         sizes = n_parts[self.ids]

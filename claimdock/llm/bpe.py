@@ -94,7 +94,7 @@ class Encoder:
         return tuple(path[:n] for n in range(len(path), 0, -1) if path[:n] in self._automaton)
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in these two. The first may be ''."""
+        """Whether merging two tokens' bytes by rank ends in these two. The first may be ''."""
         rank_of, parts = self._ranks.get, list("".join(pair))
         merges = [rank_of(left + right, math.inf) for left, right in zip(parts, parts[1:])]
         while (lowest := min(merges, default=math.inf)) < math.inf:
@@ -129,7 +129,8 @@ class Encoder:
             data = piece.decode("latin-1")
             tokens += [data] if data in self._ranks else self._backtrack(data)
             offsets.append(len(tokens))
-        return pa.ListArray.from_arrays(offsets, np.fromiter(map(self._ranks.get, tokens), np.int32))
+        ids = np.fromiter(map(self._ranks.get, tokens), np.int32)
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def _split(self, chunks: pa.Array) -> pa.ListArray:
         pieces, offsets = [], [0]
@@ -160,7 +161,9 @@ class Decoder:
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b"")
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False
+) -> DataFrame:
     """Add `token_ids`, and with `round_trip` also `decoded`, the bytes that these ids stand for.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. A null or

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.documents import TEXT, ascii_lower, pack, unpack
+from claimdock.llm.documents import TEXT, ascii_lower, let, pack, unpack
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.joins import salted_join
 from claimdock.scratch import stage, stage_measuring
@@ -91,8 +91,10 @@ def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 _CONTAINED = """filter(candidates, c -> c.required <= size(filter(
     sequence(0, size(c.window) - c.width),
-    i -> forall(sequence(i, i + c.width - 1), j -> get(words, c.start - 1 + j) <=> c.window[j]))))"""
-_HIT_PLACES = "flatten(transform(hits, hit -> sequence(hit.start, hit.start + size(hit.window) - 1)))"
+    i -> forall(sequence(i, i + c.width - 1), j -> get(words, c.start - 1 + j) <=> c.window[j])
+)))"""
+_HITS = f"if(size(candidates) = 0, candidates, {let('words', _WORDS, _CONTAINED)})"
+_HIT_PLACES = "flatten(transform(hits, h -> sequence(h.start, h.start + size(h.window) - 1)))"
 
 
 def find_contamination(
@@ -105,11 +107,15 @@ def find_contamination(
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated` to `docs`.
 
-    `benchmark` has `item_id` and `text`. Words are runs of digits, letters and non-ASCII characters,
-    with A-Z lower-cased. An item has a window for every `window_words` consecutive words, or one if
-    it is shorter, and none without a word. By default a window must occur in full. `spans` has the
-    first word, from 1, and the length of each occurrence, and `n_hit` counts the words in any. An
-    item with a null id hits words but is not listed, and a repeated item is listed once.
+    `benchmark` has `item_id` and `text`. Words are runs of digits, letters and non-ASCII
+    characters, with A-Z lower-cased. An item has a window for every `window_words` consecutive
+    words, or one if it is shorter, and none without a word. By default a window must occur in full.
+    `spans` has the first word, from 1, and the length of each occurrence, and `n_hit` counts the
+    words in any.
+
+    A null text has no words and is clean, as is every text if the benchmark is empty. An item with
+    a null id hits words but is not listed, and a repeated item is listed once. Every row of `docs`
+    comes back, repeated or not, and a result column replaces one of the same name.
 
     Up to `broadcast_shingles` hashes of the benchmark are broadcast, and then only sightings are
     shuffled. A larger benchmark is joined by a shuffle, with the same result.
@@ -133,19 +139,14 @@ def find_contamination(
         .join(candidates, "doc_hash", "left")
         .selectExpr("row", "candidates", "row.text")
         .selectExpr("row", "coalesce(candidates, array()) as candidates", f"{TEXT} as text")
-        .selectExpr("*", f"if(size(candidates) > 0, {_WORDS}, null) as words")
-        .selectExpr(
-            "row",
-            f"coalesce(array_size(words), regexp_count(text, {WORD})) as n_words",
-            f"{_CONTAINED} as hits",
-        )
+        .selectExpr("row", f"regexp_count(text, {WORD}) as n_words", f"{_HITS} as hits")
     )
     return unpack(
         checked,
         n_words="bigint(n_words)",
         n_hit=f"bigint(size(array_distinct({_HIT_PLACES})))",
         item_ids="sort_array(array_distinct(flatten(hits.item_ids)))",
-        spans="sort_array(transform(hits, h -> struct(h.start as start, size(h.window) as length)))",
+        spans="sort_array(transform(hits, h -> struct(h.start, size(h.window) as length)))",
         contaminated="size(hits) > 0",
     )
 

@@ -26,6 +26,14 @@ def words_of(text: str) -> str:
     return rf"regexp_extract_all({text}, r'\S+', 0)"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `value` computed once.
+
+    A column would not do: for a later filter, Spark writes its definition into every loop over it.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def pack(rows: DataFrame, **working: str | Column) -> DataFrame:
     """Fold the caller's columns into the struct `row`, where no working column can meet them."""
     columns = (F.expr(value) if isinstance(value, str) else value for value in working.values())

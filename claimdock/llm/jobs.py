@@ -64,7 +64,7 @@ def _in_fold(fold: int, n_folds: int) -> str:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic counts of each document, the rules' votes, and whether it is good enough to keep."""
+    """The basic counts of each document, how likely it is to be good, and whether it is kept."""
     return score_quality(_documents(spark, data_dir)).scores.select(
         "doc_id",
         "n_words",

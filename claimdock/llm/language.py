@@ -67,7 +67,8 @@ class LanguageModel(NamedTuple):
             owners, found = owners[within][found >= 0], found[found >= 0]
             n_found = np.bincount(owners, minlength=len(unknown))
             for row, gram_scores in zip(scores, self.scores[length]):
-                row[unknown] = np.bincount(owners, gram_scores[found], len(unknown)) / n_found.clip(1)
+                sums = np.bincount(owners, gram_scores[found], len(unknown))
+                row[unknown] = sums / n_found.clip(1)
             unknown = unknown[n_found == 0]
         return scores
 
@@ -161,7 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its confidence from 0 to 1. Only `text` is read.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model knows
-    no language. A tie goes to the language that sorts first.
+    no language. A tie goes to the language that sorts first. Texts are scored whole, every row
+    comes back, repeated or not, and the results replace columns of the same name.
     """
     result_type = "struct<lang_pred: string, score: double>"
     identify = batch_function(docs.sparkSession, lambda: model.identify, result_type)

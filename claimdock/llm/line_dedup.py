@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.documents import DOC_KEY, look_up, pack, unpack
+from claimdock.llm.documents import DOC_KEY, let, look_up, pack, unpack
 from claimdock.llm.line_sets import SET_DIGEST, line_sets
 from claimdock.llm.set_join import earlier_matches
 from claimdock.operators.grouping import aggregate
@@ -107,12 +107,15 @@ def duplicate_lines(
 
 
 def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
-    """Rewrite `text`, and add `removed`: the `line_no`, `origin_doc_id` and `origin_line_no` of each.
+    """Rewrite `text`, and list in `removed` each `line_no`, `origin_doc_id` and `origin_line_no`.
 
     Lines end at line feeds, and are compared as sets of words between ASCII white space, with A-Z
     lower-cased. A line goes if its Jaccard similarity with any earlier line, removed or not, is at
-    least `threshold`. Lines are ordered by `doc_id`, null first, then by the hash of the text and by
-    their number. Lines without a word stay, and a null text stays null.
+    least `threshold`. Lines are ordered by `doc_id`, null first, then by the hash of the text and
+    by their number. Lines without a word stay, and a null text stays null.
+
+    Lines and texts may be of any length. Rows that agree in id and text are one document and all
+    get its result. Other columns pass through, and no rows give no rows.
     """
     line = (
         "struct(line_no, origin.doc_key.doc_id as origin_doc_id, origin.line_no as origin_line_no)"
@@ -122,14 +125,10 @@ def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8, **options) -
         ["doc_key"],
         f"sort_array(collect_list({line})) as removed",
     )
-    split = (
-        pack(docs, doc_key=DOC_KEY)
-        .join(removed, "doc_key", "left")
-        .selectExpr("*", r"if(removed is null, null, split(row.text, r'\n')) as lines")
-    )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), n -> lines[n])"
+    rewritten = let("lines", r"split(row.text, r'\n')", f"array_join({kept}, chr(10))")
     return unpack(
-        split,
-        text=f"if(removed is null, row.text, array_join({kept}, chr(10)))",
+        pack(docs, doc_key=DOC_KEY).join(removed, "doc_key", "left"),
+        text=f"if(removed is null, row.text, {rewritten})",
         removed="coalesce(removed, array())",
     )

@@ -55,7 +55,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def _word_hashes(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word of the texts, with A-Z lower-cased, eight bytes to a step."""
-    joined = b" ".join([*texts.cast(pa.large_binary()).to_pylist(), b" " * 8]).lower()
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    joined = b" ".join([*encoded, b" " * 8]).lower()
     data = np.frombuffer(joined, np.uint8)
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     places, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
@@ -97,7 +98,8 @@ def _grade_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Add up the counts of each block and put them on a logarithmic scale of one byte."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, cells, counts in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]):
+        blocks = batch["block"].to_pylist()
+        for block, cells, counts in zip(blocks, batch["cells"], batch["counts"]):
             if block not in totals:
                 totals[block] = np.zeros(_BLOCK_CELLS, np.int64)
             totals[block][cells.values.to_numpy()] += counts.values.to_numpy()
@@ -166,7 +168,7 @@ def _describe(batch: pa.RecordBatch, grades: np.ndarray, threshold: Fraction) ->
 
 
 def line_sets(docs: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
-    """One row per line with a word: `doc_key`, `line_no` from 0, `size`, `prefix` and the digest."""
+    """Per line with a word: `doc_key`, `line_no` from 0, `size`, `prefix` and the digest."""
     grades = docs.sparkSession.sparkContext.broadcast(frequency_grades(docs, n_cells))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ def visible_text(html: str) -> str:
 
 
 def label_by_content(pages: DataFrame) -> DataFrame:
-    """`page_id`, `url` and `bad`: whether the quality rules reject the text. Null without `html`."""
+    """`page_id`, `url` and `bad`: whether the quality rules reject the text, if there is any."""
     shown = pages.selectExpr(
         "page_id as doc_id", f"{visible_text('html')} as text", "url", "html is not null as fetched"
     )

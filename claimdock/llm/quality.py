@@ -47,7 +47,7 @@ RULES = (
     Rule("letterless_words", "try_divide(n_letterless_words, n_words)", "<= 0.05", "> 0.2"),
     Rule("capitals", "try_divide(n_capitals, n_letters)", "<= 0.15", "> 0.5"),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", "<= 0.03", "> 0.25"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "between 3 and 7", "not between 2 and 12"),
+    Rule("word_size", "try_divide(word_chars, n_words)", "between 3 and 7", "not between 2 and 12"),
     Rule("short_words", "if(n_words >= 20, n_short_words / n_words, null)", ">= 0.15", "< 0.05"),
     Rule("line_ends", "try_divide(n_closed_lines, n_lines)", ">= 0.7", "< 0.3"),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.3"),
@@ -76,18 +76,23 @@ _REPEAT_STARTS = """sort_array(transform(
     filter(phrases, (p, i) -> p.phrase in (get(phrases, i - 1).phrase, get(phrases, i + 1).phrase)),
     p -> p.start))"""
 
+_SYMBOLS = "#*$%&|<>"
+_SENTENCE_END = r"r'[.!?…。！？।؟][\x22\x27»”)]*\s*$'"
+
 _SIGNALS = {
     "n_words": "size(words)",
     "word_chars": "word_chars",
-    "n_symbols": _count_marks("#*$%&|<>"),
+    "n_symbols": _count_marks(_SYMBOLS),
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": (
         f"aggregate(transform(repeats, (s, i) -> least({PHRASE_WORDS}, s - get(repeats, i - 1))), "
         "0, (total, n) -> total + n)"
     ),
     "n_lines": "size(lines)",
-    "n_closed_lines": r"size(filter(lines, l -> right(rtrim(l), 4) rlike r'[.!?…。！？।؟][\x22\x27»”)]*\s*$'))",
-    "n_symbol_lines": "if(marks rlike '[#*$%&|<>]', size(filter(lines, l -> l rlike '[#*$%&|<>]')), 0)",
+    "n_closed_lines": f"size(filter(lines, line -> right(rtrim(line), 4) rlike {_SENTENCE_END}))",
+    "n_symbol_lines": (
+        f"if(marks rlike '[{_SYMBOLS}]', size(filter(lines, l -> l rlike '[{_SYMBOLS}]')), 0)"
+    ),
     "n_letters": "word_chars - " + _count_marks(r"\P{L}"),
     "n_capitals": _count_marks(r"\p{Lu}"),
     "n_exclamations": _count_marks("!"),
@@ -134,6 +139,8 @@ def score_quality(
 
     A null or empty text has no words and fails the base test. Copies of a text count once when the
     accuracies are learnt, so that a huge group of them cannot pass for a class of its own.
+    Repeated rows each get their result, no rows give none, and a probability of exactly
+    `min_probability` is kept. Texts are read whole, and other columns are not read at all.
     """
     votes = f"array({', '.join(rule.vote for rule in rules)}) as votes"
     voted = stage(text_signals(docs, carry)).selectExpr("doc_key.doc_id", "*", votes)

@@ -227,7 +227,7 @@ def _nystroem_map(landmark_gram: np.ndarray) -> np.ndarray:
 def fit_sentence_svm(
     texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int, seed: int
 ) -> SentenceSvm:
-    """Without words in both classes, the model gives every text the smoothed share of toxic ones."""
+    """Without words in both classes, every text will score the smoothed share of toxic ones."""
     sentences, random = Sentences.of(texts), np.random.default_rng(seed)
     if len(np.unique(toxic[sentences.texts[sentences.words.owners]])) < 2:
         log_odds = np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9))

@@ -114,9 +114,9 @@ def earlier_matches(
 ) -> DataFrame:
     """One row for every set that is similar to an earlier one.
 
-    `verify` takes candidate pairs `(later, earlier)`, and returns a staged table with one row, keyed
-    by `later`, for each set that has a true match among them. The tokens are joined in `n_waves`
-    parts, one after the other, which divides the disk that it takes.
+    `verify` takes candidate pairs `(later, earlier)`, and returns a staged table with one row,
+    keyed by `later`, for each set that has a true match among them. The tokens are joined in
+    `n_waves` parts, one after the other, which divides the disk that it takes.
     """
     sets = sets.where("size(prefix) > 0").select("set_id", "size", *PARITIES, "prefix")
     settled = verify(stage(_likely_pairs(sets)))

@@ -140,6 +140,8 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
 
     Of equally likely segmentations, that with the longer last piece counts. A character outside the
     vocabulary takes one token per UTF-8 byte. A text without words, null included, has zeros.
+    Texts and words may be of any length. Every row comes back, repeated or not, and the results
+    replace columns of the same name.
     """
     result_type = "struct<n_words: bigint, n_tokens: bigint, log_probability: double>"
     count = batch_function(docs.sparkSession, lambda: PrefixTrie(scores).count, result_type)

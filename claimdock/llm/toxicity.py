@@ -57,8 +57,8 @@ def train_toxicity_model(
 ) -> SentenceSvm:
     """Fit on a random sample of the documents that `labels`, with `doc_id` and `toxic`, covers.
 
-    The sample has at most `max_texts` whole texts and `max_bytes` of them per class. Null labels and
-    null ids are ignored, and a document with conflicting labels is toxic.
+    The sample has at most `max_texts` whole texts and `max_bytes` of them per class. Null labels
+    and null ids are ignored, and a document with conflicting labels is toxic.
     """
     if not 2 <= n_landmarks <= MAX_LANDMARKS:
         raise ValueError(f"n_landmarks must be between 2 and {MAX_LANDMARKS}")
@@ -85,7 +85,8 @@ def score_toxicity(docs: DataFrame, model: SentenceSvm) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, 1 from a score of 0.5. Only `text` is read.
 
     The score rises with the worst sentence and with the density of bad ones. A text without
-    letters, null included, scores like one whose sentences are all harmless.
+    letters, null included, scores like one whose sentences are all harmless. Texts are scored
+    whole, every row comes back, repeated or not, and the results replace columns of the same name.
     """
     result_type = "struct<score: double, predicted: int>"
     score = batch_function(docs.sparkSession, lambda: scorer(model), result_type)

@@ -54,7 +54,7 @@ ODD_DOCUMENTS: list[Document] = [
 
 
 def frame(spark: SparkSession, documents: Iterable[Document], *stale: str) -> DataFrame:
-    """The documents with the clashing columns, and with `stale` ones that a result should replace."""
+    """The documents with the clashing columns, and `stale` ones for a result to replace."""
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in documents], schema)
     extra = (F.lit(name).alias(name) for name in (*CLASHING, *stale))
