@@ -167,7 +167,8 @@ def encode_texts(
     """Add `token_ids`, and with `round_trip` also `decoded`, the bytes that these ids stand for.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. A null or
-    empty text has no tokens.
+    empty text has no tokens, and texts and matches may be of any length. Of merges that tie, the
+    leftmost comes first. Every row comes back, and the results replace columns of the same name.
     """
 
     def start() -> ArrayFunction:

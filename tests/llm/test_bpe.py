@@ -15,15 +15,18 @@ RANKS = read_ranks(jobs.tokenizer_file(jobs.BPE_RANKS))
 
 
 def merging(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
 ENCODER, BY_MERGING = Encoder(RANKS), merging(RANKS)
+AWKWARD = "  \n\r\t\0\x1c\x7f\xa0\u2003'sdltre1٣.,é漢🙂\u0301"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.text("  \n\r\t\0\x1c\x7f\xa0\u2003'sdltre1٣.,é漢🙂\u0301"), max_size=4))
+@given(strategies.lists(strategies.text(AWKWARD), max_size=4))
 def test_awkward_texts_get_the_ids_of_merging_by_rank(texts):
     assert ENCODER.encode(pa.array(texts, pa.string())).to_pylist() == list(map(BY_MERGING, texts))
 
@@ -65,4 +68,5 @@ def test_digests_of_the_sample(spark, samples):
         parts = (",".join(map(str, ids)), row["text"])
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
         expected.append((row["doc_id"], len(ids), *digests))
-    assert sorted(jobs.bpe_round_trip(spark, str(samples / "sf0.001")).collect()) == sorted(expected)
+    rows = jobs.bpe_round_trip(spark, str(samples / "sf0.001")).collect()
+    assert sorted(rows) == sorted(expected)

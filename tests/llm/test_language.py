@@ -35,7 +35,7 @@ def by_hand(text: str) -> tuple[str, float]:
     totals = dict.fromkeys(sorted(taught), 0.0)
     for word in words(text):
         for n in (0, 4, 3, 2, 1):
-            counts = {k: Counter(f for w in own for f in features(w, n)) for k, own in taught.items()}
+            counts = {k: Counter(f for w in taught[k] for f in features(w, n)) for k in taught}
             if known := [f for f in features(word, n) if any(f in c for c in counts.values())]:
                 for lang, count in counts.items():
                     shares = (count[f] / count.total() or MIN_SHARE / 10 for f in known)
@@ -76,7 +76,8 @@ def test_backoff_equals_the_method_by_hand(model, text, expected):
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = identify_languages(frame(spark, ODD_DOCUMENTS, "score"), model).collect()
     assert_passed_through(rows, ODD_DOCUMENTS)
-    assert all((row.lang_pred == "und") == (not words(row.text)) == (row.score == 0) for row in rows)
+    for row in rows:
+        assert (row.lang_pred == "und") == (not words(row.text)) == (row.score == 0)
     assert model.identify(pa.array(["", "1"])).field("lang_pred").to_pylist() == ["und", "und"]
 
 

@@ -17,10 +17,12 @@ def edited_lines(seed: int) -> list[tuple[int, str]]:
 
     for _ in range(900):
         if lines and draw.random() < 0.7:
-            line = [w for w in draw.choice([lines[0], *draw.choices(lines, k=2)]) if draw.random() < 0.93]
+            model = draw.choice([lines[0], *draw.choices(lines, k=2)])
+            line = [w for w in model if draw.random() < 0.93]
             line += [word() for _ in range(draw.randint(0, 1 + len(line) // 8))]
         else:
-            line = [word() for _ in range(draw.choice([1, 2, 4, 5, 9, 20, 60, 700]) if lines else 50)]
+            n_words = draw.choice([1, 2, 4, 5, 9, 20, 60, 700]) if lines else 50
+            line = [word() for _ in range(n_words)]
         lines.append(line)
     draw.shuffle(lines)
     return [(n, "\n".join(map(" ".join, lines[n::150]))) for n in range(150)]

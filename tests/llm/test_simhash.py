@@ -8,7 +8,14 @@ import xxhash
 from claimdock.llm.hamming_join import close_pairs
 from claimdock.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from claimdock.scratch import stage
-from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, assert_passed_through, frame, prose, words_of
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    ascii_lower,
+    assert_passed_through,
+    frame,
+    prose,
+    words_of,
+)
 
 ORIGINAL = prose(1, 400)
 # Each text has two words more than the one before, so the ends of the chain are far apart.
@@ -50,7 +57,7 @@ def test_no_close_pair_is_lost_even_in_crowded_buckets(spark, distance, bucket_r
     signed = stage(spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], ["fingerprint"]))
     pairs = close_pairs(signed, distance, bucket_rows).toArrow().to_pylist()
     found = {frozenset(value % 2**64 for value in pair.values()) for pair in pairs}
-    close = (pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance)
     assert found == set(map(frozenset, close))
 
 

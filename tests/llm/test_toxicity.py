@@ -42,7 +42,8 @@ def test_the_kernel_equals_its_definition():
             if (n_gaps := places[-1] - places[0] - 2) <= 2:
                 key = "".join(padded[place] for place in places)
                 weights[key] = weights.get(key, 0) + 0.5**n_gaps
-        return {key: weight / np.linalg.norm([*weights.values()]) for key, weight in weights.items()}
+        norm = np.linalg.norm([*weights.values()])
+        return {key: weight / norm for key, weight in weights.items()}
 
     vectors = [vector(word) for word in words]
     expected = [[sum(a[key] * b.get(key, 0) for key in a) ** 2 for b in vectors] for a in vectors]

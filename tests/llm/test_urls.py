@@ -41,7 +41,8 @@ SCHEMA = "url string, bad boolean"
 @pytest.fixture(scope="module")
 def judged(spark):
     rows = LABELLED + [(url, None) for url in [*BY_RULE, *UNLABELLED, None]]
-    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as host", "2 as row", "3 as shape")
+    clashing = ("1 as host", "2 as row", "3 as shape")
+    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
     result = judge_urls(pages, jobs.URL_RULES).collect()
     assert len(result) == len(rows)
     return {row.url: row for row in result}
