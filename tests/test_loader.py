@@ -177,7 +177,8 @@ def test_deliveries_are_told_apart_and_a_failed_one_can_be_retried(spark, tmp_pa
 
     entries = {row["ledger_id"]: row for row in dicts(site.loader(spark).ledger())}
     assert len(entries) == 5
-    assert [row["is_processed"] for row in entries.values() if "caf" in row["file_name"]] == ["failed"]
+    statuses = {row["file_name"]: row["is_processed"] for row in entries.values()}
+    assert statuses[r"caf\xe9"] == "failed"
     details = site.table("claim_details")
     assert sorted(row["transaction_id"] for row in details) == [1, 3, 4]
     for row in details:

@@ -116,7 +116,7 @@ def test_files_are_matched_to_their_layouts_by_content_alone(spark, samples):
 
 
 def catalogue_tables(specs):
-    """The tables of a catalogue, from each layout's record length and detail fields, and the layouts."""
+    """A catalogue's tables and layouts, from each one's record length and detail fields."""
     tables, compiled = {"layout_configs": [], "layout_fields": []}, {}
     for i, (length, details) in specs.items():
         frame = dict.fromkeys([HEADER, TRAILER], f"code:1:i sender:10 filler:{length - 11}")

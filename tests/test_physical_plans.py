@@ -34,7 +34,9 @@ def test_small_files_are_typed_after_one_shuffle_and_without_python(spark, odd_d
     assert not re.search("Python|Arrow|Window|Join", plan)
 
 
-def test_large_files_are_assembled_once_and_only_if_they_are_due(cramped, odd_dir, capsys, monkeypatch):
+def test_large_files_are_assembled_once_and_only_if_they_are_due(
+    cramped, odd_dir, capsys, monkeypatch
+):
     staged_plans = []
 
     def stage_explaining(rows):

@@ -128,8 +128,8 @@ def test_a_file_that_the_database_refuses_stays_pending_and_the_others_load(spar
     ]
 
     def loader_of(quantity):
-        amounts = {"a.txt": quantity, "good.txt": "1"}
-        files = {k: made_up.lines(made_up.header(), made_up.detail(1, v)) for k, v in amounts.items()}
+        details = {"a.txt": made_up.detail(1, quantity), "good.txt": made_up.detail(2)}
+        files = {name: made_up.lines(made_up.header(), one) for name, one in details.items()}
         tables = made_up.landing_tables(files) | {"claim_layout": layout}
         data_dir = made_up.write_tables(tmp_path / quantity, tables)
         return Loader.from_config(spark, loader_config(data_dir, database=database))
