@@ -34,10 +34,11 @@ def _segment_buckets(segments: DataFrame) -> DataFrame:
     variants = bits.where("getbit(mask, wildcard) = 1").selectExpr(
         "*", "segment & ~shiftleft(1L, wildcard) as variant"
     )
-    # A variant stands for two segments only, so no key of this join is hot.
+    # A variant stands for two segments only, so no key of this join is hot. The planner does not
+    # see how many rows the variants are, and must not broadcast them.
     key = ["variant", "wildcard"]
     with_one, with_zero = (variants.where(f"getbit(segment, wildcard) = {bit}") for bit in (1, 0))
-    neighbours = with_one.join(with_zero, key, "left_semi").selectExpr(
+    neighbours = with_one.join(with_zero.hint("merge"), key, "left_semi").selectExpr(
         "mask",
         "explode(array(variant, variant | shiftleft(1L, wildcard))) as segment",
         "xxhash64(variant, wildcard) as bucket",
