@@ -97,6 +97,7 @@ def test_an_unknown_format_is_refused(spark):
 
 def test_a_table_must_have_the_layouts_columns_and_types():
     columns = [(field.name.title(), field.target_type) for field in LAYOUT.fields_of(DETAIL)]
+    columns += zip(DETAIL.audit_columns, ("string", "string", "timestamp"), strict=True)
     LAYOUT.check_fits(DETAIL, [("record_id", "bigint"), *columns])
     with pytest.raises(LayoutError, match="record_code"):
         LAYOUT.check_fits(DETAIL, [("record_code", "string"), *columns[1:]])
