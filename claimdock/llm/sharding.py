@@ -89,7 +89,8 @@ def shuffle_into_shards(
 
     Shard sizes are at most one row apart, and the larger shards come first. Contents play no part:
     rows with nulls, copies and repeated rows are dealt like any others, each on its own. The same
-    seed gives the same result for the same input partitions.
+    seed gives the same result for the same input partitions and settings. No rows give no shards,
+    and the results replace columns of the same name.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

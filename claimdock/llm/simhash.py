@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     Fingerprints that differ in at most `distance` bits are linked, and `component_id` is the lowest
     id that can be reached over links. Texts without a word, null among them, share the fingerprint
     zero. `is_first` marks one document of each group: that with the lowest id, a null id last and
-    equal ids by the hash of their texts.
+    equal ids by the hash of their texts. Texts are read whole, repeated rows each get their result,
+    no rows give none, and other columns are not read.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

@@ -152,7 +152,8 @@ def judge_urls(
     path from there to a '?' or '#'. Both are empty if the url is null or has no '://'. The longest
     rule that fits decides. Without one, a url is blocked if the smoothed share of bad pages in its
     template is above `max_bad_share`; with no labels at all, none is. `options` go to
-    `learn_templates`.
+    `learn_templates`. Every row comes back, repeated or not and however long its url, and the
+    results replace columns of the same name.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be '{ALLOW}' or '{BLOCK}'")

@@ -43,8 +43,8 @@ def test_any_ranks_work_even_with_tokens_that_no_merge_reaches(seed, monkeypatch
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(by_merging, texts))
 
 
-def test_odd_rows_come_back_from_their_ids(spark):
-    encoded = encode_texts(frame(spark, ODD_DOCUMENTS, "token_ids", "decoded"), RANKS)
+def test_odd_rows_come_back_from_their_ids(session):
+    encoded = encode_texts(frame(session, ODD_DOCUMENTS, "token_ids", "decoded"), RANKS)
     rows = decode_ids(encoded, RANKS).collect()
     assert_passed_through(rows, ODD_DOCUMENTS)
     for row in rows:
@@ -52,8 +52,8 @@ def test_odd_rows_come_back_from_their_ids(spark):
         assert row.decoded == (row.text or "").encode()
 
 
-def test_no_rows_give_no_ids(spark):
-    assert encode_texts(frame(spark, []), RANKS, round_trip=True).collect() == []
+def test_no_rows_give_no_ids(session):
+    assert encode_texts(frame(session, []), RANKS, round_trip=True).collect() == []
 
 
 def test_unknown_ids_decode_to_null():
@@ -61,12 +61,12 @@ def test_unknown_ids_decode_to_null():
     assert Decoder(RANKS).decode(lists).to_pylist() == [b"", b"", b"a", None, None, None]
 
 
-def test_digests_of_the_sample(spark, samples):
+def test_digests_of_the_sample(session, samples):
     expected = []
     for row in pq.read_table(samples / "sf0.001" / "documents.parquet").to_pylist():
         ids = BY_MERGING(row["text"])
         parts = (",".join(map(str, ids)), row["text"])
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
         expected.append((row["doc_id"], len(ids), *digests))
-    rows = jobs.bpe_round_trip(spark, str(samples / "sf0.001")).collect()
+    rows = jobs.bpe_round_trip(session, str(samples / "sf0.001")).collect()
     assert sorted(rows) == sorted(expected)

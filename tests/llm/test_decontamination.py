@@ -57,15 +57,15 @@ def by_hand(text: str | None, share: float) -> tuple:
     return len(own), len(places), sorted(items - {None}), bool(places)
 
 
-def benchmark(spark, items=ITEMS):
-    return spark.createDataFrame(items, "item_id bigint, text string")
+def benchmark(session, items=ITEMS):
+    return session.createDataFrame(items, "item_id bigint, text string")
 
 
 @pytest.mark.parametrize(("share", "broadcast_shingles"), [(1.0, 10**6), (0.5, 0)])
-def test_hits_equal_those_of_trying_every_place(cramped, share, broadcast_shingles):
+def test_hits_equal_those_of_trying_every_place(shuffling, share, broadcast_shingles):
     rows = find_contamination(
-        frame(cramped, DOCUMENTS, "n_hit"),
-        benchmark(cramped),
+        frame(shuffling, DOCUMENTS, "n_hit"),
+        benchmark(shuffling),
         min_containment=share,
         broadcast_shingles=broadcast_shingles,
     ).collect()
@@ -76,17 +76,17 @@ def test_hits_equal_those_of_trying_every_place(cramped, share, broadcast_shingl
     assert [row.spans for row in rows if row.doc_id == 2] == [[(1, 10)]]
 
 
-def test_an_empty_benchmark_drops_nothing(spark):
-    rows = drop_contaminated(frame(spark, DOCUMENTS, "n_hit"), benchmark(spark, [])).collect()
+def test_an_empty_benchmark_drops_nothing(session):
+    rows = drop_contaminated(frame(session, DOCUMENTS, "n_hit"), benchmark(session, [])).collect()
     assert_passed_through(rows, DOCUMENTS)
     assert {row.n_hit for row in rows} == {"n_hit"}
 
 
-def test_the_report_equals_its_sql(spark, samples):
+def test_the_report_equals_its_sql(session, samples):
     data_dir = samples / "sf0.001"
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
             database.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
         expected = database.sql(CONTAMINATION_REPORT).fetchall()
     assert any(row[-1] for row in expected)
-    assert sorted(jobs.contamination_report(spark, str(data_dir)).collect()) == sorted(expected)
+    assert sorted(jobs.contamination_report(session, str(data_dir)).collect()) == sorted(expected)

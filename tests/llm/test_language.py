@@ -46,8 +46,8 @@ def by_hand(text: str) -> tuple[str, float]:
 
 
 @pytest.fixture(scope="module")
-def training(cramped):
-    return cramped.createDataFrame(TRAINING, "lang string, text string")
+def training(shuffling):
+    return shuffling.createDataFrame(TRAINING, "lang string, text string")
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +73,8 @@ def test_backoff_equals_the_method_by_hand(model, text, expected):
     assert found["lang_pred"] == expected
 
 
-def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = identify_languages(frame(spark, ODD_DOCUMENTS, "score"), model).collect()
+def test_only_texts_without_a_letter_are_undetermined(session, model):
+    rows = identify_languages(frame(session, ODD_DOCUMENTS, "score"), model).collect()
     assert_passed_through(rows, ODD_DOCUMENTS)
     for row in rows:
         assert (row.lang_pred == "und") == (not words(row.text)) == (row.score == 0)
@@ -86,14 +86,14 @@ def test_a_model_is_thinned_to_its_bound(training):
     assert 0 < sum(scores.size for scores in small.scores.values()) <= 700
 
 
-def test_without_training_rows_every_text_is_undetermined(spark):
-    untrained = train_language_model(frame(spark, [], "lang"))
+def test_without_training_rows_every_text_is_undetermined(session):
+    untrained = train_language_model(frame(session, [], "lang"))
     assert untrained.identify(pa.array(["word"])).to_pylist() == [{"lang_pred": "und", "score": 0}]
-    assert identify_languages(frame(spark, []), untrained).collect() == []
+    assert identify_languages(frame(session, []), untrained).collect() == []
 
 
-def test_held_out_accuracy_on_the_sample(spark, samples):
+def test_held_out_accuracy_on_the_sample(session, samples):
     data_dir = str(samples / "sf0.01")
-    truth = jobs.read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang")
-    rows = jobs.language_predictions(spark, data_dir).where("held_out").join(truth, "doc_id")
+    truth = jobs.read_corpus_table(session, data_dir, "documents").select("doc_id", "lang")
+    rows = jobs.language_predictions(session, data_dir).where("held_out").join(truth, "doc_id")
     assert rows.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

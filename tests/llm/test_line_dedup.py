@@ -35,9 +35,9 @@ def similar(one: frozenset, other: frozenset, threshold: Fraction) -> bool:
 
 
 @pytest.mark.parametrize(
-    ("session", "threshold", "n_cells"), [("spark", "0.8", 2**16), ("cramped", "0.55", 7)]
+    ("fixture", "threshold", "n_cells"), [("session", "0.8", 2**16), ("shuffling", "0.55", 7)]
 )
-def test_removals_equal_those_of_comparing_all_pairs(request, session, threshold, n_cells):
+def test_removals_equal_those_of_comparing_all_pairs(request, fixture, threshold, n_cells):
     documents, exact = edited_lines(n_cells), Fraction(threshold)
     sets = {
         (doc_id, line_no): frozenset(words_of(ascii_lower(line)))
@@ -49,7 +49,7 @@ def test_removals_equal_those_of_comparing_all_pairs(request, session, threshold
         for place, own in sets.items()
         if any(other < place and similar(own, sets[other], exact) for other in sets)
     }
-    docs = frame(request.getfixturevalue(session), documents)
+    docs = frame(request.getfixturevalue(fixture), documents)
     rows = remove_duplicate_lines(docs, float(threshold), n_cells=n_cells).collect()
     origins = {(row.doc_id, line[0]): line[1:] for row in rows for line in row.removed}
     assert origins.keys() == expected
@@ -59,11 +59,11 @@ def test_removals_equal_those_of_comparing_all_pairs(request, session, threshold
         assert row.text == "\n".join(line for n, line in lines if (row.doc_id, n) not in expected)
 
 
-def test_odd_rows_stay_as_they_are(spark):
+def test_odd_rows_stay_as_they_are(session):
     before = [(1, "a b c d e\n\nx\n \nE  D c b a a\n"), (2, "a b c d\nb c d"), *[(3, "X")] * 2]
     after = [(1, "a b c d e\n\nx\n \n"), (2, "b c d"), (3, ""), (3, "")]
     before += [(None, "null comes first"), (-9, "null comes first\nlast")]
     after += [(None, "null comes first"), (-9, "last")]
-    rows = remove_duplicate_lines(frame(spark, ODD_DOCUMENTS + before, "removed")).collect()
+    rows = remove_duplicate_lines(frame(session, ODD_DOCUMENTS + before, "removed")).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ODD_DOCUMENTS + after)
     assert all(row[name] == name for row in rows for name in CLASHING)

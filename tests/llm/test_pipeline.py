@@ -19,20 +19,21 @@ PLANTED = [
 
 
 @pytest.fixture(scope="module")
-def data_dir(spark, tmp_path_factory):
+def data_dir(session, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    benchmark = spark.createDataFrame([(1, QUESTION), (None, None)], "item_id bigint, text string")
+    items = [(1, QUESTION), (None, None)]
+    benchmark = session.createDataFrame(items, "item_id bigint, text string")
     benchmark.write.parquet(str(folder / "benchmark.parquet"))
-    frame(spark, []).write.parquet(str(folder / "documents.parquet"))
+    frame(session, []).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
-    docs = frame(spark, PLANTED + ODD_DOCUMENTS, "removed", "contaminated", "kept")
+def test_each_stage_removes_what_was_planted_for_it(session, data_dir):
+    docs = frame(session, PLANTED + ODD_DOCUMENTS, "removed", "contaminated", "kept")
     docs = docs.selectExpr("*", "string(null) as lang", "bigint(length(text)) as n_chars")
     columns, left = docs.dtypes, {}
     for name, apply in corpus_pipeline.STAGES[:-1]:
-        docs = stage(apply(spark, docs, data_dir))
+        docs = stage(apply(session, docs, data_dir))
         rows = docs.collect()
         assert docs.dtypes == columns
         assert all(row.n_chars == len(row.text) for row in rows)
@@ -45,11 +46,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
         "decontamination": [1, 2, 907, 909],
     }
     assert [row.text for row in rows if row.doc_id == 2] == [prose(2, 48)]
-    encoded = corpus_pipeline.tokenize(spark, docs, data_dir).select("doc_id", "decoded_sha256")
+    encoded = corpus_pipeline.tokenize(session, docs, data_dir).select("doc_id", "decoded_sha256")
     assert set(encoded.collect()) == set(docs.selectExpr("doc_id", "sha2(text, 256)").collect())
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
-    result = corpus_pipeline.run(spark, data_dir)
+def test_an_empty_corpus_passes_through_all_stages(session, data_dir):
+    result = corpus_pipeline.run(session, data_dir)
     assert result.columns[:3] == ["doc_id", "token_ids", "n_tokens"]
     assert result.collect() == []

@@ -38,8 +38,8 @@ def counts_by_hand(text: str | None) -> tuple:
 
 
 @pytest.fixture(scope="module")
-def scores(cramped):
-    return score_quality(frame(cramped, DOCUMENTS, "n_words", "kept")).scores.collect()
+def scores(shuffling):
+    return score_quality(frame(shuffling, DOCUMENTS, "n_words", "kept")).scores.collect()
 
 
 def test_counts_equal_those_made_by_hand(scores):
@@ -59,8 +59,8 @@ def test_one_objection_does_not_reject(scores):
     assert BAD in row.votes and row.kept
 
 
-def test_filtering_returns_the_kept_rows_unchanged(spark):
-    rows = drop_low_quality(frame(spark, ODD_DOCUMENTS)).collect()
+def test_filtering_returns_the_kept_rows_unchanged(session):
+    rows = drop_low_quality(frame(session, ODD_DOCUMENTS)).collect()
     assert_passed_through(rows, [row for row in ODD_DOCUMENTS if not counts_by_hand(row[1])[-1]])
 
 
@@ -82,8 +82,8 @@ def test_a_corpus_without_junk_is_not_split_in_two():
     assert model.good_share > 0.8
 
 
-def test_verdicts_agree_with_the_sample_labels(spark, samples):
+def test_verdicts_agree_with_the_sample_labels(session, samples):
     data_dir = str(samples / "sf0.01")
-    labels = jobs.read_corpus_table(spark, data_dir, "labels")
-    rows = jobs.quality_report(spark, data_dir).join(labels, "doc_id").collect()
+    labels = jobs.read_corpus_table(session, data_dir, "labels")
+    rows = jobs.quality_report(session, data_dir).join(labels, "doc_id").collect()
     assert all(row.kept == (row.quality == 1) for row in rows if not row.base_failed)

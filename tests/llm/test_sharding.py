@@ -17,8 +17,8 @@ def assert_exact_shards(places: list[tuple[int, int]], n_shards: int) -> None:
     assert sorted(places) == sorted((n % n_shards, n // n_shards) for n in range(len(places)))
 
 
-def test_every_row_gets_its_own_slot_and_the_seed_decides_which(cramped):
-    docs = frame(cramped, DOCUMENTS, "shard").sortWithinPartitions("doc_id", "text")
+def test_every_row_gets_its_own_slot_and_the_seed_decides_which(shuffling):
+    docs = frame(shuffling, DOCUMENTS, "shard").sortWithinPartitions("doc_id", "text")
     first, again, other = (
         sorted(shuffle_into_shards(docs, 7, seed, block_rows=20).collect(), key=lambda r: r[-2:])
         for seed in (1, 1, 2)
@@ -31,8 +31,8 @@ def test_every_row_gets_its_own_slot_and_the_seed_decides_which(cramped):
     assert np.abs(np.corrcoef(numbered.T)[0, 1:]).max() < 0.15
 
 
-def test_no_rows_give_no_shards(spark):
-    assert shuffle_into_shards(frame(spark, []), 3).collect() == []
+def test_no_rows_give_no_shards(session):
+    assert shuffle_into_shards(frame(session, []), 3).collect() == []
 
 
 def test_rows_drawn_apart_add_up_even_for_a_trillion_rows():
@@ -51,15 +51,15 @@ def test_counts_follow_the_hypergeometric_law():
         assert seen[k] / n_draws == pytest.approx(expected, abs=0.025)
 
 
-def test_fewer_rows_than_shards_are_written_one_to_a_folder(spark, tmp_path):
-    write_shards(spark.range(3), str(tmp_path / "shards"), 5)
+def test_fewer_rows_than_shards_are_written_one_to_a_folder(session, tmp_path):
+    write_shards(session.range(3), str(tmp_path / "shards"), 5)
     written = pq.read_table(tmp_path / "shards").to_pylist()
     assert sorted(row["id"] for row in written) == [0, 1, 2]
     assert_exact_shards([(row["shard"], row["slot"]) for row in written], 5)
 
 
-def test_the_manifest_describes_the_sample(spark, samples):
-    rows = jobs.shard_manifest(spark, str(samples / "sf0.001")).collect()
+def test_the_manifest_describes_the_sample(session, samples):
+    rows = jobs.shard_manifest(session, str(samples / "sf0.001")).collect()
     documents = pq.read_table(samples / "sf0.001" / "documents.parquet").to_pylist()
     encoded = {row["doc_id"]: row["text"].encode() for row in documents}
     expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in encoded.items()]

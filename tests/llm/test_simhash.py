@@ -30,7 +30,7 @@ def fingerprint_by_hand(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+def test_groups_equal_those_of_comparing_all_pairs(session):
     prints = [(doc_id, fingerprint_by_hand(text)) for doc_id, text in DOCUMENTS]
     groups = {value: {value} for _, value in prints}
     for one, other in combinations(list(groups), 2):
@@ -42,27 +42,28 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     def lowest_id(value: int) -> int | None:
         return min((n for n, v in prints if v in groups[value] and n is not None), default=None)
 
-    rows = near_duplicate_groups(frame(spark, DOCUMENTS, "fingerprint")).collect()
+    rows = near_duplicate_groups(frame(session, DOCUMENTS, "fingerprint")).collect()
     expected = Counter((doc_id, f"{value:016x}", lowest_id(value)) for doc_id, value in prints)
     assert Counter(row[:3] for row in rows) == expected
 
 
 @pytest.mark.parametrize(("distance", "bucket_rows"), [(1, 1024), (2, 40), (5, 1024)])
-def test_no_close_pair_is_lost_even_in_crowded_buckets(spark, distance, bucket_rows):
+def test_no_close_pair_is_lost_even_in_crowded_buckets(session, distance, bucket_rows):
     draw, values = random.Random(distance), set()
     for centre in (0, 2**64 - 1, draw.getrandbits(64)):
         bits = [0, 31, 32, 63, *draw.sample(range(32), 12)]
         for _ in range(200):
             values.add(centre ^ sum({1 << bit for bit in draw.sample(bits, draw.randint(0, 4))}))
-    signed = stage(spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], ["fingerprint"]))
+    rows = [(value - (value >> 63 << 64),) for value in values]
+    signed = stage(session.createDataFrame(rows, ["fingerprint"]))
     pairs = close_pairs(signed, distance, bucket_rows).toArrow().to_pylist()
     found = {frozenset(value % 2**64 for value in pair.values()) for pair in pairs}
     close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance)
     assert found == set(map(frozenset, close))
 
 
-def test_one_row_of_each_group_stays(cramped):
+def test_one_row_of_each_group_stays(shuffling):
     other = prose(3, 50)
     copies = [(n, ORIGINAL) for n in (7, 5, 5, None, 9)] + [(5, other), (2, None), (1, "")]
-    rows = drop_near_duplicates(frame(cramped, copies)).collect()
+    rows = drop_near_duplicates(frame(shuffling, copies)).collect()
     assert_passed_through(rows, [(5, ORIGINAL), (5, other), (1, "")])

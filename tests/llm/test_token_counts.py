@@ -42,12 +42,12 @@ def test_a_shared_prefix_is_worked_out_once_and_ties_go_to_the_longer_piece():
     assert trie.n_nodes == 1 + 5
 
 
-def test_counts_equal_those_of_a_unigram_tokenizer(spark, scores):
+def test_counts_equal_those_of_a_unigram_tokenizer(session, scores):
     fallback = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     model = Unigram([("<unk>", 0.0), *fallback, *scores.items()], 0, True)
     documents = [*ODD_DOCUMENTS, (1, "Tokenization of unbelievably ordinary words, 𓀀 included.")]
     documents += [(n, prose(n, 100)) for n in range(2, 20)]
-    rows = count_tokens(frame(spark, documents, "n_tokens"), scores).collect()
+    rows = count_tokens(frame(session, documents, "n_tokens"), scores).collect()
     assert_passed_through(rows, documents)
     for row in rows:
         words = words_of(row.text)
@@ -56,6 +56,6 @@ def test_counts_equal_those_of_a_unigram_tokenizer(spark, scores):
         assert (row.log_probability < 0) == bool(words)
 
 
-def test_no_words_give_no_tokens(spark, scores):
-    assert count_tokens(frame(spark, []), scores).collect() == []
-    assert count_tokens(frame(spark, [(1, None)]), scores).first()[-3:] == (0, 0, 0.0)
+def test_no_words_give_no_tokens(session, scores):
+    assert count_tokens(frame(session, []), scores).collect() == []
+    assert count_tokens(frame(session, [(1, None)]), scores).first()[-3:] == (0, 0, 0.0)

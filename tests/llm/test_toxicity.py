@@ -22,13 +22,13 @@ def with_words(seed: int, *inserted: str) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(session):
     texts = [with_words(n, *random.Random(n).sample(INSULTS, 2 * (n % 4 == 0))) for n in range(240)]
     labels = [(n, int(n % 4 == 0)) for n in range(240)]
     odd_labels = [(0, 0), (1, 0), (2, None), (None, 1), (900, 1), (907, 0), (908, 0), (5000, 1)]
     return train_toxicity_model(
-        frame(spark, [*enumerate(texts), *ODD_DOCUMENTS], "toxic"),
-        spark.createDataFrame(labels + odd_labels, "doc_id bigint, toxic int"),
+        frame(session, [*enumerate(texts), *ODD_DOCUMENTS], "toxic"),
+        session.createDataFrame(labels + odd_labels, "doc_id bigint, toxic int"),
     )
 
 
@@ -67,24 +67,25 @@ def test_disguised_insults_are_found_in_unseen_texts(model, inserted, predicted)
     assert set(scorer(model)(texts).field("predicted").to_pylist()) == {predicted}
 
 
-def test_odd_rows_get_low_scores_and_long_texts_are_read_to_the_end(spark, model):
+def test_odd_rows_get_low_scores_and_long_texts_are_read_to_the_end(session, model):
     late = (1, prose(1, 3000) + " " + " ".join(with_words(n, *INSULTS) for n in range(30)))
-    rows = score_toxicity(frame(spark, [*ODD_DOCUMENTS, late], "score"), model).collect()
+    rows = score_toxicity(frame(session, [*ODD_DOCUMENTS, late], "score"), model).collect()
     assert_passed_through(rows, [*ODD_DOCUMENTS, late])
     assert all(0 <= row.score <= 1 and row.predicted == (row.doc_id == 1) for row in rows)
 
 
-def test_without_labels_nothing_is_toxic(spark):
-    nothing = frame(spark, [])
+def test_without_labels_nothing_is_toxic(session):
+    nothing = frame(session, [])
     untrained = train_toxicity_model(nothing, nothing.selectExpr("doc_id", "0 as toxic"))
     assert scorer(untrained)(pa.array(["idiot", ""])).field("predicted").to_pylist() == [0, 0]
     assert score_toxicity(nothing, untrained).collect() == []
 
 
-def test_held_out_accuracy_on_the_sample(spark, samples):
+def test_held_out_accuracy_on_the_sample(session, samples):
     data_dir = str(samples / "sf0.1")
-    labels = jobs.read_corpus_table(spark, data_dir, "labels")
-    rows = jobs.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
+    labels = jobs.read_corpus_table(session, data_dir, "labels")
+    held_out = jobs.toxicity_scores(session, data_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     n_caught = sum(row.predicted * row.toxic for row in rows)
     assert n_caught >= 0.9 * sum(row.toxic for row in rows)
     assert n_caught >= 0.9 * sum(row.predicted for row in rows)

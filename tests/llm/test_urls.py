@@ -39,10 +39,10 @@ SCHEMA = "url string, bad boolean"
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def judged(session):
     rows = LABELLED + [(url, None) for url in [*BY_RULE, *UNLABELLED, None]]
     clashing = ("1 as host", "2 as row", "3 as shape")
-    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
+    pages = session.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
     result = judge_urls(pages, jobs.URL_RULES).collect()
     assert len(result) == len(rows)
     return {row.url: row for row in result}
@@ -62,13 +62,13 @@ def test_similar_branches_merge_so_that_their_few_labels_count_together(judged):
     assert templates == {"/*/item/#", "/*/ads/#.html"}
 
 
-def test_no_pages_give_no_verdicts(spark):
-    assert judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []
+def test_no_pages_give_no_verdicts(session):
+    assert judge_urls(session.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_pages_are_labelled_by_their_visible_text(session):
     noise = "<script>if (a < b && c) { $('#x') }</script><!-- ### --><nav>| a | b |</nav>" * 9
     texts = [f"{noise}<p>{prose(1, 48)}</p>", "<p>" + "win $$$ " * 40, "", None]
-    pages = spark.createDataFrame(list(enumerate(texts)), "page_id bigint, html string")
+    pages = session.createDataFrame(list(enumerate(texts)), "page_id bigint, html string")
     rows = label_by_content(pages.selectExpr("*", "'http://a.test/' as url")).collect()
     assert [row.bad for row in sorted(rows)] == [False, True, True, None]
