@@ -73,7 +73,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files behind each write of the block as soon as that write has ended.
 
     Otherwise they stay until the next garbage collection, and a job of many steps needs the disk
-    of all its steps together.
+    of all its steps together. The setting holds for the whole session while the block runs.
     """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
