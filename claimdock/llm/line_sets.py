@@ -26,13 +26,13 @@ from claimdock.llm.batches import (
     text_slices,
 )
 from claimdock.llm.documents import DOC_KEY
-from claimdock.llm.set_join import PARITIES, prefix_sizes
+from claimdock.llm.set_join import PARITIES, packed_prefixes, prefix_sizes
 
 # Lines with the same words agree in these 192 bits, and no others do.
 SET_DIGEST = ("hash_sum", *PARITIES)
 
 _LINE_SCHEMA = (
-    "doc_key struct<doc_id: bigint, text_hash: bigint>, line_no int, size int, prefix array<int>, "
+    "doc_key struct<doc_id: bigint, text_hash: bigint>, line_no int, size int, prefix binary, "
     + ", ".join(f"{name} bigint" for name in SET_DIGEST)
 )
 _BLOCK_CELLS = 4096
@@ -161,7 +161,7 @@ def _describe(batch: pa.RecordBatch, grades: np.ndarray, threshold: Fraction) ->
             "doc_key": batch["doc_key"].take(document),
             "line_no": (line - offsets_of(n_lines)[document]).astype(np.int32),
             "size": sizes.astype(np.int32),
-            "prefix": pa.ListArray.from_arrays(offsets_of(n_listed).astype(np.int32), prefixes),
+            "prefix": packed_prefixes(prefixes, n_listed),
             **{name: part.view(np.int64) for name, part in zip(SET_DIGEST, digest)},
         }
     )

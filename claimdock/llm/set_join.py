@@ -7,6 +7,7 @@ Most pairs that do so by chance are then ruled out by 128 parity bits of each se
 
 A table of sets has `set_id`, which ascends with their order in the corpus, `size`, `parity_0`,
 `parity_1`, and `prefix`: the tokens of the prefix without the leading ones that nothing shares.
+They are packed four bytes each, since Parquet writes one binary value much faster than a list.
 """
 
 from __future__ import annotations
@@ -15,15 +16,20 @@ from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimdock.llm.batches import offsets_of
 from claimdock.operators.grouping import aggregate, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.scratch import stage, staged_briefly
 
 PARITIES = ("parity_0", "parity_1")
 
+_TOKEN_BYTES = 4
+_N_TOKENS = f"int(length(prefix) div {_TOKEN_BYTES})"
+
 # These steer the search for quick matches in crowds, and do not change what is found in the end.
 _CROWD_KEYS = 3
 _CROWD_SAMPLING = 8
@@ -36,6 +42,18 @@ def prefix_sizes(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
 
 
+def packed_prefixes(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The column `prefix`, from the 32-bit tokens of prefixes of these sizes laid end to end."""
+    bounds = (_TOKEN_BYTES * offsets_of(sizes)).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(tokens.astype("<i4"))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _tokens(first: str, n: int) -> str:
+    """SQL for the bytes of up to `n` tokens of the prefix; `first` counts from 0."""
+    return f"substring(prefix, {_TOKEN_BYTES} * ({first}) + 1, {_TOKEN_BYTES * n})"
+
+
 def _at_least(share: Fraction, of: str) -> str:
     """SQL for `ceil(share * of)`, in integers."""
     return f"(({of}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
@@ -48,9 +66,9 @@ def _differences(one: str, other: str) -> str:
 
 def _crowd_members(sets: DataFrame) -> DataFrame:
     """The sets that share two neighbouring prefix tokens with many others, in bounded blocks."""
-    places = f"sequence(greatest(size(prefix) - {_CROWD_KEYS}, 1), greatest(size(prefix) - 1, 1))"
+    places = f"sequence(greatest({_N_TOKENS} - {_CROWD_KEYS}, 1), greatest({_N_TOKENS} - 1, 1))"
     keyed = sets.selectExpr("*", f"explode({places}) as place").selectExpr(
-        "* except (prefix, place)", "xxhash64(prefix[place - 1], get(prefix, place)) as crowd"
+        "* except (prefix, place)", f"xxhash64({_tokens('place - 1', 2)}) as crowd"
     )
     sampled = keyed.where(f"xxhash64(set_id) % {_CROWD_SAMPLING} = 0")
     crowds = stage(aggregate(sampled, ["crowd"], "count(*) as n").where("n > 2"))
@@ -81,9 +99,11 @@ def _likely_pairs(sets: DataFrame) -> DataFrame:
 
 def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per prefix token; `rest` counts the tokens of the set from that one on."""
-    rest = f"int({_at_least(threshold, 'size')} + size(prefix) - 1 - place) as rest"
-    return sets.selectExpr("*", "posexplode(prefix) as (place, token)").selectExpr(
-        "token", "set_id", "settled", "size", *PARITIES, rest
+    token = f"hash({_tokens('place', 1)}) as token"
+    return (
+        sets.selectExpr("*", f"int({_at_least(threshold, 'size')} + {_N_TOKENS} - 1) as rest")
+        .selectExpr("*", f"explode(sequence(0, {_N_TOKENS} - 1)) as place")
+        .selectExpr(token, "set_id", "settled", "size", *PARITIES, "rest - place as rest")
     )
 
 
@@ -118,7 +138,7 @@ def earlier_matches(
     keyed by `later`, for each set that has a true match among them. The tokens are joined in
     `n_waves` parts, one after the other, which divides the disk that it takes.
     """
-    sets = sets.where("size(prefix) > 0").select("set_id", "size", *PARITIES, "prefix")
+    sets = sets.where("length(prefix) > 0").select("set_id", "size", *PARITIES, "prefix")
     settled = verify(stage(_likely_pairs(sets)))
     marks = settled.selectExpr("later as set_id", "true as settled")
     with staged_briefly(sets.join(marks, "set_id", "left").fillna(False, "settled")) as marked:
