@@ -21,6 +21,9 @@ from claimdock.operators.grouping import aggregate
 from claimdock.operators.joins import salted_join
 from claimdock.scratch import releasing_shuffles, stage, staged_briefly
 
+# Texts stream past a hash table of their partition's line numbers, and are never sorted.
+_UNSORTED = "shuffle_hash"
+
 
 def _distinct_sets(lines: DataFrame) -> DataFrame:
     """Each set of words with its first line, numbered in the order of those lines."""
@@ -58,8 +61,8 @@ def _first_lines(docs: DataFrame, sets: DataFrame) -> DataFrame:
     line = "struct(struct(doc_key, line_no) as place, binary(lines[line_no]) as bytes) as line"
     return (
         docs.selectExpr(f"{DOC_KEY} as doc_key", "text")
-        .join(wanted, "doc_key")
-        .selectExpr("doc_key", "wanted", r"split(text, r'\n') as lines")
+        .join(wanted.hint(_UNSORTED), "doc_key")
+        .selectExpr("doc_key", "wanted", "split(text, chr(10)) as lines")
         .selectExpr("doc_key", "lines", "inline(wanted)")
         .selectExpr("set_id", line)
         .distinct()
@@ -126,9 +129,9 @@ def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8, **options) -
         f"sort_array(collect_list({line})) as removed",
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), n -> lines[n])"
-    rewritten = let("lines", r"split(row.text, r'\n')", f"array_join({kept}, chr(10))")
+    rewritten = let("lines", "split(row.text, chr(10))", f"array_join({kept}, chr(10))")
     return unpack(
-        pack(docs, doc_key=DOC_KEY).join(removed, "doc_key", "left"),
+        pack(docs, doc_key=DOC_KEY).join(removed.hint(_UNSORTED), "doc_key", "left"),
         text=f"if(removed is null, row.text, {rewritten})",
         removed="coalesce(removed, array())",
     )
