@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from claimdock.scratch import releasing_shuffles, stage, staged_briefly
 # Texts stream past a hash table of their partition's line numbers, and are never sorted.
 _UNSORTED = "shuffle_hash"
 
+# The pairs of one line tend to come together.
+_REMEMBERED_LINES = 8
+
 
 def _distinct_sets(lines: DataFrame) -> DataFrame:
     """Each set of words with its first line, numbered in the order of those lines."""
@@ -71,8 +75,12 @@ def _first_lines(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _is_similar(one: str, other: str, threshold: Fraction) -> Column:
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sets = ((set(line.lower().split()) for line in side.to_pylist()) for side in (ones, others))
-        return pa.array((len(a & b) >= threshold * len(a | b) for a, b in zip(*sets)), pa.bool_())
+        words = lru_cache(_REMEMBERED_LINES)(lambda line: set(line.lower().split()))
+        sets = (map(words, side.to_pylist()) for side in (ones, others))
+        counts = ((len(a & b), len(a) + len(b)) for a, b in zip(*sets))
+        n_shared, n_both = np.fromiter(counts, (np.int64, 2)).T
+        n_either = n_both - n_shared
+        return pa.array(n_shared * threshold.denominator >= n_either * threshold.numerator)
 
     return F.arrow_udf(compare, "boolean")(one, other)
 
