@@ -53,14 +53,9 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _word_hashes(texts: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every word of the texts, with A-Z lower-cased, eight bytes to a step."""
-    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    joined = b" ".join([*encoded, b" " * 8]).lower()
-    data = np.frombuffer(joined, np.uint8)
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    places, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+def _hashes(data: bytes, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of these stretches of `data`, eight bytes to a step."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     n_left = (ends - places).view(np.uint64)
     hashes, unfinished = n_left * np.uint64(_MIXERS[0]), np.arange(len(places))
     while len(unfinished):
@@ -71,6 +66,22 @@ def _word_hashes(texts: pa.Array) -> np.ndarray:
     return hashes
 
 
+def _word_hashes(texts: pa.Array) -> np.ndarray:
+    """The hash of every word of the texts, with A-Z lower-cased."""
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    joined = b" ".join([*encoded, b""]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    return _hashes(joined, *np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T)
+
+
+def _vocabulary_hashes(words: pa.Array) -> np.ndarray:
+    """The same hashes for words that are already split and lower-cased, read from their buffer."""
+    data = pa.concat_arrays([words]).buffers()[2].to_pybytes()
+    bounds = offsets_of(sizes_of(words))
+    return _hashes(data, bounds[:-1], bounds[1:])
+
+
 def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
     return ((hashes & 0xFFFFFFFF) * n_cells >> 32).view(np.int64)
 
@@ -134,7 +145,7 @@ def _describe(batch: pa.RecordBatch, grades: np.ndarray, threshold: Fraction) ->
     n_lines = pc.list_value_length(lines).to_numpy()
     words = Words.from_texts(pc.ascii_lower(lines.flatten()))
 
-    hashes = _word_hashes(words.vocabulary)
+    hashes = _vocabulary_hashes(words.vocabulary)
     grade = grades[_cells(hashes, len(grades))]
     by_rarity = np.argsort(grade.astype(np.uint64) << 56 | hashes >> 8)
     rank = np.empty_like(by_rarity)

@@ -59,6 +59,12 @@ def test_removals_equal_those_of_comparing_all_pairs(request, fixture, threshold
         assert row.text == "\n".join(line for n, line in lines if (row.doc_id, n) not in expected)
 
 
+def test_a_corpus_without_words_stays_as_it_is(session):
+    documents = [(1, None), (2, ""), (3, " \n\n")]
+    rows = remove_duplicate_lines(frame(session, documents), n_cells=64).collect()
+    assert sorted((row.doc_id, row.text) for row in rows) == documents
+
+
 def test_odd_rows_stay_as_they_are(session):
     before = [(1, "a b c d e\n\nx\n \nE  D c b a a\n"), (2, "a b c d\nb c d"), *[(3, "X")] * 2]
     after = [(1, "a b c d e\n\nx\n \n"), (2, "b c d"), (3, ""), (3, "")]
