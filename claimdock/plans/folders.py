@@ -1,7 +1,9 @@
-"""Reports on real folders of fixed-width files, and on what a loader has made of them."""
+"""Jobs on real folders of fixed-width files or workbooks, and on what became of their files."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock import filesystem
@@ -10,6 +12,10 @@ from claimdock.loader import Loader
 from claimdock.operators.grouping import aggregate, union_all
 from claimdock.sinks.folders import publish
 from claimdock.sources.folder import FolderScan, list_folder, stage_whole_files
+from claimdock.sources.tables import read_table
+from claimdock.sources.workbooks import read_catalogue
+
+_log = logging.getLogger(__name__)
 
 
 def folder_records(
@@ -39,6 +45,31 @@ def folder_records(
     )
 
 
+def workbook_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Build the layout catalogue from the workbooks that `layout_configs` names.
+
+    Relative names start from `folder`, by default the data folder itself.
+    """
+    configs = read_table(spark, data_dir, "layout_configs")
+    return publish_catalogue(configs, str(folder or data_dir), out_dir)
+
+
+def publish_catalogue(configs: DataFrame, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write `layout_configs` and `layout_fields` from a folder of workbooks; return the fields.
+
+    Rows are taken as they stand, valid or not; `layout_validation` judges them. A workbook or sheet
+    that is missing or unreadable is listed in `workbook_problems`, and holds up no other.
+    """
+    fields, problems = read_catalogue(configs, folder)
+    tables = {"layout_configs": configs, "layout_fields": fields, "workbook_problems": problems}
+    written = publish(configs.sparkSession, out_dir, **tables)
+    if n_problems := written("workbook_problems").count():
+        _log.warning("%d workbooks, sheets or titles are missing or unreadable", n_problems)
+    return written("layout_fields")
+
+
 def folder_status(loader: Loader) -> DataFrame:
     """For each name that a folder's loader has seen: its status, its place and its stored rows."""
     landing = loader.landing

@@ -162,6 +162,13 @@ def whole_records(part: dict, record_length: int) -> str:
     return text + rest[:n_missing]
 
 
+def read_whole(location: str) -> bytes:
+    """The bytes of a small file, such as a workbook."""
+    system, path = _locate(location)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def move_into(file: dict, folder: str) -> bool:
     """Move a file unless its name is taken. A repeated task finds it moved and says the same."""
     system, source = _locate(file["file_path"])

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import io
+import posixpath
+import re
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from decimal import Decimal
+from urllib.parse import urlsplit
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -13,59 +17,186 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdock.layout import SHEETS
+from claimdock.scratch import stage
+from claimdock.sources import file_tasks
 from claimdock.sources.tables import LAYOUT_SCHEMA
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Headings in the first row of a worksheet, in any case and order.
-_HEADINGS = ("field_name", "field_length", "conversion", "size")
-
-
-def _text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
-
+# The titles of a worksheet's columns, in any case and order.
+_TITLES = ("field_name", "field_length", "conversion", "size")
+
+_FIELDS = f"array<struct<{LAYOUT_SCHEMA}>>"
+_PROBLEMS = "array<struct<sheet string, problem string, detail string>>"
+
+# The most rows that the file format allows in a worksheet.
+_MAX_ROWS = 1_048_576
+
+# How the format spells a character that XML cannot hold, such as a carriage return.
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+# What a damaged archive, damaged XML or a cell that makes no sense gives rise to.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def _unescaped(text: str) -> str:
+    units = _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _text(item: ElementTree.Element) -> str:
+    """The text of a string, plain or in formatted runs, without its phonetic hints."""
+    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
+    return "".join(_unescaped(run.text or "") for run in runs)
+
+
+def _number(stored: str) -> str:
+    """A number as it was typed: '18' for '18.0', and '7.3' for '7.2999999999999998'."""
+    value = float(stored)
+    return str(int(Decimal(stored))) if value.is_integer() else repr(value)
+
+
+def _column_number(reference: str) -> int:
+    """28 for the cell 'AB7', and 0 for a cell that does not say where it is."""
+    letters = reversed(reference.rstrip("0123456789").upper())
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters))
+
+
+class _Workbook:
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        links = list(self._part("_rels/workbook.xml.rels"))
+        targets = {link.get("Id"): link.attrib["Target"] for link in links}
+        self.sheets = {
+            sheet.get("name"): targets.get(link, "")
+            for sheet in self._part("workbook.xml").iterfind(".//{*}sheet")
+            for key, link in sheet.items()
+            if key.endswith("}id")
+        }
+        names = (n for n in self._archive.namelist() if n.lower() == "xl/sharedstrings.xml")
+        items = (item for name in names for item in self._part(f"/{name}").iterfind("{*}si"))
+        self._shared = [_text(item) for item in items]
+
+    def rows(self, sheet: str) -> dict[int, dict[int, str]]:
+        """The filled cells by row and column. One without a number follows the one before it."""
+        rows, row_no = {}, 0
+        for row in self._part(self.sheets[sheet]).iterfind("{*}sheetData/{*}row"):
+            row_no, column = int(row.get("r", row_no + 1)), 0
+            if not 0 < row_no <= _MAX_ROWS:
+                raise ValueError(f"a worksheet has no row {row_no}")
+            for cell in row.iterfind("{*}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                if value := self._value(cell):
+                    rows.setdefault(row_no, {})[column] = value
+        return rows
+
+    def _part(self, target: str) -> ElementTree.Element:
+        name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+        return ElementTree.fromstring(self._archive.read(name))
+
+    def _value(self, cell: ElementTree.Element) -> str:
+        stored = cell.findtext("{*}v")
+        if not stored:
+            return "".join(map(_text, cell.iterfind("{*}is")))
+        match cell.get("t", "n"):
+            case "s":
+                return self._shared[int(stored)]
+            case "n":
+                return _number(stored)
+            case "b":
+                return "TRUE" if stored == "1" else "FALSE"
+        return _unescaped(stored)
+
+
+def _below_titles(rows: dict[int, dict[int, str]]) -> tuple[list[dict], list[str]]:
+    """The rows from below the titles to the last filled one, and the titles that are missing."""
+    for title_row in sorted(rows):
+        columns = {text.strip().lower(): column for column, text in rows[title_row].items()}
+        if wanted := {columns[title] for title in _TITLES if title in columns}:
+            break
+    else:
+        return [], list(_TITLES)
+    last = max(row_no for row_no, cells in rows.items() if wanted & cells.keys())
+    fields = [
+        {title: rows.get(row_no, {}).get(columns.get(title)) for title in _TITLES}
+        for row_no in range(title_row + 1, last + 1)
+    ]
+    return fields, [title for title in _TITLES if title not in columns]
+
+
+def _numbered(sheet: str, rows: list[dict]) -> list[dict]:
+    return [{"sheet": sheet, "ord": place, **row} for place, row in enumerate(rows, start=1)]
+
+
+def _filled_rows(content: bytes) -> list[dict]:
+    book, fields = _Workbook(content), []
+    for sheet in filter(book.sheets.__contains__, SHEETS):
+        rows, _ = _below_titles(book.rows(sheet))
+        fields += _numbered(sheet, [row for row in rows if any(row.values())])
+    return fields
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[str, str | None]:
-    """The texts of a row by column letter."""
-    cells = {}
-    for cell in row.iterfind("{*}c"):
-        value = cell.findtext("{*}v") or _text(cell)
-        value = shared[int(value)] if cell.get("t") == "s" else value
-        cells[cell.get("r").rstrip("0123456789")] = value or None
-    return cells
 
+def _examine(location: str) -> dict[str, list]:
+    """The `fields` of one workbook as far as it can be read, and its `problems`."""
+    try:
+        book = _Workbook(file_tasks.read_whole(location))
+    except FileNotFoundError:
+        return {"fields": [], "problems": [(None, "missing_workbook", None)]}
+    except _DAMAGE as error:
+        return {"fields": [], "problems": [(None, "unreadable_workbook", str(error))]}
+    fields, problems = [], []
+    for sheet in SHEETS:
+        if sheet not in book.sheets:
+            problems.append((sheet, "missing_sheet", None))
+            continue
+        try:
+            rows, missing = _below_titles(book.rows(sheet))
+        except _DAMAGE as error:
+            problems.append((sheet, "unreadable_sheet", str(error)))
+            continue
+        fields += _numbered(sheet, rows)
+        problems += [(sheet, "missing_title", title) for title in missing]
+    return {"fields": fields, "problems": problems}
 
-def _worksheets(content: bytes) -> Iterator[tuple[str, list[dict]]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
 
-        def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(book.read(f"xl/{name.removeprefix('/xl/')}"))
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The filled layout rows of the workbooks at `path`, each with its `mapper_file`."""
 
-        has_shared = "xl/sharedStrings.xml" in book.namelist()
-        shared = [_text(item) for item in part("sharedStrings.xml")] if has_shared else []
-        targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
-        for sheet in part("workbook.xml").iterfind(".//{*}sheet"):
-            link = next(value for key, value in sheet.items() if key.endswith("}id"))
-            rows = [_cells(row, shared) for row in part(targets[link]).iterfind(".//{*}row")]
-            yield sheet.get("name"), [row for row in rows if any(row.values())]
+    @F.pandas_udf(_FIELDS)
+    def layout_rows(contents: pd.Series) -> pd.Series:
+        return contents.map(_filled_rows)
 
+    books = spark.read.format("binaryFile").load(path)
+    return books.select(F.col("path").alias("mapper_file"), F.inline(layout_rows("content")))
 
-def _layout_rows(content: bytes) -> list[dict]:
-    fields = []
-    for sheet, rows in _worksheets(content):
-        letters = {(v or "").strip().lower(): letter for r in rows[:1] for letter, v in r.items()}
-        for place, row in enumerate(rows[1:], start=1):
-            cells = {heading: row.get(letters.get(heading)) for heading in _HEADINGS}
-            fields.append({"sheet": sheet, "ord": place, **cells})
-    return fields
 
+def read_catalogue(configs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the workbook that each layout names, and what kept any from being read.
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every worksheet of the workbooks at `path`, each with its `mapper_file`."""
+    A relative `mapper_file` starts from `folder`. Cells come back as text, unaltered. Empty rows
+    between filled ones stay, so that `ord` leads to the row of the worksheet.
+    """
 
-    @F.pandas_udf(f"array<struct<{LAYOUT_SCHEMA}>>")
-    def layout_rows(contents: pd.Series) -> pd.Series:
-        return contents.map(_layout_rows)
+    def examine(config: dict) -> dict[str, list]:
+        name = config["mapper_file"]
+        return _examine(name if urlsplit(name).scheme else posixpath.join(folder, name))
 
-    books = spark.read.format("binaryFile").load(path)
-    return books.select(F.col("path").alias("mapper_file"), F.inline(layout_rows("content")))
+    n_tasks = configs.sparkSession.sparkContext.defaultParallelism
+    named = configs.select("layout_id", "mapper_file").repartition(n_tasks, "layout_id")
+    book_type = f"struct<fields {_FIELDS}, problems {_PROBLEMS}>"
+    books = stage(file_tasks.with_result(named, "book", book_type, examine))
+    return (
+        books.selectExpr("layout_id", "inline(book.fields)"),
+        books.selectExpr("layout_id", "mapper_file", "inline(book.problems)"),
+    )
