@@ -32,13 +32,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a name that must still be free."""
     system, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
     if exists(spark, target):
         raise FileExistsError(target)
-    system.mkdirs(target_path.getParent())
+    make_folder(spark, target_path.getParent().toString())
     if not system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
     # If another writer took the name in the meantime, Hadoop has moved the folder into theirs.

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock import filesystem
 from claimdock.layout import COMMIT_NO
 from claimdock.settings import MAX_VERSIONS
-from claimdock.sinks.folders import new_folder, write_tables
-from claimdock.sources.tables import has_table, latest_versions, table_path
-
-_APPENDS = "appends"
-_UPSERTS = "upserts"
-_REPLACEMENTS = "replacements"
+from claimdock.sinks.compaction import Footprint, write_compactly
+from claimdock.sinks.folders import new_folder, write_together
+from claimdock.sources.commits import (
+    APPENDS,
+    PARTS,
+    REPLACEMENTS,
+    UPSERTS,
+    commit_folder,
+    count_commits,
+)
+from claimdock.sources.tables import latest_versions, table_path
 
 
 class Warehouse:
@@ -24,7 +29,8 @@ class Warehouse:
     All its tables are first written under `_commits/n`, which appears in one rename; from then on
     the commit counts. They are then moved into place, and opening the warehouse finishes those
     moves if a crash came between. Of two writers that opened the same state, only one can commit.
-    What a commit replaces or compacts is not deleted, but kept under `_commits/n/superseded`.
+    `read_table` turns to a replacement before the old table is moved away. That is not deleted, but
+    kept under `_commits/n/superseded`.
     """
 
     # Tasks write side by side and a commit only renames, so it may be of any size.
@@ -34,12 +40,15 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas = {}
-        self.n_commits = self._count_commits()
+        self.n_commits = count_commits(spark, self.root)
         if self.n_commits:
             self._move_into_place(self.n_commits - 1)
 
     def has(self, table: str) -> bool:
-        return has_table(self.spark, self.root, table)
+        return filesystem.exists(self.spark, table_path(self.root, table))
+
+    def footprint(self, table: str) -> Footprint:
+        return Footprint.of(self.spark, table_path(self.root, table))
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """The rows that were appended to a table, from commit `since` on."""
@@ -63,50 +72,71 @@ class Warehouse:
         Versions of a row agree in `keys`, by default the first column. A table with many versions
         is compacted on the way, so that reading it does not get slower with its history.
         """
-        parts = {_APPENDS: appends or {}, _UPSERTS: {}, _REPLACEMENTS: dict(replacements or {})}
+        parts = {APPENDS: appends or {}, UPSERTS: {}, REPLACEMENTS: dict(replacements or {})}
         for name, rows in (upserts or {}).items():
             versions = filesystem.child_names(self.spark, table_path(self.root, name))
             if len(versions) < MAX_VERSIONS.of(self.spark):
-                parts[_UPSERTS][name] = rows
+                parts[UPSERTS][name] = rows
             else:
                 newest = rows.selectExpr("*", f"{self.n_commits} as {COMMIT_NO}")
                 history = self._read_commits(name).unionByName(newest)
-                parts[_REPLACEMENTS][name] = latest_versions(history, keys or rows.columns[:1])
+                parts[REPLACEMENTS][name] = latest_versions(history, keys or rows.columns[:1])
         tables = [(part, *table) for part, named in parts.items() for table in named.items()]
-        with new_folder(self.spark, self._commit_folder(self.n_commits)) as draft:
-            write_tables(draft, {f"{part}/{name}": rows for part, name, rows in tables})
-        self._move_into_place(self.n_commits)
+        with self._new_commit() as draft:
+            paths = {self._draft_path(draft, part, name): rows for part, name, rows in tables}
+            write_together(paths, lambda path, rows: rows.write.parquet(path))
         self._schemas |= {name: rows.schema for _, name, rows in tables}
+
+    def compact(self, tables: Mapping[str, Sequence[str]]) -> list[str]:
+        """Merge the small files of tables in one commit, and return the tables that had too many.
+
+        `tables` has the keys of each table that takes upserts, whose rows keep only their last
+        version, and no keys for the others, which keep every row.
+        """
+        sizes = {name: self.footprint(name) for name in tables if self.has(name)}
+        scattered = {
+            name: self.read_latest(name, tables[name]) if tables[name] else self.read(name)
+            for name, size in sizes.items()
+            if not size.is_compact
+        }
+        if scattered:
+            with self._new_commit() as draft:
+
+                def write(name: str, rows: DataFrame) -> None:
+                    path = self._draft_path(draft, REPLACEMENTS, name)
+                    write_compactly(rows, path, sizes[name].n_bytes)
+
+                write_together(scattered, write)
+        return list(scattered)
+
+    @contextmanager
+    def _new_commit(self) -> Iterator[str]:
+        with new_folder(self.spark, commit_folder(self.root, self.n_commits)) as draft:
+            yield draft
+        self._move_into_place(self.n_commits)
         self.n_commits += 1
 
+    def _draft_path(self, draft: str, part: str, table: str) -> str:
+        """A replacement is laid out as a whole table, so that one rename puts it into place."""
+        path = table_path(f"{draft}/{part}", table)
+        return f"{path}/{COMMIT_NO}={self.n_commits}" if part == REPLACEMENTS else path
+
     def _read_commits(self, table: str) -> DataFrame:
         known = self._schemas.get(table)
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(table_path(self.root, table))
 
-    def _commit_folder(self, number: int) -> str:
-        return f"{self.root}/_commits/{number}"
-
-    def _count_commits(self) -> int:
-        """Numbers have no gaps, so a binary search spares listing a long history."""
-
-        def is_free(number: int) -> bool:
-            return not filesystem.exists(self.spark, self._commit_folder(number))
-
-        limit = 1
-        while not is_free(limit - 1):
-            limit *= 2
-        return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_free)
-
     def _move_into_place(self, number: int) -> None:
         """Appends go first, so that no reader sees a status before the rows that it speaks of."""
-        commit = self._commit_folder(number)
-        for part in (_APPENDS, _REPLACEMENTS, _UPSERTS):
+        commit = commit_folder(self.root, number)
+        for part in PARTS:
             for name in sorted(filesystem.child_names(self.spark, f"{commit}/{part}")):
-                table = f"{self.root}/{name}"
-                if part == _REPLACEMENTS and filesystem.exists(self.spark, table):
-                    self.move(table, f"{commit}/superseded/{name}")
-                self.move(f"{commit}/{part}/{name}", f"{table}/{COMMIT_NO}={number}")
+                target = f"{self.root}/{name}"
+                if part != REPLACEMENTS:
+                    target = f"{target}/{COMMIT_NO}={number}"
+                elif filesystem.exists(self.spark, target):
+                    self.move(target, f"{commit}/superseded/{name}")
+                self.move(f"{commit}/{part}/{name}", target)
 
     def move(self, source: str, target: str) -> None:
         """One step of putting a commit into place."""

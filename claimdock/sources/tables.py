@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from claimdock import filesystem
 from claimdock.layout import COMMIT_NO, KINDS, Kind
 from claimdock.operators.grouping import first_per_key
+from claimdock.sources.commits import replacements_in_force
 
 LAYOUT_SCHEMA = (
     "sheet string, ord int, field_name string, field_length string, conversion string, size string"
@@ -45,13 +46,21 @@ def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, f"{COMMIT_NO} desc").drop("place", COMMIT_NO)
 
 
+def _current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A committed replacement is read where it was written until it has been moved into place."""
+    waiting = replacements_in_force(spark, data_dir)
+    if waiting and filesystem.exists(spark, table_path(waiting, name)):
+        return table_path(waiting, name)
+    return table_path(data_dir, name)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(_current_path(spark, data_dir, name))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return filesystem.exists(spark, table_path(data_dir, name))
+    return filesystem.exists(spark, _current_path(spark, data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +84,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    fields = StructType.fromDDL(SCHEMAS[name])
+    return empty_rows(spark, SCHEMAS[name])
+
+
+def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
     nulls = (f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in fields)
     return spark.sql(f"select {', '.join(nulls)} where false")
