@@ -1,4 +1,4 @@
-"""The command line: `python -m claimdock load | retry | replay | watch | status | job | jobs`."""
+"""The command line; `python -m claimdock --help` lists the commands."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.config import ConfigError, LoaderConfig, read_config
 from claimdock.layout import LayoutError
-from claimdock.loader import Loader
+from claimdock.loader import REFUSED, Loader
 from claimdock.plans import all_jobs
 from claimdock.plans.folders import folder_status
+from claimdock.plans.stores import compact_tables
 from claimdock.session import start_session
-from claimdock.sinks.database import StoreError
+from claimdock.sinks.database import RefusedError, StoreError
+from claimdock.sinks.warehouse import Warehouse
 from claimdock.streaming.ingest import ingest, now
 
 _log = logging.getLogger(__name__)
@@ -42,19 +44,21 @@ def _hand_over(rows: DataFrame, arguments: argparse.Namespace) -> None:
         print(f"{rows.count()} rows")
 
 
-def _run(loader: Loader, arguments: argparse.Namespace) -> None:
-    if n_refused := loader.run(arguments.run_time or now()).refused:
-        raise StoreError(f"{n_refused} files were refused and are still pending; see the load log")
-
-
 def _load(arguments: argparse.Namespace) -> None:
-    _run(_loader(arguments, read_config(arguments.config)), arguments)
+    loader = _loader(arguments, read_config(arguments.config))
+    if n_refused := loader.run(arguments.run_time or now()).refused:
+        raise RefusedError(f"{n_refused} files were refused; see the load log")
 
 
 def _retry(arguments: argparse.Namespace) -> None:
     loader = _loader(arguments, read_config(arguments.config))
-    print(f"{loader.reopen(arguments.names)} failed files are due again")
-    _run(loader, arguments)
+    retried = loader.retry(arguments.run_time or now(), arguments.names)
+    n_files = dict(retried.groupBy("failure").count().collect())
+    print(f"{n_files.pop(None, 0)} failed files are loaded now")
+    for failure, count in sorted(n_files.items()):
+        print(f"{count} files failed again: {failure}")
+    if REFUSED in n_files:
+        raise RefusedError(f"{n_files[REFUSED]} files were refused; see the load log")
 
 
 def _replay(arguments: argparse.Namespace) -> None:
@@ -64,6 +68,14 @@ def _replay(arguments: argparse.Namespace) -> None:
     print(f"{loader.replay(arguments.run_time or now()).count()} details recovered")
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    config = read_config(arguments.config)
+    if not config.warehouse:
+        raise ConfigError("compact needs a loader with a warehouse")
+    warehouse = Warehouse(arguments.spark or start_session(config.spark), config.warehouse)
+    print(f"compacted: {', '.join(compact_tables(warehouse, config.tables)) or 'nothing'}")
+
+
 def _watch(arguments: argparse.Namespace) -> None:
     config = read_config(arguments.config)
     checkpoint = arguments.checkpoint or config.warehouse
@@ -122,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     retry = command("retry", _retry, "load failed files once more", configured, timed)
     retry.add_argument("names", nargs="*", help="the names of the files (default: all)")
     command("replay", _replay, "recover details from the quarantine", configured, timed)
+    command("compact", _compact, "merge the small files of the warehouse", configured)
     watch = command("watch", _watch, "load files as they arrive", configured, timed)
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     watch.add_argument("--checkpoint", help="folder for the progress (default: the warehouse)")

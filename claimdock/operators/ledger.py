@@ -47,12 +47,24 @@ def with_ledger_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.drop("file_id").join(aggregate(ledger, ["file_path"], latest), "file_path")
 
 
-def reopened_entries(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The latest entry, made pending again, of each of `files` that has failed."""
-    failed = with_state(files, ledger).where("not done and not due")
-    latest = with_ledger_ids(failed, ledger).selectExpr("file_id as ledger_id")
-    reopened = ledger.join(latest, "ledger_id", "semi").withColumn("is_processed", F.lit("no"))
-    return reopened.select(*LEDGER_COLUMNS)
+def entries_of(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """`(file_id, ledger_id)` of every entry of `files`."""
+    deliveries = files.select("file_path", "modified_at", "file_id")
+    joined = salted_join(ledger, deliveries, ["file_path"], "inner", ["ledger_id"])
+    return joined.where(f"{_entry_date(ledger)} >= modified_at").select("file_id", "ledger_id")
+
+
+def failed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files with entries of which none is pending or done, with their highest `ledger_id`."""
+    failed = with_state(files, ledger).where("not done and not due").drop(*STATE_COLUMNS)
+    last = aggregate(entries_of(ledger, failed), ["file_id"], "max(ledger_id) as ledger_id")
+    return failed.join(last, "file_id")
+
+
+def reopened_entries(ledger: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows with the `ledger_id`s of `chosen`, made pending again."""
+    rows = ledger.join(chosen.select("ledger_id"), "ledger_id", "semi")
+    return rows.withColumn("is_processed", F.lit("no")).select(*LEDGER_COLUMNS)
 
 
 def with_state(files: DataFrame, ledger: DataFrame) -> DataFrame:

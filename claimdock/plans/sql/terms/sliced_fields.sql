@@ -24,7 +24,8 @@ SELECT *,
             THEN try_cast(number AS BIGINT) END AS long_value,
        CASE WHEN target_type = 'float'
                  AND regexp_full_match(number, '[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            THEN try_cast(number AS DOUBLE)::REAL END AS float_value,
+            THEN coalesce(try_cast(try_cast(number AS DOUBLE) AS REAL),
+                          if(number LIKE '-%', '-inf', 'inf')::REAL) END AS float_value,
        target_type != 'string' AND field_text != ''
            AND long_value IS NULL AND float_value IS NULL AS is_bad
 FROM spelled

@@ -194,6 +194,8 @@ def _ledger_tables(pick: random.Random) -> dict[str, list[dict]]:
                 "file_date": pick.choice(dates),
             }
         )
+    stuck = {"file_name": "shifted.txt", "file_path": "/in/shifted.txt", "is_processed": "failed"}
+    ledger += [stuck | {"ledger_id": n, "file_date": day(5, 10 - n)} for n in (1, 2)]
     moments = [None, *(day(5, 9) + timedelta(seconds=s) for s in (-5, 0, 0.9, 2, 3600, 90_000))]
     updates = [
         {

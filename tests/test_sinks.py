@@ -147,6 +147,23 @@ def test_a_file_that_the_database_refuses_stays_pending_and_the_others_load(spar
     assert mended.stored_records().count() == 4
 
 
+def test_a_refused_file_can_be_made_to_fail_so_that_later_runs_leave_it(spark, tmp_path):
+    layout = [
+        row | {"size": "3,4"} if row["field_name"] == "QUANTITY DISPENSED" else row
+        for row in made_up.LAYOUT_ROWS
+    ]
+    files = {"a.txt": made_up.lines(made_up.header(), made_up.detail(1, "1234E99"))}
+    made_up.write_tables(tmp_path, made_up.landing_tables(files) | {"claim_layout": layout})
+    database = replace(trial_database(spark), fail_refused=True)
+    loader = Loader.from_config(spark, loader_config(tmp_path, database=database))
+
+    assert loader.run(made_up.day(7, 1)) == RunSummary(1, 0, 0, archived=0, refused=1)
+    assert loader.run(made_up.day(7, 2)) == RunSummary(0, 0, 0, archived=0, refused=0)
+    assert_rows(loader.ledger().select("is_processed"), [("failed",)])
+    assert_rows(loader.load_log().select("status", "failure"), [("failed", "refused")])
+    assert_rows(loader.stored_records(), [])
+
+
 def test_a_folder_loads_into_existing_tables_with_names_and_schemas_of_their_own(spark, tmp_path):
     names = {"ledger_id": "entry_no", "is_processed": "state", "record_id": "row_key"}
     config = replace(
