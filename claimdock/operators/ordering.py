@@ -67,10 +67,14 @@ def in_ranges(rows: DataFrame, position: str) -> DataFrame:
             starts.append(start)
     if len(starts) < 2:
         return in_blocks(rows, position)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
-    reached = f"get(array({', '.join(f'{start}L' for start in starts)}), low + step) <= {position}"
-    search = f"aggregate(array({steps}), 0, (low, step) -> if({reached}, low + step, low))"
-    return rows.selectExpr("*", f"{search} as block")
+    # A binary search, one projection per bit. It must not be a lambda: `block` is a join key, and
+    # Spark may copy a key's lambda into a join that lacks the columns it reads.
+    rows = rows.selectExpr("*", "0 as block")
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        pivots = ", ".join(f"{start}L" for start in starts[1 << bit :: 2 << bit])
+        upper_half = f"if(get(array({pivots}), block) <= {position}, 1, 0)"
+        rows = rows.selectExpr("* except (block)", f"2 * block + {upper_half} as block")
+    return rows
 
 
 def carry_over_blocks(

@@ -62,6 +62,14 @@ def test_a_file_with_sparse_line_numbers_falls_into_few_even_blocks(spark):
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
+def test_blocks_rise_with_the_position_and_put_no_lambda_into_a_join_key(cramped, capsys):
+    blocks = in_ranges(cramped.range(200).selectExpr("id * id as line_no"), "line_no")
+    numbers = [row.block for row in blocks.orderBy("line_no").collect()]
+    assert numbers == sorted(numbers)
+    assert set(numbers) == set(range(16))
+    assert "lambda" not in explained(blocks, capsys)
+
+
 def test_the_text_of_a_folder_is_never_shuffled(cramped, tmp_path, capsys):
     (tmp_path / "large").write_bytes(made_up.ODD_FILES["structure.txt"])
     records = FolderScan(list_folder(cramped, str(tmp_path))).records(made_up.LAYOUT.record_length)
