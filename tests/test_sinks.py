@@ -88,6 +88,20 @@ def test_rows_that_a_repeated_task_writes_again_reach_the_database_once(spark):
     assert_rows(database.read("claims"), [(1, "a"), (2, "b")])
 
 
+def test_tasks_that_fill_a_staging_table_share_no_counter_of_the_database(spark):
+    database, n_counters = Database(spark, trial_database(spark)), []
+
+    def fill(staging_table, rows):
+        n_counters.append(database._numbers("SELECT COUNT(*), 0 FROM SYS.SYSSEQUENCES")[0])
+        for _ in range(2):
+            Database._fill(database, staging_table, rows)
+
+    database._fill = fill
+    database.commit({"claims": spark.range(0, 40, 1, 8).selectExpr("id as record_id", "id as n")})
+    assert n_counters == [1], "only the target table has an identity"
+    assert_rows(database.read("claims"), [(n + 1, n) for n in range(40)])
+
+
 def test_a_table_with_upserts_is_compacted_so_that_reading_it_does_not_grow(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(settings.MAX_VERSIONS.key, "2")
