@@ -4,6 +4,10 @@ The answer is that of trying every layout on every file, for much less work. Lay
 fields are tried as one. At each record length, the filled characters of a file's usable records
 bound the evidence that any layout of that length can gather. So the most promising length is tried
 first, and then only those whose bound reaches the evidence found.
+
+A *slot* is a place, width and type that some layout gives a field. The record length bounds their
+number, however many layouts there are. A file's text is judged once per slot, and a layout's score
+is then just a sum over its slots.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from claimdock.layout import KINDS
 from claimdock.operators.fields import explode_fields
 from claimdock.operators.grouping import aggregate, first_per_key
 from claimdock.operators.joins import salted_join
-from claimdock.scratch import stage, stage_measuring
+from claimdock.operators.sizing import fill_cores
+from claimdock.scratch import stage, stage_counting, stage_measuring
 
 # A layout is proposed only if at least this share of the filled fields is well-formed.
 MIN_FIT = 0.8
@@ -25,6 +30,11 @@ MIN_FIT = 0.8
 # A character in an ill-formed field counts this many times as much as one in a well-formed field.
 ILL_FORMED_WEIGHT = 4
 
+# Shapes travel in groups, so that a file's scores are copied once per group and not per shape.
+_SHAPES_PER_ROW = 512
+_LANES_PER_CORE = 4
+
+_SLOT = "struct(sheet, start_pos, width, target_type, whole_digits, fraction_digits)"
 _CODES = tuple(kind.code for kind in KINDS)
 _SHEETS = tuple(f"{kind.name}s" for kind in KINDS)
 
@@ -55,49 +65,111 @@ def _bounds(texts: DataFrame, record_lengths: list[int]) -> DataFrame:
     return stage(possible.selectExpr("feed_file_id", "record_length", filled)).where("bound > 0")
 
 
-def _trials(texts: DataFrame, lengths: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Try every shape of the given record lengths on each file, and keep those that fit.
+def _slots_and_shapes(layouts: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Each record length's numbered slots, the shapes as lists of such numbers, and the lengths."""
+    fields = layouts.dropDuplicates(["shape"]).selectExpr(
+        "shape", "record_length", f"inline(concat({', '.join(_SHEETS)}))"
+    )
+    inner = fields.where("start_pos between 2 and record_length")
+    uses, record_lengths = stage_measuring(
+        inner.selectExpr("shape", "record_length", f"{_SLOT} as slot"), "collect_set(record_length)"
+    )
+    number = "row_number() over (partition by record_length order by slot) - 1 as slot_no"
+    numbered = stage(uses.drop("shape").distinct().selectExpr("*", number))
+    arrays = (
+        f"collect_list(if(slot.sheet = '{kind.sheet}', struct(slot_no, slot.*), null)) as {name}"
+        for kind, name in zip(KINDS, _SHEETS)
+    )
+    shapes = aggregate(
+        uses.join(numbered, ["record_length", "slot"]),
+        ["record_length", "shape"],
+        "collect_list(slot_no) as slot_nos",
+    )
+    bundle = f"monotonically_increasing_id() div {_SHAPES_PER_ROW} as bundle"
+    bundles = aggregate(
+        stage(shapes.sortWithinPartitions("record_length").selectExpr("*", bundle)),
+        ["record_length", "bundle"],
+        "collect_list(struct(shape, slot_nos)) as shapes",
+    )
+    return aggregate(numbered, ["record_length"], *arrays), bundles, sorted(record_lengths)
+
+
+def _slot_scores(cut: DataFrame) -> DataFrame:
+    """For each file and record length, arrays by `slot_no` of what the slots add to a trial.
 
     `typical` only breaks ties between versions of a feed: it is lower where a text field holds what
     looks like a zero-padded or signed number.
     """
-    cut = texts.join(lengths, "feed_file_id").selectExpr(
-        "feed_file_id", "record_length", f"{_USABLE} as records"
-    )
+    # A bare code scores nothing, but gives an entry to the slots of a kind that the file lacks.
+    padded = f"explode(concat(records, array{_CODES})) as record"
     records = (
-        salted_join(cut, shapes, ["record_length"], "inner", ["feed_file_id"])
-        .selectExpr("* except (records)", "explode(records) as record", "'' as header_number")
+        cut.selectExpr("* except (records)", padded, "'' as header_number")
         .selectExpr("*", f"{record_kind('record')} as kind")
         .selectExpr("*", f"{by_kind(lambda kind: f'{kind.name}s')} as fields")
     )
-    filled = (
-        explode_fields(records, None, "feed_file_id", "shape", "record_length", "record")
-        .where("field_text != '' and start_pos between 2 and record_length")
-        .selectExpr("*", f"{_WELL_FORMED} as well_formed")
+    keys = ["record_length", "lane", "feed_file_id"]
+    judged = explode_fields(records, None, *keys, "record").selectExpr(
+        "*", f"field_text != '' and {_WELL_FORMED} as well_formed"
     )
     weight = f"if(well_formed, 1, -{ILL_FORMED_WEIGHT})"
-    scored = aggregate(
-        filled,
-        ["feed_file_id", "shape"],
-        "count_if(well_formed) / count(*) as fit",
-        f"sum({weight} * length(replace(field_text, ' '))) as evidence",
-        f"count_if(well_formed and (target_type != 'string' or not {_LIKE_NUMBER})) as typical",
+    scores = {
+        "n_filled": "count_if(field_text != '')",
+        "n_well_formed": "count_if(well_formed)",
+        "evidence": f"sum({weight} * length(replace(field_text, ' ')))",
+        "typical": f"count_if(well_formed and (target_type != 'string' or not {_LIKE_NUMBER}))",
+    }
+    slots = aggregate(judged, [*keys, "slot_no"], *(f"{v} as {k}" for k, v in scores.items()))
+    in_order = f"sort_array(collect_list(struct(slot_no, {', '.join(scores)}))) as slots"
+    return aggregate(slots, keys, in_order).select(*keys, *(f"slots.{name}" for name in scores))
+
+
+def _trials(texts: DataFrame, lengths: DataFrame, slots: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Try every shape of the given record lengths on each file, and keep the best two that fit.
+
+    Shapes that tie with those are kept too. Few bytes make much work here, so the files of a length
+    are dealt into lanes, each with a copy of that length's slots and shapes.
+    """
+    n_lanes = _LANES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    keys = ["record_length", "lane"]
+    lane = f"pmod(xxhash64(feed_file_id), {n_lanes}) as lane"
+    wanted, n_wanted = stage_counting(lengths.selectExpr("feed_file_id", "record_length", lane))
+    lanes = wanted.select(*keys).distinct()
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(max(1, min(n_lanes, n_wanted)), *keys).hint("merge")
+
+    cut = dealt(texts.join(wanted, "feed_file_id")).selectExpr(
+        "* except (text)", f"{_USABLE} as records"
     )
-    return stage(scored.where(f"fit >= {MIN_FIT}"))
+    scores = _slot_scores(cut.join(dealt(slots.join(lanes, "record_length")), keys))
 
+    def summed(name: str) -> str:
+        return f"aggregate(s.slot_nos, 0L, (so_far, slot_no) -> so_far + {name}[slot_no])"
 
-def _fitting_shapes(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    shapes, record_lengths = stage_measuring(
-        layouts.dropDuplicates(["shape"]).select("shape", "record_length", *_SHEETS),
-        "collect_set(record_length)",
+    fit = f"try_divide({summed('n_well_formed')}, {summed('n_filled')})"
+    trial = f"""struct(s.shape as shape, {fit} as fit,
+                       {summed("evidence")} as evidence, {summed("typical")} as typical)"""
+    fitting = scores.join(dealt(shapes.join(lanes, "record_length")), keys).selectExpr(
+        *keys,
+        "feed_file_id",
+        f"inline(transform(filter(shapes, s -> {fit} >= {MIN_FIT}), s -> {trial}))",
     )
+    rank = """rank() over (partition by record_length, lane, feed_file_id
+                           order by evidence desc, typical desc) as rank"""
+    return stage(fitting.selectExpr("*", rank).where("rank <= 2").drop("rank", *keys))
+
+
+def _fitting_shapes(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    slots, shapes, record_lengths = _slots_and_shapes(layouts)
     texts = files.selectExpr("feed_file_id", f"{text.without_breaks('file_text')} as text")
     place = "row_number() over (partition by feed_file_id order by bound desc, record_length)"
-    lengths = _bounds(texts, sorted(record_lengths)).selectExpr("*", f"{place} as place")
-    first = _trials(texts, lengths.where("place = 1"), shapes)
+    bounds = _bounds(fill_cores(texts, "feed_file_id"), record_lengths)
+    lengths = bounds.selectExpr("*", f"{place} as place")
+    first = _trials(texts, lengths.where("place = 1"), slots, shapes)
     found = aggregate(first, ["feed_file_id"], "max(evidence) as to_reach")
-    rivals = lengths.where("place > 1").join(found, "feed_file_id", "left")
-    return first.union(_trials(texts, rivals.where("(bound < to_reach) is not true"), shapes))
+    others = lengths.where("place > 1").join(found, "feed_file_id", "left")
+    rivals = others.where("(bound < to_reach) is not true")
+    return first.union(_trials(texts, rivals, slots, shapes))
 
 
 def match_layouts(files: DataFrame, layouts: DataFrame) -> DataFrame:
