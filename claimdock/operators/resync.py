@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from claimdock.functions.labels import processor_number, record_kind
 from claimdock.layout import KINDS, Field, Kind, Layout
-from claimdock.operators.grouping import aggregate
+from claimdock.operators.joins import salted_join
 from claimdock.operators.ordering import fold_in_order, highest, in_blocks, total
 from claimdock.scratch import stage
+from claimdock.settings import BLOCK_ROWS
 
 
 def _field_shape(field: Field) -> str:
@@ -44,22 +45,38 @@ def _any_kind(shape_of: Callable[[Layout, Kind], str], layout: Layout) -> str:
     return f"(?:{'|'.join(shape_of(layout, kind) for kind in KINDS)})"
 
 
+def _with_neighbours(cells: DataFrame, length: int) -> DataFrame:
+    """Each cell's `own` text beside the `earlier` and the `later`; an empty cell ends each file.
+
+    Only the cells at the edges of a block are sent to a second block.
+    """
+    size = BLOCK_ROWS.of(cells.sparkSession)
+    blocks = f"explode(sequence((rec_no - 1) div {size}, (rec_no + 1) div {size})) as block"
+    in_order = "over (partition by file_id, block order by rec_no)"
+    beside = cells.selectExpr("file_id", "rec_no", "record", blocks).selectExpr(
+        "*", f"lag(record) {in_order} as before", f"lead(record) {in_order} as after"
+    )
+    own = beside.where(f"block = rec_no div {size}").selectExpr(
+        "*", "explode(if(after is null, array(false, true), array(false))) as is_end"
+    )
+    return own.selectExpr(
+        "file_id",
+        "rec_no + int(is_end) as cell",
+        f"if(is_end, record, coalesce(before, space({length}))) as earlier",
+        "if(is_end, '', record) as own",
+        "coalesce(after, '') as later",
+    )
+
+
 def _anchored_cells(cells: DataFrame, shape: str, length: int) -> DataFrame:
     """Each cell's offset `base`, its `text` with the cell before, and the `anchors` within it."""
-    neighbours = aggregate(
-        cells.selectExpr("file_id", "rec_no", "record", "explode(array(-1, 0, 1)) as side"),
-        ["file_id", "rec_no - side as cell"],
-        f"coalesce(max(if(side = -1, record, null)), space({length})) as earlier",
-        "coalesce(max(if(side = 0, record, null)), '') as own",
-        "coalesce(max(if(side = 1, record, null)), '') as later",
-    )
     ahead = f"concat(own, left(later, {length - 1}))"
     first = f"nullif(regexp_instr({ahead}, r'(?s){shape}'), 0) - 1"
     last = rf"nullif(length(regexp_extract({ahead}, r'(?s)\A.*(?={shape}).', 0)), 0) - 1"
     file_end = f"nullif(length(own), {length})"
     searched = f"array_distinct(array_compact(array({first}, {last}, {file_end})))"
     undisturbed = rf"forall(array(own, later), cell_text -> cell_text rlike r'(?s)\A{shape}')"
-    return neighbours.where(f"cell >= 1 and length(earlier) = {length}").selectExpr(
+    return _with_neighbours(cells, length).where(f"length(earlier) = {length}").selectExpr(
         "file_id",
         "cell",
         f"(cell - 1) * {length} as base",
@@ -68,6 +85,13 @@ def _anchored_cells(cells: DataFrame, shape: str, length: int) -> DataFrame:
     )
 
 
+def _of_suspect_files(anchored: DataFrame, length: int) -> DataFrame:
+    """A stretch can start off the grid only in a file that has such an anchor before its end."""
+    off_grid = f"exists(anchors, anchor -> anchor > 0 and {length} + anchor < length(text))"
+    suspects = stage(anchored.where(off_grid).select("file_id").distinct())
+    return salted_join(anchored, suspects, ["file_id"], "semi", ["cell"])
+
+
 def _stretches(anchored: DataFrame, length: int) -> DataFrame:
     """The text between every two cuts; a cell gives the stretches that end within it."""
     last_anchor = {"last_anchor": highest("base + array_max(anchors)")}
@@ -101,7 +125,7 @@ def recut(cells: DataFrame, layout: Layout) -> DataFrame:
     length = layout.record_length
     anchored = stage(_anchored_cells(cells, _any_kind(_anchor_shape, layout), length))
     well_shaped = rf"rpad(stretch, {length}) rlike r'(?s)\A{_any_kind(_record_shape, layout)}'"
-    described = _stretches(anchored, length).selectExpr(
+    described = _stretches(_of_suspect_files(anchored, length), length).selectExpr(
         "*",
         f"{record_kind('stretch')} as kind",
         "length(stretch) as n_chars",

@@ -6,6 +6,7 @@ from claimdock.plans.files import record_resync
 from tests import made_up
 from tests.compare import dicts
 from tests.made_up import detail, header, trailer
+from tests.work import rows_written
 
 RECORDS = [
     header("FIRST", copyright_notice="(C)"),
@@ -58,3 +59,13 @@ def test_all_records_of_a_shifted_file_come_back(stretches, name):
 @pytest.mark.parametrize("name", list(FILES)[5:])
 def test_a_file_that_is_not_shifted_has_no_rows(stretches, name):
     assert stretches[name] == []
+
+
+def test_the_records_of_an_intact_file_are_written_only_once_on_the_way(spark, tmp_path):
+    files = {"intact": made_up.lines(*RECORDS * 20), "shifted": FILES["gained a blank"]}
+    tables = made_up.landing_tables(files) | {"claim_layout": made_up.LAYOUT_ROWS}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    with rows_written(spark) as counts:
+        rows = dicts(record_resync(spark, str(data_dir)))
+    assert [row["file_id"] for row in rows] == [2] * (len(RECORDS) + 1)
+    assert sum(count > 20 * len(RECORDS) for count in counts) == 1
