@@ -12,6 +12,9 @@ from claimdock import filesystem
 _TARGET_FILE_BYTES = 128 * 1024**2
 _SMALL_FILE_BYTES = 16 * 1024**2
 
+# A row group is the least that a task can read, and claims compress about twenty to one.
+_WRITE_OPTIONS = {"maxRecordsPerFile": 0, "parquet.block.size": _SMALL_FILE_BYTES}
+
 
 class Footprint(NamedTuple):
     """The number and total size of a table's data files."""
@@ -30,6 +33,15 @@ class Footprint(NamedTuple):
         return self.n_files <= 1 + self.n_bytes // _SMALL_FILE_BYTES
 
 
+def _files_for(n_bytes: int, n_cores: int) -> int:
+    """One task writes each file, so files are made smaller than the target while cores are idle.
+
+    They keep a margin over the size that counts as small, in case merging shrinks them.
+    """
+    most = 1 + n_bytes // (_SMALL_FILE_BYTES * 5 // 4)
+    return max(n_bytes // _TARGET_FILE_BYTES, min(n_cores, most))
+
+
 def write_compactly(rows: DataFrame, path: str, n_bytes: int) -> None:
     """Write rows that now take `n_bytes` to a new folder of few files, without shuffling them.
 
@@ -39,8 +51,8 @@ def write_compactly(rows: DataFrame, path: str, n_bytes: int) -> None:
     spark = rows.sparkSession
     while True:
         with filesystem.temporary_folder(spark, f"{posixpath.dirname(path)}/_attempt") as attempt:
-            n_files = max(1, n_bytes // _TARGET_FILE_BYTES)
-            rows.coalesce(n_files).write.option("maxRecordsPerFile", 0).parquet(attempt, "append")
+            n_files = _files_for(n_bytes, spark.sparkContext.defaultParallelism)
+            rows.coalesce(n_files).write.options(**_WRITE_OPTIONS).parquet(attempt, "append")
             written = Footprint.of(spark, attempt)
             if written.is_compact:
                 filesystem.rename(spark, attempt, path)

@@ -68,3 +68,13 @@ def test_rows_that_shrink_when_merged_are_written_by_their_true_size(spark, tmp_
     assert Footprint.of(spark, path).n_files == 1
     assert_rows(spark.read.parquet(path), [(n,) for n in range(8)])
     assert [child.name for child in tmp_path.iterdir()] == ["table"]
+
+
+def test_a_table_under_the_target_size_is_still_written_by_several_tasks(spark, tmp_path):
+    path, n_rows = str(tmp_path / "table"), 3_000_000
+    rows = spark.range(0, n_rows, 1, 8).selectExpr("xxhash64(id) as noise")
+    write_compactly(rows, path, n_bytes=8 * n_rows)
+    written = Footprint.of(spark, path)
+    assert (written.n_files, written.is_compact) == (2, True)
+    totals = "count(*)", "bit_xor(noise)"
+    assert spark.read.parquet(path).selectExpr(*totals).first() == rows.selectExpr(*totals).first()
