@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from claimdock.functions.labels import by_kind
 from claimdock.layout import DETAIL, LEAD_WIDTH
 from claimdock.operators.grouping import aggregate
+from claimdock.operators.ordering import in_blocks
+from claimdock.scratch import stage_measuring
+from claimdock.settings import TASK_CHARS
 
 MIN_CONFIDENCE = 0.5
 
@@ -51,19 +54,40 @@ _EVIDENCE = {
 
 
 def _position_counts(records: DataFrame) -> DataFrame:
+    """Each character becomes a row, so the tasks are sized by characters and not by stored bytes.
+
+    Counting starts within blocks of records, so that a layout with many takes many tasks.
+    """
+    spark = records.sparkSession
     dated = f"regexp_replace(regexp_replace(record, '[^ 0-9{{}}]', 'A'), {_DATE}, '<======>')"
-    classes = f"split(translate({dated}, '2345678}}', '9999999{{'), '') as classes"
-    pairs = records.selectExpr(
-        "layout_id", f"{by_kind(lambda kind: repr(kind.sheet))} as sheet", classes
-    ).selectExpr("*", "posexplode(classes) as (i, this)")
-    previous = "get(classes, i - 1) as previous"
-    seen = aggregate(pairs, ["layout_id", "sheet", "i", "this", previous], "count(*) as k")
-    counts = ", ".join(f"sum(if({test}, k, 0)) as {name}" for name, test in _CLASSES.items())
+    classified = records.selectExpr(
+        "layout_id",
+        f"{by_kind(lambda kind: repr(kind.sheet))} as sheet",
+        f"translate({dated}, '2345678}}', '9999999{{') as classes",
+    )
+    blocks, n_chars = stage_measuring(
+        in_blocks(classified, "monotonically_increasing_id()"), "coalesce(sum(length(classes)), 0)"
+    )
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_chars // TASK_CHARS.of(spark))
+    keys = ["layout_id", "sheet"]
+    pairs = (
+        blocks.repartition(n_tasks, *keys, "block")
+        .selectExpr(*keys, "block", "cast(classes as binary) as classes")
+        .selectExpr("*", "explode(sequence(1, length(classes))) as position")
+        .selectExpr(
+            "* except (classes)",
+            "string(substring(classes, position, 1)) as this",
+            "if(position > 1, string(substring(classes, position - 1, 1)), null) as previous",
+        )
+    )
+    tests = _CLASSES | {"filled": "this != ' '"}
+    counts = (f"sum(if({test}, 1, 0)) as {name}" for name, test in tests.items())
+    seen = aggregate(pairs, [*keys, "block", "position"], "count(*) as n", *counts)
     return aggregate(
-        seen.repartition("layout_id", "sheet"),
-        ["layout_id", "sheet", "i + 1 as position"],
-        "sum(k) as n",
-        f"struct({counts}, sum(if(this = ' ', 0, k)) as filled) as here",
+        seen.repartition(n_tasks, *keys),
+        [*keys, "position"],
+        "sum(n) as n",
+        f"struct({', '.join(f'sum({name}) as {name}' for name in tests)}) as here",
     )
 
 

@@ -28,6 +28,9 @@ PART_BYTES = Setting("partBytes", 16 * 1024**2)
 # The most rows of one group that pass through one window.
 BLOCK_ROWS = Setting("blockRows", 4096)
 
+# About this many characters go to one task where each of them becomes a row.
+TASK_CHARS = Setting("taskChars", 2_000_000)
+
 # A join key with more rows than this is spread over many tasks.
 HOT_KEY_ROWS = Setting("hotKeyRows", 2000)
 
