@@ -17,7 +17,7 @@ from claimdock.operators.fields import (
     value_array,
 )
 from claimdock.operators.grouping import aggregate, first_per_key, union_all
-from claimdock.operators.joins import salted_join
+from claimdock.operators.joins import among_ids, salted_join
 from claimdock.scratch import stage
 
 _NEWEST_FIRST = "load_date desc nulls last, record_id desc"
@@ -57,6 +57,25 @@ def upsert_decisions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def surviving_rows(
+    stored: DataFrame, landed: DataFrame, decisions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored and the landed rows that win by `upsert_decisions`, under their final ids.
+
+    Only the landed rows that take over a stored id are joined to the decisions. Pass them before
+    they are typed, which makes them several times larger in a shuffle.
+    """
+
+    def winners(rows: DataFrame, action: str) -> DataFrame:
+        chosen = decisions.where(f"action = '{action}'").selectExpr("winner as record_id")
+        return among_ids(rows, chosen, "record_id")
+
+    taken_over = decisions.where("action = 'updated'").select("winner", "record_id")
+    updates = winners(landed, "updated").withColumnRenamed("record_id", "winner")
+    updated = updates.join(taken_over.hint("shuffle_hash"), "winner").drop("winner")
+    return winners(stored, "kept"), winners(landed, "inserted").unionByName(updated)
+
+
 def _changes(old_values: str, record: str, fields: Sequence[Field], signed: bool) -> str:
     """The array of changes to fields of one type, between stored values and a record."""
     if fields[0].is_number:

@@ -1,4 +1,4 @@
-"""A join for tables in which one key may hold a large share of the rows."""
+"""Joins for tables with a key that holds a large share of the rows, or with very wide rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimdock.operators.grouping import aggregate
 from claimdock.operators.sizing import will_be_broadcast
-from claimdock.settings import HOT_KEY_ROWS
+from claimdock.scratch import stage_counting
+from claimdock.settings import BITMAP_WORDS, HOT_KEY_ROWS
 
 _SAMPLED_PER_HOT_KEY = 20
 _MAX_HOT_KEYS = 1_000
@@ -56,3 +57,16 @@ def salted_join(
     salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {n_salts}) as _salt")
     replicated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) as _salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def among_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """A semi join on an integer key that leaves wide `rows` where they are, if it can.
+
+    The ids are packed 64 to a word, so identity numbers take about a bit each and can be broadcast.
+    With too many words for that, the rows are shuffled, but still not sorted.
+    """
+    word, bit = f"shiftright({key}, 6) as _word", f"shiftleft(1L, int({key} & 63))"
+    words, n_words = stage_counting(aggregate(ids, [word], f"bit_or({bit}) as _bits"))
+    method = "broadcast" if n_words <= BITMAP_WORDS.of(rows.sparkSession) else "shuffle_hash"
+    joined = rows.selectExpr("*", word).join(words.hint(method), "_word")
+    return joined.where(f"_bits & {bit} != 0").drop("_word", "_bits")

@@ -14,6 +14,7 @@ from claimdock.operators.claims import (
     changed_fields,
     current_claims,
     doubled_rows,
+    surviving_rows,
     upsert_decisions,
 )
 from claimdock.operators.fields import field_value
@@ -44,13 +45,14 @@ def claim_upsert(
     last_id = highest_id(stored, "record_id")
     intake = Intake.of(scan_landing(spark, data_dir), layout, last_id, run_time).staged(DETAIL)
     transaction = f"{field_value(layout, DETAIL, 'transaction_id')} as transaction_id"
-    decisions = stage(upsert_decisions(stored, sound(intake.records).selectExpr("*", transaction)))
-    both = stored.unionByName(intake.typed(DETAIL, like=stored))
-    winners = decisions.selectExpr("winner as record_id", "record_id as final_id")
-    merged = both.join(winners, "record_id").selectExpr(
-        "final_id as record_id", "* except (record_id, final_id)"
-    )
-    unidentified = both.where("transaction_id is null")
+    landed = sound(intake.records).selectExpr("*", transaction)
+    decisions = stage(upsert_decisions(stored, landed))
+
+    def as_table(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(intake._replace(records=new).typed(DETAIL, like=stored))
+
+    merged = as_table(*surviving_rows(stored, landed, decisions))
+    unidentified = as_table(*(rows.where("transaction_id is null") for rows in (stored, landed)))
     written = publish(spark, out_dir, claim_details=merged, unidentified_details=unidentified)
     return decisions.join(written(DETAIL.table), "transaction_id").select(
         "transaction_id",

@@ -34,6 +34,9 @@ TASK_CHARS = Setting("taskChars", 2_000_000)
 # A join key with more rows than this is spread over many tasks.
 HOT_KEY_ROWS = Setting("hotKeyRows", 2000)
 
+# A set of ids is broadcast while it fits this many words of 64 bits.
+BITMAP_WORDS = Setting("bitmapWords", 1_000_000)
+
 # The most large files that a plan singles out by id; with more, all files are treated as large.
 NAMED_FILES = Setting("namedFiles", 10_000)
 
