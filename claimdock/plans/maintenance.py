@@ -22,7 +22,7 @@ from claimdock.operators.flaws import check_records, sound
 from claimdock.operators.grouping import aggregate, highest_id, union_all
 from claimdock.operators.joins import salted_join
 from claimdock.operators.ledger import LEDGER_COLUMNS
-from claimdock.operators.sizing import fill_cores
+from claimdock.operators.sizing import fill_cores, will_be_broadcast
 from claimdock.plans.inputs import DEFAULT_RUN_TIME, all_records, claim_layout, scan_landing
 from claimdock.scratch import stage
 from claimdock.sinks.folders import publish
@@ -89,6 +89,9 @@ def redelivery_replace(
     loadable = intake.findings().where("failure is null")
     delivered = stage(loadable.selectExpr("file_name as source_file_name", *new_counts))
     names = delivered.select("source_file_name")
+    if not will_be_broadcast(names):
+        # A merge join would sort the wide stored rows, and spill them.
+        names = names.hint("shuffle_hash")
     tables = {
         kind.table: salted_join(table, names, ["source_file_name"], "anti", ["record_id"])
         .to(table.schema)
