@@ -14,8 +14,8 @@ IS_DONE = "(lower(rtrim(is_processed)) <=> 'yes')"
 
 def record_kind(record: str) -> str:
     """'header', 'detail', 'trailer' or 'unknown', by the first character of a record."""
-    cases = " ".join(f"when '{kind.code}' then '{kind.name}'" for kind in KINDS)
-    return f"case left({record}, 1) {cases} else '{UNKNOWN}' end"
+    cases = (f"when startswith({record}, '{kind.code}') then '{kind.name}'" for kind in KINDS)
+    return f"case {' '.join(cases)} else '{UNKNOWN}' end"
 
 
 def processor_number(record: str) -> str:

@@ -31,13 +31,23 @@ def trimmed(text: str) -> str:
     return f"btrim(trim({text}), {_ASCII_SPACE})"
 
 
-def field_text(record: str, start_pos: int | str, width: int | str) -> str:
-    """The trimmed text of one field.
+def padded_text(record: str, start_pos: int | str, width: int | str) -> str:
+    """The text of one field as it stands.
 
     Pass an ASCII record as binary: bytes are reached directly, whereas in a string Spark has to
     count characters from the start for every field.
     """
-    return trimmed(f"cast(substring({record}, {start_pos}, {width}) as string)")
+    return f"cast(substring({record}, {start_pos}, {width}) as string)"
+
+
+def field_text(record: str, start_pos: int | str, width: int | str) -> str:
+    """The trimmed text of one field; see `padded_text`."""
+    return trimmed(padded_text(record, start_pos, width))
+
+
+def is_printable_ascii(text: str) -> str:
+    """Such a text has no white space but blanks."""
+    return rf"({text} rlike r'\A[ -~]*\z')"
 
 
 def is_ascii(text: str) -> str:

@@ -59,7 +59,10 @@ def plain_value(target_type: str, field_text: str, whole: int | str, fraction: i
 def field_value(layout: Layout, kind: Kind, name: str) -> str:
     """The value of one field of a sound record."""
     field = layout.field(kind, name)
-    field_text = text.field_text(record_bytes(kind), field.start_pos, field.width)
+    return _value(layout, field, text.field_text(record_bytes(kind), field.start_pos, field.width))
+
+
+def _value(layout: Layout, field: Field, field_text: str) -> str:
     if layout.signed_numbers and field.target_type == "bigint":
         return numbers.signed_integer(field_text)
     if layout.signed_numbers and field.target_type == "float":
@@ -85,8 +88,7 @@ def columns_by_type(table: DataFrame) -> dict[str, list[str]]:
 def value_array(record: str, fields: Sequence[Field], signed: bool = False) -> str:
     """The values of fields of one type, as an array; `signed` amounts are exact text.
 
-    A loop over the fields keeps the plan small. One expression per field gives code that takes
-    longer to compile than to run, and that the JVM then runs several times slower.
+    A loop over the fields keeps the plan small.
     """
     target_type, array = fields[0].target_type, field_array(fields)
     texts = field_texts(record, array)
@@ -101,6 +103,18 @@ def value_array(record: str, fields: Sequence[Field], signed: bool = False) -> s
     return f"zip_with({texts}, {array}, (t, f) -> {value})"
 
 
+def _blank_padded(record: str, fields: Sequence[Field], form: str) -> str:
+    """The record with no white space but blanks around any field that is sliced from its `form`.
+
+    Then a field takes only a slice and a `trim`, which is short enough to be compiled for hundreds
+    of them. Spark interprets a loop, so only a record with unusual characters goes through one.
+    """
+    array = field_array(fields)
+    texts = field_texts(f"cast({record} as {form})", array)
+    rebuilt = f"array_join(zip_with({texts}, {array}, (t, f) -> rpad(t, f.width)), '')"
+    return f"if(not {text.is_printable_ascii(record)}, {rebuilt}, {record})"
+
+
 def target_rows(
     records: DataFrame,
     layout: Layout,
@@ -113,22 +127,17 @@ def target_rows(
 
     `records` need `file_name`. Without `ascii_only` they are sliced by characters, which is slower.
     """
-    record = record_bytes(kind) if ascii_only else full_record(kind)
-    groups = by_type(layout.fields_of(kind))
-    element = {f: f"{name}s[{i}]" for name, group in groups.items() for i, f in enumerate(group)}
+    fields, form = layout.fields_of(kind), "binary" if ascii_only else "string"
+    padded = f"{_blank_padded(full_record(kind), fields, form)} as _padded"
+    # Spark shares this cast among the fields, whereas it would copy a binary column for each.
+    source = f"cast(_padded as {form})"
+    texts = {f: f"trim({text.padded_text(source, f.start_pos, f.width)})" for f in fields}
     load_date = instant(run_time.replace(second=0, microsecond=0))
     audit = ("file_name", part_file(kind, "file_name", run_time), load_date)
-    arrays = (
-        f"{value_array(record, group, layout.signed_numbers)} as {name}s"
-        for name, group in groups.items()
-    )
-    if layout.signed_numbers:
-        for field in groups.get("float", []):
-            element[field] = f"cast({element[field]} as {layout.column_type(field)})"
-    packed = records.where(is_kind(kind)).selectExpr(*keep, "file_name", *arrays)
-    return packed.selectExpr(
+    prepared = records.where(is_kind(kind)).selectExpr(*keep, "file_name", padded)
+    return prepared.selectExpr(
         *keep,
-        *(f"{element[field]} as {text.quoted(field.name)}" for field in layout.fields_of(kind)),
+        *(f"{_value(layout, f, texts[f])} as {text.quoted(f.name)}" for f in fields),
         *(f"{value} as {name}" for value, name in zip(audit, kind.audit_columns, strict=True)),
     )
 

@@ -43,7 +43,9 @@ def split_texts(texts: DataFrame, record_length: int | str) -> DataFrame:
     """
     kept = [text.quoted(name) for name in texts.columns if name != "text"]
     cut = texts.selectExpr(*kept, f"{text.chunks('text', record_length)} as records")
-    coded = cut.selectExpr("*", "transform(records, record -> left(record, 1)) as codes")
+    # A code is one byte, and `left` would count all characters of the record to find it.
+    first_byte = text.padded_text("cast(record as binary)", 1, 1)
+    coded = cut.selectExpr("*", f"transform(records, record -> {first_byte}) as codes")
     # Records before the first header form a batch of their own.
     marked = coded.selectExpr(
         "*",

@@ -22,6 +22,16 @@ from claimdock.sources.commits import (
 )
 from claimdock.sources.tables import latest_versions, table_path
 
+# Spark writes row by row, and the dictionaries of hundreds of columns do not fit a processor's
+# cache. Plain values are quicker to write, and zstd makes them about as small.
+_WIDE_COLUMNS = 100
+_WIDE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
+
+def _write(path: str, rows: DataFrame) -> None:
+    options = _WIDE_OPTIONS if len(rows.columns) > _WIDE_COLUMNS else {}
+    rows.write.options(**options).parquet(path)
+
 
 class Warehouse:
     """Commit `n` adds the partition `commit_no=n` to each table that it touches.
@@ -84,7 +94,7 @@ class Warehouse:
         tables = [(part, *table) for part, named in parts.items() for table in named.items()]
         with self._new_commit() as draft:
             paths = {self._draft_path(draft, part, name): rows for part, name, rows in tables}
-            write_together(paths, lambda path, rows: rows.write.parquet(path))
+            write_together(paths, _write)
         self._schemas |= {name: rows.schema for _, name, rows in tables}
 
     def compact(self, tables: Mapping[str, Sequence[str]]) -> list[str]:
