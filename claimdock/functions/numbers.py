@@ -81,6 +81,24 @@ def signed_integer(text: str) -> str:
     return f"try_cast(replace({signed_reading(text, 0)}, '.') as bigint)"
 
 
+def _unpunched(text: str) -> str:
+    """A zoned text as digits with any sign in front; null if it is blank."""
+    last = f"substring({text}, -1)"
+    sign = f"if(contains('{_NEGATIVE_PUNCHES}', {last}), '-', '')"
+    digits = f"translate({text}, '{_POSITIVE_PUNCHES + _NEGATIVE_PUNCHES}', '{_DIGITS * 2}')"
+    return f"case when {last} > '9' then concat({sign}, {digits}) when {text} != '' then {text} end"
+
+
+def zoned_integer(text: str) -> str:
+    """The bigint of a field text that passes `is_zoned`, which is not checked again."""
+    return f"try_cast({_unpunched(text)} as bigint)"
+
+
+def zoned_decimal(text: str, fraction: int, data_type: str) -> str:
+    """The exact amount of a field text that passes `is_zoned`, which is not checked again."""
+    return f"try_cast(concat({_unpunched(text)}, 'E-{fraction}') as {data_type})"
+
+
 def is_zoned(text: str, whole: str) -> str:
     """Whether the text of a number field is blank or has a signed reading that can be stored."""
     has_value = f"if({whole} is null, {signed_integer(text)} is not null, {text} rlike {_ZONED})"

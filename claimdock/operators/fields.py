@@ -64,10 +64,9 @@ def field_value(layout: Layout, kind: Kind, name: str) -> str:
 
 def _value(layout: Layout, field: Field, field_text: str) -> str:
     if layout.signed_numbers and field.target_type == "bigint":
-        return numbers.signed_integer(field_text)
+        return numbers.zoned_integer(field_text)
     if layout.signed_numbers and field.target_type == "float":
-        exact = numbers.signed_reading(field_text, field.fraction_digits)
-        return f"cast({exact} as {layout.column_type(field)})"
+        return numbers.zoned_decimal(field_text, field.fraction_digits, layout.column_type(field))
     return plain_value(field.target_type, field_text, field.whole_digits, field.fraction_digits)
 
 

@@ -1,6 +1,7 @@
 """Wide records are typed and stored without costly work for each field."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,3 +58,14 @@ def test_only_a_wide_table_is_stored_without_dictionaries(spark, tmp_path):
         encodings = pq.read_metadata(file).row_group(0).column(0).encodings
         assert any("DICTIONARY" in encoding for encoding in encodings) == has_dictionary
     assert_rows(warehouse.read("wide"), [(str(n % 2),) * 120 for n in range(50)])
+
+
+def test_signed_numbers_of_sound_records_are_read_without_a_second_check(spark):
+    units = {"123{": 1230, "123}": -1230, "12I": 129, "J": -1, "}": 0, "+5": 5, "-0000050": -50}
+    units["9" * 8] = 10**8 - 1
+    rows = typed(spark, [made_up.detail(text, text) for text in [*units, ""]], signed=True)
+    expected = [(None, None), *((n, Decimal(n).scaleb(-2)) for n in units.values())]
+    assert_rows(rows.select("transaction_id", "quantity_dispensed"), expected)
+    for expression in field_expressions(rows):
+        assert "_padded" in expression
+        assert "rlike" not in expression
